@@ -1,0 +1,105 @@
+"""The inputs that many queries start from, each with its SQL."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenura.ml.models import LOGISTIC_REGRESSION, TRAINERS
+from tenura.ml.splitting import Holdout
+from tenura.operators.features import with_features
+from tenura.operators.score_log import usable_scores
+from tenura.operators.tables import SubscriberTables
+from tenura.plans import modelling
+from tenura.schema import ADD_ONS, TABLE_COLUMNS
+from tenura.sources.inputs import read_table
+from tenura.sources.scratch import scratch_folder
+from tenura.sources.store import Store
+
+
+def fresh_store(spark: SparkSession) -> Store:
+    return Store(spark, scratch_folder(spark, "store"))
+
+
+def read_subscribers(spark: SparkSession, data_dir: str) -> SubscriberTables:
+    return SubscriberTables(*(read_table(spark, data_dir, name) for name in TABLE_COLUMNS))
+
+
+JOINED = "(FROM customers JOIN services USING (customer_id) JOIN billing USING (customer_id))"
+
+
+def read_billed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("customers", "billing")]
+
+
+BILLED = "(FROM customers JOIN billing USING (customer_id))"
+
+
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_features(read_subscribers(spark, data_dir).joined())
+
+
+def features_sql(records: str = JOINED) -> str:
+    add_ons = " + ".join(f"CASE WHEN {name} = 'Yes' THEN 1 ELSE 0 END" for name in ADD_ONS)
+    return f"""(
+SELECT *,
+       CASE WHEN tenure > 48 THEN '4yr+' WHEN tenure > 24 THEN '2-4yr'
+            WHEN tenure > 12 THEN '1-2yr' WHEN tenure >= 0 THEN '0-1yr' END AS tenure_bucket,
+       ({add_ons})::BIGINT AS num_services,
+       monthly_charges / (num_services + 1) AS avg_charge_per_service,
+       CASE WHEN tenure > 0 THEN total_charges / tenure END AS charge_to_tenure_ratio,
+       coalesce(contract = 'Month-to-month', false)::BIGINT AS is_month_to_month,
+       coalesce(internet_service <> 'No', true)::BIGINT AS has_internet,
+       coalesce(senior_citizen = 1 AND partner = 'No' AND dependents = 'No', false)::BIGINT AS senior_and_alone
+FROM {records})"""
+
+
+def featured_store(spark: SparkSession, data_dir: str) -> Store:
+    """A fresh store that holds the feature table of the data folder."""
+    store = fresh_store(spark)
+    modelling.build_features(store, read_subscribers(spark, data_dir), csv_copy=False)
+    return store
+
+
+def trained_store(spark: SparkSession, data_dir: str, models: Sequence[str] = (LOGISTIC_REGRESSION,)) -> Store:
+    """The same, with the named models fitted and saved as the training phase does it."""
+    store = featured_store(spark, data_dir)
+    holdout = Holdout.of(store.read(modelling.FEATURE_TABLE))
+    with store.update() as draft:
+        modelling.fit_and_save(draft, holdout, {name: TRAINERS[name] for name in models})
+    return store
+
+
+def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_scores(read_table(spark, data_dir, "risk_scores"))
+
+
+SCORES = """(
+SELECT * EXCLUDE (churn), coalesce(churn = 'Yes', false)::BIGINT AS label
+FROM risk_scores WHERE score BETWEEN 0 AND 1)"""
+
+
+def decimal_sql(text: str) -> str:
+    pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+
+
+def cleaned_sql(records: str) -> str:
+    return f"(SELECT * REPLACE ({decimal_sql('total_charges')} AS total_charges) FROM {records})"
+
+
+def stacked_sql(customers: str, services: str, billing: str) -> str:
+    sources = zip(TABLE_COLUMNS.items(), (customers, services, billing), strict=True)
+    selects = (f"SELECT '{table}' AS table_name, {', '.join(columns)} FROM {source}" for (table, columns), source in sources)
+    return "\nUNION ALL BY NAME\n".join(selects)
+
+
+def percent_sql(part: str, whole: str) -> str:
+    return f"(2000 * {part} + {whole}) // (2 * {whole}) / 10"
+
+
+REVENUE = "sum(monthly_charges::DECIMAL(34, 10))"
+
+LATEST_CHANGES = f"""(
+FROM {cleaned_sql("subscriber_feed")} WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1)"""

@@ -1,0 +1,35 @@
+"""The Parquet input tables, read in batch or as a stream. A data folder holds each as `<name>.parquet`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenura.schema import INPUT_SCHEMAS, require_columns
+from tenura.sources.filesystem import is_file, require_path
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one file or as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with whatever columns it has."""
+    require_path(spark, path)
+    return spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared columns and types. An absent column is an error, not a column of nulls."""
+    rows = read_parquet(spark, table_path(data_dir, name))
+    schema = INPUT_SCHEMAS[name]
+    require_columns(rows, schema.names, f"The table {name}")
+    return rows.to(schema)
+
+
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files at `path`, and those that arrive later, as a stream with the schema of the table `name`."""
+    require_path(spark, path)
+    if is_file(spark, path):
+        # The file source takes a folder or a pattern, so a single file is given as the pattern that matches only it.
+        folder, separator, file_name = path.rpartition("/")
+        path = f"{folder}{separator}{{{file_name}}}"
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
