@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,8 @@ NUMERIC_INPUTS = (
 TEXT_INPUTS = (*(name for name in CATEGORICAL_ATTRIBUTES if name not in NUMERIC_INPUTS), "tenure_bucket")
 
 # A model holds a few numbers per level in memory. More levels than this mean free text in a categorical column.
-MAX_LEVELS = 1_000_000
+MAX_LEVELS = 250_000
+MAX_DENSE_FEATURES = 200
 
 
 def with_label(rows: DataFrame) -> DataFrame:
@@ -87,6 +91,9 @@ class Feature(NamedTuple):
     def name(self) -> str:
         return self.column if self.level is None else f"{self.column}_{self.level}"
 
+    def value(self) -> Column:
+        return filled(self.column) if self.level is None else F.col(self.column).eqNullSafe(self.level).cast("double")
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -132,7 +139,7 @@ class Encoding:
     def inputs(self) -> list[str]:
         return [*self.numeric, *self.levels]
 
-    @property
+    @cached_property
     def features(self) -> list[Feature]:
         """The columns of the design matrix, in order."""
         dummies = [Feature(name, level) for name, levels in self.levels.items() for level in levels[1:]]
@@ -143,24 +150,50 @@ class Encoding:
         names = enumerate(feature.name for feature in self.features)
         return small_table(spark, names, "feature_index long, feature string")
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether there are so many dummies that rows are better kept sparse."""
+        return len(self.features) > MAX_DENSE_FEATURES
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector `features`. It is sparse, so that a row costs the same however many levels there are."""
-        parts = [f"filled_{name}" for name in self.numeric]
-        encoded = rows.select("*", *(filled(name).alias(part) for name, part in zip(self.numeric, parts, strict=True)))
-        known = [f"{column}={level}" for column, level in self.features if level is not None]
-        if known:
-            present = F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.levels))
-            lookup = CountVectorizerModel.from_vocabulary(known, inputCol="present_levels", outputCol="dummies")
-            encoded = lookup.transform(encoded.withColumn("present_levels", present))
-            parts.append("dummies")
-        assembler = VectorAssembler(inputCols=parts, outputCol=FEATURES)
-        return assembler.transform(encoded).select(*rows.columns, FEATURES)
+        """Add the vector `features`."""
+        return self._encode_sparse(rows) if self.is_wide else rows.withColumn(FEATURES, array_to_vector(self._values))
 
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """The key, the label and the encoded row as a plain array."""
-        return self.encode(with_label(features)).select(KEY, LABEL, vector_to_array(FEATURES).alias(FEATURES))
+        values = vector_to_array(FEATURES) if self.is_wide else self._values
+        return self.encode(with_label(features)).select(KEY, LABEL, values.alias(FEATURES))
+
+    def with_weighted_sums(self, rows: DataFrame, weights: Mapping[str, np.ndarray]) -> DataFrame:
+        """Add a column per entry of `weights`: the dot product of those weights with the row's features."""
+        if not self.is_wide:
+            return rows.withColumns({name: self._weighted_sum(own) for name, own in weights.items()})
+        summed = self.encode(rows)
+        for name, own in weights.items():
+            products = ElementwiseProduct(scalingVec=Vectors.dense(own), inputCol=FEATURES, outputCol=name)
+            total = F.aggregate(F.unwrap_udt(name)["values"], F.lit(0.0), lambda so_far, product: so_far + product)
+            summed = products.transform(summed).withColumn(name, total)
+        return summed.drop(FEATURES)
 
     def unseen_levels(self) -> Column:
         """How many of a row's text inputs hold a level that wasn't learned, and so pass for the baseline."""
         unseen = (F.col(name).isNotNull() & ~F.col(name).isin(*levels) for name, levels in self.levels.items())
         return sum((flag.cast("long") for flag in unseen), F.lit(0))
+
+    @cached_property
+    def _values(self) -> Column:
+        return F.array(*(feature.value() for feature in self.features)).cast("array<double>")
+
+    def _weighted_sum(self, weights: np.ndarray) -> Column:
+        weighted = zip(self.features, weights.tolist(), strict=True)
+        return sum((feature.value() * weight for feature, weight in weighted if weight), F.lit(0.0))
+
+    def _encode_sparse(self, rows: DataFrame) -> DataFrame:
+        """One hash lookup per text input, so that a row costs the same however many levels there are."""
+        known = [f"{column}={level}" for column, level in self.features if level is not None]
+        present = F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.levels))
+        numbers = {f"filled_{name}": filled(name) for name in self.numeric}
+        lookup = CountVectorizerModel.from_vocabulary(known, inputCol="present_levels", outputCol="dummies")
+        parts = lookup.transform(rows.withColumns(numbers | {"present_levels": present}))
+        assembler = VectorAssembler(inputCols=[*numbers, "dummies"], outputCol=FEATURES)
+        return assembler.transform(parts).select(*rows.columns, FEATURES)

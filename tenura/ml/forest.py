@@ -13,6 +13,9 @@ from tenura.ml.training import TrainingSet
 from tenura.schema import LABEL, SCORE, WEIGHT
 from tenura.sources.filesystem import require_path
 
+TREES = 200
+MAX_DEPTH = 8
+
 _CLASS_PROBABILITIES = "class_probabilities"
 
 
@@ -24,7 +27,9 @@ class ForestModel:
     forest: RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, trees: int = 200, max_depth: int = 8, seed: int = SEED) -> "ForestModel":
+    def fit(
+        cls, training: TrainingSet, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    ) -> "ForestModel":
         """Grow Gini trees on bootstrap samples, trying the square root of the feature count at each split.
 
         Every level of depth is another pass over the data and doubles the size of the model.
@@ -42,6 +47,7 @@ class ForestModel:
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             seed=seed,
+            cacheNodeIds=True,
         )
         # A copy leaves the training summary behind, which would drag the Spark session into every scoring task.
         return cls(training.encoding, classifier.fit(training.rows).copy())
@@ -63,5 +69,11 @@ class ForestModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of churn, to feature rows."""
-        predicted = self.forest.transform(self.encoding.encode(rows))
+        predicted = self.forest.transform(self.encoding.encode(_on_all_cores(rows)))
         return predicted.withColumn(SCORE, vector_to_array(_CLASS_PROBABILITIES)[1]).drop(FEATURES, _CLASS_PROBABILITIES)
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Walking the trees costs far more than moving a row, so rows from fewer files than cores are shared out."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores else rows

@@ -1,15 +1,14 @@
 """L2-penalized logistic regression on standardized features."""
 
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.ml.encoding import FEATURES, Encoding, Feature, filled
-from tenura.ml.logistic_fit import NEWTON_MAX_FEATURES, fit_by_lbfgs, fit_by_newton
+from tenura.ml.encoding import Encoding, Feature
+from tenura.ml.logistic_fit import fit_by_lbfgs, fit_by_newton
 from tenura.ml.scaling import Scaling
 from tenura.ml.training import TrainingSet
 from tenura.schema import LABEL, SCORE, WEIGHT
@@ -47,7 +46,7 @@ class LogisticModel:
             rows, class_weights = rows.withColumn(WEIGHT, F.col(WEIGHT) * half / class_size), (half, half)
 
         scaling = Scaling.learn(training.rows, training.encoding)
-        method = fit_by_newton if len(scaling.mean) <= NEWTON_MAX_FEATURES else fit_by_lbfgs
+        method = fit_by_lbfgs if training.encoding.is_wide else fit_by_newton
         solution = method(rows, scaling, class_weights, penalty, max_iterations)
         return cls(training.encoding, scaling, solution[:-1], float(solution[-1]))
 
@@ -79,21 +78,13 @@ class LogisticModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of churn, to feature rows."""
-        return rows.withColumn(SCORE, 1 / (1 + F.exp(-(self.contribution() + self.intercept))))
-
-    def contribution(self, includes: Callable[[Feature], bool] = lambda feature: True) -> Column:
-        """What the included features add to a row's log-odds, compared with the average training row."""
-        slopes = (self.coefficients / self.scaling.scale).tolist()
-        terms, offset, slopes_by_level = [], 0.0, defaultdict(dict)
-        for feature, slope, mean in zip(self.encoding.features, slopes, self.scaling.mean.tolist(), strict=True):
-            if not includes(feature):
-                continue
-            if feature.level is None:
-                terms.append((filled(feature.column) - mean) * slope)
-            else:
-                slopes_by_level[feature.column][feature.level] = slope
-                offset -= mean * slope
-        for column, by_level in slopes_by_level.items():
-            lookup = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
-            terms.append(F.coalesce(F.try_element_at(lookup, F.col(column)), F.lit(0.0)))
-        return sum(terms, F.lit(offset))
+        summed = self.with_contributions(rows, {SCORE: self.encoding.features})
+        return summed.withColumn(SCORE, 1 / (1 + F.exp(-(F.col(SCORE) + self.intercept))))
+
+    def with_contributions(self, rows: DataFrame, groups: Mapping[str, Collection[Feature]]) -> DataFrame:
+        """Add a column per group of features: what they add to the log-odds, compared with the average training row."""
+        slopes = self.coefficients / self.scaling.scale
+        members = {name: set(features) for name, features in groups.items()}
+        weights = {name: slopes * [feature in own for feature in self.encoding.features] for name, own in members.items()}
+        sums = self.encoding.with_weighted_sums(rows, weights)
+        return sums.withColumns({name: F.col(name) - float(own @ self.scaling.mean) for name, own in weights.items()})

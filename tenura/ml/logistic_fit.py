@@ -28,8 +28,6 @@ from tenura.schema import LABEL, WEIGHT
 
 logger = logging.getLogger(__name__)
 
-NEWTON_MAX_FEATURES = 512
-
 
 def fit_by_newton(
     rows: DataFrame, scaling: Scaling, class_weights: tuple[float, float], penalty: float, max_iterations: int

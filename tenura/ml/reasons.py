@@ -5,6 +5,8 @@ that restate one fact share its effect arbitrarily, though, and only make sense
 credited to the attribute that it comes from.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,18 +43,21 @@ def risk_reasons(
     `log_odds_added` is measured against the average training subscriber, and `odds_ratio` is the factor by which
     that multiplies the odds of leaving. An attribute that lowers the risk is never given as a reason.
     """
+    features_of = defaultdict(list)
+    for feature in model.encoding.features:
+        features_of[attribute_of(feature)].append(feature)
     parts = (
         F.struct(
-            model.contribution(lambda feature, own=attribute: attribute_of(feature) == own).alias("log_odds_added"),
+            F.col(f"from_{attribute}").alias("log_odds_added"),
             F.lit(attribute).alias("attribute"),
             F.col(attribute).cast("string").alias("attribute_value"),
         )
-        for attribute in sorted({attribute_of(feature) for feature in model.encoding.features})
+        for attribute in features_of
     )
     strongest = F.slice(F.sort_array(F.array(*parts), asc=False), 1, reasons)
+    churners = with_predictions(features, model, threshold).where(is_yes("predicted_churn"))
     return (
-        with_predictions(features, model, threshold)
-        .where(is_yes("predicted_churn"))
+        model.with_contributions(churners, {f"from_{attribute}": own for attribute, own in features_of.items()})
         .select(KEY, "churn_probability", F.posexplode(strongest).alias("position", "reason"))
         .where(F.col("reason.log_odds_added") > 0)
         .select(

@@ -1,17 +1,18 @@
 """Looking at a raw extract before it is loaded: validation, a column profile, and what a reload would change."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from tenura.functions.measures import sum_if
 from tenura.functions.outcomes import is_yes
 from tenura.functions.parsing import is_blank
 from tenura.operators.reshape import stack
 from tenura.schema import ADD_ONS, KEY
+from tenura.sources.scratch import materialize
 from tenura.sources.small_tables import collect_bounded, small_table
 
 VIOLATIONS = "violations"
@@ -56,8 +57,7 @@ def _dictionary(extract: DataFrame, allowed_levels: DataFrame) -> list[tuple[str
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column with its nulls and exact distinct count, plus blanks and length, or range for numbers."""
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    # Numbers travel as their exact text. Adding 0 turns -0.0 into 0.0, which is the same number.
-    cells = [(F.col(name) + 0 if name in numeric else F.col(name)).cast("string") for name in table.columns]
+    cells = [_as_text(field) for field in table.schema]
     values = table.select(F.posexplode(F.array(*cells)).alias("position", "value")).groupBy("position", "value").count()
 
     value = F.col("value")
@@ -86,26 +86,41 @@ def reload_diff(stored: DataFrame, extract: DataFrame) -> DataFrame:
     """The keys that reloading a stored table from the extract would add ('new'), remove ('gone') or alter.
 
     A column has 'changed' if the set of values that it takes in the key's rows differs, so repeats don't matter.
+    Nearly all keys have one version on each side, and are settled by a single aggregate.
     """
     columns = [name for name in stored.columns if name != KEY]
     both = stack({"stored": stored, "extract": extract.select(*stored.columns)}, "side").where(F.col(KEY).isNotNull())
-    cells = both.select(
-        KEY,
-        (F.col("side") == "stored").alias("in_stored"),
-        (F.col("side") == "extract").alias("in_extract"),
-        F.posexplode(F.array(*(F.col(name).cast("string") for name in columns))).alias("position", "value"),
+    old, new = (F.when(F.col("side") == side, F.struct(*columns)) for side in ("stored", "extract"))
+    status = (
+        F.when(F.min(old).isNull(), "new")
+        .when(F.min(new).isNull(), "gone")
+        .when((F.min(old) != F.max(old)) | (F.min(new) != F.max(new)), "conflicting")
+        .when(F.min(old) != F.min(new), "changed")
     )
-    presence = [F.bool_or(side).alias(side) for side in ("in_stored", "in_extract")]
-    # Sets are compared value by value, so that no key's values have to be gathered in one place.
-    values = cells.groupBy(KEY, "position", "value").agg(*presence)
-    one_sided = F.col("in_stored") != F.col("in_extract")
-    keys = values.groupBy(KEY).agg(
-        *presence, *(F.bool_or(one_sided & (F.col("position") == index)).alias(name) for index, name in enumerate(columns))
-    )
-    return keys.select(KEY, *_diff_columns(columns)).where(F.col("status").isNotNull())
+    changed = _names_where({name: ~F.min(old)[name].eqNullSafe(F.min(new)[name]) for name in columns})
+    keys = both.groupBy(KEY).agg(status.alias("status"), F.when(status == "changed", changed).alias("changed_columns"))
+    keys = materialize(keys.where(F.col("status").isNotNull()), "reload-diff")
+
+    is_conflicting = F.col("status") == "conflicting"
+    conflicting = both.join(materialize(keys.where(is_conflicting).select(KEY), "conflicts"), KEY, "left_semi")
+    return keys.where(~is_conflicting).unionByName(_changed_value_sets(conflicting, columns))
+
+
+def _changed_value_sets(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compare the two sides value by value, so that no key's values have to be gathered in one place."""
+    cells = F.posexplode(F.array(*map(_as_text, both.select(*columns).schema))).alias("position", "value")
+    values = both.select(KEY, "side", cells).groupBy(KEY, "position", "value")
+    is_stored = F.col("side") == "stored"
+    one_sided = values.agg((F.min(is_stored) == F.max(is_stored)).alias("one_sided")).where("one_sided")
+    changed = _names_where({name: F.bool_or(F.col("position") == index) for index, name in enumerate(columns)})
+    return one_sided.groupBy(KEY).agg(F.lit("changed").alias("status"), changed.alias("changed_columns"))
+
+
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def _diff_columns(columns: Sequence[str]) -> list[Column]:
-    changed = F.concat_ws(",", *(F.when(F.col(name), name) for name in columns))
-    status = F.when(~F.col("in_stored"), "new").when(~F.col("in_extract"), "gone").when(changed != "", "changed")
-    return [status.alias("status"), F.when(status == "changed", changed).alias("changed_columns")]
+def _as_text(field: StructField) -> Column:
+    """A column as text that is equal exactly where the values are. Adding 0 turns -0.0 into 0.0."""
+    column = F.col(field.name)
+    return (column + 0 if isinstance(field.dataType, NumericType) else column).cast("string")

@@ -35,13 +35,15 @@ def parse_lines(lines: DataFrame, loose_headers: bool = False) -> DataFrame:
     reason = F.when(F.array_contains("positions", -1), "missing_columns").when(
         F.size("fields") != F.col("width"), "malformed_line"
     )
-    return body.select(
+    in_record_order = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
+    judged = body.select(
         "file_name",
         "line_no",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-        *(_record_field(index, name) for index, name in enumerate(RECORD_COLUMNS)),
+        in_record_order.alias("record"),
     )
+    return judged.withColumns({name: _typed(index, name) for index, name in enumerate(RECORD_COLUMNS)}).drop("record")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -70,10 +72,9 @@ def _file_layouts(lines: DataFrame, loose_headers: bool) -> DataFrame:
     )
 
 
-def _record_field(index: int, name: str) -> Column:
-    text = F.expr(f"nullif(get(fields, positions[{index}]), '')")
-    parse = _PARSERS.get(RAW_TYPES[name])
-    return (parse(text) if parse else text).alias(name)
+def _typed(index: int, name: str) -> Column:
+    text, parse = F.get("record", index), _PARSERS.get(RAW_TYPES[name])
+    return parse(text) if parse else text
 
 
 def clean_records(records: DataFrame, column: str = "total_charges") -> DataFrame:

@@ -1,6 +1,7 @@
 """Inner joins on the subscriber key that hold up when one key owns much of a table.
 
-Nothing enforces the key, so repeated keys multiply and null keys match nothing. There are two ways to join:
+Nothing enforces the key, so repeated keys multiply and null keys match nothing. A narrow first pass over the
+keys looks for heavy ones. Without any, the tables are joined as they are, with one shuffle each. Otherwise:
 
 * `weighted_rows`, for aggregates, collapses each table first and never lists the multiplied rows.
 * `join_on_key`, for results with one row per joined row, spreads the heavy keys over many tasks.
@@ -20,7 +21,10 @@ from tenura.sources.small_tables import small_table
 # One flat table, or several tables that stand for their inner join on the key.
 Subscribers = DataFrame | Sequence[DataFrame]
 
-# The share of keys inspected to find the heavy ones. This shapes the plan only: every row is joined.
+# A key is heavy if it gives more joined rows than this.
+ROWS_PER_TASK = 100_000
+
+# The share of keys inspected to find the heavy ones. This only picks the plan: every plan joins every row.
 _INSPECTED_SHARE = 0.01
 # Keys beyond the heaviest this many hold a negligible share each, and take the ordinary way through the join.
 _MAX_SALTED_KEYS = 10_000
@@ -33,25 +37,31 @@ def weighted_rows(subscribers: Subscribers, by: Sequence[str] = (), numbers: Seq
     Each column in `numbers` becomes a struct that describes its non-null values over those joined rows: their
     count `n`, `total`, `mean`, population `variance`, and the extremes `low` and `high`. Fields that the caller
     doesn't use are not computed.
-
-    Every table is aggregated per key before its shuffle and the counts are multiplied after the join, so a key
-    with a million rows in each of three tables costs no more than its different values.
     """
-    if isinstance(subscribers, DataFrame):
-        return subscribers.select(*by, F.lit(1).cast("long").alias(WEIGHT), *map(_describe_one, numbers))
+    if not isinstance(subscribers, DataFrame):
+        if not _estimate_heavy_keys(subscribers, ROWS_PER_TASK).isEmpty():
+            return collapsed_join(subscribers, by, numbers)
+        subscribers = _join_all(subscribers, [KEY])
+    return subscribers.select(*by, F.lit(1).cast("long").alias(WEIGHT), *map(_describe_one, numbers))
+
 
-    counts = [F.col(f"rows_{side}") for side in range(len(subscribers))]
+def collapsed_join(tables: Sequence[DataFrame], by: Sequence[str] = (), numbers: Sequence[str] = ()) -> DataFrame:
+    """`weighted_rows`, by aggregating every table per key before its shuffle and multiplying the counts afterwards.
+
+    A key with a million rows in each of three tables then costs no more than its different values do. Where keys
+    are nearly unique this saves nothing and costs a second shuffle.
+    """
+    counts = [F.col(f"rows_{side}") for side in range(len(tables))]
     tallies, summaries = [], {}
-    for side, table in enumerate(subscribers):
+    for side, table in enumerate(tables):
         own_by = [name for name in by if name in table.columns and name != KEY]
         own_numbers = [name for name in numbers if name in table.columns]
         aggregates = [aggregate for name in own_numbers for aggregate in _number_aggregates(name)]
         tallies.append(table.groupBy(KEY, *own_by).agg(F.count("*").alias(f"rows_{side}"), *aggregates))
         partners = math.prod(counts[:side] + counts[side + 1 :])
         summaries |= {name: _describe_many(name, partners) for name in own_numbers}
-    return _join_all(tallies, [KEY]).select(
-        *by, math.prod(counts).alias(WEIGHT), *(summaries[name] for name in numbers)
-    )
+    # What is left of a key is still heavy if it has very many different values.
+    return join_on_key(tallies).select(*by, math.prod(counts).alias(WEIGHT), *(summaries[name] for name in numbers))
 
 
 def _number_aggregates(name: str) -> list[Column]:
@@ -79,12 +89,12 @@ def _describe_one(name: str) -> Column:
     ).alias(name)
 
 
-def join_on_key(tables: Sequence[DataFrame], rows_per_task: int = 100_000) -> DataFrame:
+def join_on_key(tables: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The inner join of the tables, with one copy of the key and one shuffle of each table.
 
-    Adaptive execution cannot split a skewed partition that feeds a chain of joins. So a first, narrow pass finds
-    the keys that give more than about `rows_per_task` joined rows. Such a key's rows are dealt out over several
-    salts in the table that has most of them, and copied to each of those salts in the other tables.
+    Adaptive execution cannot split a skewed partition that feeds a chain of joins. So a key that gives more than
+    about `rows_per_task` joined rows is dealt out over several salts in the table that has most of its rows, and
+    copied to each of those salts in the other tables.
     """
     estimates = _estimate_heavy_keys(tables, rows_per_task)
     heavy_keys = estimates.orderBy(F.desc("salts"), KEY).take(_MAX_SALTED_KEYS)

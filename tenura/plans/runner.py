@@ -1,7 +1,8 @@
 """The seven phases from raw files to the scored export: all in a row, one alone, or from where a run stopped."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ class Settings:
     """The choices of a run that go beyond its input."""
 
     threshold: float = DEFAULT_THRESHOLD
+    scoring_model: str = LOGISTIC_REGRESSION
     trainers: Mapping[str, Trainer] = field(default_factory=lambda: TRAINERS)
 
 
@@ -35,12 +37,6 @@ class Phase(NamedTuple):
     writes: tuple[Output, ...]
     run: Callable[[Store, Settings], object]
 
-    def is_up_to_date(self, store: Store) -> bool:
-        """Whether everything that the phase writes was finished after everything that it reads."""
-        versions = {name: entry["version"] for name, entry in store.manifest().items()}
-        newest_input = max(versions.get(output.name, 0) for output in self.reads)
-        return all(versions.get(output.name, 0) > newest_input for output in self.writes)
-
 
 PHASES = {
     "load": Phase(
@@ -74,9 +70,9 @@ PHASES = {
         run=lambda store, _: modelling.evaluate_models(store),
     ),
     "export": Phase(
-        reads=(modelling.FEATURE_TABLE, modelling.MODELS[LOGISTIC_REGRESSION]),
+        reads=(modelling.FEATURE_TABLE, *modelling.MODELS.values()),
         writes=(modelling.DASHBOARD_SCORES, modelling.DASHBOARD_EXPORT),
-        run=lambda store, settings: modelling.export_scores(store, settings.threshold),
+        run=lambda store, settings: modelling.export_scores(store, settings.threshold, settings.scoring_model),
     ),
 }
 
@@ -94,19 +90,27 @@ def begin_run(store: Store, source: Source) -> None:
     store.publish({SOURCE: {"source": asdict(source)}})
 
 
-def resume(store: Store, settings: Settings | None = None, phases: Sequence[str] = tuple(PHASES)) -> list[str]:
-    """Run, in order, those of the phases whose outputs are missing or out of date, and return their names."""
+def pending_phases(store: Store) -> list[str]:
+    """The phases with an output that is missing or older than one of their inputs, and those that build on them."""
+    versions = {name: entry["version"] for name, entry in store.manifest().items()}
+    pending = []
+    for name, phase in PHASES.items():
+        newest_input = max(versions.get(output.name, 0) for output in phase.reads)
+        if any(versions.get(output.name, 0) <= newest_input for output in phase.writes):
+            pending.append(name)
+            versions |= {output.name: math.inf for output in phase.writes}
+    return pending
+
+
+def resume(store: Store, settings: Settings | None = None, phases: Collection[str] = tuple(PHASES)) -> list[str]:
+    """Run, in order, the pending ones among `phases`, and return their names."""
     unknown = set(phases) - set(PHASES)
     if unknown:
         raise ValueError(f"There is no phase {', '.join(sorted(unknown))}")
-    ran = []
-    for name in (name for name in PHASES if name in phases):
-        if PHASES[name].is_up_to_date(store):
-            logger.info("Phase '%s' is up to date", name)
-        else:
-            run_phase(store, name, settings)
-            ran.append(name)
-    return ran
+    chosen = [name for name in pending_phases(store) if name in phases]
+    for name in chosen:
+        run_phase(store, name, settings)
+    return chosen
 
 
 def run_phase(store: Store, name: str, settings: Settings | None = None) -> None:

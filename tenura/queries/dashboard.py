@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenura.operators import dashboard
 from tenura.operators.joins import Subscribers
 from tenura.operators.score_log import latest_scores
-from tenura.queries._shared import SCORES, features_sql, read_subscribers
+from tenura.queries.common import SCORES, features_sql, read_subscribers
 from tenura.schema import SCORE
 from tenura.sources.inputs import read_table
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.ml.recalibration import recalibrate
 from tenura.operators import calibration, evaluation, roc, score_log
-from tenura.queries._shared import SCORES, read_scores
+from tenura.queries.common import SCORES, read_scores
 from tenura.schema import MODEL
 from tenura.sources.inputs import read_table
 

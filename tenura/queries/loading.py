@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.operators import ingest
 from tenura.plans import loading, updating
-from tenura.queries._shared import LATEST_CHANGES, cleaned_sql, decimal_sql, fresh_store, read_subscribers, stacked_sql
+from tenura.queries.common import LATEST_CHANGES, cleaned_sql, decimal_sql, fresh_store, read_subscribers, stacked_sql
 from tenura.schema import RECORD_COLUMNS, TABLE_COLUMNS
 from tenura.sources.csv_files import read_csv, write_csv
 from tenura.sources.inputs import read_table, table_path

@@ -14,7 +14,7 @@ from tenura.operators import significance
 from tenura.operators.reshape import as_rows
 from tenura.plans import modelling, runner
 from tenura.plans.loading import Source
-from tenura.queries._shared import featured_store, fresh_store, trained_store
+from tenura.queries.common import featured_store, fresh_store, trained_store
 from tenura.schema import KEY, LABEL, MODEL, SCORE
 from tenura.sources.inputs import read_parquet, table_path
 

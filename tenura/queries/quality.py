@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType
 
 from tenura.operators import extracts, quality
 from tenura.plans import loading
-from tenura.queries._shared import BILLED, fresh_store, read_billed, read_subscribers
+from tenura.queries.common import BILLED, fresh_store, read_billed, read_subscribers
 from tenura.schema import ADD_ONS, RAW_TYPES, TABLE_COLUMNS
 from tenura.sources.inputs import read_table
 

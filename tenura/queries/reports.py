@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.operators import reports
 from tenura.plans import reporting
-from tenura.queries._shared import BILLED, JOINED, REVENUE, features_sql, fresh_store, percent_sql, read_billed, read_subscribers
+from tenura.queries.common import BILLED, JOINED, REVENUE, features_sql, fresh_store, percent_sql, read_billed, read_subscribers
 from tenura.queries.quality import QUALITY_AUDIT_SQL
 from tenura.schema import ADD_ONS
 from tenura.sources.inputs import read_table

@@ -10,15 +10,20 @@ from tenura.operators import contingency, moments, significance
 from tenura.operators.features import DERIVED_CATEGORICAL, DERIVED_NUMERIC
 from tenura.operators.ingest import clean_records
 from tenura.plans import reporting
-from tenura.queries._shared import JOINED, cleaned_sql, features_sql, fresh_store, read_features, read_subscribers
+from tenura.queries.common import JOINED, cleaned_sql, features_sql, fresh_store, read_features, read_subscribers
 from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, NUMERIC_ATTRIBUTES
 from tenura.sources.inputs import read_table
 from tenura.sources.scratch import materialize
 
 
+def _wide_sql(rows: str) -> str:
+    """The rows as `wide`. A row of nulls counts nowhere, but keeps every feature in the result of an empty table."""
+    return f"WITH wide AS MATERIALIZED (FROM {rows} UNION ALL BY NAME SELECT NULL::VARCHAR AS churn)"
+
+
 def _long_sql(rows: str, features: Sequence[str], data_type: str, keep: str) -> str:
     selects = (f"SELECT {keep}, '{name}' AS feature, {name}::{data_type} AS value FROM wide" for name in features)
-    return f"(WITH wide AS MATERIALIZED {rows} {' UNION ALL '.join(selects)})"
+    return f"({_wide_sql(rows)} {' UNION ALL '.join(selects)})"
 
 
 def _tail_sql(log_density: str, start: str) -> str:
@@ -174,7 +179,7 @@ _ATTRIBUTE_PAIRS = " UNION ALL ".join(
     for a, b in combinations(sorted(CATEGORICAL_ATTRIBUTES), 2)
 )
 FEATURE_ASSOCIATIONS_SQL = f"""
-WITH wide AS MATERIALIZED {JOINED}
+{_wide_sql(JOINED)}
 SELECT * EXCLUDE (p_value) FROM {_chi_square_sql(f"({_ATTRIBUTE_PAIRS})", "feature_a, feature_b")}"""
 
 
@@ -183,7 +188,7 @@ def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.correlations(read_features(spark, data_dir), NUMERIC_INPUTS)
 
 
-NUMERIC_CORRELATIONS_SQL = f"WITH wide AS MATERIALIZED {features_sql()}\n" + "\nUNION ALL\n".join(
+NUMERIC_CORRELATIONS_SQL = _wide_sql(features_sql()) + "\nUNION ALL\n".join(
     f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b, count({a} + {b}) AS n,
        nullif(corr({a}, {b}), 'NaN'::DOUBLE) AS correlation FROM wide"""
     for a, b in combinations(sorted(NUMERIC_INPUTS), 2)

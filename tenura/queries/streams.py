@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.plans.modelling import saved_model
-from tenura.queries._shared import LATEST_CHANGES, REVENUE, cleaned_sql, percent_sql, trained_store
+from tenura.queries.common import LATEST_CHANGES, REVENUE, cleaned_sql, percent_sql, trained_store
 from tenura.schema import RECORD_COLUMNS
 from tenura.sources.inputs import read_stream, read_table, table_path
 from tenura.sources.scratch import scratch_folder
@@ -64,7 +64,7 @@ GROUP BY churn_date, payment_method"""
 
 def stream_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the change feed day by day for redeliveries, late records, bad keys and missing totals."""
-    audit = FeedAudit(spark, scratch_folder(spark, "feed-audit"), read_table(spark, data_dir, "customers"))
+    audit = FeedAudit(spark, scratch_folder(spark, "feed-audit"), lambda: read_table(spark, data_dir, "customers"))
     return audit.catch_up(_stream(spark, data_dir))
 
 

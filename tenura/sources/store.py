@@ -53,8 +53,14 @@ class Store:
 
     def read(self, output: Output) -> DataFrame:
         """A stored table. The DataFrame stays valid through the next replacement, but not the one after it."""
-        entry = self.entry(output)
-        return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['folder']}")
+        return self._table(self.entry(output))
+
+    def create_views(self) -> list[str]:
+        """Offer every stored table to Spark SQL under the last part of its name, and return those names."""
+        tables = {name.rpartition("/")[2]: entry for name, entry in self.manifest().items() if "schema" in entry}
+        for name, entry in tables.items():
+            self._table(entry).createOrReplaceTempView(name)
+        return sorted(tables)
 
     @contextmanager
     def update(self) -> Iterator["Draft"]:
@@ -74,6 +80,9 @@ class Store:
                 manifest[output.name] = entry | {"version": version}
         write_json(self.spark, self._manifest_path, manifest)
 
+    def _table(self, entry: dict) -> DataFrame:
+        return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['folder']}")
+
 
 class Draft:
     """The outputs that one update of a store has written so far."""

@@ -1,5 +1,7 @@
 """Jobs that must tell a change's first delivery from its copies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tenura.operators.changes import is_live
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.schema import KEY
-from tenura.streaming.job import StreamJob
+from tenura.streaming.job import ReportJob, StreamJob
 from tenura.streaming.tables import ChangeLog
 
 
@@ -51,18 +53,18 @@ class FeedScores(StreamJob):
         return self._scores.read().drop("received_at")
 
 
-class FeedAudit(StreamJob):
+class FeedAudit(ReportJob):
     """Per UTC day of receipt, the delivered rows and how many of them are suspect. A row may be so in several ways.
 
     Counted are copies of an earlier delivery, rows received more than a day after the change, rows without a key,
-    updates and deletes of a key that `customers` lacks, and rows without a total although past their first month.
+    updates and deletes of a key that is no customer, and rows without a total although past their first month.
+    The customers are read anew for each batch, as they may be reloaded while the job runs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
-        super().__init__(spark, root)
-        self._known_keys = customers.select(KEY).distinct()
+    def __init__(self, spark: SparkSession, root: str, read_customers: Callable[[], DataFrame]):
+        super().__init__(spark, root, ["received_date"])
+        self._read_customers = read_customers
         self._delivered = ChangeLog(spark, f"{self.root}/delivered")
-        self._totals = self._totals_table(["received_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_records(stream).select(
@@ -77,13 +79,10 @@ class FeedAudit(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         firsts = self._delivered.first_deliveries(batch.select("change_id", "received_at", "received_date"))
-        # The totals go first: once the deliveries are recorded, a second attempt would take them all for copies.
-        self._totals.add(batch_id, self._audit(batch, firsts))
+        # The report goes first: once the deliveries are recorded, a second attempt would take them all for copies.
+        self._report.add(batch_id, self._audit(batch, firsts))
         self._delivered.add(batch_id, firsts)
 
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
     def _audit(self, batch: DataFrame, firsts: DataFrame) -> DataFrame:
         days = batch.groupBy("received_date").agg(
             F.count("*").alias("row_count"),
@@ -94,7 +93,7 @@ class FeedAudit(StreamJob):
         new = firsts.groupBy("received_date").agg(F.count("*").alias("new_rows"))
         # Counting per key and day first keeps a key that floods the feed out of the join.
         expected = batch.where((F.col("op") != "insert") & F.col(KEY).isNotNull()).groupBy("received_date", KEY).count()
-        strangers = expected.join(self._known_keys, KEY, "left_anti")
+        strangers = expected.join(self._read_customers().select(KEY).distinct(), KEY, "left_anti")
         unknown = strangers.groupBy("received_date").agg(F.sum("count").alias("unknown_keys"))
         counts = days.join(new, "received_date", "left").join(unknown, "received_date", "left").fillna(0)
         repeated = (F.col("row_count") - F.col("new_rows")).alias("repeated_rows")

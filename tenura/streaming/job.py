@@ -16,6 +16,9 @@ class StreamJob(ABC):
     No result depends on the order of arrival, on how the stream is cut into batches, or on restarts.
     """
 
+    # The table whose schema the stream has.
+    input_table = "subscriber_feed"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -43,10 +46,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result, as of the last finished batch."""
 
-    def _totals_table(self, group: Sequence[str]) -> MergedTable:
-        """A report's figures: each batch adds to the sums of all columns but `group`."""
 
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in group))
+class ReportJob(StreamJob):
+    """A job whose stored report is made of sums per group, to which each batch adds.
+
+    The sums are stored beside the figures derived from them, so that the next batch can go on from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, group: Sequence[str]):
+        super().__init__(spark, root)
+        self._group = group
+        self._report = MergedTable(spark, f"{self.root}/report", self._add_up, snapshot_every=1)
+
+    def result(self) -> DataFrame:
+        return self._report.read()
+
+    def _with_figures(self, sums: DataFrame) -> DataFrame:
+        """Add the report's rates, means and rounded amounts."""
+        return sums
 
-        return MergedTable(self.spark, f"{self.root}/totals", add_up, snapshot_every=1)
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self._group)
+        return self._with_figures(rows.groupBy(*self._group).agg(*sums))

@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from tenura.functions.dates import utc_date
 from tenura.functions.outcomes import DEFAULT_THRESHOLD, is_probability, is_yes
 from tenura.schema import CHURN, MODEL, SCORE
-from tenura.streaming.job import StreamJob
+from tenura.streaming.job import ReportJob
 
-_GROUP = (MODEL, "score_date")
 
-
-class RiskKpis(StreamJob):
+class RiskKpis(ReportJob):
     """Per model and UTC day: the scorings that failed, and the mean score, predicted and actual churn of the rest."""
 
+    input_table = "risk_scores"
+
     def __init__(self, spark: SparkSession, root: str, threshold: float = DEFAULT_THRESHOLD):
-        super().__init__(spark, root)
+        super().__init__(spark, root, (MODEL, "score_date"))
         self._threshold = threshold
-        self._totals = self._totals_table(_GROUP)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid_score = F.when(is_probability(F.col(SCORE)), F.col(SCORE))
@@ -25,21 +24,20 @@ class RiskKpis(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         score = F.col(SCORE)
-        totals = batch.groupBy(*_GROUP).agg(
+        sums = batch.groupBy(*self._group).agg(
             F.count(score).alias("scored_rows"),
             F.count_if(score.isNull()).alias("failed_rows"),
             F.sum(score).alias("score_sum"),
             F.count_if(score >= self._threshold).alias("predicted_churners"),
             F.count_if(score.isNotNull() & is_yes(CHURN)).alias("churners"),
         )
-        self._totals.add(batch_id, totals)
+        self._report.add(batch_id, sums)
 
-    def result(self) -> DataFrame:
-        return self._totals.read().select(
-            *_GROUP,
-            "scored_rows",
-            "failed_rows",
-            F.try_divide("score_sum", "scored_rows").alias("avg_score"),
-            "predicted_churners",
-            F.try_divide("churners", "scored_rows").alias("churn_rate"),
+    def _with_figures(self, sums: DataFrame) -> DataFrame:
+        return sums.withColumns(
+            {"avg_score": F.try_divide("score_sum", "scored_rows"), "churn_rate": F.try_divide("churners", "scored_rows")}
         )
+
+    def result(self) -> DataFrame:
+        figures = ("scored_rows", "failed_rows", "avg_score", "predicted_churners", "churn_rate")
+        return super().result().select(*self._group, *figures)

@@ -15,7 +15,7 @@ from tenura.operators.ordering import record_per_key
 from tenura.operators.reports import SEGMENT, churn_rate_pct, lost_revenue
 from tenura.schema import CHURN, KEY, RECORD_COLUMNS
 from tenura.session import cached
-from tenura.streaming.job import StreamJob
+from tenura.streaming.job import ReportJob, StreamJob
 from tenura.streaming.tables import MergedTable
 
 # A table with a row per subscriber is rewritten once in this many batches.
@@ -40,7 +40,7 @@ class CurrentSubscribers(StreamJob):
         return self._latest.read().where(is_live()).drop("op")
 
 
-class _DecidingChangeReport(StreamJob):
+class _DecidingChangeReport(ReportJob):
     """Sums per group over one change per key.
 
     A batch looks up only its own keys. For each it takes back what the earlier deciding change contributed and
@@ -48,10 +48,8 @@ class _DecidingChangeReport(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, group: Sequence[str], snapshot_every: int):
-        super().__init__(spark, root)
-        self._group = group
+        super().__init__(spark, root, group)
         self._deciding = MergedTable(spark, f"{self.root}/deciding", self._decide, snapshot_every)
-        self._totals = self._totals_table(group)
 
     @abstractmethod
     def _decide(self, changes: DataFrame) -> DataFrame:
@@ -63,8 +61,8 @@ class _DecidingChangeReport(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._decide(batch)) as arrivals:
-            # The totals go first: a second attempt needs the deciding changes as they were before the batch.
-            self._totals.add(batch_id, self._corrections(arrivals))
+            # The report goes first: a second attempt needs the deciding changes as they were before the batch.
+            self._report.add(batch_id, self._corrections(arrivals))
             self._deciding.add(batch_id, arrivals)
 
     def _corrections(self, arrivals: DataFrame) -> DataFrame:
@@ -99,8 +97,8 @@ class ChurnBySegment(_DecidingChangeReport):
     def _sums(self) -> dict[str, Column]:
         return {"total_customers": F.count("*"), "churned_customers": F.count_if(is_yes(CHURN))}
 
-    def result(self) -> DataFrame:
-        return self._totals.read().where(F.col("total_customers") > 0).select("*", churn_rate_pct())
+    def _with_figures(self, sums: DataFrame) -> DataFrame:
+        return sums.where(F.col("total_customers") > 0).select("*", churn_rate_pct())
 
 
 class DailyRevenueAtRisk(_DecidingChangeReport):
@@ -125,7 +123,9 @@ class DailyRevenueAtRisk(_DecidingChangeReport):
         charge = F.col("monthly_charges")
         return {"churned_customers": F.count("*"), "charged_customers": F.count(charge), "revenue": money_sum(charge)}
 
-    def result(self) -> DataFrame:
+    def _with_figures(self, sums: DataFrame) -> DataFrame:
         revenue = F.when(F.col("charged_customers") > 0, F.col("revenue"))
-        days = self._totals.read().where(F.col("churned_customers") > 0)
-        return days.select(*self._group, "churned_customers", *lost_revenue(revenue))
+        return sums.where(F.col("churned_customers") > 0).select("*", *lost_revenue(revenue))
+
+    def result(self) -> DataFrame:
+        return super().result().drop("charged_customers", "revenue")

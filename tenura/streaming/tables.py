@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenura.errors import InvalidInputError, MissingInputError
 from tenura.functions.dates import utc_week
@@ -31,8 +32,8 @@ class MicroBatchTable(ABC):
             return
         if batch_id != last + 1:
             raise InvalidInputError(f"{self._root} expects batch {last + 1}, not {batch_id}: wrong stream checkpoint?")
-        self._write(batch_id, rows)
-        write_json(self._spark, self._progress_path, {"batch_id": batch_id, "schema": rows.schema.toDDL()})
+        schema = self._write(batch_id, rows)
+        write_json(self._spark, self._progress_path, {"batch_id": batch_id, "schema": schema.toDDL()})
 
     def exists(self) -> bool:
         """Whether any batch has been added."""
@@ -43,8 +44,8 @@ class MicroBatchTable(ABC):
         """The table as of its last finished batch."""
 
     @abstractmethod
-    def _write(self, batch_id: int, rows: DataFrame) -> None:
-        """Write a batch without touching anything that `read` currently uses."""
+    def _write(self, batch_id: int, rows: DataFrame) -> StructType:
+        """Write a batch without touching anything that `read` currently uses, and return the table's schema."""
 
     def _progress(self) -> dict | None:
         return read_json(self._spark, self._progress_path, default=None)
@@ -82,10 +83,10 @@ class ChangeLog(MicroBatchTable):
         rows = self._spark.read.schema(f"{schema}, batch long, received_week date").parquet(self._root)
         return rows.where(F.col("batch") <= last).drop("batch")
 
-    def _write(self, batch_id: int, rows: DataFrame) -> None:
-        # Unlike repartitioning, rebalancing splits a week that is too large for one task.
-        by_week = rows.withColumn("received_week", utc_week(F.col("received_at"))).hint("rebalance", "received_week")
+    def _write(self, batch_id: int, rows: DataFrame) -> StructType:
+        by_week = rows.withColumn("received_week", utc_week(F.col("received_at")))
         by_week.write.partitionBy("received_week").parquet(f"{self._root}/batch={batch_id}", mode="overwrite")
+        return rows.schema
 
 
 class MergedTable(MicroBatchTable):
@@ -111,10 +112,12 @@ class MergedTable(MicroBatchTable):
         batch_ids = range(last - last % self._snapshot_every, last + 1)
         return self._spark.read.schema(schema).parquet(*map(self._folder, batch_ids))
 
-    def _write(self, batch_id: int, rows: DataFrame) -> None:
+    def _write(self, batch_id: int, rows: DataFrame) -> StructType:
         if batch_id > 0 and self._is_snapshot(batch_id):
-            rows = rows.unionByName(self.unmerged())
-        self._merge(rows).write.parquet(self._folder(batch_id), mode="overwrite")
+            rows = rows.unionByName(self.unmerged().select(*rows.columns))
+        merged = self._merge(rows)
+        merged.write.parquet(self._folder(batch_id), mode="overwrite")
+        return merged.schema
 
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id % self._snapshot_every == 0

@@ -1,9 +1,11 @@
-"""Comparing a Spark result with the same query in DuckDB."""
+"""Independent ways to get a result: the same query in DuckDB, or brute force."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -57,3 +59,37 @@ def _agree(actual: object, expected: object, tolerance: dict[str, float]) -> boo
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, **tolerance)
     return actual == expected
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
+    """The ROC area by its definition, from all pairs of a positive and a negative."""
+    wins = pairwise_wins(labels, scores)
+    return float(wins.mean()) if wins.size else None
+
+
+def pairwise_wins(labels: Sequence[int], scores: Sequence[float]) -> np.ndarray:
+    """Positives by negatives: 1 where the positive scores higher, 0.5 for a tie, else 0."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1) / 2
+
+
+def exact_logistic_fit(
+    matrix: Sequence[Sequence[float]], labels: Sequence[int], weights: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The standardized, penalized regression on one machine: coefficients with the intercept last, and probabilities."""
+    matrix = np.array(matrix, dtype=float)
+    spread = matrix.std(axis=0)
+    inputs = np.column_stack([(matrix - matrix.mean(axis=0)) / np.where(spread > 0, spread, 1), np.ones(len(matrix))])
+    ridge = np.diag([1.0] * matrix.shape[1] + [0.0])
+    solution = np.zeros(inputs.shape[1])
+    for _ in range(80):
+        probabilities = 1 / (1 + np.exp(-inputs @ solution))
+        gradient = inputs.T @ (weights * (probabilities - labels)) + ridge @ solution
+        hessian = (inputs.T * (weights * probabilities * (1 - probabilities))) @ inputs + ridge
+        solution -= np.linalg.solve(hessian, gradient) / 2
+    assert np.abs(gradient).max() < 1e-8
+    return solution, probabilities
