@@ -13,10 +13,11 @@ from tenura.errors import TenuraError
 from tenura.functions.outcomes import DEFAULT_THRESHOLD
 from tenura.ml.forest import MAX_DEPTH, TREES, ForestModel
 from tenura.ml.models import LOGISTIC_REGRESSION, MODEL_TYPES, RANDOM_FOREST, TRAINERS
-from tenura.plans import loading, modelling, reporting, runner, updating
+from tenura.plans import dashboards, loading, modelling, reporting, runner, updating
 from tenura.queries.catalog import QUERIES
 from tenura.session import build_session
 from tenura.sources.inputs import read_parquet, read_stream
+from tenura.sources.scratch import discard_scratch
 from tenura.sources.store import Store
 from tenura.streaming.deliveries import FeedAudit, FeedHistory, FeedScores
 from tenura.streaming.job import StreamJob
@@ -38,15 +39,19 @@ STREAM_JOBS: dict[str, Callable[[Store, str], StreamJob]] = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. A caller who brings a session keeps its scratch tables."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    session = spark or build_session()
     try:
-        arguments.command(spark or build_session(), arguments)
+        arguments.command(session, arguments)
     except TenuraError as error:
         logger.error("%s", error)
         return 1
+    finally:
+        if spark is None:
+            discard_scratch(session)
     return 0
 
 
@@ -101,6 +106,13 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
     modelling.score_extract(Store(spark, arguments.store), extract, arguments.threshold, arguments.model)
 
 
+def dashboard(spark: SparkSession, arguments: Namespace) -> None:
+    """Precompute the dashboard's figures and lists from the exported scores."""
+    store = Store(spark, arguments.store)
+    dashboards.publish_dashboard(store)
+    store.read(dashboards.RISK_BY_CONTRACT).show(truncate=60)
+
+
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Start or resume a streaming job on a folder of Parquet files."""
     store = Store(spark, arguments.store)
@@ -165,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     add(validate, store, source).add_argument("--dictionary", required=True, help="Parquet table of allowed levels")
     add(merge, store, source)
     add(score, store, source, scoring)
+    add(dashboard, store)
     stream_parser = add(stream, store, source)
     stream_parser.add_argument("name", choices=STREAM_JOBS)
     stream_parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -54,7 +54,8 @@ def cross_validate(
         models = fit_models(rows.where(F.col("fold") != fold), encoding, trainers)
         return materialize(score_with_each(models, rows.where(F.col("fold") == fold), ["fold", LABEL]), "fold-scores")
 
-    scored = reduce(DataFrame.union, map_concurrently(rows.sparkSession, score_fold, range(1, folds + 1), folds_at_once))
+    per_fold = map_concurrently(rows.sparkSession, score_fold, range(1, folds + 1), folds_at_once)
+    scored = reduce(DataFrame.union, per_fold)
     same_model = Window.partitionBy(MODEL)
     return measure(scored, [MODEL, "fold"]).select(
         MODEL,

@@ -70,7 +70,8 @@ class ForestModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of churn, to feature rows."""
         predicted = self.forest.transform(self.encoding.encode(_on_all_cores(rows)))
-        return predicted.withColumn(SCORE, vector_to_array(_CLASS_PROBABILITIES)[1]).drop(FEATURES, _CLASS_PROBABILITIES)
+        of_churn = vector_to_array(_CLASS_PROBABILITIES)[1]
+        return predicted.withColumn(SCORE, of_churn).drop(FEATURES, _CLASS_PROBABILITIES)
 
 
 def _on_all_cores(rows: DataFrame) -> DataFrame:

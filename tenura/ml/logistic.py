@@ -84,7 +84,9 @@ class LogisticModel:
     def with_contributions(self, rows: DataFrame, groups: Mapping[str, Collection[Feature]]) -> DataFrame:
         """Add a column per group of features: what they add to the log-odds, compared with the average training row."""
         slopes = self.coefficients / self.scaling.scale
-        members = {name: set(features) for name, features in groups.items()}
-        weights = {name: slopes * [feature in own for feature in self.encoding.features] for name, own in members.items()}
+        weights = {}
+        for name, group in groups.items():
+            members = set(group)
+            weights[name] = slopes * [feature in members for feature in self.encoding.features]
         sums = self.encoding.with_weighted_sums(rows, weights)
         return sums.withColumns({name: F.col(name) - float(own @ self.scaling.mean) for name, own in weights.items()})

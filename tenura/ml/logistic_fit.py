@@ -19,7 +19,6 @@ from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES
 from tenura.ml.newton import NewtonSearch
@@ -68,8 +67,8 @@ def _loss_and_derivatives(
             sums[size + 1 :] += (spread.T @ spread).ravel()
         yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
 
-    totals = matrix.mapInArrow(task_sums, "entry long, value double").groupBy("entry").agg(F.sum("value").alias("value"))
-    sums = totals.toArrow().sort_by("entry")["value"].to_numpy()
+    totals = matrix.mapInArrow(task_sums, "entry long, value double").groupBy("entry").sum("value")
+    sums = totals.toArrow().sort_by("entry")["sum(value)"].to_numpy()
     return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
 
 

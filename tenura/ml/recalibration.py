@@ -39,8 +39,8 @@ def recalibrate(scored: DataFrame, max_iterations: int = 100) -> DataFrame:
             _advance(rows, unfinished, models)
 
     results = [_result(model, searches.get(name)) for name, model in models.items()]
-    schema = f"{MODEL} string, row_count long, slope double, intercept double, log_loss_before double, log_loss_after double"
-    return small_table(scored.sparkSession, results, schema)
+    fitted = "slope double, intercept double, log_loss_before double, log_loss_after double"
+    return small_table(scored.sparkSession, results, f"{MODEL} string, row_count long, {fitted}")
 
 
 def _describe_models(rows: DataFrame) -> DataFrame:

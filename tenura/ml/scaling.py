@@ -45,13 +45,13 @@ class Scaling:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
         saved = spark.read.parquet(folder).toArrow().sort_by("feature_index")
-        return cls(saved["feature_mean"].to_numpy(), saved["feature_deviation"].to_numpy())
+        return cls(saved["mean"].to_numpy(), saved["deviation"].to_numpy())
 
     def save(self, spark: SparkSession, folder: str, encoding: Encoding) -> None:
         """Write one row per column of the design matrix."""
         statistics = zip(encoding.features, self.mean, self.deviation, self.scale, strict=True)
         rows = [(index, feature.name, *numbers) for index, (feature, *numbers) in enumerate(statistics)]
-        schema = "feature_index long, feature string, feature_mean double, feature_deviation double, feature_scale double"
+        schema = "feature_index long, feature string, mean double, deviation double, scale double"
         small_table(spark, rows, schema).write.parquet(folder, mode="overwrite")
 
     @property

@@ -114,7 +114,7 @@ def _with_parts(labelled: DataFrame, cut_rule: CutRule, seed: int, least_per_lab
     placed = bucketed.join(F.broadcast(small_table(labelled.sparkSession, buckets, schema)), [LABEL, "bucket"])
 
     is_cut = F.size("inner_cuts") > 0
-    order = [key_hash, KEY, F.xxhash64(*labelled.columns)]
+    order = [key_hash, KEY, F.xxhash64(F.to_json(F.struct(*labelled.columns)))]
     numbered = running_totals(placed.where(is_cut), [LABEL, "bucket"], order, {"place": F.lit(1)})
     cuts_passed = F.size(F.filter("inner_cuts", lambda cut: cut < F.col("place")))
     from_cut_buckets = numbered.select(*labelled.columns, (F.col("part") + cuts_passed).alias("part"))

@@ -1,13 +1,18 @@
-"""Applying the change feed, in which each change carries the subscriber's whole record."""
+"""Working with the change feed, in which each change carries the subscriber's whole record."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.operators.ordering import record_per_key
-from tenura.schema import KEY
+from tenura.functions.measures import money_sum, to_cents
+from tenura.operators.ordering import record_per_key, stored_slices, with_neighbours
+from tenura.operators.reshape import as_rows
+from tenura.schema import CHURN, KEY
 
 # Changes count in the order in which they took effect, not in that of their arrival.
 CHANGE_ORDER = ("changed_at", "change_id")
+TRACKED_COLUMNS = (CHURN, "contract", "internet_service", "payment_method")
 
 
 def is_live() -> Column:
@@ -24,3 +29,29 @@ def apply_changes(table: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace all rows of each changed key by its deciding record, or by nothing. Other rows stay as they are."""
     untouched = table.join(latest.select(KEY), KEY, "left_anti")
     return untouched.unionByName(latest.where(is_live()).select(*table.columns))
+
+
+def transitions(feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """How often a tracked column went from one value to another, and how the monthly charge moved with it.
+
+    These are the upgrades, downgrades and win-backs. A change is compared with the same key's change before it;
+    a key that returns after a delete starts afresh. Redeliveries count once.
+    """
+    order = [KEY, *CHANGE_ORDER]
+    compared = [KEY, "is_live", "monthly_charges", *tracked]
+    changes = feed.where(F.col(KEY).isNotNull()).withColumn("is_live", is_live()).select(*CHANGE_ORDER, *compared)
+    # All keys share one order, so that the history of a key that floods the feed is cut into slices like the rest.
+    steps = with_neighbours(stored_slices(changes.distinct(), [], order), [], order, compared)
+    previous = F.col("previous")
+    charge_change = F.col("monthly_charges") - previous["monthly_charges"]
+    moves = ({"column_name": F.lit(name), "old_value": previous[name], "new_value": F.col(name)} for name in tracked)
+    return (
+        steps.where((previous[KEY] == F.col(KEY)) & previous["is_live"] & F.col("is_live"))
+        .select(as_rows(moves), charge_change.alias("charge_change"))
+        .where(F.col("old_value") != F.col("new_value"))
+        .groupBy("column_name", "old_value", "new_value")
+        .agg(
+            F.count("*").alias("transitions"),
+            to_cents(money_sum(F.col("charge_change"))).alias("monthly_revenue_change"),
+        )
+    )

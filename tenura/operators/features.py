@@ -1,5 +1,7 @@
 """The seven features derived from a subscriber record. Each depends on its own row alone."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,41 +15,42 @@ DERIVED_CATEGORICAL = ("tenure_bucket", "num_services", "is_month_to_month", "ha
 TENURE_BUCKETS = {"0-1yr": 0, "1-2yr": 13, "2-4yr": 25, "4yr+": 49}
 
 
-def tenure_bucket() -> Column:
-    """Tenure in bands of years; null where it is null or negative."""
-    oldest_first = reversed(TENURE_BUCKETS.items())
-    return F.coalesce(*(F.when(F.col("tenure") >= start, name) for name, start in oldest_first))
+def tenure_bucket(tenure: str = "tenure", buckets: Mapping[str, int] = TENURE_BUCKETS) -> Column:
+    """The name of the bucket that the tenure falls in; null where it is null or before the first bucket."""
+    return F.coalesce(*(F.when(F.col(tenure) >= start, name) for name, start in reversed(buckets.items())))
 
 
-def num_services() -> Column:
-    """How many of the six add-ons the subscriber takes."""
-    return sum(is_yes(name).cast("long") for name in ADD_ONS)
+def num_services(add_ons: Sequence[str] = ADD_ONS) -> Column:
+    """How many of the add-ons the subscriber takes."""
+    return sum(is_yes(name).cast("long") for name in add_ons)
 
 
-def avg_charge_per_service() -> Column:
+def avg_charge_per_service(charge: str = "monthly_charges", add_ons: Sequence[str] = ADD_ONS) -> Column:
     """The monthly charge shared among the add-ons and the base line."""
-    return F.col("monthly_charges") / (num_services() + 1)
+    return F.col(charge) / (num_services(add_ons) + 1)
 
 
-def charge_to_tenure_ratio() -> Column:
+def charge_to_tenure_ratio(total: str = "total_charges", tenure: str = "tenure") -> Column:
     """What the subscriber has paid per month so far; null before the first month is over."""
-    return F.when(F.col("tenure") > 0, F.col("total_charges") / F.col("tenure"))
+    return F.when(F.col(tenure) > 0, F.col(total) / F.col(tenure))
 
 
-def is_month_to_month() -> Column:
+def is_month_to_month(contract: str = "contract") -> Column:
     """1 for a contract that can be ended every month."""
-    return F.col("contract").eqNullSafe("Month-to-month").cast("long")
+    return F.col(contract).eqNullSafe("Month-to-month").cast("long")
 
 
-def has_internet() -> Column:
+def has_internet(service: str = "internet_service") -> Column:
     """1 unless the subscriber is known to have no internet service."""
-    return (~F.col("internet_service").eqNullSafe("No")).cast("long")
+    return (~F.col(service).eqNullSafe("No")).cast("long")
 
 
-def senior_and_alone() -> Column:
+def senior_and_alone(
+    senior: str = "senior_citizen", partner: str = "partner", dependents: str = "dependents"
+) -> Column:
     """1 for a senior citizen who is known to have neither a partner nor dependents."""
-    alone = F.col("partner").eqNullSafe("No") & F.col("dependents").eqNullSafe("No")
-    return (F.col("senior_citizen").eqNullSafe(1) & alone).cast("long")
+    alone = F.col(partner).eqNullSafe("No") & F.col(dependents).eqNullSafe("No")
+    return (F.col(senior).eqNullSafe(1) & alone).cast("long")
 
 
 def with_features(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals, top rows and first or last records, for groups of any size.
+"""Running totals, neighbours, top rows and first or last records, for groups of any size.
 
 A window partitioned by contract type or model would sort a third or more of a table in one task. Here the
 order is cut into slices of similar size instead. Windows run within a slice, and only one summary row per
@@ -61,6 +61,24 @@ def accumulate(sliced: DataFrame, group: Sequence[str], order: Order, counts: Ma
     )
 
 
+def with_neighbours(sliced: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+    """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at the ends of the group.
+
+    The rows come from `stored_slices` with the same group and order, which must be ascending.
+    """
+    row, position = F.struct(*columns), F.struct(*order)
+    head, tail = F.min_by(row, position), F.max_by(row, position)
+    ends = sliced.groupBy(*group, SLICE).agg(head.alias("head"), tail.alias("tail"))
+    across, within = Window.partitionBy(*group).orderBy(SLICE), Window.partitionBy(SLICE).orderBy(*order)
+    beyond = ends.select(SLICE, F.lag("tail").over(across).alias("before"), F.lead("head").over(across).alias("after"))
+    return (
+        sliced.withColumns({"previous": F.lag(row).over(within), "next": F.lead(row).over(within)})
+        .join(beyond, SLICE)
+        .withColumns({"previous": F.coalesce("previous", "before"), "next": F.coalesce("next", "after")})
+        .drop("before", "after")
+    )
+
+
 def top_rows(weighted: DataFrame, order: Order, limit: int, within: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows that weighted rows stand for, overall or per group, with their `place` from 1.
 

@@ -41,7 +41,7 @@ def orphan_keys(tables: SubscriberTables) -> DataFrame:
 
 def duplicate_keys(tables: SubscriberTables) -> DataFrame:
     """Each table's repeated and null keys. One `distinct_versions` means exact copies, more means a conflict."""
-    versions = {name: table.groupBy(*table.columns).count().select(KEY, "count") for name, table in tables._asdict().items()}
+    versions = {name: table.groupBy(*table.columns).count() for name, table in tables._asdict().items()}
     keys = stack(versions, "table_name").groupBy("table_name", KEY)
     counted = keys.agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_versions"))
     return counted.select(

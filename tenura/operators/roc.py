@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.measures import WIDE_COUNT, sum_if, whole_quotient
-from tenura.operators.ordering import SLICE, accumulate, running_totals, stored_slices, with_slices
-from tenura.schema import LABEL, MODEL, SCORE, WEIGHT
+from tenura.functions.statistics import chi_square_p_value
+from tenura.operators.ordering import SLICE, accumulate, running_totals, stored_slices, with_neighbours, with_slices
+from tenura.schema import KEY, LABEL, MODEL, SCORE, WEIGHT
 from tenura.sources.scratch import materialize
 
 BY_MODEL = (MODEL,)
@@ -72,8 +73,10 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
     A point is left out if the step that leads to it equals the step that follows, as it adds nothing to the line.
     """
-    falling = [F.desc(SCORE)]
-    steps = _with_corner_flag(stored_slices(score_counts(scored, by), by, falling), by)
+    falling, step = [-F.col(SCORE)], ["negatives", "positives"]
+    is_corner = F.col("previous").isNull() | ~F.struct(*step).eqNullSafe(F.col("next"))
+    sliced = stored_slices(score_counts(scored, by), by, falling)
+    steps = with_neighbours(sliced, by, falling, step).withColumn("is_corner", is_corner)
     counts = {
         "false_positives": F.col("negatives"),
         "true_positives": F.col("positives"),
@@ -97,19 +100,37 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     )
 
 
-def _with_corner_flag(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Mark each curve's first step and every step unlike the next, which may be the first of the next slice."""
-    step = F.struct("negatives", "positives")
-    slice_order = Window.partitionBy(*by).orderBy(SLICE)
-    heads = steps.groupBy(*by, SLICE).agg(F.max(SCORE).alias("top_score"), F.max_by(step, SCORE).alias("head"))
-    edges = heads.select(
-        SLICE,
-        F.first("top_score").over(slice_order).alias("top_score"),
-        F.lead("head").over(slice_order).alias("next_head"),
+def auc_difference_test(scored: DataFrame, first: str, second: str) -> DataFrame:
+    """DeLong's paired test of the first model's area minus the second's, always as one row.
+
+    `scored` has one row per subscriber and model, with the same label under both. Two models that see the same
+    subscribers err together, so this detects differences that their separate intervals would leave open.
+    """
+    scored = materialize(scored.select(KEY, MODEL, SCORE, LABEL), "paired-scores")
+    counts = {"positives_up_to": F.col("positives"), "negatives_up_to": F.col("negatives")}
+    below = {
+        name: F.try_divide(F.col(f"{name}_up_to") - F.col(name) / 2, f"{name}_up_to_total")
+        for name in ("positives", "negatives")
+    }
+    # A row's placement is the share of the other class that it is ranked correctly against.
+    placements = running_totals(score_counts(scored), BY_MODEL, [SCORE], counts).select(
+        MODEL, SCORE, below["negatives"].alias("if_positive"), (1 - below["positives"]).alias("if_negative")
+    )
+    placement = F.when(F.col(LABEL) == 1, F.col("if_positive")).otherwise(F.col("if_negative"))
+    under_first, under_second = (F.max(F.when(F.col(MODEL) == model, placement)) for model in (first, second))
+    placed = scored.join(materialize(placements, "placements"), [MODEL, SCORE])
+    subscribers = placed.groupBy(KEY, LABEL).agg(under_first.alias("a"), under_second.alias("b"))
+
+    gaps = [F.when(F.col(LABEL) == label, F.col("a") - F.col("b")) for label in (0, 1)]
+    summary = subscribers.agg(
+        F.count("*").alias("customer_count"),
+        F.avg("a").alias(f"{first}_auc"),
+        F.avg("b").alias(f"{second}_auc"),
+        F.avg(F.col("a") - F.col("b")).alias("difference"),
+        F.sqrt(sum(F.try_divide(F.var_samp(gap), F.count(gap)) for gap in gaps)).alias("standard_error"),
     )
-    following = steps.withColumn("next_step", F.lead(step).over(Window.partitionBy(SLICE).orderBy(F.desc(SCORE))))
-    is_corner = (F.col(SCORE) == F.col("top_score")) | ~step.eqNullSafe(F.coalesce("next_step", "next_head"))
-    return following.join(edges, SLICE).select(*steps.columns, is_corner.alias("is_corner"))
+    z_score = F.try_divide("difference", "standard_error")
+    return summary.withColumn("p_value", chi_square_p_value(z_score**2, F.lit(1)))
 
 
 def approx_roc_auc(
@@ -123,7 +144,8 @@ def approx_roc_auc(
     histogram = scored.groupBy(*by, F.floor(F.col(SCORE) * bins).alias("bin")).agg(
         *class_counts(scored), (F.min(SCORE) < F.max(SCORE)).alias("is_mixed")
     )
-    as_ties = histogram.withColumns({"points": _pairs(), "open_points": F.when(F.col("is_mixed"), _pairs()).otherwise(0)})
+    open_points = F.when(F.col("is_mixed"), _pairs()).otherwise(0)
+    as_ties = histogram.withColumns({"points": _pairs(), "open_points": open_points})
     estimates = _merge_stretches(as_ties.drop("is_mixed"), by, "bin").select(
         *by,
         "positives",
@@ -162,7 +184,8 @@ def bootstrap_auc_interval(
     ranked = running_totals(score_counts(scored, by), by, [SCORE], {"rank": F.lit(1)})
     block = whole_quotient(F.col("rank") - 1, F.lit(_BLOCK_SIZE)).alias("block")
     blocks = ranked.select(*by, block, SCORE, "positives", "negatives")
-    schema = blocks.select(*by, "block").schema.toDDL() + ", resample long, positives long, negatives long, points double"
+    key_schema = blocks.select(*by, "block").schema.toDDL()
+    schema = f"{key_schema}, resample long, positives long, negatives long, points double"
     resampled = blocks.groupBy(*by, "block").applyInArrow(_block_resampler(resamples, seed), schema)
 
     stretches = resampled.withColumns(

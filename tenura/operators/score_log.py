@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.outcomes import DEFAULT_THRESHOLD, churn_label, is_probability, prediction_columns
+from tenura.operators.joins import join_on_key
 from tenura.operators.ordering import record_per_key
 from tenura.schema import CHURN, KEY, LABEL, MODEL, SCORE, WEIGHT
 
@@ -28,12 +29,17 @@ def latest_scores(log: DataFrame, model: str = CHAMPION, threshold: float = DEFA
     return latest.withColumns(prediction_columns(F.col(SCORE), threshold))
 
 
-def shared_latest_scores(log: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Each model's latest (score, label) for the subscribers whom all of the models have scored."""
+def shared_latest_scores(log: DataFrame, models: Sequence[str], same_outcome: bool = False) -> DataFrame:
+    """Each model's latest (score, label) for the subscribers whom all of the models have scored.
+
+    With `same_outcome`, subscribers whose scorings disagree on whether they churned are left out.
+    """
     scorings = usable_scores(log).where(F.col(MODEL).isin(*models) & F.col(KEY).isNotNull())
     scoring = F.struct(*_RECENCY, SCORE, LABEL)
     latest = F.array(*(F.max(F.when(F.col(MODEL) == model, scoring)) for model in models))
     shared = scorings.groupBy(KEY).agg(latest.alias("latest")).where(F.forall("latest", F.isnotnull))
+    if same_outcome:
+        shared = shared.where(F.array_min(f"latest.{LABEL}") == F.array_max(f"latest.{LABEL}"))
     return shared.select(KEY, F.posexplode("latest").alias("position", "scoring")).select(
         F.get(F.lit(list(models)), "position").alias(MODEL), KEY, f"scoring.{SCORE}", f"scoring.{LABEL}"
     )
@@ -42,4 +48,4 @@ def shared_latest_scores(log: DataFrame, models: Sequence[str]) -> DataFrame:
 def segmented_scores(log: DataFrame, customers: DataFrame, segment: Sequence[str]) -> DataFrame:
     """The usable scores joined with their subscribers' segments. A repeated customer row adds weight, not rows."""
     segments = customers.groupBy(KEY, *segment).agg(F.count("*").alias(WEIGHT))
-    return usable_scores(log).join(segments, KEY)
+    return join_on_key([usable_scores(log).select(KEY, MODEL, SCORE, LABEL), segments])

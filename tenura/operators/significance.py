@@ -57,7 +57,7 @@ def _summary_columns(test: str, effect: str, metric: str, alpha: float) -> list[
 
 
 def significant_features(summary: DataFrame, least_magnitude: str = "moderate") -> DataFrame:
-    """Judge each feature of a summary, and rank the features by strength whatever the sign of their effect.
+    """Give each feature of a summary a verdict, and rank the features by strength whatever their sign.
 
     A feature is 'shortlisted' if it is significant and at least of `least_magnitude`, 'significant_only' if it is
     significant but weaker, and otherwise 'not_significant'.

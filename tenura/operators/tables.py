@@ -21,6 +21,11 @@ class SubscriberTables(NamedTuple):
         """Give every cleaned record one row in each table, repeats and null keys included."""
         return cls(**{table: records.select(*columns) for table, columns in TABLE_COLUMNS.items()})
 
+    @property
+    def billed(self) -> list[DataFrame]:
+        """The two tables behind the revenue reports, which keep a subscriber who lacks a services row."""
+        return [self.customers, self.billing]
+
     def joined(self) -> DataFrame:
         """The flat table again: the inner join, with the columns of customers, then services, then billing."""
         return join_on_key(self)

@@ -116,7 +116,9 @@ def evaluate_models(store: Store) -> DataFrame:
     return evaluation.class_breakdown(measures)
 
 
-def export_scores(store: Store, threshold: float = DEFAULT_THRESHOLD, model_name: str = LOGISTIC_REGRESSION) -> DataFrame:
+def export_scores(
+    store: Store, threshold: float = DEFAULT_THRESHOLD, model_name: str = LOGISTIC_REGRESSION
+) -> DataFrame:
     """Score the whole feature table with a saved model, and store it with a flat CSV export for dashboards."""
     scored = with_predictions(store.read(FEATURE_TABLE), saved_model(store, model_name), threshold)
     with store.update() as draft:

@@ -33,17 +33,13 @@ class Report(NamedTuple):
         return Output(f"reports/{self.name}", "reports")
 
 
-def _billed(tables: SubscriberTables) -> list[DataFrame]:
-    return [tables.customers, tables.billing]
-
-
 REPORT_PACK = (
-    Report("churn_overview", lambda tables: reports.churn_overview(*_billed(tables)), "customer_count"),
+    Report("churn_overview", lambda tables: reports.churn_overview(*tables.billed), "customer_count"),
     Report("churn_by_segment", reports.churn_by_segment, "total_customers"),
     Report("churn_by_cohort", lambda tables: reports.churn_by_cohort(tables.customers), "total_customers"),
-    Report("charge_rank", lambda tables: reports.charge_rank(_billed(tables)), "charge_rank_in_contract"),
-    Report("cumulative_revenue", lambda tables: reports.cumulative_revenue(_billed(tables)), "customers_at_this_tenure"),
-    Report("revenue_at_risk", lambda tables: reports.revenue_at_risk(_billed(tables)), "churned_customers"),
+    Report("charge_rank", lambda tables: reports.charge_rank(tables.billed), "charge_rank_in_contract"),
+    Report("cumulative_revenue", lambda tables: reports.cumulative_revenue(tables.billed), "customers_at_this_tenure"),
+    Report("revenue_at_risk", lambda tables: reports.revenue_at_risk(tables.billed), "churned_customers"),
     Report("quality_audit", quality.quality_audit, "violation_count"),
 )
 
@@ -83,6 +79,7 @@ def export_significance(store: Store, tables: SubscriberTables) -> DataFrame:
         draft.export(SIGNIFICANCE_EXPORT, summary)
 
     for heading, significant in (("Significant", True), ("Not significant", False)):
-        group = [f"{row.feature} ({row.effect_size}, {row.effect_magnitude})" for row in findings if row.significant == significant]
-        logger.info("%s, by effect size: %s", heading, ", ".join(group) or "none")
+        group = (row for row in findings if row.significant == significant)
+        listing = ", ".join(f"{row.feature} ({row.effect_size}, {row.effect_magnitude})" for row in group)
+        logger.info("%s, by effect size: %s", heading, listing or "none")
     return store.read(SIGNIFICANCE)

@@ -15,7 +15,7 @@ from tenura.operators.ordering import record_per_key
 from tenura.operators.tables import SubscriberTables
 from tenura.plans.loading import LATEST_CHANGES, TABLES, stored_tables
 from tenura.plans.modelling import FEATURE_EXPORT, FEATURE_TABLE
-from tenura.schema import KEY, RECORD_COLUMNS, require_columns
+from tenura.schema import RECORD_COLUMNS, require_columns
 from tenura.sources.store import Draft, Store
 
 _CHANGE_COLUMNS = (*CHANGE_ORDER, "op", *RECORD_COLUMNS)

@@ -90,7 +90,7 @@ def cleaned_sql(records: str) -> str:
 
 def stacked_sql(customers: str, services: str, billing: str) -> str:
     sources = zip(TABLE_COLUMNS.items(), (customers, services, billing), strict=True)
-    selects = (f"SELECT '{table}' AS table_name, {', '.join(columns)} FROM {source}" for (table, columns), source in sources)
+    selects = (f"SELECT '{name}' AS table_name, {', '.join(columns)} FROM {rows}" for (name, columns), rows in sources)
     return "\nUNION ALL BY NAME\n".join(selects)
 
 
@@ -98,6 +98,14 @@ def percent_sql(part: str, whole: str) -> str:
     return f"(2000 * {part} + {whole}) // (2 * {whole}) / 10"
 
 
+def tail_sql(log_density: str, start: str) -> str:
+    """The integral from `start` to infinity of a density given as its logarithm at x, by exp-sinh quadrature."""
+    offset = "exp(sinh(step / 64))"
+    at_node = log_density.format(x=f"({start} + {offset})")
+    total = f"list_sum([exp({at_node}) * {offset} * cosh(step / 64) / 64 FOR step IN range(-320, 280)])"
+    return f"list_transform([{total}], lambda tail: if(tail < 1e-300, 0, tail))[1]"
+
+
 REVENUE = "sum(monthly_charges::DECIMAL(34, 10))"
 
 LATEST_CHANGES = f"""(

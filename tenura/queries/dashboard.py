@@ -26,7 +26,8 @@ _FIGURES = """count(*) AS customer_count, avg(churn_probability) AS avg_churn_pr
        count(*) FILTER (score >= 0.5) AS predicted_churners"""
 _SLICERS = ", ".join(dashboard.SLICERS)
 _LISTED = "customer_id, tenure, monthly_charges, contract, churn_probability"
-_RISKIEST_FIRST = "churn_probability DESC, customer_id, tenure NULLS FIRST, monthly_charges NULLS FIRST, contract NULLS FIRST"
+_RISKIEST_FIRST = """churn_probability DESC, customer_id,
+       tenure NULLS FIRST, monthly_charges NULLS FIRST, contract NULLS FIRST"""
 
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.ml.recalibration import recalibrate
 from tenura.operators import calibration, evaluation, roc, score_log
-from tenura.queries.common import SCORES, read_scores
+from tenura.queries.common import SCORES, read_scores, tail_sql
 from tenura.schema import MODEL
 from tenura.sources.inputs import read_table
 
@@ -19,7 +19,8 @@ def _measures_sql(scored: str = SCORES, by: str = "model_name") -> str:
     """The area comes from the positives' sum of mid-ranks, as in the Mann-Whitney test."""
     return f"""(
 WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY {by} ORDER BY score) + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS mid_rank
+    SELECT *, rank() OVER (PARTITION BY {by} ORDER BY score)
+              + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS mid_rank
     FROM {scored}),
 counts AS (
     SELECT {by}, count(*) AS row_count, avg(label) AS churn_rate, avg(score) AS mean_score, sum(label) AS positives,
@@ -108,6 +109,34 @@ SELECT model_name, row_count AS customer_count, accuracy, precision, recall, f1,
 FROM {_measures_sql(_SHARED_SCORES)}"""
 
 
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gap between champion's and challenger's ROC areas on the same subscribers is more than chance."""
+    models = (score_log.CHAMPION, score_log.CHALLENGER)
+    shared = score_log.shared_latest_scores(read_table(spark, data_dir, "risk_scores"), models, same_outcome=True)
+    return roc.auc_difference_test(shared, *models)
+
+
+AUC_DIFFERENCE_TEST_SQL = f"""
+WITH placed AS (
+    SELECT *, rank() OVER (model ORDER BY score) + count(*) OVER (PARTITION BY model_name, score) / 2
+              - rank() OVER (class ORDER BY score) - count(*) OVER (PARTITION BY model_name, label, score) / 2 AS below,
+           abs(1 - label - below / nullif(count(*) OVER model - count(*) OVER class, 0)) AS placement
+    FROM (FROM {_SHARED_SCORES} QUALIFY count(*) OVER (PARTITION BY customer_id, label) = 2)
+    WINDOW model AS (PARTITION BY model_name), class AS (PARTITION BY model_name, label)),
+pairs AS (
+    SELECT a.label, a.placement AS champion, b.placement AS challenger, champion - challenger AS gap
+    FROM placed AS a JOIN placed AS b USING (customer_id)
+    WHERE a.model_name = 'champion' AND b.model_name = 'challenger'),
+summary AS (
+    SELECT count(*) AS customer_count, avg(champion) FILTER (label = 1) AS champion_auc,
+           avg(challenger) FILTER (label = 1) AS challenger_auc, champion_auc - challenger_auc AS difference,
+           sqrt(var_samp(gap) FILTER (label = 1) / sum(label) + var_samp(gap) FILTER (label = 0) / sum(1 - label))
+               AS standard_error
+    FROM pairs)
+SELECT *, {tail_sql("ln(2 / pi()) / 2 - {x} ** 2 / 2", "abs(difference) / nullif(standard_error, 0)")} AS p_value
+FROM summary"""
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's recall and ROC area per contract type, to find where it ranks badly or misses churners."""
     log, customers = (read_table(spark, data_dir, name) for name in ("risk_scores", "customers"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.outcomes import DEFAULT_THRESHOLD
-from tenura.ml import experiments, reasons
+from tenura.ml import experiments, importance, reasons
 from tenura.ml.encoding import Encoding, with_label
 from tenura.ml.forest import ForestModel
 from tenura.ml.logistic import LogisticModel
@@ -12,7 +12,7 @@ from tenura.ml.models import TRAINERS, fit_model, top_features, with_scores
 from tenura.ml.splitting import Holdout
 from tenura.operators import significance
 from tenura.operators.reshape import as_rows
-from tenura.plans import modelling, runner
+from tenura.plans import dashboards, modelling, runner
 from tenura.plans.loading import Source
 from tenura.queries.common import featured_store, fresh_store, trained_store
 from tenura.schema import KEY, LABEL, MODEL, SCORE
@@ -39,6 +39,14 @@ def export_dashboard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.export_scores(trained_store(spark, data_dir))
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precompute the dashboard from the exported scores, and return its figures for every setting of the slicers."""
+    store = trained_store(spark, data_dir)
+    modelling.export_scores(store)
+    dashboards.publish_dashboard(store)
+    return store.read(dashboards.RISK_SLICES)
+
+
 def score_new_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new extract with the saved logistic regression, counting the levels that it has never seen."""
     extract = read_parquet(spark, table_path(data_dir, "subscriber_extract"))
@@ -88,6 +96,13 @@ def forest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_features(spark, forest)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much held-out ROC area each saved model loses when one attribute is swapped for a stranger's."""
+    store = trained_store(spark, data_dir, list(TRAINERS))
+    saved = {name: modelling.saved_model(store, name) for name in TRAINERS}
+    return importance.permutation_importance(saved, Holdout.of(store.read(modelling.FEATURE_TABLE)).test)
+
+
 def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What weighting the classes equally does to the logistic regression's recall and precision."""
     return experiments.compare_class_weights(_stored_features(spark, data_dir))

@@ -68,12 +68,10 @@ def validate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.validate_extract(fresh_store(spark), extract, dictionary)
 
 
+_IS_UNKNOWN = "(SELECT bool_and(allowed_value <> {0}) FROM allowed_levels WHERE column_name = '{0}')"
 _RULES = [
     ("missing_key", "customer_id", "coalesce(customer_id, '') = ''"),
-    *(
-        ("unknown_level", name, f"(SELECT bool_and(allowed_value <> {name}) FROM allowed_levels WHERE column_name = '{name}')")
-        for name in _TEXT_COLUMNS
-    ),
+    *(("unknown_level", name, _IS_UNKNOWN.format(name)) for name in _TEXT_COLUMNS),
     *(("negative_number", name, f"{name} < 0") for name in ("tenure", "monthly_charges")),
     ("service_conflict", "multiple_lines", "multiple_lines = 'Yes' AND phone_service = 'No'"),
     *(("service_conflict", name, f"{name} = 'Yes' AND internet_service = 'No'") for name in ADD_ONS),

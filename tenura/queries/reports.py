@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.operators import reports
+from tenura.operators import changes, reports
 from tenura.plans import reporting
-from tenura.queries.common import BILLED, JOINED, REVENUE, features_sql, fresh_store, percent_sql, read_billed, read_subscribers
+from tenura.queries.common import (
+    BILLED,
+    JOINED,
+    REVENUE,
+    features_sql,
+    fresh_store,
+    percent_sql,
+    read_billed,
+    read_subscribers,
+)
 from tenura.queries.quality import QUALITY_AUDIT_SQL
 from tenura.schema import ADD_ONS
 from tenura.sources.inputs import read_table
@@ -119,6 +128,24 @@ SELECT *, churned / at_risk AS hazard,
 FROM months"""
 
 
+def subscriber_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's moves between contracts, services, payment methods and churn states, with their effect on revenue."""
+    return changes.transitions(read_table(spark, data_dir, "subscriber_feed"))
+
+
+SUBSCRIBER_TRANSITIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, old_value, new_value, count(*) AS transitions,
+       round(sum(charge_change::DECIMAL(34, 10)), 2)::DOUBLE AS monthly_revenue_change
+FROM (SELECT lag({name}) OVER history AS old_value, {name} AS new_value,
+             monthly_charges - lag(monthly_charges) OVER history AS charge_change
+      FROM (SELECT DISTINCT * FROM subscriber_feed WHERE customer_id IS NOT NULL)
+      WINDOW history AS (PARTITION BY customer_id ORDER BY changed_at, change_id)
+      QUALIFY op <> 'delete' AND lag(op) OVER history <> 'delete')
+WHERE old_value <> new_value GROUP BY old_value, new_value"""
+    for name in changes.TRACKED_COLUMNS
+)
+
+
 def run_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the six business reports and the audit as one job, and return each one's status."""
     return reporting.run_report_pack(fresh_store(spark), read_subscribers(spark, data_dir))

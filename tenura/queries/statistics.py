@@ -10,7 +10,15 @@ from tenura.operators import contingency, moments, significance
 from tenura.operators.features import DERIVED_CATEGORICAL, DERIVED_NUMERIC
 from tenura.operators.ingest import clean_records
 from tenura.plans import reporting
-from tenura.queries.common import JOINED, cleaned_sql, features_sql, fresh_store, read_features, read_subscribers
+from tenura.queries.common import (
+    JOINED,
+    cleaned_sql,
+    features_sql,
+    fresh_store,
+    read_features,
+    read_subscribers,
+    tail_sql,
+)
 from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, NUMERIC_ATTRIBUTES
 from tenura.sources.inputs import read_table
 from tenura.sources.scratch import materialize
@@ -26,17 +34,9 @@ def _long_sql(rows: str, features: Sequence[str], data_type: str, keep: str) ->
     return f"({_wide_sql(rows)} {' UNION ALL '.join(selects)})"
 
 
-def _tail_sql(log_density: str, start: str) -> str:
-    """The integral from `start` to infinity of a density given as its logarithm at x, by exp-sinh quadrature."""
-    offset = "exp(sinh(step / 64))"
-    at_node = log_density.format(x=f"({start} + {offset})")
-    total = f"list_sum([exp({at_node}) * {offset} * cosh(step / 64) / 64 FOR step IN range(-320, 280)])"
-    return f"list_transform([{total}], lambda tail: if(tail < 1e-300, 0, tail))[1]"
-
-
 def _chi_square_sql(pairs: str, table: str) -> str:
     """Tests of the column `a` against `b` per `table`, over the full grid of cells."""
-    tail = _tail_sql("(dof / 2 - 1) * ln({x}) - {x} - lgamma(dof / 2)", "statistic / 2")
+    tail = tail_sql("(dof / 2 - 1) * ln({x}) - {x} - lgamma(dof / 2)", "statistic / 2")
     return f"""(
 WITH counts AS (SELECT {table}, a, b, count(*) AS observed FROM {pairs} GROUP BY ALL),
 cells AS (FROM counts WHERE a IS NOT NULL AND b IS NOT NULL),
@@ -62,10 +62,12 @@ def _churn_tests_sql(rows: str, features: Sequence[str], table: str = "feature")
 
 
 def _welch_sql(rows: str, features: Sequence[str]) -> str:
-    log_density = "lgamma((dof + 1) / 2) - lgamma(dof / 2) - ln(dof * pi() / 4) / 2 - (dof + 1) / 2 * ln(1 + {x} ** 2 / dof)"
+    both_tails = "lgamma((dof + 1) / 2) - lgamma(dof / 2) - ln(dof * pi() / 4) / 2"
+    log_density = both_tails + " - (dof + 1) / 2 * ln(1 + {x} ** 2 / dof)"
     return f"""(
 WITH sides AS (
-    SELECT feature, count(yes) AS churned_n, count(no) AS retained_n, avg(yes) AS churned_mean, avg(no) AS retained_mean,
+    SELECT feature, count(yes) AS churned_n, count(no) AS retained_n,
+           avg(yes) AS churned_mean, avg(no) AS retained_mean,
            var_samp(yes) / count(yes) AS a, var_samp(no) / count(no) AS b, nullif(a + b, 0) AS error,
            nullif(var_samp(yes) + var_samp(no), 0) / 2 AS variance
     FROM (SELECT feature, if(churn = 'Yes', value, NULL) AS yes, if(churn = 'No', value, NULL) AS no
@@ -75,7 +77,7 @@ tests AS (
     SELECT *, (churned_mean - retained_mean) / sqrt(error) AS statistic,
            error ** 2 / (a ** 2 / (churned_n - 1) + b ** 2 / (retained_n - 1)) AS dof
     FROM sides)
-SELECT * EXCLUDE (a, b, error, variance), {_tail_sql(log_density, "abs(statistic)")} AS p_value,
+SELECT * EXCLUDE (a, b, error, variance), {tail_sql(log_density, "abs(statistic)")} AS p_value,
        coalesce((churned_mean - retained_mean) / sqrt(variance), 0) AS cohens_d
 FROM tests)"""
 
@@ -152,8 +154,8 @@ FROM ({SIGNIFICANCE_SUMMARY_SQL})"""
 
 def derived_feature_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the seven derived features carry churn signal, by the same tests as the raw attributes."""
-    derived = materialize(read_features(spark, data_dir).select(CHURN, *DERIVED_CATEGORICAL, *DERIVED_NUMERIC), "derived")
-    return significance.significance_summary(derived, DERIVED_CATEGORICAL, DERIVED_NUMERIC)
+    derived = read_features(spark, data_dir).select(CHURN, *DERIVED_CATEGORICAL, *DERIVED_NUMERIC)
+    return significance.significance_summary(materialize(derived, "derived"), DERIVED_CATEGORICAL, DERIVED_NUMERIC)
 
 
 DERIVED_FEATURE_TESTS_SQL = _summary_sql(features_sql(), DERIVED_CATEGORICAL, DERIVED_NUMERIC)

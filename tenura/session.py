@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-
-def build_session(app_name: str = "tenura") -> SparkSession:
+# No result depends on these. Adaptive execution, which is on by default, should stay on.
+SESSION_DEFAULTS = {
+    "spark.app.name": "tenura",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The forest shuffles its histograms as JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, so Spark does better to split it up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session() -> SparkSession:
     """The session of the command line. Master, memory and shuffle partitions are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # The JVM never compiles a longer method, so Spark does better to split it up.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .getOrCreate()
-    )
+    return SparkSession.builder.config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

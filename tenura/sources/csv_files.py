@@ -26,7 +26,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back. A header or a value that doesn't fit `schema` is an error."""
     require_path(spark, folder)
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder, schema)
+    # Unless it is set, the parser takes a NUL next to a quote for the escape of an escape, and drops it.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

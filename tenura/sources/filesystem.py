@@ -12,19 +12,19 @@ from tenura.errors import MissingInputError
 
 def require_path(spark: SparkSession, pattern: str) -> None:
     """Fail unless a file or folder matches the path, which may hold wildcards."""
-    filesystem, path = _resolve(spark, pattern)
+    filesystem, path = resolve(spark, pattern)
     if not filesystem.globStatus(path):
         raise MissingInputError(f"No input found at {pattern}")
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.isFile(path)
 
 
 def read_json(spark: SparkSession, location: str, default: Any) -> Any:
     """The content of a small JSON file, or `default` if there is no such file."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     if not filesystem.exists(path):
         return default
     stream = filesystem.open(path)
@@ -36,7 +36,7 @@ def read_json(spark: SparkSession, location: str, default: Any) -> Any:
 
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
     """Write a small JSON file under another name and rename it, so that nobody reads half of it."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     pending = path.suffix(f".{uuid.uuid4().hex}.pending")
     stream = filesystem.create(pending)
     try:
@@ -50,6 +50,7 @@ def write_json(spark: SparkSession, location: str, content: Any) -> None:
     hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(pending, path, options)
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a Hadoop path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

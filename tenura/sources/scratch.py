@@ -6,12 +6,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import TenuraError
+from tenura.sources.filesystem import resolve
+
+# The folders that this process has made and not yet discarded.
+_own_folders: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location that nothing has used yet and that every executor can reach."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark).rstrip('/')}/tenura-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_root(spark).rstrip('/')}/tenura-{application}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made, and no others. Call it once all results have been used."""
+    while _own_folders:
+        filesystem, path = resolve(spark, _own_folders.pop())
+        filesystem.delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tenura.operators.changes import is_live
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.schema import KEY
+from tenura.session import cached
 from tenura.streaming.job import ReportJob, StreamJob
 from tenura.streaming.tables import ChangeLog
 
@@ -78,23 +79,31 @@ class FeedAudit(ReportJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = self._delivered.first_deliveries(batch.select("change_id", "received_at", "received_date"))
-        # The report goes first: once the deliveries are recorded, a second attempt would take them all for copies.
-        self._report.add(batch_id, self._audit(batch, firsts))
-        self._delivered.add(batch_id, firsts)
+        deliveries = batch.select("change_id", "received_at", "received_date")
+        with cached(self._delivered.first_deliveries(deliveries)) as firsts:
+            # The report goes first: once the deliveries are recorded, a second attempt would take them for copies.
+            self._report.add(batch_id, self._audit(batch, firsts))
+            self._delivered.add(batch_id, firsts)
 
     def _audit(self, batch: DataFrame, firsts: DataFrame) -> DataFrame:
-        days = batch.groupBy("received_date").agg(
+        """What the batch adds to each day. Every row counts as repeated, and each first delivery takes one back."""
+        # Counting per key and day first keeps a key that floods the feed out of the join.
+        per_key = batch.groupBy("received_date", KEY).agg(
             F.count("*").alias("row_count"),
             F.count_if("is_late").alias("late_rows"),
             F.count_if(F.col(KEY).isNull()).alias("null_keys"),
+            F.count_if(F.col(KEY).isNotNull() & (F.col("op") != "insert")).alias("should_be_known"),
             F.count_if("lacks_total").alias("null_totals"),
         )
-        new = firsts.groupBy("received_date").agg(F.count("*").alias("new_rows"))
-        # Counting per key and day first keeps a key that floods the feed out of the join.
-        expected = batch.where((F.col("op") != "insert") & F.col(KEY).isNotNull()).groupBy("received_date", KEY).count()
-        strangers = expected.join(self._read_customers().select(KEY).distinct(), KEY, "left_anti")
-        unknown = strangers.groupBy("received_date").agg(F.sum("count").alias("unknown_keys"))
-        counts = days.join(new, "received_date", "left").join(unknown, "received_date", "left").fillna(0)
-        repeated = (F.col("row_count") - F.col("new_rows")).alias("repeated_rows")
-        return counts.select("received_date", "row_count", repeated, "late_rows", "null_keys", "unknown_keys", "null_totals")
+        known = self._read_customers().groupBy(KEY).agg(F.lit(True).alias("is_known"))
+        counts = per_key.join(known, KEY, "left").select(
+            "received_date",
+            "row_count",
+            F.col("row_count").alias("repeated_rows"),
+            "late_rows",
+            "null_keys",
+            F.when(F.col("is_known"), 0).otherwise(F.col("should_be_known")).alias("unknown_keys"),
+            "null_totals",
+        )
+        not_repeated = firsts.select("received_date", F.lit(-1).alias("repeated_rows"))
+        return counts.unionByName(not_repeated, allowMissingColumns=True)

@@ -34,9 +34,8 @@ class RiskKpis(ReportJob):
         self._report.add(batch_id, sums)
 
     def _with_figures(self, sums: DataFrame) -> DataFrame:
-        return sums.withColumns(
-            {"avg_score": F.try_divide("score_sum", "scored_rows"), "churn_rate": F.try_divide("churners", "scored_rows")}
-        )
+        means = {"avg_score": "score_sum", "churn_rate": "churners"}
+        return sums.withColumns({name: F.try_divide(total, "scored_rows") for name, total in means.items()})
 
     def result(self) -> DataFrame:
         figures = ("scored_rows", "failed_rows", "avg_score", "predicted_churners", "churn_rate")

@@ -80,7 +80,7 @@ def pairwise_wins(labels: Sequence[int], scores: Sequence[float]) -> np.ndarray:
 def exact_logistic_fit(
     matrix: Sequence[Sequence[float]], labels: Sequence[int], weights: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The standardized, penalized regression on one machine: coefficients with the intercept last, and probabilities."""
+    """The standardized, penalized regression in NumPy: its coefficients with the intercept last, and probabilities."""
     matrix = np.array(matrix, dtype=float)
     spread = matrix.std(axis=0)
     inputs = np.column_stack([(matrix - matrix.mean(axis=0)) / np.where(spread > 0, spread, 1), np.ones(len(matrix))])

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tenura.session import SESSION_DEFAULTS
 from tenura.sources.store import Store
 from tests.made_up import dirty_tables, write_tables
 
@@ -15,10 +16,11 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         # Small inputs must still be spread over several partitions, or the code that joins them up goes untested.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")

@@ -27,8 +27,13 @@ LEVELS = {
     "contract": ["Month-to-month", "One year", "Two year"],
     "payment_method": ["Electronic check", "Mailed check"],
 }
-# The last two sort one way by code point and the other way in UTF-16.
-STRAY_LEVELS = ["", " ", "yes", "Yes ", "\xe9", "e\N{COMBINING ACUTE ACCENT}", 'a,"b"\\\r\nc', "\N{FULLWIDTH CENT SIGN}", "\N{CREDIT CARD}"]
+STRAY_LEVELS = [
+    *("", " ", "yes", "Yes ", 'a,"b"\\\r\nc'),
+    # The same letter in two Unicode forms.
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"),
+    # These sort one way by code point and the other way in UTF-16.
+    *("\N{FULLWIDTH CENT SIGN}", "\N{CREDIT CARD}"),
+]
 TENURES = [-3, -1, 0, 0, 1, 12, 13, 24, 25, 48, 49, 72, 10**6]
 CHARGES = [-14.5, -0.0, 0.0, 0.005, 1.005, 19.95, 19.95, 70.35, 70.35, 99.125, 612.45]
 TOTALS_AS_TEXT = ["", " ", " 12.5 ", "+3.", "-.5", "1.2e3", "1e999", "1,207.40", "12d", "NaN", "１２", "7\n", "684.5"]
@@ -152,7 +157,8 @@ def _feed(dice: random.Random) -> list[dict]:
         delay = dice.choice([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=30)])
         raw = {"total_charges": _pick(dice, TOTALS_AS_TEXT), "churn": _pick(dice, ["Yes", "No", "yes"])}
         values = {"customer_id": key} if op == "delete" else _dirty_record(dice, key) | raw
-        changes.append({"change_id": change_id, "op": op, "changed_at": changed_at, "received_at": changed_at + delay} | values)
+        times = {"changed_at": changed_at, "received_at": changed_at + delay}
+        changes.append({"change_id": change_id, "op": op} | times | values)
     deliveries = changes + dice.choices(changes, k=60)
     return dice.sample(deliveries, len(deliveries))
 

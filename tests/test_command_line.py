@@ -1,5 +1,6 @@
 """One whole run from CSV files on disk, and the commands that work on its store."""
 
+import shlex
 import shutil
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tenura import cli
-from tenura.plans import modelling, reporting, runner
+from tenura.plans import dashboards, modelling, reporting, runner
 from tenura.sources.inputs import read_table, table_path
 from tenura.sources.store import Store
 from tests.comparison import pairwise_auc
@@ -93,17 +94,28 @@ def test_after_a_merge_the_models_must_be_trained_again(spark, copied, dirty_dir
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
-        (["sql", "--store", "{store}", "SELECT count(*) AS checks FROM quality_audit"], "|     4|"),
-        (["query", "churn_by_cohort", "--input", "{data}"], "49+ months"),
-        (["stream", "quality_audit", "--store", "{store}", "--input", "{data}/subscriber_feed.parquet"], "late_rows"),
-        (["stream", "risk_kpis", "--store", "{store}", "--input", "{data}/risk_scores.parquet"], "champion"),
+        ("sql --store {store} 'SELECT count(*) AS checks FROM quality_audit'", "|     4|"),
+        ("query churn_by_cohort --input {data}", "49+ months"),
+        ("stream quality_audit --store {store} --input {data}/subscriber_feed.parquet", "late_rows"),
+        ("stream risk_kpis --store {store} --input {data}/risk_scores.parquet", "champion"),
         (
-            ["validate", "--store", "{store}", "--input", "{data}/subscriber_extract.parquet", "--dictionary", "{data}/allowed_levels.parquet"],
+            "validate --store {store} --input {data}/subscriber_extract.parquet"
+            " --dictionary {data}/allowed_levels.parquet",
             "service_conflict",
         ),
     ],
-    ids=lambda value: value[0] if isinstance(value, list) else "",
+    ids=["sql", "query", "audit", "kpis", "validate"],
 )
 def test_commands_show_their_results(spark, copied, dirty_dir, capsys, command, shown):
-    assert cli.main([part.format(store=copied.root, data=dirty_dir) for part in command], spark) == 0
+    assert cli.main([part.format(store=copied.root, data=dirty_dir) for part in shlex.split(command)], spark) == 0
     assert shown in capsys.readouterr().out
+
+
+def test_the_published_dashboard_agrees_with_the_export(spark, copied):
+    assert cli.main(["dashboard", "--store", copied.root], spark) == 0
+    export = copied.read(modelling.DASHBOARD_SCORES).toPandas()
+    total = copied.read(dashboards.RISK_SLICES).where("all_mask = 15").first()
+    assert (total.customer_count, total.predicted_churners) == (len(export), sum(export.predicted_churn == "Yes"))
+    assert total.avg_churn_probability == pytest.approx(export.churn_probability.mean())
+    listed = copied.read(dashboards.TOP_AT_RISK).toPandas()
+    assert listed.churn_probability.nlargest(100).tolist() == export.churn_probability.nlargest(100).tolist()

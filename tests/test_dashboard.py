@@ -18,7 +18,8 @@ SCORES = [("A", 0.75), ("B", 0.25), ("C", 0.5), ("D", 1.0)]
 
 @pytest.fixture(params=["flat export", "stored tables"])
 def scored(spark, request):
-    scores = small_table(spark, SCORES, "customer_id string, score double").withColumns(prediction_columns(F.col("score")))
+    scores = small_table(spark, SCORES, "customer_id string, score double")
+    scores = scores.withColumns(prediction_columns(F.col("score")))
     if request.param == "flat export":
         return with_features(flat_table(spark, RECORDS)).join(scores.drop("score"), "customer_id")
     return dashboard.scored_tables(normalized_tables(spark, RECORDS), scores)

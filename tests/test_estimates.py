@@ -27,7 +27,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     )
     exact = {(group["churn"], group["feature"]): np.array(group["values"]) for group in groups.to_pylist()}
     rows = estimates.approx_charge_quantiles(spark, data_dir).collect()
-    assert Counter(row[:3] for row in rows) == {(*group, point): 1 for group in exact for point in sketches.PERCENT_POINTS}
+    expected_keys = [(*group, point) for group in exact for point in sketches.PERCENT_POINTS]
+    assert Counter(row[:3] for row in rows) == Counter(expected_keys)
     for churn, feature, point, n, estimate in rows:
         values = exact[churn, feature]
         assert n == len(values)

@@ -75,7 +75,8 @@ def test_the_bootstrap_interval_is_repeatable_and_agrees_with_delong(spark, monk
         error = math.sqrt(sum(means.var(ddof=1) / len(means) for means in (wins.mean(axis=0), wins.mean(axis=1))))
         assert (interval.positives, interval.negatives) == wins.shape
         assert interval.roc_auc == pytest.approx(wins.mean(), abs=1e-14)
-        assert [interval.auc_low, interval.auc_high] == pytest.approx(wins.mean() + np.array([-1.96, 1.96]) * error, abs=error)
+        assert interval.auc_low == pytest.approx(wins.mean() - 1.96 * error, abs=error)
+        assert interval.auc_high == pytest.approx(wins.mean() + 1.96 * error, abs=error)
 
 
 def test_a_score_of_one_half_predicts_staying_and_empty_ratios_are_zero(spark):
@@ -127,7 +128,8 @@ def test_recalibration_finds_the_minimum_or_says_that_there_is_none(spark):
     scores[:2] = 0.0, 1.0
     nearly_separable = ([0] * 50 + [1, 0] + [1] * 50, np.linspace(0.01, 0.99, 102))
     fitted = {"skewed": (labels, scores), "crowded": MODELS["crowded"], "nearly separable": nearly_separable}
-    unfit = {"separable": ([0, 0, 1, 1], [0.1, 0.4, 0.4, 0.9]), "constant": MODELS["constant"], "one class": MODELS["one class"]}
+    separable = ([0, 0, 1, 1], [0.1, 0.4, 0.4, 0.9])
+    unfit = {"separable": separable, "constant": MODELS["constant"], "one class": MODELS["one class"]}
     lines = by_model(recalibrate(table_of(spark, fitted | unfit)))
 
     assert (lines["skewed"].slope, lines["skewed"].intercept) == pytest.approx((0.5, -1.0), abs=0.1)

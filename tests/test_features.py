@@ -26,7 +26,7 @@ CASES = {
         ({"tenure": -2}, None),
         ({"total_charges": None}, None),
     ],
-    "is_month_to_month": [({}, 1), ({"contract": "One year"}, 0), ({"contract": "month-to-month"}, 0), ({"contract": None}, 0)],
+    "is_month_to_month": [({}, 1), *(({"contract": other}, 0) for other in ("One year", "month-to-month", None))],
     "has_internet": [({}, 1), ({"internet_service": "No"}, 0), ({"internet_service": None}, 1)],
     "senior_and_alone": [
         ({"senior_citizen": 1}, 1),

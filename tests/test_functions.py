@@ -79,8 +79,8 @@ def test_the_verdict_uses_the_unrounded_score(spark):
 
 
 def test_effect_magnitudes(spark):
-    cases = {0.05: "negligible", 0.1: "small", 0.2999: "small", 0.3: "moderate", 0.5: "large", -0.6: "large", None: None}
-    assert_results(spark, effect_magnitude, "double", cases)
+    cases = {0.05: "negligible", 0.1: "small", 0.2999: "small", 0.3: "moderate", 0.5: "large", -0.6: "large"}
+    assert_results(spark, effect_magnitude, "double", cases | {None: None})
 
 
 def test_chi_square_tails_match_their_closed_forms(spark):

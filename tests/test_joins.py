@@ -86,5 +86,5 @@ def test_aggregates_never_list_the_rows_of_a_key_that_is_heavy_in_all_tables(spa
     assert (charges.n, charges.mean) == (joined_rows, 20.0)
     assert charges.variance == pytest.approx(statistics.pvariance([10, 30]))
 
-    scores = small_table(spark, [("A", 0.75, "Yes")], "customer_id string, churn_probability double, predicted_churn string")
+    scores = small_table(spark, [("A", 0.75)], "customer_id string, churn_probability double")
     assert dashboard.top_at_risk(dashboard.scored_tables(tables, scores), limit=5).count() == 5

@@ -10,6 +10,7 @@ from tenura.ml import encoding as encoding_module
 from tenura.ml import experiments
 from tenura.ml.encoding import Encoding, vocabulary, with_label
 from tenura.ml.forest import ForestModel
+from tenura.ml.importance import permutation_importance
 from tenura.ml.logistic import LogisticModel
 from tenura.ml.models import fit_model, fit_models, top_features, with_predictions, with_scores
 from tenura.ml.newton import NewtonSearch
@@ -71,7 +72,8 @@ def test_a_wide_encoding_gives_the_same_matrix_model_and_scores(features, models
 def test_constant_identical_and_separating_features_get_finite_coefficients(spark):
     stayers = [record(customer_id=f"S{number}", monthly_charges=0.1) for number in range(7)]
     leavers = [record(monthly_charges=0.1, churn="Yes", partner="Yes", dependents="Yes")] * 3
-    model = experiments.fit_on_attributes(flat_table(spark, stayers + leavers), ["monthly_charges", "partner", "dependents"])
+    table = flat_table(spark, stayers + leavers)
+    model = experiments.fit_on_attributes(table, ["monthly_charges", "partner", "dependents"])
     solution, _ = exact_logistic_fit([[0, 0, 0]] * 7 + [[0, 1, 1]] * 3, [0] * 7 + [1] * 3)
     assert [*model.coefficients, model.intercept] == pytest.approx(solution, abs=1e-7)
     assert (model.scaling.mean[0], model.scaling.scale[0]) == (0.1, 1.0)
@@ -86,7 +88,8 @@ def test_without_attributes_everyone_gets_the_churn_rate(spark):
 def test_balanced_weights_match_the_weighted_minimum(features, models, dirty_dir):
     matrix = run_sql(DESIGN_MATRIX_SQL, dirty_dir)
     labels = matrix["label"].to_numpy()
-    solution, _ = exact_logistic_fit(matrix["features"].to_pylist(), labels, len(labels) / 2 / np.bincount(labels)[labels])
+    weights = len(labels) / 2 / np.bincount(labels)[labels]
+    solution, _ = exact_logistic_fit(matrix["features"].to_pylist(), labels, weights)
     encoding = models["logistic_regression"].encoding
     model = fit_model(with_label(features), encoding, partial(LogisticModel.fit, balanced=True))
     assert [*model.coefficients, model.intercept] == pytest.approx(solution, abs=1e-7)
@@ -158,7 +161,8 @@ def test_reasons_are_the_largest_increases_in_log_odds(features, models):
 
     assert set(reasons.customer_id) == set(churners.customer_id) != set()
     for key, own in reasons.groupby("customer_id"):
-        assert own.log_odds_added.tolist() == all_reasons[all_reasons.customer_id == key].log_odds_added.nlargest(3).tolist()
+        candidates = all_reasons[all_reasons.customer_id == key]
+        assert own.log_odds_added.tolist() == candidates.log_odds_added.nlargest(3).tolist()
     assert not {"tenure_bucket", "is_month_to_month", "has_internet"} & set(all_reasons.attribute)
 
     male = [feature.name for feature in model.encoding.features].index("gender_Male")
@@ -167,6 +171,16 @@ def test_reasons_are_the_largest_increases_in_log_odds(features, models):
         assert row.log_odds_added == pytest.approx(model.coefficients[male] * standardized)
 
 
+def test_swapping_an_attribute_costs_exactly_what_the_model_gets_from_it(spark):
+    records = [record(customer_id=str(n), tenure=n % 40, churn="Yes" if n % 40 < 13 else "No") for n in range(600)]
+    rows = with_label(with_features(flat_table(spark, [*records, record(tenure=30, gender=None), *records[:5]])))
+    # The model sees tenure only through a derived feature, which separates the classes perfectly.
+    model = experiments.fit_on_attributes(rows, ["tenure_bucket"])
+    drops = {row.attribute: row.auc_drop for row in permutation_importance({"model": model}, rows).collect()}
+    assert drops.pop("tenure") == pytest.approx(0.5, abs=0.08)
+    assert set(drops.values()) == {0.0}
+
+
 def test_cross_validation_keeps_each_fold_out_of_its_own_fit(features):
     training_sizes = []
 
@@ -174,7 +188,8 @@ def test_cross_validation_keeps_each_fold_out_of_its_own_fit(features):
         training_sizes.append(training.size)
         return LogisticModel.fit(training)
 
-    folds = experiments.cross_validate(features, SMALL_TRAINERS | {"logistic_regression": recording_fit}, folds=3).toPandas()
+    trainers = SMALL_TRAINERS | {"logistic_regression": recording_fit}
+    folds = experiments.cross_validate(features, trainers, folds=3).toPandas()
     logistic, forest = (own.sort_values("fold") for _, own in folds.groupby("model_name"))
     assert logistic.fold.tolist() == [1, 2, 3]
     assert set(folds.total_rows) == {features.count()}

@@ -3,7 +3,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from tenura.operators.ordering import SLICE, record_per_key, running_totals, top_rows, with_slices
+from tenura.operators.ordering import (
+    SLICE,
+    record_per_key,
+    running_totals,
+    stored_slices,
+    top_rows,
+    with_neighbours,
+    with_slices,
+)
 from tenura.sources.small_tables import small_table
 from tests.comparison import physical_plan
 from tests.made_up import rows_of
@@ -31,6 +39,15 @@ def test_one_group_of_identical_rows_is_still_cut_into_slices_and_numbered(spark
     assert sorted(row.place for row in places.collect()) == list(range(1, 4001))
 
 
+def test_neighbours_reach_across_slices_but_not_across_groups(spark):
+    table = spark.range(60, numPartitions=3).select("id", F.when(F.col("id") < 50, "a").alias("group"))
+    rows = with_neighbours(stored_slices(table, ["group"], ["id"]), ["group"], ["id"], ["id"])
+    assert sorted(rows.select("id", "previous.id", "next.id").collect()) == [
+        (number, None if number in (0, 50) else number - 1, None if number in (49, 59) else number + 1)
+        for number in range(60)
+    ]
+
+
 def test_each_row_that_a_weight_stands_for_takes_a_place(spark):
     rows = [("a", 1, 2), ("a", 2, 10**12), ("a", 3, 1), (None, 4, 1)]
     table = small_table(spark, rows, "group string, value long, weight long").repartition(3)

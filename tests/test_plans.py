@@ -58,7 +58,15 @@ def test_accepted_and_quarantined_rows_together_are_the_extract(spark, store, di
 
 @pytest.mark.parametrize(
     ("phase", "needs"),
-    [("load", "run"), ("reports", "load"), ("significance", "load"), ("features", "load"), ("train", "features"), ("evaluate", "train"), ("export", "features")],
+    [
+        ("load", "run"),
+        ("reports", "load"),
+        ("significance", "load"),
+        ("features", "load"),
+        ("train", "features"),
+        ("evaluate", "train"),
+        ("export", "features"),
+    ],
 )
 def test_a_phase_names_the_one_to_run_before_it(store, phase, needs):
     with pytest.raises(MissingInputError, match=f"run '{needs}' first"):
@@ -121,4 +129,5 @@ def test_the_significance_export_is_one_file_by_falling_effect(spark, store, dir
     with export.open(newline="") as file:
         lines = list(csv.DictReader(file))
     assert list(lines[0]) == summary.columns
-    assert [float(line["effect_size"]) for line in lines] == sorted((row.effect_size for row in summary.collect()), reverse=True)
+    effects = [row.effect_size for row in summary.collect()]
+    assert [float(line["effect_size"]) for line in lines] == sorted(effects, reverse=True)

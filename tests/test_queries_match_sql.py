@@ -25,11 +25,12 @@ def compare(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, run a few at a time because each leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [(case["name"], case["tables"]) for case in cases]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["tables"]))
-            for case in selected
+            (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
+            for name, tables in selected
         }
         pool.shutdown(cancel_futures=True)
 

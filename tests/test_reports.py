@@ -2,6 +2,7 @@ import pytest
 
 from tenura.operators import extracts, quality, reports
 from tenura.queries.reports import churn_by_segment, revenue_at_risk
+from tenura.sources.small_tables import small_table
 from tests.comparison import physical_plan
 from tests.made_up import flat_table, normalized_tables, record, rows_of
 
@@ -45,36 +46,44 @@ def test_cumulative_revenue_is_null_until_the_first_charge(spark):
 
 def test_the_annual_loss_comes_from_the_unrounded_month(spark):
     losses = [("a", 0.004), ("b", None), ("c", 20.0)]
-    table = flat_table(spark, [record(), *(record(churn="Yes", payment_method=p, monthly_charges=m) for p, m in losses)])
-    assert in_order(reports.revenue_at_risk(table)) == [("c", 1, 20.0, 240.0), ("a", 1, 0.0, 0.05), ("b", 1, None, None)]
+    leavers = [record(churn="Yes", payment_method=method, monthly_charges=charge) for method, charge in losses]
+    report = reports.revenue_at_risk(flat_table(spark, [record(), *leavers]))
+    assert in_order(report) == [("c", 1, 20.0, 240.0), ("a", 1, 0.0, 0.05), ("b", 1, None, None)]
 
 
 def test_survival_keeps_present_subscribers_at_risk_up_to_their_tenure(spark):
     histories = [(1, "Yes"), (1, "No"), (2, None), (3, "Yes"), (3, "No"), (5, "Yes"), (-1, "Yes"), (None, "Yes")]
-    curve = reports.tenure_survival(flat_table(spark, [record(tenure=t, churn=c) for t, c in histories])).orderBy("tenure")
+    customers = flat_table(spark, [record(tenure=tenure, churn=churn) for tenure, churn in histories])
+    curve = reports.tenure_survival(customers).orderBy("tenure")
     assert [row.at_risk for row in curve.collect()] == [6, 4, 3, 1]
     assert [row.survival for row in curve.collect()] == pytest.approx([5 / 6, 5 / 6, 5 / 9, 0])
 
 
 def test_audit_counts_null_keys_as_orphans_and_as_duplicates(spark):
     unexplained = record(total_charges=None)
-    records = [unexplained, unexplained, record(customer_id="B", tenure=0, total_charges=None), record(customer_id=None)]
+    just_joined = record(customer_id="B", tenure=0, total_charges=None)
+    records = [unexplained, unexplained, just_joined, record(customer_id=None)]
     tables = normalized_tables(spark, records)
     tables = tables._replace(services=tables.services.where("customer_id = 'B'"))
     assert [count for _, count in in_order(quality.quality_audit(tables))] == [3, 1, 2, 4]
 
 
 def test_reload_diff_compares_sets_of_values_per_column(spark):
-    def table(*rows):
-        return flat_table(spark, [record(customer_id=k, tenure=t, gender=g) for k, t, g in rows])
+    def table(**versions):
+        rows = [(key, *version) for key, own in versions.items() for version in own] + [(None, len(versions), "a")]
+        return small_table(spark, rows, "customer_id string, tenure long, gender string")
 
-    stored = table(("same", 1, None), ("swapped", 1, "a"), ("swapped", 2, "b"), ("grew", 1, "a"), ("edited", 1, "a"))
+    stored = table(same=[(1, None)], swapped=[(1, "a"), (2, "b")], grew=[(1, "a")], edited=[(1, "a")])
     extract = table(
-        ("same", 1, None), ("same", 1, None), ("swapped", 1, "b"), ("swapped", 2, "a"), ("grew", 1, "a"), ("grew", None, "a")
-    ).union(table(("edited", 2, None), ("added", 1, "a"), (None, 1, "a")))
+        same=[(1, None), (1, None)],
+        swapped=[(1, "b"), (2, "a")],
+        grew=[(1, "a"), (None, "a")],
+        edited=[(2, None)],
+        added=[(1, "a")],
+    )
     assert rows_of(extracts.reload_diff(stored, extract)) == [
         ("added", "new", None),
-        ("edited", "changed", "gender,tenure"),
+        ("edited", "changed", "tenure,gender"),
         ("grew", "changed", "tenure"),
     ]
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError, MissingInputError, TenuraError
+from tenura.sources import scratch
 from tenura.sources.csv_files import read_csv, read_lines, write_csv
+from tenura.sources.filesystem import is_file
 from tenura.sources.inputs import read_table
 from tenura.sources.scratch import scratch_folder
 from tenura.sources.small_tables import collect_bounded, small_table
@@ -37,7 +39,8 @@ def test_a_csv_export_keeps_every_value(spark, tmp_path):
 
 
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
-    files = {"long.csv": [f"line {number}" if number % 9 else "" for number in range(1, 500)], "short one.csv": ["a", "b"]}
+    with_empty_lines = [f"line {number}" if number % 9 else "" for number in range(1, 500)]
+    files = {"long.csv": with_empty_lines, "short one.csv": ["a", "b"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
 
@@ -70,11 +73,21 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(applicationId="app", master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/tenura-app/x-")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "x").startswith("hdfs:///shared/tenura-app/x-")
     with pytest.raises(TenuraError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")
 
 
+def test_discarding_scratch_removes_only_what_this_process_made(spark, monkeypatch):
+    not_ours = scratch.materialize(spark.range(3), "kept")
+    monkeypatch.setattr(scratch, "_own_folders", [])
+    ours = scratch.materialize(spark.range(3), "discarded").inputFiles()
+    scratch.discard_scratch(spark)
+    assert not any(is_file(spark, file) for file in ours)
+    assert not_ours.count() == 3
+
+
 def test_a_missing_output_names_the_phase_to_run(store):
     with pytest.raises(MissingInputError, match="run 'count' first"):
         store.read(NUMBERS)

@@ -16,7 +16,13 @@ def labelled(spark, negatives, positives, copies=1):
 
 @pytest.mark.parametrize(
     ("negatives", "positives", "copies", "test_sizes"),
-    [(5174, 1869, 1, (1035, 374)), (5174, 1869, 10_000, (1035, 374)), (2, 2, 1, (0, 1)), (7, 0, 3, (2, 0)), (0, 0, 1, (0, 0))],
+    [
+        (5174, 1869, 1, (1035, 374)),
+        (5174, 1869, 10_000, (1035, 374)),
+        (2, 2, 1, (0, 1)),
+        (7, 0, 3, (2, 0)),
+        (0, 0, 1, (0, 0)),
+    ],
 )
 def test_split_sizes_are_exact(spark, negatives, positives, copies, test_sizes):
     table = labelled(spark, negatives, positives, copies)

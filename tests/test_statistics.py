@@ -27,7 +27,8 @@ def test_chi_square_on_known_tables(spark):
         for (level, outcome), count in np.ndenumerate(counts)
         for _ in range(count)
     ]
-    table = small_table(spark, [*rows, ("moderate", None, "0"), ("moderate", "0", None)], "name string, x string, churn string")
+    ignored = [("moderate", None, "0"), ("moderate", "0", None)]
+    table = small_table(spark, rows + ignored, "name string, x string, churn string")
     tests = {row.name: row for row in chi_square_tests_within(table, "name", ["x"]).collect()}
     for name, (counts, *expected) in TABLES.items():
         assert tests[name].n == np.sum(counts)
@@ -52,7 +53,8 @@ def welch(spark, churned, retained):
 def test_welch_stays_accurate_far_from_zero(spark):
     generator = np.random.default_rng(0)
     churned, retained = generator.normal(1e8, 1, 40), generator.normal(1e8 + 2, 3, 300)
-    difference, errors = churned.mean() - retained.mean(), np.array([churned.var(ddof=1) / 40, retained.var(ddof=1) / 300])
+    difference = churned.mean() - retained.mean()
+    errors = np.array([churned.var(ddof=1) / 40, retained.var(ddof=1) / 300])
 
     test = welch(spark, churned, retained)
     assert test.statistic == pytest.approx(difference / math.sqrt(errors.sum()), rel=1e-6)
@@ -63,7 +65,8 @@ def test_welch_stays_accurate_far_from_zero(spark):
 @pytest.mark.parametrize(("churned", "retained"), [([0.1] * 7, [0.7] * 11), ([1.0], [1.0, 2.0]), ([], [1.0, 2.0])])
 def test_constant_or_tiny_groups_have_no_test(spark, churned, retained):
     test = welch(spark, churned, retained)
-    assert (test.churned_n, test.statistic, test.dof, test.p_value, test.cohens_d) == (len(churned), None, None, None, 0)
+    assert (test.churned_n, test.retained_n) == (len(churned), len(retained))
+    assert (test.statistic, test.dof, test.p_value, test.cohens_d) == (None, None, None, 0)
 
 
 def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
