@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tenura.ml.encoding import NUMERIC_INPUTS, TEXT_INPUTS, Encoding, with_label
 from tenura.ml.logistic import LogisticModel
-from tenura.ml.models import TRAINERS, Trainer, fit_model, fit_models, score_with_each
+from tenura.ml.models import TRAINERS, Trainer, fit_models, score_with_each
 from tenura.ml.splitting import Holdout, stratified_folds
+from tenura.ml.training import TrainingSet
 from tenura.operators.evaluation import measure
 from tenura.schema import LABEL, MODEL
 from tenura.session import map_concurrently
@@ -20,7 +21,7 @@ def compare_class_weights(features: DataFrame) -> DataFrame:
     """What weighting the classes equally gains in recall and costs in precision, on the same held-out rows."""
     holdout = Holdout.of(features)
     trainers = {"plain": LogisticModel.fit, "balanced": partial(LogisticModel.fit, balanced=True)}
-    models = fit_models(holdout.train, Encoding.learn(features), trainers)
+    models = fit_models(TrainingSet.of(holdout.train, Encoding.learn(features)), trainers)
     return measure(score_with_each(models, holdout.test)).select(
         F.col(MODEL).alias("weighting"),
         F.col("row_count").alias("test_rows"),
@@ -37,24 +38,21 @@ def compare_class_weights(features: DataFrame) -> DataFrame:
 def fit_on_attributes(features: DataFrame, attributes: Collection[str]) -> LogisticModel:
     """A compact logistic regression on all rows that knows only the given attributes, or just an intercept."""
     numeric, text = ([name for name in inputs if name in attributes] for inputs in (NUMERIC_INPUTS, TEXT_INPUTS))
-    return fit_model(with_label(features), Encoding.learn(features, numeric, text), LogisticModel.fit)
+    return LogisticModel.fit(TrainingSet.of(with_label(features), Encoding.learn(features, numeric, text)))
 
 
-def cross_validate(
-    features: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS, folds: int = 5, folds_at_once: int = 5
-) -> DataFrame:
-    """Each model's ROC area on each stratified fold when scaled and fitted on the others, and the mean of those.
-
-    Every fold in progress caches its own training rows; lower `folds_at_once` if they don't fit the cluster.
-    """
+def cross_validate(features: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS, folds: int = 5) -> DataFrame:
+    """Each model's ROC area on each stratified fold when scaled and fitted on the others, and the mean of those."""
     encoding = Encoding.learn(features)
     rows = stratified_folds(with_label(features), folds)
 
     def score_fold(fold: int) -> DataFrame:
-        models = fit_models(rows.where(F.col("fold") != fold), encoding, trainers)
+        models = fit_models(TrainingSet.of(rows.where(F.col("fold") != fold), encoding), trainers)
         return materialize(score_with_each(models, rows.where(F.col("fold") == fold), ["fold", LABEL]), "fold-scores")
 
-    per_fold = map_concurrently(rows.sparkSession, score_fold, range(1, folds + 1), folds_at_once)
+    # Every fold in progress caches its own training rows, so folds overlap only while those are small.
+    is_small = TrainingSet.of(rows, encoding).tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    per_fold = map_concurrently(rows.sparkSession, score_fold, range(1, folds + 1), folds if is_small else 1)
     scored = reduce(DataFrame.union, per_fold)
     same_model = Window.partitionBy(MODEL)
     return measure(scored, [MODEL, "fold"]).select(

@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, Encoding
 from tenura.ml.splitting import SEED
-from tenura.ml.training import TrainingSet
-from tenura.schema import LABEL, SCORE, WEIGHT
+from tenura.ml.training import TrainingSet, share_out
+from tenura.schema import KEY, LABEL, SCORE, WEIGHT
+from tenura.session import cached
 from tenura.sources.filesystem import require_path
 
 TREES = 200
@@ -49,8 +51,10 @@ class ForestModel:
             seed=seed,
             cacheNodeIds=True,
         )
+        with cached(training.encoding.encode(_in_fixed_places(training)).select(FEATURES, LABEL, WEIGHT)) as matrix:
+            forest = classifier.fit(matrix)
         # A copy leaves the training summary behind, which would drag the Spark session into every scoring task.
-        return cls(training.encoding, classifier.fit(training.rows).copy())
+        return cls(training.encoding, forest.copy())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
@@ -69,12 +73,18 @@ class ForestModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of churn, to feature rows."""
-        predicted = self.forest.transform(self.encoding.encode(_on_all_cores(rows)))
+        predicted = self.forest.transform(self.encoding.encode(share_out(rows)))
         of_churn = vector_to_array(_CLASS_PROBABILITIES)[1]
         return predicted.withColumn(SCORE, of_churn).drop(FEATURES, _CLASS_PROBABILITIES)
 
 
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Walking the trees costs far more than moving a row, so rows from fewer files than cores are shared out."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores else rows
+def _in_fixed_places(training: TrainingSet) -> DataFrame:
+    """The rows, placed by a hash of their content.
+
+    MLlib draws its samples by position. This way the same rows give the same forest however they were stored, and
+    a lost partition comes back as it was. Exact copies would all hash to one task, so they are first merged into
+    one weighted row, and are drawn together.
+    """
+    content = [KEY, LABEL, *training.encoding.inputs]
+    distinct = training.rows.groupBy(*content).agg(F.count("*").alias(WEIGHT))
+    return distinct.repartition(training.tasks, F.xxhash64(*content)).sortWithinPartitions(*content)

@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.ml.encoding import Encoding, Feature
+from tenura.ml.encoding import FEATURES, Encoding, Feature
 from tenura.ml.logistic_fit import fit_by_lbfgs, fit_by_newton
 from tenura.ml.scaling import Scaling
-from tenura.ml.training import TrainingSet
+from tenura.ml.training import TrainingSet, share_out
 from tenura.schema import LABEL, SCORE, WEIGHT
+from tenura.session import cached
 from tenura.sources.filesystem import require_path
 from tenura.sources.small_tables import small_table
 
@@ -39,16 +40,17 @@ class LogisticModel:
         The penalty makes the minimum unique even if some features are identical. With `balanced`, each class
         makes up half of the loss, which trades precision for recall of the rarer one.
         """
-        rows, class_weights = training.rows, (training.negatives, training.positives)
-        if balanced:
-            half = training.size / 2
-            class_size = F.when(F.col(LABEL) == 1, training.positives).otherwise(training.negatives)
-            rows, class_weights = rows.withColumn(WEIGHT, F.col(WEIGHT) * half / class_size), (half, half)
-
-        scaling = Scaling.learn(training.rows, training.encoding)
-        method = fit_by_lbfgs if training.encoding.is_wide else fit_by_newton
-        solution = method(rows, scaling, class_weights, penalty, max_iterations)
-        return cls(training.encoding, scaling, solution[:-1], float(solution[-1]))
+        class_weights = (training.size / 2,) * 2 if balanced else (training.negatives, training.positives)
+        per_negative, per_positive = class_weights[0] / training.negatives, class_weights[1] / training.positives
+        weight = F.when(F.col(LABEL) == 1, per_positive).otherwise(per_negative).alias(WEIGHT)
+
+        encoding = training.encoding
+        method = fit_by_lbfgs if encoding.is_wide else fit_by_newton
+        encoded = encoding.encode(share_out(training.rows, training.tasks).coalesce(training.tasks))
+        with cached(encoded.select(FEATURES, LABEL, weight)) as matrix:
+            scaling = Scaling.learn(matrix, encoding)
+            solution = method(matrix, scaling, class_weights, penalty, max_iterations)
+        return cls(encoding, scaling, solution[:-1], float(solution[-1]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.outcomes import DEFAULT_THRESHOLD, prediction_columns
-from tenura.ml.encoding import Encoding
 from tenura.ml.forest import ForestModel
 from tenura.ml.logistic import LogisticModel
-from tenura.ml.training import TrainingSet, training_set
+from tenura.ml.training import TrainingSet
 from tenura.schema import LABEL, MODEL, SCORE
 from tenura.session import map_concurrently
 from tenura.sources.small_tables import small_table
@@ -23,18 +22,9 @@ MODEL_TYPES = {LOGISTIC_REGRESSION: LogisticModel, RANDOM_FOREST: ForestModel}
 TRAINERS: Mapping[str, Trainer] = {name: model_type.fit for name, model_type in MODEL_TYPES.items()}
 
 
-def fit_model(labelled: DataFrame, encoding: Encoding, trainer: Trainer) -> ChurnModel:
-    """Fit one model, with its scaling if it has any, on exactly these labelled feature rows."""
-    with training_set(labelled, encoding) as training:
-        return trainer(training)
-
-
-def fit_models(
-    labelled: DataFrame, encoding: Encoding, trainers: Mapping[str, Trainer] = TRAINERS
-) -> dict[str, ChurnModel]:
-    """Fit several models side by side on rows that are encoded and cached once."""
-    with training_set(labelled, encoding) as training:
-        models = map_concurrently(labelled.sparkSession, lambda trainer: trainer(training), trainers.values())
+def fit_models(training: TrainingSet, trainers: Mapping[str, Trainer] = TRAINERS) -> dict[str, ChurnModel]:
+    """Fit several models side by side, each with its scaling if it has any, on exactly the same rows."""
+    models = map_concurrently(training.rows.sparkSession, lambda trainer: trainer(training), trainers.values())
     return dict(zip(trainers, models, strict=True))
 
 

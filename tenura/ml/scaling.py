@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, Encoding
-from tenura.schema import WEIGHT
 from tenura.session import shuffle_partitions
 from tenura.sources.small_tables import small_table
 
@@ -23,22 +22,15 @@ class Scaling:
 
     @classmethod
     def learn(cls, encoded: DataFrame, encoding: Encoding) -> "Scaling":
-        """Learn from the vector `features`, counting each row `weight` times if there is such a column."""
+        """Learn from the vector `features`, in one pass."""
         width = len(encoding.features)
         if width == 0 or encoded.isEmpty():
             return cls(np.zeros(width), np.zeros(width))
-        weight = F.col(WEIGHT).cast("double") if WEIGHT in encoded.columns else F.lit(1.0)
-        summary, total, squares = (
-            encoded.coalesce(shuffle_partitions(encoded.sparkSession))
-            .agg(
-                Summarizer.metrics("mean", "variance", "min", "max").summary(F.col(FEATURES), weight),
-                F.sum(weight),
-                F.sum(weight**2),
-            )
-            .first()
-        )
-        mean, unbiased_variance, low, high = (vector.toArray() for vector in summary)
-        deviation = np.sqrt(unbiased_variance * (1 - squares / total**2))
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col(FEATURES))
+        # One task merges the partial summaries, so their number is tied to the size of the cluster.
+        count, *vectors = encoded.coalesce(shuffle_partitions(encoded.sparkSession)).agg(summary).first()[0]
+        mean, sample_variance, low, high = (vector.toArray() for vector in vectors)
+        deviation = np.sqrt(sample_variance * (count - 1) / count)
         # Rounding must not give a constant column a tiny spread, which scaling would then blow up.
         return cls(np.where(low < high, mean, low), np.where(low < high, deviation, 0.0))
 

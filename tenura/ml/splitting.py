@@ -8,20 +8,22 @@ tells the part of every row in a bucket without a cut. Only the few buckets with
 """
 
 import math
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
 from tenura.ml.encoding import with_label
 from tenura.operators.ordering import running_totals
 from tenura.schema import KEY, LABEL
-from tenura.sources.small_tables import small_table
+from tenura.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -94,28 +96,45 @@ def require_both_labels(negatives: int, positives: int, least: int) -> None:
         )
 
 
+class _Cut(NamedTuple):
+    """A cut in one label's order, after `rows_before` rows of a bucket."""
+
+    label: int
+    bucket: int
+    rows_before: int
+
+    def is_in_bucket(self) -> Column:
+        return (F.col(LABEL) == self.label) & (F.col("bucket") == self.bucket)
+
+    def is_before_row(self) -> Column:
+        in_later_bucket = (F.col(LABEL) == self.label) & (F.col("bucket") > self.bucket)
+        return in_later_bucket | (self.is_in_bucket() & (F.col("place") > self.rows_before))
+
+
 def _with_parts(labelled: DataFrame, cut_rule: CutRule, seed: int, least_per_label: int) -> DataFrame:
     """Add `part`: how many of its label's cuts lie before the row."""
     key_hash = F.xxhash64(F.lit(seed), KEY)
     bucketed = labelled.withColumn("bucket", F.shiftright(key_hash, 64 - _BUCKET_BITS))
-    # Two labels times 2^_BUCKET_BITS bound this list, and the table that is broadcast below.
+    # There are at most two labels times 2^_BUCKET_BITS counts.
     counts = sorted(bucketed.groupBy(LABEL, "bucket").count().collect())
-    sizes = [sum(rows for own_label, _, rows in counts if own_label == label) for label in (0, 1)]
+    histograms = [{bucket: rows for own_label, bucket, rows in counts if own_label == label} for label in (0, 1)]
+    sizes = [sum(histogram.values()) for histogram in histograms]
     require_both_labels(*sizes, least_per_label)
-    cuts = cut_rule(*sizes)
-
-    buckets, rows_before = [], [0, 0]
-    for label, bucket, rows in counts:
-        start = rows_before[label]
-        first_part, last_part = bisect_left(cuts[label], start + 1), bisect_left(cuts[label], start + rows)
-        buckets.append((label, bucket, first_part, [cut - start for cut in cuts[label][first_part:last_part]]))
-        rows_before[label] += rows
-    schema = f"{LABEL} long, bucket long, part long, inner_cuts array<long>"
-    placed = bucketed.join(F.broadcast(small_table(labelled.sparkSession, buckets, schema)), [LABEL, "bucket"])
-
-    is_cut = F.size("inner_cuts") > 0
+    cuts = [cut for label, own in enumerate(cut_rule(*sizes)) for cut in _locate(label, own, histograms[label])]
+
+    is_cut = reduce(operator.or_, (cut.is_in_bucket() for cut in cuts), F.lit(False))
     order = [key_hash, KEY, F.xxhash64(F.to_json(F.struct(*labelled.columns)))]
-    numbered = running_totals(placed.where(is_cut), [LABEL, "bucket"], order, {"place": F.lit(1)})
-    cuts_passed = F.size(F.filter("inner_cuts", lambda cut: cut < F.col("place")))
-    from_cut_buckets = numbered.select(*labelled.columns, (F.col("part") + cuts_passed).alias("part"))
-    return placed.where(~is_cut).select(*labelled.columns, "part").union(from_cut_buckets)
+    numbered = running_totals(bucketed.where(is_cut), [LABEL, "bucket"], order, {"place": F.lit(1)})
+    numbered = materialize(numbered.select(*bucketed.columns, "place"), "cut-buckets")
+    rows = bucketed.where(~is_cut).unionByName(numbered, allowMissingColumns=True)
+    part = sum((cut.is_before_row().cast("long") for cut in cuts), F.lit(0))
+    return rows.select(*labelled.columns, part.alias("part"))
+
+
+def _locate(label: int, positions: Sequence[int], histogram: Mapping[int, int]) -> Iterator[_Cut]:
+    for rows_before in positions:
+        for bucket, rows in histogram.items():
+            if rows_before <= rows:
+                yield _Cut(label, bucket, rows_before)
+                break
+            rows_before -= rows

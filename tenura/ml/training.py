@@ -1,17 +1,15 @@
-"""Encoded rows, laid out and cached for the many passes of a fit."""
+"""The rows that a model is fitted on, and how many tasks to share them among."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.ml.encoding import FEATURES, Encoding
+from tenura.ml.encoding import Encoding
 from tenura.ml.splitting import require_both_labels
-from tenura.schema import KEY, LABEL, WEIGHT
-from tenura.session import cached
+from tenura.schema import LABEL
+from tenura.sources.filesystem import input_file_count
 
 # A fit uses all cores unless its tasks would then be smaller than this, and more tasks if they would be larger.
 _FEWEST_ROWS_PER_TASK = 8_000
@@ -20,33 +18,31 @@ _MOST_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`rows` has the vector `features`, the `label`, and in `weight` the number of exact copies of the row."""
+    """Labelled feature rows, their encoding, and how many of them have each label."""
 
     rows: DataFrame
     encoding: Encoding
     negatives: int
     positives: int
 
+    @classmethod
+    def of(cls, labelled: DataFrame, encoding: Encoding) -> "TrainingSet":
+        """Count the labels. Nothing can be learned from one label alone, so that is an error."""
+        negatives, positives = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
+        require_both_labels(negatives, positives, least=1)
+        return cls(labelled, encoding, negatives, positives)
+
     @property
     def size(self) -> int:
         return self.negatives + self.positives
 
+    @property
+    def tasks(self) -> int:
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, math.ceil(self.size / _FEWEST_ROWS_PER_TASK)), math.ceil(self.size / _MOST_ROWS_PER_TASK))
+
 
-@contextmanager
-def training_set(labelled: DataFrame, encoding: Encoding) -> Iterator[TrainingSet]:
-    """Prepare labelled feature rows, which must include both labels, for the fits inside the block.
-
-    A forest draws its samples by position, so the rows are placed by a hash of their content. The same rows then
-    give the same model however they were stored, and a lost partition comes back exactly as it was. Copies would
-    all hash to one task, so they are merged into one weighted row first.
-    """
-    negatives, positives = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
-    require_both_labels(negatives, positives, least=1)
-
-    size, cores = negatives + positives, labelled.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), math.ceil(size / _MOST_ROWS_PER_TASK))
-    content = [KEY, LABEL, *encoding.inputs]
-    distinct = labelled.groupBy(*content).agg(F.count("*").cast("double").alias(WEIGHT))
-    placed = distinct.repartition(tasks, F.xxhash64(*content)).sortWithinPartitions(*content)
-    with cached(encoding.encode(placed).select(FEATURES, LABEL, WEIGHT)) as rows:
-        yield TrainingSet(rows, encoding, negatives, positives)
+def share_out(rows: DataFrame, most_tasks: float = math.inf) -> DataFrame:
+    """Give idle cores a part of a small table before costly work per row. A table of many files is not shuffled."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, most_tasks)
+    return rows.repartition(tasks) if not rows.isStreaming and 0 < input_file_count(rows) < tasks else rows

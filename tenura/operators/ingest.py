@@ -62,9 +62,11 @@ def _file_layouts(lines: DataFrame, loose_headers: bool) -> DataFrame:
     def spelling(text: Column) -> Column:
         return F.lower(F.replace(text, F.lit("_"))) if loose_headers else text
 
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
+    header_no = F.min("line_no").alias("header_no")
+    # Finding the headers by number first lets the scan skip the text of nearly all other lines.
+    last_header_no = lines.groupBy("file_name").agg(header_no).agg(F.max("header_no")).scalar()
+    first_lines = lines.where(F.col("line_no") <= last_header_no)
+    headers = first_lines.groupBy("file_name").agg(header_no, F.min_by("line_text", "line_no").alias("header"))
     names = csv_fields(spelling(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}", "")))
     positions = F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position("names", spelling(name)) - 1)
     return headers.withColumn("names", names).select(

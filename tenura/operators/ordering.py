@@ -82,7 +82,8 @@ def with_neighbours(sliced: DataFrame, group: Sequence[str], order: Order, colum
 def top_rows(weighted: DataFrame, order: Order, limit: int, within: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows that weighted rows stand for, overall or per group, with their `place` from 1.
 
-    Every task keeps only its own best rows before the shuffle.
+    Every task keeps only its own best rows before the shuffle. Per group, Spark does that for limits up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
     """
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     if within:

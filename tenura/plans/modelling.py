@@ -20,6 +20,7 @@ from tenura.ml.models import (
     with_predictions,
 )
 from tenura.ml.splitting import Holdout
+from tenura.ml.training import TrainingSet
 from tenura.operators import evaluation
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
@@ -80,7 +81,7 @@ def fit_and_save(draft: Draft, holdout: Holdout, trainers: Mapping[str, Trainer]
     The levels of the text inputs are learned from all rows; scaling and fitting see the training rows only.
     """
     spark = holdout.features.sparkSession
-    models = fit_models(holdout.train, Encoding.learn(holdout.features), trainers)
+    models = fit_models(TrainingSet.of(holdout.train, Encoding.learn(holdout.features)), trainers)
     map_concurrently(spark, lambda name: models[name].save(spark, draft.folder(MODELS[name])), models)
     return models
 

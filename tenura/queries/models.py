@@ -8,8 +8,9 @@ from tenura.ml import experiments, importance, reasons
 from tenura.ml.encoding import Encoding, with_label
 from tenura.ml.forest import ForestModel
 from tenura.ml.logistic import LogisticModel
-from tenura.ml.models import TRAINERS, fit_model, top_features, with_scores
+from tenura.ml.models import TRAINERS, top_features, with_scores
 from tenura.ml.splitting import Holdout
+from tenura.ml.training import TrainingSet
 from tenura.operators import significance
 from tenura.operators.reshape import as_rows
 from tenura.plans import dashboards, modelling, runner
@@ -128,10 +129,10 @@ def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logistic_on_all_rows(spark: SparkSession, data_dir: str) -> LogisticModel:
     features = _stored_features(spark, data_dir)
-    return fit_model(with_label(features), Encoding.learn(features), LogisticModel.fit)
+    return LogisticModel.fit(TrainingSet.of(with_label(features), Encoding.learn(features)))
 
 
 def _forest_on_training_rows(spark: SparkSession, data_dir: str) -> tuple[Holdout, ForestModel]:
     features = _stored_features(spark, data_dir)
     holdout = Holdout.of(features)
-    return holdout, fit_model(holdout.train, Encoding.learn(features), ForestModel.fit)
+    return holdout, ForestModel.fit(TrainingSet.of(holdout.train, Encoding.learn(features)))

@@ -38,7 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of the block. Lost partitions are recomputed."""
+    """Keep `rows` on the executors for the passes of a fit. Lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows

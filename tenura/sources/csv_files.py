@@ -34,8 +34,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as (file_name, line_no, line_text), with lines numbered from 1 within each file.
 
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block, which turns a
-    line's place in its block into its place in the file without sorting anything.
+    A large file is read in blocks by many tasks. Counting the lines of each block turns a line's place in its
+    block into its place in the file without sorting anything.
     """
     require_path(spark, path)
     block = ["file_name", "block_start"]
@@ -45,6 +45,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    # The blocks depend on how many executors there are, so a second reading might cut them differently.
+    lines = materialize(lines, "lines")
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = materialize(blocks.select(*block, (last_line_no - F.col("last_serial")).alias("shift")), "line-blocks")

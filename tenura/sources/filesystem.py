@@ -5,7 +5,7 @@ import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import MissingInputError
 
@@ -22,6 +22,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names one by one as `inputFiles` does."""
+    return len(rows._jdf.inputFiles())
+
+
 def read_json(spark: SparkSession, location: str, default: Any) -> Any:
     """The content of a small JSON file, or `default` if there is no such file."""
     filesystem, path = resolve(spark, location)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,24 +11,17 @@ from tenura.errors import TenuraError
 from tenura.sources.filesystem import resolve
 
 # The folders that this process has made and not yet discarded.
-_own_folders: list[str] = []
+_own_folders: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location that nothing has used yet and that every executor can reach."""
     application = spark.sparkContext.applicationId
     folder = f"{_shared_root(spark).rstrip('/')}/tenura-{application}/{purpose}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    _own_folders.add(folder)
     return folder
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made, and no others. Call it once all results have been used."""
-    while _own_folders:
-        filesystem, path = resolve(spark, _own_folders.pop())
-        filesystem.delete(path, True)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table and continue from there.
 
@@ -34,10 +29,34 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     it is under `spark.sql.autoBroadcastJoinThreshold`, and is otherwise a shuffle that adaptive execution
     can split where it is skewed.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize`, for a table that is removed again at the end of the block."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        _discard(rows.sparkSession, folder)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made, and no others. Call it once all results have been used."""
+    for folder in list(_own_folders):
+        _discard(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    _own_folders.remove(own_folder)
+    filesystem, path = resolve(spark, own_folder)
+    filesystem.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

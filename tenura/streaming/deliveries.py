@@ -12,7 +12,7 @@ from tenura.operators.changes import is_live
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.schema import KEY
-from tenura.session import cached
+from tenura.sources.scratch import staged
 from tenura.streaming.job import ReportJob, StreamJob
 from tenura.streaming.tables import ChangeLog
 
@@ -79,15 +79,7 @@ class FeedAudit(ReportJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.select("change_id", "received_at", "received_date")
-        with cached(self._delivered.first_deliveries(deliveries)) as firsts:
-            # The report goes first: once the deliveries are recorded, a second attempt would take them for copies.
-            self._report.add(batch_id, self._audit(batch, firsts))
-            self._delivered.add(batch_id, firsts)
-
-    def _audit(self, batch: DataFrame, firsts: DataFrame) -> DataFrame:
-        """What the batch adds to each day. Every row counts as repeated, and each first delivery takes one back."""
-        # Counting per key and day first keeps a key that floods the feed out of the join.
+        # Counting per key and day first keeps a key that floods the feed out of the join with the customers.
         per_key = batch.groupBy("received_date", KEY).agg(
             F.count("*").alias("row_count"),
             F.count_if("is_late").alias("late_rows"),
@@ -95,7 +87,16 @@ class FeedAudit(ReportJob):
             F.count_if(F.col(KEY).isNotNull() & (F.col("op") != "insert")).alias("should_be_known"),
             F.count_if("lacks_total").alias("null_totals"),
         )
-        known = self._read_customers().groupBy(KEY).agg(F.lit(True).alias("is_known"))
+        firsts = self._delivered.first_deliveries(batch.select("change_id", "received_at", "received_date"))
+        with staged(per_key, "daily-keys") as per_key, staged(firsts, "first-deliveries") as firsts:
+            # The report goes first: once the deliveries are recorded, a second attempt would take them for copies.
+            self._report.add(batch_id, self._audit(per_key, firsts))
+            self._delivered.add(batch_id, firsts)
+
+    def _audit(self, per_key: DataFrame, firsts: DataFrame) -> DataFrame:
+        """What the batch adds to each day. Every row counts as repeated, and each first delivery takes one back."""
+        in_batch = self._read_customers().join(per_key.select(KEY), KEY, "left_semi")
+        known = in_batch.groupBy(KEY).agg(F.lit(True).alias("is_known"))
         counts = per_key.join(known, KEY, "left").select(
             "received_date",
             "row_count",

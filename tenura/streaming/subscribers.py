@@ -14,7 +14,7 @@ from tenura.operators.ingest import clean_records
 from tenura.operators.ordering import record_per_key
 from tenura.operators.reports import SEGMENT, churn_rate_pct, lost_revenue
 from tenura.schema import CHURN, KEY, RECORD_COLUMNS
-from tenura.session import cached
+from tenura.sources.scratch import staged
 from tenura.streaming.job import ReportJob, StreamJob
 from tenura.streaming.tables import MergedTable
 
@@ -60,7 +60,7 @@ class _DecidingChangeReport(ReportJob):
         """The report's aggregates. They must be exact, so that taking one back leaves no trace."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._decide(batch)) as arrivals:
+        with staged(self._decide(batch), "arrivals") as arrivals:
             # The report goes first: a second attempt needs the deciding changes as they were before the batch.
             self._report.add(batch_id, self._corrections(arrivals))
             self._deciding.add(batch_id, arrivals)
@@ -68,8 +68,6 @@ class _DecidingChangeReport(ReportJob):
     def _corrections(self, arrivals: DataFrame) -> DataFrame:
         if not self._deciding.exists():
             return self._contributions(arrivals)
-        # Once cached, the arrivals have a known size, and the planner broadcasts their keys if they are few enough.
-        arrivals.count()
         before = self._decide(self._deciding.unmerged().join(arrivals.select(KEY), KEY, "left_semi"))
         after = self._decide(before.unionByName(arrivals))
         taken_back = self._contributions(before).withColumns({name: -F.col(name) for name in self._sums()})

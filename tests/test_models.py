@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,9 +13,10 @@ from tenura.ml.encoding import Encoding, vocabulary, with_label
 from tenura.ml.forest import ForestModel
 from tenura.ml.importance import permutation_importance
 from tenura.ml.logistic import LogisticModel
-from tenura.ml.models import fit_model, fit_models, top_features, with_predictions, with_scores
+from tenura.ml.models import fit_models, top_features, with_predictions, with_scores
 from tenura.ml.newton import NewtonSearch
 from tenura.ml.reasons import risk_reasons
+from tenura.ml.training import TrainingSet
 from tenura.operators.features import with_features
 from tenura.queries.preparation import DESIGN_MATRIX_SQL, build_feature_table
 from tests.comparison import exact_logistic_fit, run_sql
@@ -29,8 +31,13 @@ def features(spark, dirty_dir):
 
 
 @pytest.fixture(scope="module")
-def models(features):
-    return fit_models(with_label(features), Encoding.learn(features), SMALL_TRAINERS)
+def training(features):
+    return TrainingSet.of(with_label(features), Encoding.learn(features))
+
+
+@pytest.fixture(scope="module")
+def models(training):
+    return fit_models(training, SMALL_TRAINERS)
 
 
 @pytest.fixture(scope="module")
@@ -58,13 +65,13 @@ def test_the_regression_reaches_the_exact_minimum(models, exact_solution):
     assert [*model.coefficients, model.intercept] == pytest.approx(exact_solution, abs=1e-7)
 
 
-def test_a_wide_encoding_gives_the_same_matrix_model_and_scores(features, models, exact_solution, monkeypatch):
+def test_a_wide_encoding_changes_no_result(features, training, models, exact_solution, monkeypatch):
     narrow = models["logistic_regression"]
     narrow_matrix, narrow_scores = narrow.encoding.design_matrix(features), with_scores({"narrow": narrow}, features)
     monkeypatch.setattr(encoding_module, "MAX_DENSE_FEATURES", 0)
 
     assert sorted(narrow.encoding.design_matrix(features).collect()) == sorted(narrow_matrix.collect())
-    wide = fit_model(with_label(features), narrow.encoding, LogisticModel.fit)
+    wide = LogisticModel.fit(training)
     assert [*wide.coefficients, wide.intercept] == pytest.approx(exact_solution, abs=1e-3)
     assert wide.score(narrow_scores).agg(F.max(F.abs(F.col("score") - F.col("narrow")))).first()[0] < 1e-3
 
@@ -85,13 +92,12 @@ def test_without_attributes_everyone_gets_the_churn_rate(spark):
     assert [row.score for row in scored.collect()] == pytest.approx([0.25] * 4)
 
 
-def test_balanced_weights_match_the_weighted_minimum(features, models, dirty_dir):
+def test_balanced_weights_match_the_weighted_minimum(training, dirty_dir):
     matrix = run_sql(DESIGN_MATRIX_SQL, dirty_dir)
     labels = matrix["label"].to_numpy()
     weights = len(labels) / 2 / np.bincount(labels)[labels]
     solution, _ = exact_logistic_fit(matrix["features"].to_pylist(), labels, weights)
-    encoding = models["logistic_regression"].encoding
-    model = fit_model(with_label(features), encoding, partial(LogisticModel.fit, balanced=True))
+    model = LogisticModel.fit(training, balanced=True)
     assert [*model.coefficients, model.intercept] == pytest.approx(solution, abs=1e-7)
 
 
@@ -109,9 +115,9 @@ def test_newton_recovers_from_a_step_that_overshoots():
     assert search.point == pytest.approx([0], abs=1e-9)
 
 
-def test_the_forest_does_not_depend_on_how_its_rows_are_stored(features, models):
+def test_the_forest_does_not_depend_on_how_its_rows_are_stored(features, training, models):
     forest = models["random_forest"]
-    again = fit_model(with_label(features).repartition(5), forest.encoding, SMALL_TRAINERS["random_forest"])
+    again = SMALL_TRAINERS["random_forest"](replace(training, rows=training.rows.repartition(5)))
     assert with_scores({"first": forest, "second": again}, features).where("first <> second").isEmpty()
 
 

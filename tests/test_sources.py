@@ -81,7 +81,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_discarding_scratch_removes_only_what_this_process_made(spark, monkeypatch):
     not_ours = scratch.materialize(spark.range(3), "kept")
-    monkeypatch.setattr(scratch, "_own_folders", [])
+    monkeypatch.setattr(scratch, "_own_folders", set())
     ours = scratch.materialize(spark.range(3), "discarded").inputFiles()
     scratch.discard_scratch(spark)
     assert not any(is_file(spark, file) for file in ours)
