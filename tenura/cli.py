@@ -5,14 +5,12 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from tenura.errors import TenuraError
-from tenura.functions.outcomes import DEFAULT_THRESHOLD
-from tenura.ml.forest import MAX_DEPTH, TREES, ForestModel
-from tenura.ml.models import LOGISTIC_REGRESSION, MODEL_TYPES, RANDOM_FOREST, TRAINERS
+from tenura.ml.models import MODEL_TYPES
 from tenura.plans import dashboards, loading, modelling, reporting, runner, updating
 from tenura.queries.catalog import QUERIES
 from tenura.session import build_session
@@ -58,20 +56,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def run(spark: SparkSession, arguments: Namespace) -> None:
     """Start a new run on the input, replacing the outputs of the last."""
     source = loading.Source(arguments.input, arguments.format, arguments.loose_headers)
-    runner.begin_run(Store(spark, arguments.store), source)
+    runner.begin_run(Store(spark, arguments.store), source, runner.Settings(**_given_settings(arguments)))
     resume(spark, arguments)
 
 
 def resume(spark: SparkSession, arguments: Namespace) -> None:
-    """Run the phases whose outputs are missing or out of date."""
+    """Run the phases whose outputs are missing or out of date, with the settings of the run."""
     store = Store(spark, arguments.store)
-    _check_reports(store, runner.resume(store, _settings(arguments), arguments.phases))
+    _check_reports(store, runner.resume(store, arguments.phases))
 
 
 def phase(spark: SparkSession, arguments: Namespace) -> None:
     """Run one phase again from what the earlier ones stored."""
     store = Store(spark, arguments.store)
-    runner.run_phase(store, arguments.name, _settings(arguments))
+    runner.run_phase(store, arguments.name, **_given_settings(arguments))
     _check_reports(store, [arguments.name])
 
 
@@ -103,7 +101,8 @@ def merge(spark: SparkSession, arguments: Namespace) -> None:
 def score(spark: SparkSession, arguments: Namespace) -> None:
     """Score a Parquet extract with a saved model."""
     extract = read_parquet(spark, arguments.input)
-    modelling.score_extract(Store(spark, arguments.store), extract, arguments.threshold, arguments.model)
+    settings = runner.Settings(**_given_settings(arguments))
+    modelling.score_extract(Store(spark, arguments.store), extract, settings.threshold, settings.scoring_model)
 
 
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:
@@ -136,9 +135,9 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
         result.show(arguments.rows, truncate=60)
 
 
-def _settings(arguments: Namespace) -> runner.Settings:
-    forest = partial(ForestModel.fit, trees=arguments.trees, max_depth=arguments.max_depth)
-    return runner.Settings(arguments.threshold, arguments.model, {**TRAINERS, RANDOM_FOREST: forest})
+def _given_settings(arguments: Namespace) -> dict[str, object]:
+    values = {field.name: getattr(arguments, field.name, None) for field in fields(runner.Settings)}
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def _check_reports(store: Store, phases_run: Sequence[str]) -> None:
@@ -152,10 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     store, source, scoring, training, phases, display = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="folder that holds all outputs")
     source.add_argument("--input", required=True, help="file, folder or pattern to read")
-    scoring.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="probability that predicts churn")
-    scoring.add_argument("--model", choices=MODEL_TYPES, default=LOGISTIC_REGRESSION, help="model to score with")
-    training.add_argument("--trees", type=int, default=TREES, help="size of the forest")
-    training.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="depth of the forest's trees")
+    scoring.add_argument("--threshold", type=float, help="probability from which churn is predicted")
+    scoring.add_argument("--model", dest="scoring_model", choices=MODEL_TYPES, help="model to score with")
+    training.add_argument("--trees", type=int, help="size of the forest")
+    training.add_argument("--max-depth", type=int, help="depth of the forest's trees")
     phases.add_argument("--phases", nargs="+", choices=runner.PHASES, default=list(runner.PHASES), help="run no others")
     display.add_argument("--rows", type=int, default=20, help="rows to show")
 
@@ -171,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     run_parser = add(run, store, source, phases, training, scoring)
     run_parser.add_argument("--format", choices=loading.INPUT_FORMATS, default="csv", help=loading.Source.__doc__)
     run_parser.add_argument("--loose-headers", action="store_true", help="ignore case and underscores in CSV headers")
-    add(resume, store, phases, training, scoring)
+    add(resume, store, phases)
     add(phase, store, training, scoring).add_argument("name", choices=runner.PHASES)
     add(status, store)
     add(validate, store, source).add_argument("--dictionary", required=True, help="Parquet table of allowed levels")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenura.errors import InvalidInputError
 from tenura.schema import CHURN
 
 DEFAULT_THRESHOLD = 0.5
@@ -23,10 +24,14 @@ def is_probability(score: Column) -> Column:
     return score.between(0.0, 1.0)
 
 
+def require_threshold(threshold: float) -> None:
+    if not 0 <= threshold <= 1:
+        raise InvalidInputError(f"The threshold must be within [0, 1], not {threshold}")
+
+
 def prediction_columns(score: Column, threshold: float = DEFAULT_THRESHOLD) -> dict[str, Column]:
     """A score as people read it: four places, halves to even, and a verdict taken from the unrounded value."""
-    if not 0 <= threshold <= 1:
-        raise ValueError(f"threshold must be within [0, 1], not {threshold}")
+    require_threshold(threshold)
     return {
         "churn_probability": F.bround(score, 4),
         "predicted_churn": F.when(score >= threshold, "Yes").otherwise("No"),

@@ -58,7 +58,7 @@ class ForestModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
-        require_path(spark, f"{folder}/forest")
+        require_path(spark, f"{folder}/forest", "train and save the model first")
         forest = RandomForestClassificationModel.read().session(spark).load(f"{folder}/forest")
         return cls(Encoding.load(spark, f"{folder}/encoding"), forest)
 

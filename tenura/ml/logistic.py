@@ -54,7 +54,7 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
-        require_path(spark, f"{folder}/coefficients")
+        require_path(spark, f"{folder}/coefficients", "train and save the model first")
         coefficients, intercept = spark.read.parquet(f"{folder}/coefficients").first()
         encoding, scaling = Encoding.load(spark, f"{folder}/encoding"), Scaling.load(spark, f"{folder}/scaling")
         return cls(encoding, scaling, np.array(coefficients), intercept)

@@ -1,7 +1,7 @@
 """Running totals, neighbours, top rows and first or last records, for groups of any size.
 
 A window partitioned by contract type or model would sort a third or more of a table in one task. Here the
-order is cut into slices of similar size instead. Windows run within a slice, and only one summary row per
+order is cut into slices of bounded size instead. Windows run within a slice, and only one summary row per
 slice is ever compared across a whole group.
 """
 
@@ -14,6 +14,8 @@ from tenura.schema import KEY, WEIGHT
 from tenura.sources.scratch import materialize
 
 SLICE = "slice"
+# A slice has at most 2^_SLICE_BITS rows. Many small slices spread evenly over tasks, where a few large ones collide.
+_SLICE_BITS = 16
 
 Order = Sequence[Column | str]
 
@@ -26,7 +28,8 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     """
     # The partition of origin breaks ties, so that a mass of identical rows can be cut as well.
     ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*group, *order, SLICE)
-    return ranged.withColumn(SLICE, F.struct(*group, F.spark_partition_id().alias("slice_no")))
+    slice_no = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    return ranged.sortWithinPartitions(*group, *order).withColumn(SLICE, F.struct(*group, slice_no.alias("slice_no")))
 
 
 def stored_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:

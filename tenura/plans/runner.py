@@ -2,14 +2,16 @@
 
 import logging
 import math
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.outcomes import DEFAULT_THRESHOLD
-from tenura.ml.models import LOGISTIC_REGRESSION, TRAINERS, Trainer
+from tenura.functions.outcomes import DEFAULT_THRESHOLD, require_threshold
+from tenura.ml.forest import MAX_DEPTH, TREES, ForestModel
+from tenura.ml.models import LOGISTIC_REGRESSION, RANDOM_FOREST, TRAINERS, Trainer
 from tenura.plans import loading, modelling, reporting
 from tenura.plans.loading import Source, stored_tables
 from tenura.sources.filesystem import require_path
@@ -17,8 +19,8 @@ from tenura.sources.store import Output, Store
 
 logger = logging.getLogger(__name__)
 
-# What the current run loads. Recording it anew makes the outputs of all phases out of date.
-SOURCE = Output("source", "run")
+# The source and settings of the current run. Recording them anew makes the outputs of all phases out of date.
+RUN = Output("run", "run")
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,15 @@ class Settings:
 
     threshold: float = DEFAULT_THRESHOLD
     scoring_model: str = LOGISTIC_REGRESSION
-    trainers: Mapping[str, Trainer] = field(default_factory=lambda: TRAINERS)
+    trees: int = TREES
+    max_depth: int = MAX_DEPTH
+
+    def __post_init__(self) -> None:
+        require_threshold(self.threshold)
+
+    @property
+    def trainers(self) -> dict[str, Trainer]:
+        return {**TRAINERS, RANDOM_FOREST: partial(ForestModel.fit, trees=self.trees, max_depth=self.max_depth)}
 
 
 class Phase(NamedTuple):
@@ -40,9 +50,9 @@ class Phase(NamedTuple):
 
 PHASES = {
     "load": Phase(
-        reads=(SOURCE,),
+        reads=(RUN,),
         writes=loading.TABLES,
-        run=lambda store, _: loading.load(store, Source(**store.entry(SOURCE)["source"])),
+        run=lambda store, _: loading.load(store, Source(**store.entry(RUN)["source"])),
     ),
     "reports": Phase(
         reads=loading.TABLES,
@@ -79,15 +89,15 @@ PHASES = {
 
 def run_all(store: Store, source: Source, settings: Settings | None = None) -> DataFrame:
     """Run every phase on `source`, replacing the outputs of any earlier run, and return the scored table."""
-    begin_run(store, source)
-    resume(store, settings)
+    begin_run(store, source, settings)
+    resume(store)
     return store.read(modelling.DASHBOARD_SCORES)
 
 
-def begin_run(store: Store, source: Source) -> None:
-    """Record what a new run is to load, without running a phase yet."""
+def begin_run(store: Store, source: Source, settings: Settings | None = None) -> None:
+    """Record what a new run is to do, so that a restart needs nothing but the store. No phase runs yet."""
     require_path(store.spark, source.path)
-    store.publish({SOURCE: {"source": asdict(source)}})
+    store.publish({RUN: {"source": asdict(source), "settings": asdict(settings or Settings())}})
 
 
 def pending_phases(store: Store) -> list[str]:
@@ -102,18 +112,22 @@ def pending_phases(store: Store) -> list[str]:
     return pending
 
 
-def resume(store: Store, settings: Settings | None = None, phases: Collection[str] = tuple(PHASES)) -> list[str]:
+def resume(store: Store, phases: Collection[str] = tuple(PHASES)) -> list[str]:
     """Run, in order, the pending ones among `phases`, and return their names."""
     unknown = set(phases) - set(PHASES)
     if unknown:
         raise ValueError(f"There is no phase {', '.join(sorted(unknown))}")
     chosen = [name for name in pending_phases(store) if name in phases]
     for name in chosen:
-        run_phase(store, name, settings)
+        run_phase(store, name)
     return chosen
 
 
-def run_phase(store: Store, name: str, settings: Settings | None = None) -> None:
-    """Run one phase on what the earlier ones stored. If something is missing, the error names the phase to run."""
+def run_phase(store: Store, name: str, **overrides: object) -> None:
+    """Run one phase on what the earlier ones stored, with the run's settings except for `overrides`.
+
+    If something is missing, the error names the phase to run first.
+    """
+    recorded = store.entry(RUN)["settings"] if store.has(RUN) else {}
     logger.info("Running phase '%s'", name)
-    PHASES[name].run(store, settings or Settings())
+    PHASES[name].run(store, Settings(**(recorded | overrides)))

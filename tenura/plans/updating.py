@@ -8,7 +8,7 @@ and one that was stopped has changed nothing and can simply be run again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.operators.changes import CHANGE_ORDER, apply_changes
+from tenura.operators.changes import CHANGE_ORDER, apply_changes, latest_changes
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.operators.ordering import record_per_key
@@ -16,6 +16,7 @@ from tenura.operators.tables import SubscriberTables
 from tenura.plans.loading import LATEST_CHANGES, TABLES, stored_tables
 from tenura.plans.modelling import FEATURE_EXPORT, FEATURE_TABLE
 from tenura.schema import RECORD_COLUMNS, require_columns
+from tenura.sources.scratch import materialize
 from tenura.sources.store import Draft, Store
 
 _CHANGE_COLUMNS = (*CHANGE_ORDER, "op", *RECORD_COLUMNS)
@@ -44,7 +45,9 @@ def _deciding_changes(store: Store, draft: Draft, feed: DataFrame) -> DataFrame:
     """For each key in the feed, its latest change, whether that is in this feed or was in an earlier one."""
     require_columns(feed, _CHANGE_COLUMNS, "The feed")
     changes = clean_records(feed).select(*_CHANGE_COLUMNS, F.lit(True).alias("in_last_feed"))
-    if store.has(LATEST_CHANGES):
-        changes = changes.unionByName(store.read(LATEST_CHANGES).withColumn("in_last_feed", F.lit(False)))
-    latest = record_per_key(changes, CHANGE_ORDER, in_last_feed=F.bool_or("in_last_feed"))
-    return draft.write(LATEST_CHANGES, latest).where("in_last_feed")
+    if not store.has(LATEST_CHANGES):
+        return draft.write(LATEST_CHANGES, latest_changes(changes))
+    earlier = store.read(LATEST_CHANGES).withColumn("in_last_feed", F.lit(False))
+    latest = record_per_key(changes.unionByName(earlier), CHANGE_ORDER, in_last_feed=F.bool_or("in_last_feed"))
+    # As a table of its own, a small feed is seen to be small, and the stored tables are then not shuffled.
+    return materialize(draft.write(LATEST_CHANGES, latest).where("in_last_feed"), "deciding-changes")

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tenura.errors import MissingInputError
 
 
-def require_path(spark: SparkSession, pattern: str) -> None:
+def require_path(spark: SparkSession, pattern: str, advice: str = "check the path") -> None:
     """Fail unless a file or folder matches the path, which may hold wildcards."""
     filesystem, path = resolve(spark, pattern)
     if not filesystem.globStatus(path):
-        raise MissingInputError(f"No input found at {pattern}")
+        raise MissingInputError(f"No input found at {pattern}: {advice}")
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.schema import INPUT_SCHEMAS, require_columns
+from tenura.schema import INPUT_SCHEMAS, TABLE_COLUMNS, require_columns
 from tenura.sources.filesystem import is_file, require_path
 
 
@@ -19,8 +19,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. An absent column is an error, not a column of nulls."""
-    rows = read_parquet(spark, table_path(data_dir, name))
-    schema = INPUT_SCHEMAS[name]
+    path, schema = table_path(data_dir, name), INPUT_SCHEMAS[name]
+    require_path(spark, path, "load the subscribers first" if name in TABLE_COLUMNS else "check the data folder")
+    rows = spark.read.parquet(path)
     require_columns(rows, schema.names, f"The table {name}")
     return rows.to(schema)
 

@@ -23,7 +23,8 @@ def finished(spark, sample_dir, tmp_path_factory):
     lines = pd.read_parquet(table_path(sample_dir, "extract_lines")).sort_values("line_no")
     for name, own in lines.groupby("file_name"):
         (files / name).write_text("\n".join(own.line_text) + "\n", encoding="utf-8")
-    assert cli.main(["run", "--input", str(files), "--store", root, *SMALL_FOREST], spark) == 0
+    assert cli.main(["run", "--input", str(files), "--store", root, *SMALL_FOREST, "--phases", "load"], spark) == 0
+    assert cli.main(["resume", "--store", root], spark) == 0
     return Store(spark, root)
 
 
@@ -43,6 +44,10 @@ def test_the_run_leaves_nothing_to_do(spark, finished, capsys):
     assert finished.manifest() == before
 
 
+def test_a_resumed_run_keeps_its_settings(finished):
+    assert modelling.saved_model(finished, "random_forest").forest.getNumTrees == 20
+
+
 def test_the_export_is_readable_calibrated_and_better_than_tenure(finished):
     parts = Path(finished.root, "exports", "dashboard_scores").glob("*.csv")
     export = pd.concat(map(pd.read_csv, parts))

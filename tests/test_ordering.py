@@ -39,6 +39,13 @@ def test_one_group_of_identical_rows_is_still_cut_into_slices_and_numbered(spark
     assert sorted(row.place for row in places.collect()) == list(range(1, 4001))
 
 
+def test_a_large_group_is_cut_into_more_slices_than_there_are_partitions(spark):
+    numbered = running_totals(spark.range(1_000_000), [], [F.desc("id")], {"place": F.lit(1)})
+    assert numbered.where("id + place = place_total").count() == 1_000_000
+    sizes = with_slices(spark.range(1_000_000), [], ["id"]).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 2**16
+
+
 def test_neighbours_reach_across_slices_but_not_across_groups(spark):
     table = spark.range(60, numPartitions=3).select("id", F.when(F.col("id") < 50, "a").alias("group"))
     rows = with_neighbours(stored_slices(table, ["group"], ["id"]), ["group"], ["id"], ["id"])
