@@ -14,7 +14,7 @@ from tenura.ml.models import MODEL_TYPES
 from tenura.plans import dashboards, loading, modelling, reporting, runner, updating
 from tenura.queries.catalog import QUERIES
 from tenura.session import build_session
-from tenura.sources.inputs import read_parquet, read_stream
+from tenura.sources.parquet_files import read_parquet, read_stream
 from tenura.sources.scratch import discard_scratch
 from tenura.sources.store import Store
 from tenura.streaming.deliveries import FeedAudit, FeedHistory, FeedScores

@@ -34,14 +34,22 @@ def csv_fields(line: Column) -> Column:
     A line has no fields if its quoting is broken, that is if a quoted field is never closed or text follows
     the closing quote. `from_csv` would guess at such a line instead of reporting it.
     """
+    # The two usual layouts, no quotes and quotes around every field, are split without the slower pattern.
+    inside = _without_ends(line)
+    is_enclosed = line.startswith('"') & line.endswith('"') & (line != '"')
+    is_plainly_quoted = is_enclosed & ~F.replace(inside, F.lit('","')).contains('"')
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
     return (
         F.when(~line.contains('"'), F.split(line, ","))
+        .when(is_plainly_quoted, F.split(inside, '","'))
         .when(line.rlike(_CSV_LINE), F.transform(quoted_fields, _unquote))
         .otherwise(F.array())
     )
 
 
 def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), F.replace(_without_ends(field), F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _without_ends(text: Column) -> Column:
+    return text.substr(F.lit(2), F.length(text) - 2)

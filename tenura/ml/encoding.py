@@ -17,6 +17,7 @@ from tenura.operators.contingency import level_counts
 from tenura.operators.joins import Subscribers
 from tenura.operators.ordering import accumulate, stored_slices
 from tenura.schema import CATEGORICAL_ATTRIBUTES, KEY, LABEL
+from tenura.sources.parquet_files import write_parquet
 from tenura.sources.small_tables import collect_bounded, small_table
 
 FEATURES = "features"
@@ -132,8 +133,7 @@ class Encoding:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write one row per input column."""
         inputs = [(position, name, self.levels.get(name)) for position, name in enumerate(self.inputs)]
-        table = small_table(spark, inputs, "position int, column_name string, levels array<string>")
-        table.write.parquet(folder, mode="overwrite")
+        write_parquet(small_table(spark, inputs, "position int, column_name string, levels array<string>"), folder)
 
     @property
     def inputs(self) -> list[str]:

@@ -14,6 +14,7 @@ from tenura.ml.training import TrainingSet, share_out
 from tenura.schema import LABEL, SCORE, WEIGHT
 from tenura.session import cached
 from tenura.sources.filesystem import require_path
+from tenura.sources.parquet_files import write_parquet
 from tenura.sources.small_tables import small_table
 
 INTERCEPT = "(intercept)"
@@ -64,7 +65,7 @@ class LogisticModel:
         self.scaling.save(spark, f"{folder}/scaling", self.encoding)
         fitted = [(self.coefficients.tolist(), self.intercept)]
         table = small_table(spark, fitted, "coefficients array<double>, intercept double")
-        table.write.parquet(f"{folder}/coefficients", mode="overwrite")
+        write_parquet(table, f"{folder}/coefficients")
 
     @property
     def importances(self) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, Encoding
 from tenura.session import shuffle_partitions
+from tenura.sources.parquet_files import write_parquet
 from tenura.sources.small_tables import small_table
 
 
@@ -44,7 +45,7 @@ class Scaling:
         statistics = zip(encoding.features, self.mean, self.deviation, self.scale, strict=True)
         rows = [(index, feature.name, *numbers) for index, (feature, *numbers) in enumerate(statistics)]
         schema = "feature_index long, feature string, mean double, deviation double, scale double"
-        small_table(spark, rows, schema).write.parquet(folder, mode="overwrite")
+        write_parquet(small_table(spark, rows, schema), folder)
 
     @property
     def scale(self) -> np.ndarray:

@@ -11,7 +11,7 @@ from tenura.operators.score_log import usable_scores
 from tenura.operators.tables import SubscriberTables
 from tenura.plans import modelling
 from tenura.schema import ADD_ONS, TABLE_COLUMNS
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 from tenura.sources.scratch import scratch_folder
 from tenura.sources.store import Store
 

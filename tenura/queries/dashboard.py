@@ -7,7 +7,7 @@ from tenura.operators.joins import Subscribers
 from tenura.operators.score_log import latest_scores
 from tenura.queries.common import SCORES, features_sql, read_subscribers
 from tenura.schema import SCORE
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 
 
 def _scored(spark: SparkSession, data_dir: str) -> Subscribers:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenura.operators import roc, sketches
 from tenura.operators.joins import join_on_key
 from tenura.queries.common import read_billed, read_scores
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

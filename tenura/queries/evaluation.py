@@ -6,7 +6,7 @@ from tenura.ml.recalibration import recalibrate
 from tenura.operators import calibration, evaluation, roc, score_log
 from tenura.queries.common import SCORES, read_scores, tail_sql
 from tenura.schema import MODEL
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 
 
 def _class_measures_sql(hits: str, false_alarms: str, misses: str) -> str:

@@ -7,7 +7,7 @@ from tenura.plans import loading, updating
 from tenura.queries.common import LATEST_CHANGES, cleaned_sql, decimal_sql, fresh_store, read_subscribers, stacked_sql
 from tenura.schema import RECORD_COLUMNS, TABLE_COLUMNS
 from tenura.sources.csv_files import read_csv, write_csv
-from tenura.sources.inputs import read_table, table_path
+from tenura.sources.parquet_files import read_table, table_path
 from tenura.sources.scratch import scratch_folder
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^,"][^,]*|'

@@ -17,7 +17,7 @@ from tenura.plans import dashboards, modelling, runner
 from tenura.plans.loading import Source
 from tenura.queries.common import featured_store, fresh_store, trained_store
 from tenura.schema import KEY, LABEL, MODEL, SCORE
-from tenura.sources.inputs import read_parquet, table_path
+from tenura.sources.parquet_files import read_parquet, table_path
 
 
 def run_all_phases(spark: SparkSession, data_dir: str) -> DataFrame:

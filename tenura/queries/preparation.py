@@ -10,7 +10,7 @@ from tenura.operators.tables import SubscriberTables
 from tenura.plans import modelling, updating
 from tenura.queries.common import LATEST_CHANGES, features_sql, fresh_store, read_features, read_subscribers
 from tenura.schema import KEY, LABEL, RECORD_COLUMNS
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Output
 

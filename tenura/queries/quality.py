@@ -7,7 +7,7 @@ from tenura.operators import extracts, quality
 from tenura.plans import loading
 from tenura.queries.common import BILLED, fresh_store, read_billed, read_subscribers
 from tenura.schema import ADD_ONS, RAW_TYPES, TABLE_COLUMNS
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 
 _TEXT_COLUMNS = [name for name, data_type in RAW_TYPES.items() if data_type == StringType()]
 

@@ -16,7 +16,7 @@ from tenura.queries.common import (
 )
 from tenura.queries.quality import QUALITY_AUDIT_SQL
 from tenura.schema import ADD_ONS
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 
 _CHURN_FIGURES = f"""count(*) AS total_customers, count(*) FILTER (churn = 'Yes') AS churned_customers,
        {percent_sql("churned_customers", "total_customers")} AS churn_rate_pct"""

@@ -20,7 +20,7 @@ from tenura.queries.common import (
     tail_sql,
 )
 from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, NUMERIC_ATTRIBUTES
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table
 from tenura.sources.scratch import materialize
 
 

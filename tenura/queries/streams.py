@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenura.plans.modelling import saved_model
 from tenura.queries.common import LATEST_CHANGES, REVENUE, cleaned_sql, percent_sql, trained_store
 from tenura.schema import RECORD_COLUMNS
-from tenura.sources.inputs import read_stream, read_table, table_path
+from tenura.sources.parquet_files import read_stream, read_table, table_path
 from tenura.sources.scratch import scratch_folder
 from tenura.streaming.deliveries import FeedAudit, FeedHistory, FeedScores
 from tenura.streaming.scores import RiskKpis

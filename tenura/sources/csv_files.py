@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenura.sources.filesystem import require_path
+from tenura.sources.filesystem import require_path, require_replaceable
 from tenura.sources.scratch import materialize
 
 # RFC 4180 quoting. By default Spark would escape quotes with backslashes and trim the values that it writes.
@@ -20,6 +20,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the export in `folder`. Every part file has the header; null and empty text are empty fields."""
+    require_replaceable(rows.sparkSession, folder)
     rows.write.options(**_DIALECT, emptyValue="").csv(folder, mode="overwrite")
 
 

@@ -7,16 +7,28 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.errors import MissingInputError
+from tenura.errors import InvalidInputError, MissingInputError
 
 
-def require_path(spark: SparkSession, pattern: str, advice: str = "check the path") -> None:
-    """Fail unless a file or folder matches the path, which may hold wildcards."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a path, which may hold wildcards."""
     filesystem, path = resolve(spark, pattern)
-    if not filesystem.globStatus(path):
+    return len(filesystem.globStatus(path) or ())
+
+
+def require_path(spark: SparkSession, pattern: str, advice: str = "check the path") -> None:
+    """Fail unless something matches the path."""
+    if not count_matches(spark, pattern):
         raise MissingInputError(f"No input found at {pattern}: {advice}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if a location holds anything but an earlier Spark output, so that a wrong path cannot wipe other files."""
+    written_by_spark = count_matches(spark, folder + "/{part-*,_*,.part-*,._*,.spark-*}")
+    if is_file(spark, folder) or count_matches(spark, folder + "/*") > written_by_spark:
+        raise InvalidInputError(f"{folder} holds files that are not an earlier output, and will not be replaced")
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     filesystem, path = resolve(spark, location)
     return filesystem.isFile(path)

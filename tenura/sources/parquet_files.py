@@ -1,9 +1,9 @@
-"""The Parquet input tables, read in batch or as a stream. A data folder holds each as `<name>.parquet`."""
+"""Parquet tables, in batch or as a stream. A data folder holds each input table as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.schema import INPUT_SCHEMAS, TABLE_COLUMNS, require_columns
-from tenura.sources.filesystem import is_file, require_path
+from tenura.sources.filesystem import is_file, require_path, require_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +17,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table in place of any earlier one in `folder`, and return it as read back."""
+    require_replaceable(rows.sparkSession, folder)
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. An absent column is an error, not a column of nulls."""
     path, schema = table_path(data_dir, name), INPUT_SCHEMAS[name]

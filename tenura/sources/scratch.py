@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import TenuraError
 from tenura.sources.filesystem import resolve
+from tenura.sources.parquet_files import write_parquet
 
 # The folders that this process has made and not yet discarded.
 _own_folders: set[str] = set()
@@ -29,7 +30,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     it is under `spark.sql.autoBroadcastJoinThreshold`, and is otherwise a shuffle that adaptive execution
     can split where it is skewed.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -37,7 +38,7 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """`materialize`, for a table that is removed again at the end of the block."""
     folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, folder)
+        yield write_parquet(rows, folder)
     finally:
         _discard(rows.sparkSession, folder)
 
@@ -48,11 +49,6 @@ def discard_scratch(spark: SparkSession) -> None:
         _discard(spark, folder)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _discard(spark: SparkSession, own_folder: str) -> None:
     _own_folders.remove(own_folder)
     filesystem, path = resolve(spark, own_folder)

@@ -16,6 +16,7 @@ from tenura.errors import MissingInputError
 from tenura.session import map_concurrently
 from tenura.sources.csv_files import write_csv
 from tenura.sources.filesystem import read_json, write_json
+from tenura.sources.parquet_files import write_parquet
 
 
 @dataclass(frozen=True)
@@ -99,10 +100,9 @@ class Draft:
 
     def write(self, output: Output, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
-        folder = self.folder(output)
-        rows.write.parquet(folder, mode="overwrite")
+        written = write_parquet(rows, self.folder(output))
         self.entries[output]["schema"] = rows.schema.toDDL()
-        return self._store.spark.read.schema(rows.schema).parquet(folder)
+        return written
 
     def write_all(self, tables: Mapping[Output, DataFrame]) -> None:
         map_concurrently(self._store.spark, lambda output: self.write(output, tables[output]), tables)

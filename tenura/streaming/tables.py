@@ -1,11 +1,11 @@
 """Parquet tables that take each micro-batch exactly once.
 
 After a stop, Structured Streaming delivers the unfinished micro-batch again under the same number. Each batch
-has a folder that a second attempt overwrites, and counts only once its number is recorded beside the data.
+has folders that a second attempt overwrites, and counts only once its number is recorded beside the data.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,12 @@ from pyspark.sql.types import StructType
 
 from tenura.errors import InvalidInputError, MissingInputError
 from tenura.functions.dates import utc_week
-from tenura.sources.filesystem import read_json, write_json
+from tenura.sources.filesystem import count_matches, read_json, write_json
+from tenura.sources.parquet_files import write_parquet
+from tenura.sources.small_tables import collect_bounded
+
+# The weeks of the years 1 to 9999.
+_MAX_WEEKS = 522_000
 
 
 class MicroBatchTable(ABC):
@@ -70,22 +75,24 @@ class ChangeLog(MicroBatchTable):
         changes = batch.distinct()
         if not self.exists():
             return changes
-        week = utc_week(F.col("received_at"))
-        first_week, last_week = batch.agg(F.min(week), F.max(week)).first()
-        known = self._with_weeks().where(F.col("received_week").between(first_week, last_week))
+        weeks = batch.select(utc_week(F.col("received_at")).cast("string")).distinct()
+        folders = (f"{self._root}/received_week={week}" for (week,) in collect_bounded(weeks, _MAX_WEEKS, "weeks"))
+        known = self._read_folders([folder for folder in folders if count_matches(self._spark, folder)])
         return changes.join(known, "change_id", "left_anti").select(*batch.columns)
 
     def read(self) -> DataFrame:
-        return self._with_weeks().drop("received_week")
+        return self._read_folders([self._root])
 
-    def _with_weeks(self) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         last, schema = self._finished()
-        rows = self._spark.read.schema(f"{schema}, batch long, received_week date").parquet(self._root)
-        return rows.where(F.col("batch") <= last).drop("batch")
+        reader = self._spark.read.schema(f"{schema}, received_week date, batch long").option("basePath", self._root)
+        return reader.parquet(*folders).where(F.col("batch") <= last).drop("received_week", "batch")
 
     def _write(self, batch_id: int, rows: DataFrame) -> StructType:
-        by_week = rows.withColumn("received_week", utc_week(F.col("received_at")))
-        by_week.write.partitionBy("received_week").parquet(f"{self._root}/batch={batch_id}", mode="overwrite")
+        placed = rows.withColumns({"received_week": utc_week(F.col("received_at")), "batch": F.lit(batch_id)})
+        # Only the partitions that are written get replaced, and those are this batch's own.
+        writer = placed.write.partitionBy("received_week", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._root, mode="overwrite")
         return rows.schema
 
 
@@ -115,9 +122,7 @@ class MergedTable(MicroBatchTable):
     def _write(self, batch_id: int, rows: DataFrame) -> StructType:
         if batch_id > 0 and self._is_snapshot(batch_id):
             rows = rows.unionByName(self.unmerged().select(*rows.columns))
-        merged = self._merge(rows)
-        merged.write.parquet(self._folder(batch_id), mode="overwrite")
-        return merged.schema
+        return write_parquet(self._merge(rows), self._folder(batch_id)).schema
 
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id % self._snapshot_every == 0

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tenura.schema import INPUT_SCHEMAS
-from tenura.sources.inputs import table_path
+from tenura.sources.parquet_files import table_path
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenura.operators.tables import SubscriberTables
 from tenura.schema import ADD_ONS, CLEAN_TYPES, INPUT_SCHEMAS, RECORD_COLUMNS, struct_of
-from tenura.sources.inputs import table_path
+from tenura.sources.parquet_files import table_path
 from tenura.sources.small_tables import small_table
 
 LEVELS = {

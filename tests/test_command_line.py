@@ -9,7 +9,7 @@ import pytest
 
 from tenura import cli
 from tenura.plans import dashboards, modelling, reporting, runner
-from tenura.sources.inputs import read_table, table_path
+from tenura.sources.parquet_files import read_table, table_path
 from tenura.sources.store import Store
 from tests.comparison import pairwise_auc
 from tests.made_up import rows_of

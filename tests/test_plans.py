@@ -13,7 +13,7 @@ from tenura.queries.common import read_subscribers
 from tenura.queries.loading import MERGE_FEED_INTO_TABLES_SQL
 from tenura.queries.preparation import REFRESH_FEATURE_TABLE_SQL
 from tenura.schema import RECORD_COLUMNS
-from tenura.sources.inputs import read_table, table_path
+from tenura.sources.parquet_files import read_table, table_path
 from tenura.sources.store import Draft, Store
 from tests.comparison import assert_matches_sql
 from tests.made_up import normalized_tables, record, rows_of

@@ -10,7 +10,7 @@ from tenura.errors import InvalidInputError, MissingInputError, TenuraError
 from tenura.sources import scratch
 from tenura.sources.csv_files import read_csv, read_lines, write_csv
 from tenura.sources.filesystem import is_file
-from tenura.sources.inputs import read_table
+from tenura.sources.parquet_files import read_table, write_parquet
 from tenura.sources.scratch import scratch_folder
 from tenura.sources.small_tables import collect_bounded, small_table
 from tenura.sources.store import Output, Store
@@ -38,6 +38,15 @@ def test_a_csv_export_keeps_every_value(spark, tmp_path):
     assert sorted(read_elsewhere) == sorted(last or "" for *_, last in rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_other_files_are_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InvalidInputError, match="will not be replaced"):
+            write(spark.range(1), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
     with_empty_lines = [f"line {number}" if number % 9 else "" for number in range(1, 500)]
     files = {"long.csv": with_empty_lines, "short one.csv": ["a", "b"]}

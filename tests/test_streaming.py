@@ -12,7 +12,7 @@ from tenura.ml.models import with_predictions
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.queries import streams
-from tenura.sources.inputs import read_stream, read_table
+from tenura.sources.parquet_files import read_stream, read_table
 from tenura.streaming import tables
 from tenura.streaming.deliveries import FeedAudit, FeedHistory, FeedScores
 from tenura.streaming.scores import RiskKpis
