@@ -25,7 +25,7 @@ Subscribers = DataFrame | Sequence[DataFrame]
 ROWS_PER_TASK = 100_000
 
 # The share of keys inspected to find the heavy ones. This only picks the plan: every plan joins every row.
-_INSPECTED_SHARE = 0.01
+_INSPECTED_SHARE = 0.05
 # Keys beyond the heaviest this many hold a negligible share each, and take the ordinary way through the join.
 _MAX_SALTED_KEYS = 10_000
 _SALTS_PER_PARTITION = 4

@@ -7,6 +7,21 @@ import pytest
 
 from tenura.queries import models, preparation, statistics, streams
 from tests.comparison import exact_logistic_fit, pairwise_auc, run_sql
+from tests.concurrency import outcomes_of
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir):
+    queries = (
+        models.logistic_regression,
+        models.random_forest,
+        models.class_weighted_logistic,
+        models.shortlist_logistic,
+        preparation.stratified_split,
+        streams.stream_score_feed,
+    )
+    outcomes = outcomes_of(lambda query: query(spark, sample_dir), queries)
+    return lambda query: outcomes[query].result()
 
 
 @pytest.fixture(scope="module")
@@ -22,17 +37,17 @@ def tenure_auc(matrix):
     return pairwise_auc(labels, -features[:, 1])
 
 
-def test_published_coefficients_are_the_exact_minimum(spark, sample_dir, matrix):
-    table = models.logistic_regression(spark, sample_dir).toPandas()
+def test_published_coefficients_are_the_exact_minimum(result_of, matrix):
+    table = result_of(models.logistic_regression).toPandas()
     assert table.feature.iloc[-1] == "(intercept)"
     assert table.coefficient.tolist() == pytest.approx(exact_logistic_fit(*matrix)[0], abs=1e-6)
     assert table.feature_mean[:-1].tolist() == pytest.approx(matrix[0].mean(axis=0))
     assert table.feature_scale[:-1].tolist() == pytest.approx(matrix[0].std(axis=0))
 
 
-def test_the_forest_is_calibrated_and_ranks_held_out_rows(spark, sample_dir, tenure_auc):
-    scored = models.random_forest(spark, sample_dir).toPandas()
-    split = Counter(map(tuple, preparation.stratified_split(spark, sample_dir).collect()))
+def test_the_forest_is_calibrated_and_ranks_held_out_rows(result_of, tenure_auc):
+    scored = result_of(models.random_forest).toPandas()
+    split = Counter(map(tuple, result_of(preparation.stratified_split).collect()))
     assert Counter(zip(scored.customer_id, scored.label, scored.split, strict=True)) == split
     assert (scored.prediction == (scored.probability > 0.5)).all()
     held_out = scored[scored.split == "test"]
@@ -40,28 +55,28 @@ def test_the_forest_is_calibrated_and_ranks_held_out_rows(spark, sample_dir, ten
     assert pairwise_auc(held_out.label, held_out.probability) > tenure_auc + 0.03
 
 
-def test_balancing_the_classes_raises_recall(spark, sample_dir, tenure_auc):
-    balanced, plain = sorted(models.class_weighted_logistic(spark, sample_dir).collect())
+def test_balancing_the_classes_raises_recall(result_of, tenure_auc):
+    balanced, plain = sorted(result_of(models.class_weighted_logistic).collect())
     assert (balanced.test_rows, balanced.test_churned) == (plain.test_rows, plain.test_churned)
     assert balanced.recall > plain.recall
     assert min(balanced.roc_auc, plain.roc_auc) > tenure_auc + 0.03
 
 
-def test_the_compact_model_is_the_exact_fit_on_the_shortlist(spark, sample_dir, matrix):
+def test_the_compact_model_is_the_exact_fit_on_the_shortlist(result_of, sample_dir, matrix):
     verdicts = run_sql(statistics.SIGNIFICANT_FEATURES_SQL, sample_dir).to_pandas()
     shortlist = set(verdicts.feature[verdicts.verdict == "shortlisted"])
     dummies = run_sql(preparation.ONE_HOT_VOCABULARY_SQL, sample_dir).to_pandas().dropna().sort_values("feature_index")
     kept = [name in shortlist for name in (*preparation.NUMERIC_INPUTS, *dummies.column_name)]
     _, exact = exact_logistic_fit(matrix[0][:, kept], matrix[1])
 
-    scored = models.shortlist_logistic(spark, sample_dir).toPandas()
+    scored = result_of(models.shortlist_logistic).toPandas()
     assert set(scored.attribute_count) == {len(shortlist)}
     assert np.sort(scored.probability) == pytest.approx(np.sort(exact), abs=1e-6)
 
 
-def test_streamed_scores_rank_the_changes_of_the_feed(spark, sample_dir):
+def test_streamed_scores_rank_the_changes_of_the_feed(result_of, sample_dir):
     changes = run_sql("SELECT DISTINCT change_id, tenure, churn FROM subscriber_feed WHERE op <> 'delete'", sample_dir)
-    scores = streams.stream_score_feed(spark, sample_dir).drop("changed_at").toPandas()
+    scores = result_of(streams.stream_score_feed).drop("changed_at").toPandas()
     scored = changes.to_pandas().merge(scores, how="outer", validate="one_to_one")
     assert len(scored) == len(scores) == changes.num_rows
     labels = scored.churn == "Yes"

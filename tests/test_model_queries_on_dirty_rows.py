@@ -34,7 +34,7 @@ NAMES = (
 @pytest.fixture(scope="module")
 def results(spark, dirty_dir):
     """Each query fits its own models, so agreement between two of them also shows that fitting is repeatable."""
-    return dict(map_concurrently(spark, lambda name: (name, QUERIES[name](spark, dirty_dir)), NAMES, at_once=5))
+    return dict(map_concurrently(spark, lambda name: (name, QUERIES[name](spark, dirty_dir)), NAMES))
 
 
 @pytest.fixture(scope="module")

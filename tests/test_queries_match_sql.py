@@ -1,12 +1,12 @@
 """Every query that has SQL beside it returns what that SQL returns, without a product of tables or a Python UDF."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tenura.queries.catalog import QUERIES
 from tests.comparison import assert_matches_sql, physical_plan
+from tests.concurrency import outcomes_of
 
 SQL = {
     name: sql
@@ -24,18 +24,12 @@ def compare(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The selected comparisons, run a few at a time because each leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [(case["name"], case["tables"]) for case in cases]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
-            for name, tables in selected
-        }
-        pool.shutdown(cancel_futures=True)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], request.getfixturevalue(params["tables"])) for params in selected]
+    return outcomes_of(lambda case: compare(spark, *case), cases)
 
 
 @pytest.mark.parametrize("tables", ["dirty_dir", "empty_dir", "sample_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql(comparisons, request, name, tables):
+    comparisons[name, request.getfixturevalue(tables)].result()

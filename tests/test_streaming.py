@@ -1,5 +1,6 @@
 """Each job gives the batch answer although its input is shuffled, cut into batches and interrupted."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,76 +13,91 @@ from tenura.ml.models import with_predictions
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.queries import streams
+from tenura.sources.filesystem import write_json
 from tenura.sources.parquet_files import read_stream, read_table
 from tenura.streaming import tables
 from tenura.streaming.deliveries import FeedAudit, FeedHistory, FeedScores
 from tenura.streaming.scores import RiskKpis
 from tenura.streaming.subscribers import ChurnBySegment, CurrentSubscribers, DailyRevenueAtRisk
 from tests.comparison import assert_matches_sql
+from tests.concurrency import outcomes_of
 from tests.made_up import dirty_tables, rows_of, write_parquet
 
-
-@pytest.fixture
-def run_with_stops(spark, tmp_path, monkeypatch):
-    """Feed a job four files, one of them empty, stopping it just before and just after each commit of a batch."""
-    write_json, stops = tables.write_json, set()
-
-    def stop_once(*place):
-        if place not in stops:
-            stops.add(place)
+SQL = {
+    "history": streams.STREAM_LOAD_FEED_SQL,
+    "current": streams.STREAM_CURRENT_SUBSCRIBERS_SQL,
+    "segments": streams.STREAM_CHURN_BY_SEGMENT_SQL,
+    "revenue": streams.STREAM_DAILY_REVENUE_AT_RISK_SQL,
+    "audit": streams.STREAM_QUALITY_AUDIT_SQL,
+    "kpis": streams.STREAM_RISK_KPIS_SQL,
+}
+
+
+def run_with_stops(spark, folder, make_job):
+    """Feed a job four files, one of them empty, and start it anew after each file and after each stop."""
+    root, arrivals = str(folder / "job"), folder / "arrivals"
+    name = make_job(spark, root).input_table
+    rows, stops = dirty_tables()[name], 0
+    arrivals.mkdir(parents=True)
+    for number, piece in enumerate([rows[0::3], rows[1::3], [], rows[2::3]]):
+        write_parquet(arrivals / f"{number}.parquet", name, piece)
+        while True:
+            try:
+                result = make_job(spark, root).catch_up(read_stream(spark, str(arrivals), name))
+                break
+            except StreamingQueryException as error:
+                assert "stopped by the test" in str(error)
+                stops += 1
+    assert stops >= 2
+    return result
+
+
+@pytest.fixture(scope="module")
+def changes(spark, dirty_dir):
+    return with_features(clean_records(read_table(spark, dirty_dir, "subscriber_feed").where("op <> 'delete'")))
+
+
+@pytest.fixture(scope="module")
+def model(changes):
+    return fit_on_attributes(changes, ["tenure_bucket", "contract", "total_charges"])
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, dirty_dir, model, tmp_path_factory):
+    """Every job's outcome when it is stopped just before and just after each commit of its second batch."""
+    jobs = {
+        "history": FeedHistory,
+        "current": partial(CurrentSubscribers, snapshot_every=2),
+        "segments": partial(ChurnBySegment, snapshot_every=2),
+        "revenue": DailyRevenueAtRisk,
+        "audit": partial(FeedAudit, read_customers=lambda: read_table(spark, dirty_dir, "customers")),
+        "scores": partial(FeedScores, model=model),
+        "kpis": RiskKpis,
+    }
+    folder, stopped_at = tmp_path_factory.mktemp("streams"), set()
+
+    def stop_once(batch_id, *place):
+        if batch_id == 1 and place not in stopped_at:
+            stopped_at.add(place)
             raise RuntimeError("stopped by the test")
 
     def write_with_stops(session, location, progress):
-        if progress["batch_id"] == 1:
-            stop_once(location, "before")
+        stop_once(progress["batch_id"], location, "before")
         write_json(session, location, progress)
-        if progress["batch_id"] == 1:
-            stop_once(location, "after")
-
-    def run(make_job):
-        root, arrivals = str(tmp_path / "job"), tmp_path / "arrivals"
-        name = make_job(root).input_table
-        rows = dirty_tables()[name]
-        arrivals.mkdir()
-        for number, piece in enumerate([rows[0::3], rows[1::3], [], rows[2::3]]):
-            write_parquet(arrivals / f"{number}.parquet", name, piece)
-            while True:
-                try:
-                    result = make_job(root).catch_up(read_stream(spark, str(arrivals), name))
-                    break
-                except StreamingQueryException as error:
-                    assert "stopped by the test" in str(error)
-        assert len(stops) >= 2
-        return result
-
-    monkeypatch.setattr(tables, "write_json", write_with_stops)
-    return run
-
-
-@pytest.mark.parametrize(
-    ("job", "options", "sql"),
-    [
-        (FeedHistory, {}, streams.STREAM_LOAD_FEED_SQL),
-        (CurrentSubscribers, {"snapshot_every": 2}, streams.STREAM_CURRENT_SUBSCRIBERS_SQL),
-        (ChurnBySegment, {"snapshot_every": 2}, streams.STREAM_CHURN_BY_SEGMENT_SQL),
-        (DailyRevenueAtRisk, {}, streams.STREAM_DAILY_REVENUE_AT_RISK_SQL),
-        (RiskKpis, {}, streams.STREAM_RISK_KPIS_SQL),
-    ],
-    ids=["history", "current", "segments", "revenue", "kpis"],
-)
-def test_stops_and_batch_boundaries_change_nothing(spark, dirty_dir, run_with_stops, job, options, sql):
-    assert_matches_sql(run_with_stops(lambda root: job(spark, root, **options)), sql, dirty_dir)
-
-
-def test_the_audit_finds_copies_across_batches_and_stops(spark, dirty_dir, run_with_stops):
-    audit = run_with_stops(lambda root: FeedAudit(spark, root, lambda: read_table(spark, dirty_dir, "customers")))
-    assert_matches_sql(audit, streams.STREAM_QUALITY_AUDIT_SQL, dirty_dir)
-
-
-def test_a_change_is_scored_once_and_as_in_a_batch(spark, dirty_dir, run_with_stops):
-    changes = with_features(clean_records(read_table(spark, dirty_dir, "subscriber_feed").where("op <> 'delete'")))
-    model = fit_on_attributes(changes, ["tenure_bucket", "contract", "total_charges"])
-    streamed = run_with_stops(lambda root: FeedScores(spark, root, model))
+        stop_once(progress["batch_id"], location, "after")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "write_json", write_with_stops)
+        return outcomes_of(lambda name: run_with_stops(spark, folder / name, jobs[name]), jobs)
+
+
+@pytest.mark.parametrize("job", SQL)
+def test_stops_and_batch_boundaries_change_nothing(interrupted, dirty_dir, job):
+    assert_matches_sql(interrupted[job].result(), SQL[job], dirty_dir)
+
+
+def test_a_change_is_scored_once_and_as_in_a_batch(interrupted, changes, model):
+    streamed = interrupted["scores"].result()
     assert rows_of(streamed) == rows_of(with_predictions(changes, model).select(streamed.columns).distinct())
 
 
