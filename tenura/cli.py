@@ -116,7 +116,11 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Start or resume a streaming job on a folder of Parquet files."""
     store = Store(spark, arguments.store)
     job = STREAM_JOBS[arguments.name](store, f"{store.root}/streams/{arguments.name}")
-    job.start(read_stream(spark, arguments.input, job.input_table), arguments.every).awaitTermination()
+    running = job.start(read_stream(spark, arguments.input, job.input_table), arguments.every)
+    try:
+        running.awaitTermination()
+    finally:
+        running.stop()
     job.result().show()
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tenura.errors import MissingInputError
 from tenura.functions.outcomes import DEFAULT_THRESHOLD, require_threshold
 from tenura.ml.forest import MAX_DEPTH, TREES, ForestModel
 from tenura.ml.models import LOGISTIC_REGRESSION, RANDOM_FOREST, TRAINERS, Trainer
@@ -117,8 +118,12 @@ def resume(store: Store, phases: Collection[str] = tuple(PHASES)) -> list[str]:
     unknown = set(phases) - set(PHASES)
     if unknown:
         raise ValueError(f"There is no phase {', '.join(sorted(unknown))}")
-    chosen = [name for name in pending_phases(store) if name in phases]
+    pending = pending_phases(store)
+    chosen = [name for name in pending if name in phases]
     for name in chosen:
+        for output in PHASES[name].reads:
+            if output.phase in pending and output.phase not in chosen:
+                raise MissingInputError(f"{output.name} is missing or out of date: run '{output.phase}' first")
         run_phase(store, name)
     return chosen
 

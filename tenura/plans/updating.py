@@ -2,7 +2,7 @@
 
 The store remembers each key's latest change since the last load. So the feed can be applied in pieces, in any
 order and more than once: a late change never overwrites a newer one. Each job publishes all its tables at once,
-and one that was stopped has changed nothing and can simply be run again.
+and one that was stopped has changed no table and can simply be run again.
 """
 
 from pyspark.sql import DataFrame

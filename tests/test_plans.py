@@ -104,6 +104,8 @@ def test_a_stopped_run_resumes_at_its_unfinished_phase(spark, store, dirty_dir,
 
     runner.begin_run(restarted, Source(table_path(dirty_dir, "extract_lines"), "lines"))
     assert runner.pending_phases(restarted) == list(runner.PHASES)
+    with pytest.raises(MissingInputError, match="out of date: run 'load' first"):
+        runner.resume(restarted, phases=["features"])
 
 
 def test_the_feed_can_be_merged_in_pieces_out_of_order_and_after_a_stop(spark, store, dirty_dir, monkeypatch):
