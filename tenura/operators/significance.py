@@ -5,6 +5,7 @@ real; the effect size says whether it is worth acting on, so results are ranked
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tenura.sources.scratch import materialize
 
 ALPHA = 0.05
 
+_MEANS = ("churned_mean", "retained_mean")
+
 
 def significance_summary(
     subscribers: Subscribers,
@@ -31,16 +34,22 @@ def significance_summary(
 
     Figures are rounded for reading, halves to even; the p-value and the verdicts use the unrounded ones.
     """
-    chi_square = chi_square_tests(subscribers, categorical, target).select(
-        *_summary_columns("chi-square", "cramers_v", "Cramer's V", alpha)
-    )
-    welch = welch_t_tests(subscribers, numeric, target).select(
-        *_summary_columns("welch_t_test", "cohens_d", "Cohen's d", alpha),
-        F.bround("churned_mean", 2).alias("churned_mean"),
-        F.bround("retained_mean", 2).alias("retained_mean"),
-    )
+
+    def chi_square() -> DataFrame:
+        tests = chi_square_tests(subscribers, categorical, target)
+        no_means = (F.lit(None).cast("double").alias(name) for name in _MEANS)
+        return tests.select(*_summary_columns("chi-square", "cramers_v", "Cramer's V", alpha), *no_means)
+
+    def welch() -> DataFrame:
+        tests = welch_t_tests(subscribers, numeric, target)
+        means = (F.bround(name, 2).alias(name) for name in _MEANS)
+        return tests.select(*_summary_columns("welch_t_test", "cohens_d", "Cohen's d", alpha), *means)
+
+    parts = [run_tests() for run_tests, features in ((chi_square, categorical), (welch, numeric)) if features]
+    if not parts:
+        raise ValueError("There is no feature to test")
     declared_order = F.array_position(F.lit([*categorical, *numeric]), F.col("feature"))
-    return chi_square.unionByName(welch, allowMissingColumns=True).orderBy(F.desc("effect_size"), declared_order)
+    return reduce(DataFrame.union, parts).orderBy(F.desc("effect_size"), declared_order)
 
 
 def _summary_columns(test: str, effect: str, metric: str, alpha: float) -> list[Column]:

@@ -11,7 +11,7 @@ from tenura.operators.score_log import usable_scores
 from tenura.operators.tables import SubscriberTables
 from tenura.plans import modelling
 from tenura.schema import ADD_ONS, TABLE_COLUMNS
-from tenura.sources.parquet_files import read_table
+from tenura.sources.parquet_files import read_table, read_tables
 from tenura.sources.scratch import scratch_folder
 from tenura.sources.store import Store
 
@@ -21,14 +21,14 @@ def fresh_store(spark: SparkSession) -> Store:
 
 
 def read_subscribers(spark: SparkSession, data_dir: str) -> SubscriberTables:
-    return SubscriberTables(*(read_table(spark, data_dir, name) for name in TABLE_COLUMNS))
+    return SubscriberTables(*read_tables(spark, data_dir, *TABLE_COLUMNS))
 
 
 JOINED = "(FROM customers JOIN services USING (customer_id) JOIN billing USING (customer_id))"
 
 
 def read_billed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("customers", "billing")]
+    return read_tables(spark, data_dir, "customers", "billing")
 
 
 BILLED = "(FROM customers JOIN billing USING (customer_id))"

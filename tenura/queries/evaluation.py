@@ -6,7 +6,7 @@ from tenura.ml.recalibration import recalibrate
 from tenura.operators import calibration, evaluation, roc, score_log
 from tenura.queries.common import SCORES, read_scores, tail_sql
 from tenura.schema import MODEL
-from tenura.sources.parquet_files import read_table
+from tenura.sources.parquet_files import read_table, read_tables
 
 
 def _class_measures_sql(hits: str, false_alarms: str, misses: str) -> str:
@@ -139,7 +139,7 @@ FROM summary"""
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's recall and ROC area per contract type, to find where it ranks badly or misses churners."""
-    log, customers = (read_table(spark, data_dir, name) for name in ("risk_scores", "customers"))
+    log, customers = read_tables(spark, data_dir, "risk_scores", "customers")
     measures = evaluation.measure(score_log.segmented_scores(log, customers, ["contract"]), [MODEL, "contract"])
     return measures.select(MODEL, "contract", "row_count", "churn_rate", "mean_score", "recall", "roc_auc")
 

@@ -7,7 +7,7 @@ from tenura.operators import extracts, quality
 from tenura.plans import loading
 from tenura.queries.common import BILLED, fresh_store, read_billed, read_subscribers
 from tenura.schema import ADD_ONS, RAW_TYPES, TABLE_COLUMNS
-from tenura.sources.parquet_files import read_table
+from tenura.sources.parquet_files import read_table, read_tables
 
 _TEXT_COLUMNS = [name for name, data_type in RAW_TYPES.items() if data_type == StringType()]
 
@@ -64,7 +64,7 @@ FROM (VALUES
 
 def validate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the extract against the data dictionary and basic rules, quarantine what fails, and list why."""
-    extract, dictionary = (read_table(spark, data_dir, name) for name in ("subscriber_extract", "allowed_levels"))
+    extract, dictionary = read_tables(spark, data_dir, "subscriber_extract", "allowed_levels")
     return loading.validate_extract(fresh_store(spark), extract, dictionary)
 
 
@@ -100,7 +100,7 @@ FROM subscriber_extract"""
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers whom a reload from the extract would add to, remove from or change in `customers`."""
-    return extracts.reload_diff(*(read_table(spark, data_dir, name) for name in ("customers", "subscriber_extract")))
+    return extracts.reload_diff(*read_tables(spark, data_dir, "customers", "subscriber_extract"))
 
 
 _COMPARED = TABLE_COLUMNS["customers"][1:]

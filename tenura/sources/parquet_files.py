@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.schema import INPUT_SCHEMAS, TABLE_COLUMNS, require_columns
+from tenura.session import map_concurrently
 from tenura.sources.filesystem import is_file, require_path, require_replaceable
 
 
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.to(schema)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, with their files listed and their columns checked side by side."""
+    return map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files at `path`, and those that arrive later, as a stream with the schema of the table `name`."""
     require_path(spark, path)

@@ -86,3 +86,4 @@ def test_the_summary_ranks_by_signed_effect_and_the_shortlist_by_strength(spark)
     summary = significance_summary(table, ["gender", "contract"], ["tenure", "monthly_charges"])
     assert [row.feature for row in summary.collect()] == ["contract", "monthly_charges", "gender", "tenure"]
     assert shortlist(summary) == ["tenure", "contract"]
+    assert significance_summary(table, [], ["tenure"]).collect() == summary.where("feature = 'tenure'").collect()

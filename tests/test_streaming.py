@@ -1,5 +1,6 @@
 """Each job gives the batch answer although its input is shuffled, cut into batches and interrupted."""
 
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from tenura.streaming.scores import RiskKpis
 from tenura.streaming.subscribers import ChurnBySegment, CurrentSubscribers, DailyRevenueAtRisk
 from tests.comparison import assert_matches_sql
 from tests.concurrency import outcomes_of
-from tests.made_up import dirty_tables, rows_of, write_parquet
+from tests.made_up import START, dirty_tables, record, rows_of, write_parquet
 
 SQL = {
     "history": streams.STREAM_LOAD_FEED_SQL,
@@ -101,6 +102,28 @@ def test_a_change_is_scored_once_and_as_in_a_batch(interrupted, changes, model):
     assert rows_of(streamed) == rows_of(with_predictions(changes, model).select(streamed.columns).distinct())
 
 
+def test_a_running_job_corrects_its_report_as_files_arrive(spark, tmp_path):
+    def deliver(change_id, days_ago):
+        changed_at = START - timedelta(days=days_ago)
+        change = {"change_id": change_id, "op": "update", "changed_at": changed_at, "received_at": START}
+        write_parquet(tmp_path / "pending", "subscriber_feed", [change | record(churn="Yes", total_charges="500")])
+        (tmp_path / "pending").rename(arrivals / f"{change_id}.parquet")
+        # The first call may be answered by a look at the folder that began before the file was there.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        return changed_at.date()
+
+    arrivals, job = tmp_path / "arrivals", DailyRevenueAtRisk(spark, str(tmp_path / "job"))
+    arrivals.mkdir()
+    running = job.start(read_stream(spark, str(arrivals), job.input_table), every="100 milliseconds")
+    try:
+        for change_id, days_ago in ((1, 0), (2, 20)):
+            day = deliver(change_id, days_ago)
+            assert rows_of(job.result()) == [(day, "Electronic check", 1, 50.0, 600.0)]
+    finally:
+        running.stop()
+
+
 def test_a_merged_table_reuses_its_folders(spark, tmp_path):
     table = tables.MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), snapshot_every=2)
     with pytest.raises(MissingInputError):
