@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
 from tenura.llm.arrays import between, covered, indices, let, merge_spans, no_spans, span, total_length, winnow
-from tenura.llm.documents import DOC, attach, identity
+from tenura.llm.documents import DOC, attach, identity, unused_name
 from tenura.sources.scratch import materialize, staged
 
 
@@ -22,6 +22,14 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return attach(docs, repeated_runs(docs, min_lines), _rewritten)
 
 
+def without_repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """`delete_repeated_runs` with only the columns of `docs`, less the documents that it leaves blank."""
+    changed = unused_name(docs, "changed")
+    runs = repeated_runs(docs, min_lines)
+    cleaned = attach(docs, runs, lambda result: {"text": _rewritten(result)["text"], changed: result.isNotNull()})
+    return cleaned.where(~F.col(changed) | F.col("text").rlike(r"\S")).drop(changed)
+
+
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """`doc` and its `runs` of lines to delete, for the documents that have any.
 

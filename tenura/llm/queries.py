@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.errors import MissingInputError
-from tenura.llm import decontamination, lines, mixing, simhash, tokens
-from tenura.llm.documents import whole_text
+from tenura.llm import decontamination, language, lines, mixing, neighbours, simhash, substrings, tokens, toxicity
+from tenura.llm.documents import held_out, whole_text
 from tenura.sources.parquet_files import read_parquet, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -20,6 +20,41 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a network that has not seen the labels of the held-out fifth."""
+    docs = corpus_table(spark, data_dir)
+    model = toxicity.train_toxicity_model(docs, corpus_table(spark, data_dir, "labels").where(~held_out()))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, by a network that has not seen the held-out fifth."""
+    docs = corpus_table(spark, data_dir)
+    identified = language.identify_language(docs, language.train_language_model(docs.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", neighbours.quantize(F.col("embedding"), 1024).alias("vector"))
+    return neighbours.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings that a smaller id holds too, and a digest of what it keeps."""
+    return substrings.remove_repeated_substrings(corpus_table(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 2,048 tokens.
 
