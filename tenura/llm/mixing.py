@@ -43,7 +43,7 @@ class Mix:
 
 def word_count() -> Column:
     """The number of runs of characters other than ASCII white space; 0 for a null text."""
-    return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.regexp_count(whole_text(), F.lit(r"\S+"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
