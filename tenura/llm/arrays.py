@@ -1,4 +1,4 @@
-"""Column expressions over arrays: sliding windows, winnowing and spans. All take time linear in the array."""
+"""Column expressions over arrays: slices, winnowing and spans. All take time linear in the array."""
 
 from collections.abc import Callable
 
@@ -27,30 +27,19 @@ def between(values: Column, start: Column, end: Column) -> Column:
     return F.slice(values, first + 1, F.greatest(end - first, F.lit(0)))
 
 
-def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One summary per `width` consecutive elements. `combine` joins those of two stretches, which may overlap."""
-    if width == 1:
-        return values
-    step = width // 2
-
-    def widen(halves: Column) -> Column:
-        count = F.size(halves)
-        return F.zip_with(between(halves, F.lit(0), count - step), between(halves, F.lit(step), count), combine)
-
-    return let(sliding(values, width - step, combine), widen)
-
-
 def winnow(hashes: Column, window: int) -> Column:
     """The positions that hold the smallest of some `window` consecutive hashes, the leftmost on a tie.
 
     The choice depends only on what a window holds, so two arrays that share `window` consecutive hashes both select
     the same one of them (Schleimer, Wilkerson and Aiken, 2003).
     """
-    if window == 1:
-        return indices(F.size(hashes))
+
+    def minima(values: Column) -> Column:
+        starts = indices(F.size(values) - window + 1)
+        return F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(values, start + 1, window))))
+
     ranked = F.transform(hashes, lambda value, position: value.bitwiseAND(~_POSITION_MASK).bitwiseOR(position))
-    minima = F.array_distinct(sliding(ranked, window, lambda left, right: F.least(left, right)))
-    return F.transform(minima, lambda value: value.bitwiseAND(_POSITION_MASK).cast("int"))
+    return F.transform(let(ranked, minima), lambda value: value.bitwiseAND(_POSITION_MASK).cast("int"))
 
 
 def span(start: Column, end: Column) -> Column:

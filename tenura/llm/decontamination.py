@@ -1,24 +1,26 @@
 """Finding benchmark passages in training documents by winnowing. No Python runs on the executors.
 
 Both sides hash every run of `gram` words and keep the minimum of each sliding window as a fingerprint, so a passage of
-`window` words that they share gives both the same fingerprint at the same place. Only documents with a fingerprint of
-the benchmark are looked at again: each hit is extended to both sides on the words themselves, which makes the result
-exact whatever the hashes do.
+`window` words that they share gives both the same fingerprint at the same place. Fingerprints carry the few words
+around them, and each hit is extended to both sides on those words, which makes the result exact whatever the hashes do.
 """
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
-from tenura.llm.arrays import between, let, merge_spans, no_spans, sliding, span, total_length, winnow
+from tenura.llm.arrays import between, indices, let, merge_spans, no_spans, span, total_length
 from tenura.llm.documents import DOC, attach, identity, whole_text, without
 from tenura.sources.scratch import materialize, staged
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. Listed one by one, the separators are matched
+# by a table lookup, which ranges are not.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+_PIECE_WORDS = 256
 # Up to this many benchmark fingerprints of eight bytes are broadcast. More are joined by a shuffle.
 BROADCAST_FINGERPRINTS = 2_000_000
 
@@ -39,14 +41,14 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     def columns(result: Column) -> dict[str, Column]:
         spans = F.coalesce(result["spans"], no_spans())
         return {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
             "n_hit": total_length(spans),
             "hit_spans": spans,
             "item_ids": F.coalesce(result["item_ids"], no_items),
             "contaminated": result.isNotNull(),
         }
 
-    return attach(docs, benchmark_overlaps(docs, benchmark, window, gram), columns)
+    counted = docs.withColumn("n_words", F.size(_words(whole_text())).cast("long"))
+    return attach(counted, benchmark_overlaps(docs, benchmark, window, gram), columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -58,72 +60,100 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """`doc`, its `spans` of benchmark words and their `item_ids`, for the documents that have any."""
     if not 1 <= gram <= window:
         raise InvalidInputError("A gram has at least one word, and no more than the window")
-    texts = docs.select(identity().alias(DOC), "text")
     with staged(_item_fingerprints(benchmark, window, gram), "benchmark-fingerprints") as items:
-        # One row for each length from 1 to `gram`, and one for `window`.
+        # One row for each power of two up to `gram`, and one for `window`.
         counts = dict(items.groupBy("guarantee").count().collect())
-        known = items.select("fingerprint")
+        selected = fingerprints(docs.select(identity().alias(DOC), "text"), sorted(counts) or [window], gram, window)
         if sum(counts.values()) <= BROADCAST_FINGERPRINTS:
-            known = F.broadcast(known)
-        selected = let(_words(), lambda words: _fingerprints(words, sorted(counts) or [window], gram))
-        hits = texts.select(DOC, F.inline(selected)).join(known, "fingerprint", "left_semi")
-        per_document = hits.groupBy(DOC).agg(F.collect_set(F.struct("fingerprint", "position")).alias("hits"))
-        with staged(per_document, "benchmark-hits") as suspects:
-            in_context = let(_words(), lambda words: _with_context(F.col("hits"), words, window))
-            candidates = texts.join(suspects, DOC).select(DOC, F.inline(in_context)).join(items, "fingerprint")
-            return materialize(_extend(candidates), "benchmark-overlaps")
+            selected = selected.join(F.broadcast(items.select("fingerprint").distinct()), "fingerprint")
+        return materialize(_extend(selected.join(items, ["fingerprint", "guarantee"])), "benchmark-overlaps")
 
 
-def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+def fingerprints(texts: DataFrame, guarantees: Sequence[int], gram: int, reach: int) -> DataFrame:
+    """Winnow each `text` once per `guarantee`, so that every run of that many words holds a `fingerprint`.
 
+    A row has the text's other columns, the word `position`, the words `before` it, nearest first, and `reach` words from
+    it `onward`. Windows are rows too, as generated code is several times faster than functions over arrays.
+    """
+    keep = [name for name in texts.columns if name != "text"]
+    windows = (
+        texts.select(*keep, F.inline(let(_lower_case_words(), lambda words: _pieces(words, reach))))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("start", F.explode(F.sequence("first", "last")))
+        .withColumns({f"word{n}": F.get("hashes", F.col("start") + n - 1) for n in range(max(guarantees) + 1)})
+    )
+    for guarantee in guarantees:
+        windows = _with_selection(windows, guarantee, min(gram, guarantee))
+    words, place = F.col("words"), F.col("place")
+    selections = F.concat(*(f"selection{guarantee}" for guarantee in guarantees))
+    return windows.select(*keep, "origin", "words", F.inline(selections)).select(
+        *keep,
+        "guarantee",
+        "fingerprint",
+        (F.col("origin") + place).alias("position"),
+        F.reverse(between(words, place - reach + 1, place)).alias("before"),
+        between(words, place, place + reach).alias("onward"),
+    )
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
 
-def _fingerprints(words: Column, guarantees: Sequence[int], gram: int) -> Column:
-    """Fingerprints and their positions, such that every run of words whose length is in `guarantees` holds one."""
 
-    def select(word_hashes: Column, guarantee: int) -> Column:
-        length = min(gram, guarantee)
-        return let(
-            sliding(word_hashes, length, lambda left, right: F.xxhash64(left, right)),
-            lambda grams: F.transform(
-                winnow(grams, guarantee - length + 1),
-                lambda position: F.struct(grams[position].alias("fingerprint"), position.alias("position")),
-            ),
-        )
+def _lower_case_words() -> Column:
+    return _words(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase))
 
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    return let(hashed, lambda hashes: F.concat(*(select(hashes, guarantee) for guarantee in guarantees)))
 
+def _pieces(words: Column, margin: int) -> Column:
+    """Overlapping pieces of bounded size: `words` from `origin` on, in which windows start from `first` to `last`."""
 
-def _with_context(fingerprints: Column, words: Column, window: int) -> Column:
-    """Add to each fingerprint the words `before` it, nearest first, and those from it `onward`."""
+    def piece(number: Column) -> Column:
+        start = number * _PIECE_WORDS
+        origin, end = F.greatest(start - margin, F.lit(0)), F.least(start + _PIECE_WORDS, F.size(words))
+        bounds = (origin.alias("origin"), (start - origin).alias("first"), (end - origin - 1).alias("last"))
+        return F.struct(*bounds, between(words, origin, end + margin).alias("words"))
 
-    def in_context(selected: Column) -> Column:
-        position = selected["position"]
-        before = F.reverse(between(words, position - window + 1, position))
-        return selected.withField("before", before).withField("onward", between(words, position, position + window))
+    return F.transform(indices(F.ceil(F.size(words) / _PIECE_WORDS).cast("int")), piece)
 
-    return F.transform(fingerprints, in_context)
+
+def _with_selection(windows: DataFrame, guarantee: int, length: int) -> DataFrame:
+    """Add an array with the window's leftmost smallest gram, or an empty one if the window before has selected it."""
+
+    def gram_hash(first: int) -> Column:
+        shifted = (F.shiftleft(f"word{first + place}", place) for place in range(length))
+        return reduce(lambda left, right: left.bitwiseXOR(right), shifted)
+
+    names = [f"gram{first}" for first in range(guarantee - length + 2)]
+    (left_behind, *grams), smallest, offset = map(F.col, names), F.col("smallest"), F.col("offset")
+    is_new = grams[-1].isNotNull() & (left_behind.isNull() | (left_behind <= smallest) | (offset == len(grams) - 1))
+    place = (F.col("start") + offset).alias("place")
+    selection = F.array(F.struct(F.lit(guarantee).alias("guarantee"), smallest.alias("fingerprint"), place))
+    return (
+        windows.withColumns({name: gram_hash(first) for first, name in enumerate(names)})
+        .withColumn("smallest", F.least(grams[0], *grams))
+        .withColumn("offset", F.coalesce(*(F.when(gram == smallest, number) for number, gram in enumerate(grams))))
+        .withColumn(f"selection{guarantee}", F.when(is_new, selection).otherwise(F.array()))
+    )
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """The items' fingerprints in context, with the number of words that a match has `needed`.
 
-    An item too short to fill a window is found through its first gram, or through all its words if they are fewer.
+    An item too short to fill a window is found through its opening words. Each number of such words costs the corpus
+    another fingerprint per word, so only powers of two are used.
     """
-    words, needed = F.col("words"), F.least(F.size("words"), F.lit(window))
-    selected = F.when(needed == window, _fingerprints(words, [window], gram))
-    for length in range(gram, 0, -1):
-        selected = selected.when(needed >= length, _fingerprints(F.slice(words, 1, length), [length], gram))
-    items = benchmark.select("item_id", _words().alias("words")).distinct()
-    fingerprints = items.select(
-        "item_id",
-        needed.alias("needed"),
-        F.when(needed == window, window).otherwise(F.least(needed, F.lit(gram))).alias("guarantee"),
-        F.inline(_with_context(selected, words, window)),
+    needed, guarantee = F.col("needed"), F.lit(None)
+    for opening in (1 << bit for bit in range(gram.bit_length())):
+        guarantee = F.when(needed >= opening, opening).otherwise(guarantee)
+    guarantee = F.when(needed == window, window).otherwise(guarantee)
+    items = benchmark.select("item_id", F.least(F.size(_words(whole_text())), F.lit(window)).alias("needed"), "text")
+    guarantees = sorted(length for (length,) in items.select(guarantee).distinct().collect() if length)
+    return (
+        fingerprints(items.distinct(), guarantees or [window], gram, window)
+        .where((F.col("guarantee") == guarantee) & ((needed == window) | (F.col("position") == 0)))
+        .drop("position")
+        .withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     )
-    return fingerprints.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
 
 
 def _extend(candidates: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """How operators refer to documents and hand results back, whatever other columns the caller's table has.
 
 A table of documents has an integer `doc_id` and a string `text`. Operators work on narrow tables keyed by `doc`,
-which tells documents apart even where an id is null or used twice, and join the outcome back at the end.
+which tells documents apart even where an id is null or used twice, and join the outcome back at the end. Such an
+outcome grows with the corpus, so it is never broadcast: the join is the same shuffle at every size.
 """
 
 from collections.abc import Callable, Mapping
@@ -39,9 +40,11 @@ def attach(
     docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]], how: str = "left"
 ) -> DataFrame:
     """Join `results` to their documents and add `columns(result)`, in place of any columns of the same names."""
-    name = unused_name(docs, "result")
-    joined = docs.join(results.select(F.struct("*").alias(name)), identity() == F.col(name)[DOC], how)
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    key, name = unused_name(docs, DOC), unused_name(docs, "result")
+    # With the key as a column of its own, the text is shuffled only if the caller goes on to use it.
+    keyed, packed = docs.withColumn(key, identity()), results.select(F.struct("*").alias(name)).hint("merge")
+    joined = keyed.join(packed, F.col(key) == F.col(name)[DOC], how)
+    return joined.withColumns(dict(columns(F.col(name)))).drop(key, name)
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -64,4 +67,4 @@ def one_row_each(docs: DataFrame, *preference: Column) -> DataFrame:
 
 def _filter_by(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     name = unused_name(docs, DOC)
-    return docs.join(keys.select(F.col(DOC).alias(name)), identity() == F.col(name), how)
+    return docs.join(keys.select(F.col(DOC).alias(name)).hint("merge"), identity() == F.col(name), how)
