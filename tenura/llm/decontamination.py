@@ -111,7 +111,8 @@ def _pieces(words: Column, margin: int) -> Column:
         start = number * _PIECE_WORDS
         origin, end = F.greatest(start - margin, F.lit(0)), F.least(start + _PIECE_WORDS, F.size(words))
         bounds = (origin.alias("origin"), (start - origin).alias("first"), (end - origin - 1).alias("last"))
-        return F.struct(*bounds, between(words, origin, end + margin).alias("words"))
+        # The last window may select a gram at its far end, and that gram needs a margin of its own.
+        return F.struct(*bounds, between(words, origin, end + 2 * margin).alias("words"))
 
     return F.transform(indices(F.ceil(F.size(words) / _PIECE_WORDS).cast("int")), piece)
 
