@@ -84,6 +84,8 @@ def _mergesort(order: np.ndarray, opens: np.ndarray, starts: np.ndarray, hashes:
         moving, place = suffixes[right], right - within - width
         for step in [*(width >> shift for shift in range(1, width.bit_length())), 1]:
             place += step * ~hashes.precedes(moving, suffixes[place + step - 1])
+        # Collisions can make comparisons contradict each other, and must still leave every suffix a slot of its own.
+        place = np.maximum.accumulate(place)
         vacant = np.ones(len(slots), bool)
         vacant[place + within] = False
         order[slots[place + within]], order[slots[vacant]] = current[right], current[~in_right]
