@@ -1,11 +1,13 @@
 """Toxicity scores from a bidirectional GRU with attention pooling, over character and word inputs.
 
-A word enters the network as the pooled embeddings of its character trigrams, its own embedding, and the log ratio of
-its frequencies in toxic and other training texts. Attention pools the states of a window of words into one score. All
-overlapping windows of a text are scored and the highest counts, so one bad passage marks even a very long document.
+A word enters the network as the pooled embeddings of its character n-grams, its own embedding, and the log ratios of
+how often it and its most telling n-gram occur in toxic and in other training texts. Attention pools the states of a
+window of words into one score. All overlapping windows of a text are scored and the highest counts, so one bad passage
+marks even a very long document.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,15 @@ from tenura.llm.documents import whole_text
 from tenura.llm.recurrent import Adam, Encoder, Weights, new_layer, random_weights, softmax, sum_rows
 from tenura.llm.sampling import balanced_sample, draw_labels
 from tenura.llm.text_blocks import Windows, run_starts, slices
-from tenura.llm.word_inputs import Words, character_trigrams
+from tenura.llm.word_inputs import GRAM_BITS, Words, character_grams
 
 _WINDOWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 1 << 22
+_FRAME = 4
 _FOLDS = 5
+_PRIOR_TEXTS = 1.0
+# The part of a training batch that is toxic.
+_TOXIC_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -33,32 +39,49 @@ class ToxicitySettings:
     sample_bytes: int = 24_000_000
     vocabulary: int = 50_000
     min_texts: int = 3
-    trigram_buckets: int = 8192
-    embedding: int = 8
+    gram_embeddings: int = 16_384
+    embedding: int = 4
     units: int = 8
-    window: int = 48
-    stride: int = 36
+    window: int = 128
+    stride: int = 96
     word_dropout: float = 0.5
-    rounds: int = 10
-    steps_per_round: int = 25
-    batch: int = 96
-    learning_rate: float = 0.01
+    rounds: int = 3
+    steps_per_round: int = 50
+    batch: int = 64
+    learning_rate: float = 0.03
+    # Embeddings could memorize a small sample, so they learn more slowly than the rest.
+    embedding_rate: float = 0.001
     seed: int = 42
 
 
-@dataclass(frozen=True)
-class _Inputs:
-    """What the network knows of some distinct words."""
+class Inputs(NamedTuple):
+    """What the network knows of some distinct words, each along the last axis."""
 
     entries: np.ndarray  # Rows of the vocabulary; the last one stands for all other words.
-    trigrams: np.ndarray
-    offsets: np.ndarray
+    grams: np.ndarray
+    ratios: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> "Inputs":
+        return Inputs(*(values[..., chosen] for values in self))
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Lexicon:
+    """The words that have embeddings of their own, and the log ratios of those and of all n-gram buckets."""
+
     vocabulary: pa.Array
-    log_ratios: np.ndarray
+    word_ratios: np.ndarray
+    gram_ratios: np.ndarray
+
+    def describe(self, words: pa.Array) -> Inputs:
+        entries = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        grams = character_grams(words)
+        return Inputs(entries, grams, np.array([self.word_ratios[entries], self.gram_ratios[grams].max(axis=0)]))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    lexicon: Lexicon
     weights: Weights
     window: int
     stride: int
@@ -68,65 +91,56 @@ class ToxicityModel:
         words = Words.of(texts)
         windows = Windows.covering(words.offsets, self.window, self.stride)
         worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, windows.owners, self.logits(words, windows))
+        np.maximum.at(worst, windows.owners, self.logits(self.lexicon.describe(words.distinct), words.symbols, windows))
         return _logistic(worst)
 
-    def logits(self, words: Words, windows: Windows) -> np.ndarray:
-        encoder = Encoder(self.weights, self._vectors(self._inputs(words.distinct, self.entries(words.distinct))))
-        logits = np.empty(len(windows))
+    def logits(self, inputs: Inputs, symbols: np.ndarray, windows: Windows) -> np.ndarray:
+        encoder, logits = Encoder(self.weights, self._vectors(inputs)), np.empty(len(windows))
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             chosen = slice(first, first + _WINDOWS_AT_ONCE)
-            symbols, real = windows[chosen].gather(words.symbols, len(words.distinct))
-            logits[chosen] = self._pool(encoder.forward(symbols), real)[0]
+            logits[chosen] = self._pool(encoder.forward(_framed(windows[chosen], symbols, len(inputs.entries))))[0]
         return logits
 
-    def entries(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
-
     def loss_and_gradients(
-        self, words: Words, entries: np.ndarray, windows: Windows, labels: np.ndarray, dropped: np.ndarray
+        self, inputs: Inputs, symbols: np.ndarray, windows: Windows, labels: np.ndarray, dropped: np.ndarray
     ) -> tuple[float, Weights]:
         """The mean cross-entropy of some windows, with the embeddings of the `dropped` entries hidden."""
-        symbols, real = windows.gather(words.symbols, len(words.distinct))
-        used = np.unique(symbols[real])
-        symbols, inputs = np.searchsorted(used, symbols), self._inputs(words.distinct.take(used), entries[used])
-        size = self.weights["words"].shape[1]
-        vectors, shown = self._vectors(inputs), ~dropped[inputs.entries, None]
-        vectors[:-1, :-1] *= shown
+        steps = _framed(windows, symbols, len(inputs.entries))
+        used = np.unique(steps)[:-1]
+        steps, inputs = np.searchsorted(used, steps), inputs.of(used)
+        size, vectors, shown = self.weights["words"].shape[1], self._vectors(inputs), ~dropped[inputs.entries, None]
+        vectors[:-1, : 2 * size] *= shown
 
         encoder, tape = Encoder(self.weights, vectors), []
-        states = encoder.forward(symbols, tape)
-        logits, attention, values = self._pool(states, real)
+        states = encoder.forward(steps, tape)
+        logits, attention, values = self._pool(states)
         d_logits = ((_logistic(logits) - labels) / len(labels)).astype(states.dtype)
         d_values = attention * d_logits
         d_heads = np.stack([d_values * (values - (attention * values).sum(axis=0)), d_values]).reshape(2, -1)
-        gradients, d_vectors = encoder.backward(symbols, tape, (d_heads.T @ self.weights["heads"]).reshape(states.shape))
+        gradients, d_vectors = encoder.backward(steps, tape, (d_heads.T @ self.weights["heads"]).reshape(states.shape))
 
-        d_embeddings, lengths = d_vectors[:-1, :-1] * shown, np.diff(inputs.offsets)
-        d_trigrams = np.repeat(d_embeddings[:, :size] / np.sqrt(lengths, dtype=states.dtype)[:, None], lengths, axis=0)
+        d_spelling, d_words = np.hsplit(d_vectors[:-1, : 2 * size] * shown, 2)
+        kinds, rows = len(inputs.grams), len(self.weights["grams"])
         gradients |= {
-            "trigrams": sum_rows(d_trigrams, inputs.trigrams, len(self.weights["trigrams"])),
-            "words": sum_rows(d_embeddings[:, size:], inputs.entries, len(self.weights["words"])),
-            "heads": d_heads @ states.reshape(2, symbols.size, -1),
+            "grams": sum_rows(np.tile(d_spelling / kinds, (kinds, 1)), inputs.grams.ravel() % rows, rows),
+            "words": sum_rows(d_words, inputs.entries, len(self.weights["words"])),
+            "heads": d_heads @ states.reshape(2, steps.size, -1),
             "output_bias": d_logits.sum(keepdims=True),
         }
         return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradients
 
-    def _inputs(self, words: pa.Array, entries: np.ndarray) -> _Inputs:
-        return _Inputs(entries, *character_trigrams(words, len(self.weights["trigrams"])))
-
-    def _vectors(self, inputs: _Inputs) -> np.ndarray:
+    def _vectors(self, inputs: Inputs) -> np.ndarray:
         """One row per word, and a last row of zeros for padding."""
-        spelling = np.add.reduceat(self.weights["trigrams"].take(inputs.trigrams, axis=0), inputs.offsets[:-1])
-        spelling /= np.sqrt(np.diff(inputs.offsets))[:, None]
-        vectors = np.hstack([spelling, self.weights["words"][inputs.entries], self.log_ratios[inputs.entries, None]])
-        return np.pad(vectors, ((0, 1), (0, 0)))
+        table = self.weights["grams"]
+        spelling = sum(table.take(kind % len(table), axis=0) for kind in inputs.grams) / len(inputs.grams)
+        return np.pad(np.hstack([spelling, self.weights["words"][inputs.entries], inputs.ratios.T]), ((0, 1), (0, 0)))
 
-    def _pool(self, states: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _pool(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each window's logit, and by step and window the attention and the values that it averages."""
-        forward, backward = self.weights["heads"] @ states.reshape(2, real.size, -1).mT
-        relevance, values = (forward + backward).reshape(2, *real.shape)
-        attention = softmax(np.where(real, relevance, -np.inf))
+        _, steps, windows, units = states.shape
+        forward, backward = self.weights["heads"] @ states.reshape(2, -1, units).mT
+        relevance, values = (forward + backward).reshape(2, steps, windows)
+        attention = softmax(relevance)
         return (attention * values).sum(axis=0) + self.weights["output_bias"], attention, values
 
 
@@ -149,57 +163,79 @@ def train_toxicity_model(
 def fit_toxicity_model(words: Words, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Train on each text's worst window, found anew in every round, since a label doesn't say where the offence is.
 
-    A round takes one fold of the texts, with log ratios counted on the other folds. The network thus learns how far
-    those ratios can be trusted on a text that they have not seen. Near copies would defeat that, and count once.
+    Each text is described by log ratios that were counted without its fold. The network thus learns how far they can be
+    trusted on a text that they have not seen. Near copies would defeat that, and count once.
     """
     if not 0 < settings.stride < settings.window:
         raise InvalidInputError("Windows must overlap: the stride has to be positive and less than the window")
     random = np.random.default_rng(settings.seed)
     usable = words.originals() & (np.diff(words.offsets) > 0)
-    counts = words.text_counts(usable)
-    frequent = np.argsort(-counts, kind="stable")[: min(settings.vocabulary, (counts >= settings.min_texts).sum())]
-    weights = new_layer(random, 2 * settings.embedding + 1, settings.units) | {
-        "trigrams": random_weights(random, settings.trigram_buckets, settings.embedding, scale=0.01),
-        "words": random_weights(random, len(frequent) + 1, settings.embedding, scale=0.01),
+    lexicon, inputs, symbols = _cross_fitted(words, labels, usable, settings)
+    embeddings = {
+        "grams": random_weights(random, settings.gram_embeddings, settings.embedding, scale=0.01),
+        "words": random_weights(random, len(lexicon.word_ratios), settings.embedding, scale=0.01),
+    }
+    network = new_layer(random, 2 * settings.embedding + len(inputs.ratios), settings.units) | {
         "heads": random_weights(random, 2, 2, settings.units, scale=0.5),
         "output_bias": np.zeros(1, np.float32),
     }
-
-    def model_counting(texts: np.ndarray) -> ToxicityModel:
-        ratios = _log_ratios(*(words.text_counts(texts & (labels == label))[frequent] for label in (1, 0)), settings)
-        return ToxicityModel(words.distinct.take(frequent), ratios, weights, settings.window, settings.stride)
-
-    model = model_counting(usable)
+    model = ToxicityModel(lexicon, network | embeddings, settings.window, settings.stride)
     if len(set(labels[usable])) < 2:
-        weights["heads"][:] = 0
-        weights["output_bias"][:] = 10 if labels[usable].any() else -10
+        network["heads"][:], network["output_bias"][:] = 0, 10 if labels[usable].any() else -10
         return model
 
-    folds = np.full(len(labels), -1)
-    fold_count = min(_FOLDS, np.bincount(labels[usable]).min())
-    for label in (0, 1):
-        members = np.flatnonzero(usable & (labels == label))
-        folds[members] = np.arange(len(members)) % fold_count
-    windows, entries = Windows.covering(words.offsets, settings.window, settings.stride), model.entries(words.distinct)
-    optimizer = Adam(weights, settings.learning_rate, settings.rounds * settings.steps_per_round)
-    unseeing = [model_counting(usable & (folds != fold)) for fold in range(fold_count)]
+    windows = Windows.covering(words.offsets, settings.window, settings.stride)
+    windows, steps = windows[usable[windows.owners]], settings.rounds * settings.steps_per_round
+    optimizers = Adam(network, settings.learning_rate, steps), Adam(embeddings, settings.embedding_rate, steps)
     for number in range(settings.rounds):
-        trained, candidates = unseeing[number % fold_count], windows[folds[windows.owners] == number % fold_count]
-        if number:
-            suspicion = trained.logits(words, candidates)
-        else:
-            ratios = np.append(trained.log_ratios[entries], -np.inf)
-            suspicion = ratios[candidates.gather(words.symbols, len(entries))[0]].max(axis=0)
-        order = np.lexsort((-suspicion, candidates.owners))
-        worst = candidates[order[run_starts(candidates.owners[order])]]
+        suspicion = model.logits(inputs, symbols, windows) if number else _first_suspicion(inputs, symbols, windows)
+        order = np.lexsort((-suspicion, windows.owners))
+        worst = windows[order[run_starts(windows.owners[order])]]
         wanted = labels[worst.owners]
+        chances = (np.array([1 - _TOXIC_SHARE, _TOXIC_SHARE]) / np.bincount(wanted))[wanted]
         for _ in range(settings.steps_per_round):
-            chosen = random.choice(len(worst), settings.batch, p=0.5 / np.bincount(wanted)[wanted])
-            dropped = random.random(len(frequent) + 1) < settings.word_dropout
-            optimizer.step(trained.loss_and_gradients(words, entries, worst[chosen], wanted[chosen], dropped)[1])
+            chosen = random.choice(len(worst), settings.batch, p=chances)
+            dropped = random.random(len(lexicon.word_ratios)) < settings.word_dropout
+            _, gradients = model.loss_and_gradients(inputs, symbols, worst[chosen], wanted[chosen], dropped)
+            for optimizer in optimizers:
+                optimizer.step({name: gradients[name] for name in optimizer.weights})
     return model
 
 
+def _first_suspicion(inputs: Inputs, symbols: np.ndarray, windows: Windows) -> np.ndarray:
+    """A guess at the worst windows for the untrained network: those whose words have the highest ratios."""
+    running = np.append(0, np.cumsum(np.exp(2 * inputs.ratios.max(axis=0))[symbols], dtype=float))
+    return running[windows.ends] - running[windows.starts]
+
+
+def _cross_fitted(
+    words: Words, labels: np.ndarray, usable: np.ndarray, settings: ToxicitySettings
+) -> tuple[Lexicon, Inputs, np.ndarray]:
+    """The lexicon of all usable texts; and for training, inputs and symbols in which each fold has words of its own."""
+    folds = np.where(usable, np.argsort(np.lexsort((labels, usable))) % _FOLDS, -1)
+    texts = [[(folds == fold) & (labels == label) for label in (1, 0)] for fold in range(_FOLDS)]
+    counts = np.array([[words.text_counts(chosen) for chosen in by_label] for by_label in texts])
+    totals, grams = counts.sum(axis=(0, 1)), character_grams(words.distinct)
+    frequent = np.argsort(-totals, kind="stable")[: min(settings.vocabulary, (totals >= settings.min_texts).sum())]
+
+    def lexicon_of(by_label: np.ndarray) -> Lexicon:
+        by_gram = np.zeros((2, 1 << GRAM_BITS), np.float32)
+        for own, summed in zip(by_label.astype(np.float32), by_gram):
+            for kind in grams:
+                np.add.at(summed, kind, own)
+        share = float((by_label[0].sum() + 1) / (by_label.sum() + 2))
+        by_word = np.pad(by_label[:, frequent], ((0, 0), (0, 1))).astype(np.float32)
+        return Lexicon(words.distinct.take(frequent), _log_ratios(*by_word, share), _log_ratios(*by_gram, share))
+
+    described, symbols = [], np.zeros_like(words.symbols)
+    for fold in range(_FOLDS):
+        present, places = counts[fold].any(axis=0), np.repeat(folds == fold, np.diff(words.offsets))
+        symbols[places] = (np.cumsum(present) - 1)[words.symbols[places]] + sum(len(part.entries) for part in described)
+        described.append(lexicon_of(counts.sum(axis=0) - counts[fold]).describe(words.distinct.filter(present)))
+    inputs = Inputs(*(np.concatenate(parts, axis=-1) for parts in zip(*described)))
+    return lexicon_of(counts.sum(axis=0)), inputs, symbols
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of `docs` with `toxicity`, from 0 to 1, in place of any such column.
 
@@ -218,12 +254,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", toxicity.asNondeterministic()(whole_text()))
 
 
-def _log_ratios(toxic: np.ndarray, other: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
-    """Per word, and as 0 for unknown words: the log odds of toxic among its texts, against those among all words'."""
-    share = (toxic.sum() + 1) / (toxic.sum() + other.sum() + 2)
-    prior = 2 / min(share, 1 - share)
-    ratios = np.log((toxic / share + prior) / (other / (1 - share) + prior))
-    return np.append(ratios * (toxic + other >= settings.min_texts), 0).astype(np.float32)
+def _framed(windows: Windows, symbols: np.ndarray, padding: int) -> np.ndarray:
+    """The windows' symbols padded at both ends, so that a first or last word acts on neighbours like any other."""
+    return np.pad(windows.gather(symbols, padding)[0], ((_FRAME, _FRAME), (0, 0)), constant_values=padding)
+
+
+def _log_ratios(toxic: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
+    """How much likelier something is in toxic texts, which have `share` of all words. Small counts give nearly 0."""
+    prior = _PRIOR_TEXTS / min(share, 1 - share)
+    return np.log((toxic / share + prior) / (other / (1 - share) + prior))
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

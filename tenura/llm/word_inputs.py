@@ -1,4 +1,4 @@
-"""Turning texts into the words and character trigrams that the toxicity network reads."""
+"""Turning texts into the words and character n-grams that the toxicity network reads."""
 
 from dataclasses import dataclass
 
@@ -8,9 +8,11 @@ import pyarrow.compute as pc
 
 from tenura.llm.text_blocks import TextBlock, run_starts
 
+GRAM_BITS = 21
+
 _IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 # No-break space to inverted question mark, general punctuation, and CJK punctuation; and their first bytes in UTF-8.
-_WIDE_PUNCTUATION = "[ -¿ -⁯　-。]"
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3002}]"
 _WIDE_PUNCTUATION_LEADS = (0xC2, 0xE2, 0xE3)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,13 +36,10 @@ class Words:
         opens[block.offsets] = True
         opens = opens[:-1] & inside
         letters = block.data[inside]
-        words = TextBlock(letters, np.append(np.flatnonzero(opens[inside]), len(letters))).to_arrow().dictionary_encode()
+        offsets = np.append(np.flatnonzero(opens[inside]), len(letters))
+        words = TextBlock(letters, offsets).to_arrow().dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), np.searchsorted(np.flatnonzero(opens), block.offsets))
 
-    def owners(self) -> np.ndarray:
-        """The text of each word."""
-        return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
-
     def text_counts(self, chosen: np.ndarray) -> np.ndarray:
         """In how many of the `chosen` texts each distinct word occurs."""
         counts = np.zeros(len(self.distinct), np.int32)
@@ -62,11 +61,15 @@ class Words:
         return original
 
 
-def character_trigrams(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of non-empty words, the bucket of the trigram centred on it; and the offsets of the words."""
-    block = TextBlock.of(words)
-    middle = block.data.astype(np.uint64)
-    left, right = np.roll(middle, 1), np.roll(middle, -1)
-    left[block.offsets[:-1]] = right[block.offsets[1:] - 1] = 0
-    hashes = (left << np.uint64(16) | middle << np.uint64(8) | right) * _MULTIPLIER >> np.uint64(32)
-    return (hashes * np.uint64(buckets) >> np.uint64(32)).astype(np.intp), block.offsets
+def character_grams(words: pa.Array) -> np.ndarray:
+    """By kind of gram and word, the buckets of a word's first 3 to 10 bytes and last 3 to 6: its stems and endings."""
+    block, grams = TextBlock.of(words), []
+    for first, step, longest in ((block.offsets[:-1], 1, 10), (block.offsets[1:] - 1, -1, 6)):
+        hashes = np.full(len(block), longest, np.uint64)
+        for taken in range(longest):
+            # A shorter word is filled with zeros, so its longer grams stand for the whole word.
+            added = block.data.take(first + step * taken, mode="clip") * (taken < block.lengths)
+            hashes = (hashes + added) * _MULTIPLIER
+            if taken >= 2:
+                grams.append((hashes >> np.uint64(64 - GRAM_BITS)).astype(np.int32))
+    return np.array(grams)
