@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with ExitStack() as tables:
         edges = tables.enter_context(staged(edges.where(F.col("node") != F.col("root")), "links"))
         while not edges.where("moved").isEmpty():
-            with tables.pop_all(), staged(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents") as parents:
+            smallest = edges.groupBy("node").agg(F.min("root").alias("parent"))
+            with tables.pop_all(), staged(smallest, "parents") as parents:
                 edges = tables.enter_context(staged(_move_up(edges, parents), "links"))
         return materialize(edges.select("node", "root").distinct(), "components")
 

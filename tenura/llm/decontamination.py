@@ -28,7 +28,7 @@ BROADCAST_FINGERPRINTS = 2_000_000
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """Mark the words of each document that lie in `window` consecutive words of a benchmark item.
 
-    `benchmark` has `item_id` and `text`. An item of fewer words must occur whole, and one without words matches nothing.
+    `benchmark` has `item_id` and `text`. An item of fewer words must occur whole; one without words matches nothing.
     Case is ignored for A to Z, and ASCII punctuation separates words.
 
     Returns every row of `docs` with these columns in place of any of the same names: `n_words`, `n_hit`, `hit_spans`
@@ -72,8 +72,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 def fingerprints(texts: DataFrame, guarantees: Sequence[int], gram: int, reach: int) -> DataFrame:
     """Winnow each `text` once per `guarantee`, so that every run of that many words holds a `fingerprint`.
 
-    A row has the text's other columns, the word `position`, the words `before` it, nearest first, and `reach` words from
-    it `onward`. Windows are rows too, as generated code is several times faster than functions over arrays.
+    A row has the text's other columns, the word `position`, the words `before` it, nearest first, and `reach` words
+    from it `onward`. Windows are rows too, as generated code is several times faster than functions over arrays.
     """
     keep = [name for name in texts.columns if name != "text"]
     windows = (

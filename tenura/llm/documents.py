@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 DOC = "doc"
 
+# From a struct that holds one row of results to the columns that its document gets.
+ResultColumns = Callable[[Column], Mapping[str, Column]]
+
 
 def identity() -> Column:
     """The key of a document: its id and a hash of its text. It is never null, and sorts by id with nulls first."""
@@ -36,35 +39,29 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(
-    docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]], how: str = "left"
-) -> DataFrame:
-    """Join `results` to their documents and add `columns(result)`, in place of any columns of the same names."""
-    key, name = unused_name(docs, DOC), unused_name(docs, "result")
-    # With the key as a column of its own, the text is shuffled only if the caller goes on to use it.
-    keyed, packed = docs.withColumn(key, identity()), results.select(F.struct("*").alias(name)).hint("merge")
-    joined = keyed.join(packed, F.col(key) == F.col(name)[DOC], how)
-    return joined.withColumns(dict(columns(F.col(name)))).drop(key, name)
+def attach(docs: DataFrame, results: DataFrame, columns: ResultColumns) -> DataFrame:
+    """Every row of `docs` with `columns(result)`, in place of any of the same names. A missing result is null."""
+    key = unused_name(docs, DOC)
+    return _join(docs.withColumn(key, identity()), key, results, columns, "left")
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of the documents that `chosen` names."""
-    return _filter_by(docs, chosen, "left_semi")
+def pick(docs: DataFrame, results: DataFrame, columns: ResultColumns, *preference: Column) -> DataFrame:
+    """One row of `docs` for each result, with `columns(result)`: of repeated rows, the first by `preference`."""
+    key, copy = unused_name(docs, DOC), unused_name(docs, "copy")
+    # The window and the join share one shuffle.
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*preference, F.lit(0)))
+    firsts = docs.withColumn(key, identity()).withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
+    return _join(firsts, key, results, columns, "inner")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of the documents that `unwanted` does not name."""
-    return _filter_by(docs, unwanted, "left_anti")
-
+    key = unused_name(docs, DOC)
+    return docs.join(unwanted.select(F.col(DOC).alias(key)).hint("merge"), identity() == F.col(key), "left_anti")
 
-def one_row_each(docs: DataFrame, *preference: Column) -> DataFrame:
-    """One row of every document: of rows equal in id and text, the first in the order `preference`."""
-    name = unused_name(docs, "copy")
-    copies = Window.partitionBy(name).orderBy(*preference, F.lit(0))
-    numbered = docs.withColumn(name, identity()).withColumn(name, F.row_number().over(copies))
-    return numbered.where(F.col(name) == 1).drop(name)
 
-
-def _filter_by(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    name = unused_name(docs, DOC)
-    return docs.join(keys.select(F.col(DOC).alias(name)).hint("merge"), identity() == F.col(name), how)
+def _join(keyed: DataFrame, key: str, results: DataFrame, columns: ResultColumns, how: str) -> DataFrame:
+    """With the key as a column of its own, the text is shuffled only if the caller goes on to use it."""
+    name = unused_name(keyed, "result")
+    joined = keyed.join(results.select(F.struct("*").alias(name)).hint("merge"), F.col(key) == F.col(name)[DOC], how)
+    return joined.withColumns(dict(columns(F.col(name)))).drop(key, name)

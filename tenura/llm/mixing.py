@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
 from tenura.llm.arrays import indices
-from tenura.llm.documents import DOC, attach, identity, one_row_each, whole_text
+from tenura.llm.documents import DOC, identity, pick, whole_text
 from tenura.operators.ordering import running_totals
 from tenura.sources.scratch import materialize
 
@@ -35,10 +35,12 @@ class Mix:
         return documents.select(f"{DOC}.doc_id", "size", "source_size", "target", *counts, "source")
 
     def stream(self, docs: DataFrame) -> DataFrame:
-        """The planned `docs` in training order, once per use, with `epoch` and `position` in place of any such columns."""
-        distinct = one_row_each(docs, F.col("source").asc_nulls_last())
-        uses = attach(distinct, self.schedule, lambda use: {name: use[name] for name in ("epoch", "position")}, "inner")
-        return uses.orderBy("position")
+        """The planned `docs` in training order, once per use, with `epoch` and `position` in place of any such."""
+
+        def columns(use: Column) -> dict[str, Column]:
+            return {"epoch": use["epoch"], "position": use["position"]}
+
+        return pick(docs, self.schedule, columns, F.col("source").asc_nulls_last()).orderBy("position")
 
 
 def word_count() -> Column:
@@ -80,11 +82,10 @@ def plan_mix(
     documents = materialize(
         sized.groupBy(DOC).agg(F.min("source").alias("source"), F.max("size").alias("size")), "mix-documents"
     )
-    sources = _with_source_columns(
-        documents.groupBy("source").agg(F.sum("size").alias("source_size")),
-        weights.where(~F.isnan("weight") & (F.col("weight") > 0)).groupBy("source").agg(F.max("weight").alias("weight")),
-    )
-    sources = materialize(sources, "mix-sources")
+    sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    positive = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+    largest = positive.groupBy("source").agg(F.max("weight").alias("weight"))
+    sources = materialize(_with_source_columns(sizes, largest), "mix-sources")
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = _targets(sources, budget, max_epochs)
@@ -116,7 +117,8 @@ def _schedule(documents: DataFrame, targets: DataFrame, budget: int, seed: int)
     size = F.col("size")
     passes = F.ceil(F.try_divide("target", "source_size")).cast("int")
     uses = _with_source_columns(documents.where(size > 0), targets).withColumn("epoch", F.explode(indices(passes)))
-    shuffled = uses.select(DOC, "source", "size", "target", "epoch", F.xxhash64(F.lit(seed), "epoch", DOC).alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "epoch", DOC).alias("draw")
+    shuffled = uses.select(DOC, "source", "size", "target", "epoch", draw)
     queues = running_totals(shuffled, ["source"], ["epoch", "draw", DOC], {"queued": size})
     timed = queues.where(F.col("queued") - size < F.col("target")).select(
         DOC, "size", "epoch", (F.col("queued") / F.col("target")).alias("finish_time")

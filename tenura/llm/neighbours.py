@@ -5,6 +5,7 @@ of cells can be from its k-th neighbour, and a candidate is replicated only to t
 with. Each group is then solved in blocks of bounded size, so one cell may hold any share of the rows.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -45,7 +46,9 @@ def quantize(vector: Column, scale: int = 1024) -> Column:
     return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables have `vec_id` and an integer `vector`; other columns are ignored. Ties go to the smaller id, and a query
@@ -97,13 +100,16 @@ def _block_winners(queries: DataFrame, candidates: DataFrame, k: int, settings:
         )
 
 
-def _with_cells(rows: DataFrame, sphere: Sphere, place: Callable[[np.ndarray], np.ndarray], pivots: np.ndarray) -> DataFrame:
+def _with_cells(
+    rows: DataFrame, sphere: Sphere, place: Callable[[np.ndarray], np.ndarray], pivots: np.ndarray
+) -> DataFrame:
     """Add the `cell` of the nearest pivot and the `distance` to it."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             away = distances(place(sphere.matrix(batch["vector"])), pivots)
-            yield batch.append_column("cell", pa.array(away.argmin(axis=1))).append_column("distance", pa.array(away.min(axis=1)))
+            columns = [*batch.columns, away.argmin(axis=1), away.min(axis=1)]
+            yield pa.record_batch(columns, ["id", "vector", "cell", "distance"])
 
     return rows.mapInArrow(assign, "id long, vector array<long>, cell long, distance double")
 
@@ -126,8 +132,11 @@ def _route(
     grouped = queries.join(F.broadcast(small_table(spark, enumerate(groups.tolist()), "cell long, group int")), "cell")
 
     needed = dict(replicated.groupBy("group").count().collect())
-    candidate_rows = min(block_rows, -(-sum(needed.values()) // shuffle_partitions(spark)))
-    grids = [(n, -(-int(sizes[groups == n].sum()) // block_rows), -(-rows // candidate_rows)) for n, rows in needed.items()]
+    candidate_rows = min(block_rows, math.ceil(sum(needed.values()) / shuffle_partitions(spark)))
+    grids = [
+        (number, math.ceil(sizes[groups == number].sum() / block_rows), math.ceil(rows / candidate_rows))
+        for number, rows in needed.items()
+    ]
     grid = F.broadcast(small_table(spark, grids, "group int, query_block int, candidate_block int"))
     return (
         _deal(grouped.drop("cell", "distance").join(grid, "group"), "query_block", "candidate_block"),
@@ -136,7 +145,7 @@ def _route(
 
 
 def _innermost(candidates: DataFrame, cells: int, count: int) -> np.ndarray:
-    """Per cell, the distances of the `count` candidates nearest its pivot. An id counts once, as a query excludes it."""
+    """Per cell, the distances of the `count` candidates nearest its pivot. An id counts once: a query may shun it."""
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     nearest = candidates.select("id", "cell", "distance", place.alias("place")).where(F.col("place") <= count)
     innermost = np.full((cells, count), np.inf)
@@ -146,6 +155,6 @@ def _innermost(candidates: DataFrame, cells: int, count: int) -> np.ndarray:
 
 
 def _deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Turn numbers of blocks into block numbers: one along the rows' `own` side of the grid, and all along the `other`."""
+    """Turn counts of blocks into block numbers: one along the rows' `own` side of the grid, all along the `other`."""
     dealt = rows.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.col(own)).cast("int"))
     return dealt.withColumn(other, F.explode(indices(F.col(other))))

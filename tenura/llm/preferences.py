@@ -37,7 +37,8 @@ class ChatTemplate:
             start = state["offset"] + F.length(self.header(turn))
             end = start + F.length(self.body(turn))
             trained = F.when(turn["role"] == self.trained_role, F.array_append(state["spans"], span(start, end)))
-            return F.struct((end + len(self.separator)).alias("offset"), trained.otherwise(state["spans"]).alias("spans"))
+            offset = end + len(self.separator)
+            return F.struct(offset.alias("offset"), trained.otherwise(state["spans"]).alias("spans"))
 
         return F.aggregate(turns, F.struct(F.lit(0).alias("offset"), no_spans().alias("spans")), advance)["spans"]
 

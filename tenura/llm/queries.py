@@ -44,6 +44,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_inner_product(asking.vector, other.vector)::BIGINT AS score
+    FROM vectors AS asking JOIN vectors AS other ON asking.vec_id <> other.vec_id WHERE asking.vec_id % 100 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings that a smaller id holds too, and a digest of what it keeps."""
     return substrings.remove_repeated_substrings(corpus_table(spark, data_dir), min_bytes=50).select(
@@ -72,7 +83,27 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of two or more lines that came earlier in the corpus, and what it lost."""
     cleaned = lines.delete_repeated_runs(corpus_table(spark, data_dir))
-    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", F.size("removed_runs").cast("long").alias("n_runs"))
+    n_runs = F.size("removed_runs").cast("long").alias("n_runs")
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", n_runs)
+
+
+LINE_DEDUP_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
+pairs AS (
+    SELECT *, lead(line) OVER down AS next_line, lead(line_no) OVER down AS next_no
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW down AS (PARTITION BY doc_id ORDER BY line_no)),
+later AS (
+    FROM pairs WHERE next_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, line_no) > 1),
+removed AS (
+    SELECT *, line_no - row_number() OVER (PARTITION BY doc_id ORDER BY line_no) AS run
+    FROM (SELECT DISTINCT doc_id, unnest(range(line_no, next_no + 1)) AS line_no FROM later))
+SELECT doc_id,
+       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (run IS NULL), ''), NULL) AS text,
+       count(line) AS n_lines, count(run) AS n_removed_lines, count(DISTINCT run) AS n_runs
+FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, line_no) GROUP BY doc_id"""
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +130,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"""
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH items AS (SELECT item_id, {_WORDS_SQL}, least(len(words), 10) AS width FROM benchmark WHERE width > 0),
+texts AS (SELECT doc_id, {_WORDS_SQL} FROM documents),
+windows AS (
+    SELECT item_id, unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS run FROM items),
+runs AS (
+    SELECT doc_id, unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS run,
+           unnest(range(1, len(words) - width + 2)) AS place
+    FROM texts, (SELECT DISTINCT width FROM items)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS listed
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + len(run))) AS word_no FROM runs JOIN windows USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)"""

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tenura.errors import InvalidInputError
 from tenura.llm.components import connected_components
-from tenura.llm.documents import DOC, identity, one_row_each, only, whole_text
+from tenura.llm.documents import DOC, identity, pick, whole_text
 from tenura.sources.scratch import materialize, staged
 
 _BITS = 64
@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_groups`: the one with the smallest id."""
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    return one_row_each(only(docs, leaders.where(F.col(DOC) == F.col("leader"))))
+    return pick(docs, leaders.where(F.col(DOC) == F.col("leader")).select(DOC), lambda _: {})
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -76,7 +76,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
 
 def _ball(radius: int) -> Column:
     """Every 64-bit pattern with at most `radius` bits set."""
-    patterns = [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(_BITS), size)]
+    choices = (bits for size in range(radius + 1) for bits in combinations(range(_BITS), size))
+    patterns = [sum(1 << bit for bit in bits) for bits in choices]
     return F.lit(np.array(patterns, np.uint64).view(np.int64))
 
 

@@ -6,7 +6,7 @@ equal anchors (`anchors.py`), which tells both which suffixes can match and whic
 1. Count the documents of each anchor. The suffixes of an anchor that only one document has are unique.
 2. Send the segments of all other anchors to the anchor's partition. The strings of a very frequent anchor go by their
    own hash instead, and a sender that holds a segment in several documents sends only the earliest.
-3. Sort each partition's suffixes (`suffix_sort.py`). Within a run of equal ones, all but the earliest document's repeat.
+3. Sort each partition's suffixes (`suffix_sort.py`). In a run of equal ones, all but the earliest document's repeat.
 4. Return the repeats to the shard that holds their text, and cut them out.
 
 Shards and partitions are sized from the corpus, so that no task's memory grows with it.
@@ -105,7 +105,8 @@ class _Job:
                 pairs = np.sort((np.cumsum(opens) - 1) * len(rows) + owners)
                 numbers, owners = np.divmod(pairs[run_starts(pairs)], len(rows))
                 anchors, shards, first = anchors[opens][numbers], rows["shard"].to_numpy()[owners], run_starts(numbers)
-                addresses, documents = np.where(first, self._home(anchors), shards), np.bincount(numbers)[numbers] * first
+                addresses = np.where(first, self._home(anchors), shards)
+                documents = np.bincount(numbers)[numbers] * first
                 yield from pack(addresses, _SIGHTING, tag=_tag(anchors), shard=shards, documents=documents).to_batches()
 
     def for_sorting(self, findings: DataFrame) -> "_Job":
@@ -134,7 +135,8 @@ class _Job:
 
     def _parcels_of(self, segments: Segments, windows: np.ndarray, ids: np.ndarray, shard: int) -> pa.Table:
         content = windows[segments.starts]
-        content *= np.arange(content.shape[1], dtype=np.int16) < (segments.counts + self.length - 1).astype(np.int16)[:, None]
+        lengths = (segments.counts + self.length - 1).astype(np.int16)
+        content *= np.arange(content.shape[1], dtype=np.int16) < lengths[:, None]
         # The count tells a segment's own zero bytes from its padding.
         content[:, -1] = segments.counts
         routes, frequent = segments.anchors.copy(), self._is_frequent(segments)

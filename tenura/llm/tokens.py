@@ -76,9 +76,10 @@ class TokenCounter:
         model, added = definition["model"], definition.get("added_tokens") or []
         options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
         unsupported = [option for option in options if model.get(option)]
-        unsupported += [flag for flag in ("single_word", "lstrip", "rstrip", "normalized") for t in added if t.get(flag)]
+        flags = ("single_word", "lstrip", "rstrip", "normalized")
+        unsupported += [flag for flag in flags if any(token.get(flag) for token in added)]
         if model.get("type") != "BPE" or unsupported:
-            raise InvalidInputError(f"Only plain BPE tokenizers can be counted; found {unsupported or model.get('type')}")
+            raise InvalidInputError(f"Only plain BPE can be counted, not {unsupported or model.get('type')}")
         self._frontend = json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
         pairs = (tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"])
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}

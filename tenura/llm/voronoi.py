@@ -74,7 +74,7 @@ def replication_bounds(between: np.ndarray, query_radii: np.ndarray, innermost:
 
 
 def search_block(queries: pa.Table, candidates: pa.Table, sphere: Sphere, pivots: np.ndarray, k: int) -> pa.Table:
-    """Each query's `k` best candidates other than itself. Tiles of a cell that cannot beat a query's best are skipped."""
+    """Each query's `k` best candidates other than itself. A tile of a cell that cannot beat those is skipped."""
     query_ids, query_rows = queries["id"].to_numpy(), sphere.matrix(queries["vector"])
     to_pivots = distances(sphere.query_points(query_rows), pivots)
     full_score = np.linalg.norm(query_rows, axis=1) * max(sphere.largest_norm, 1)
@@ -93,9 +93,11 @@ def search_block(queries: pa.Table, candidates: pa.Table, sphere: Sphere, pivots
         for chosen in (hopeful[first : first + _TILE] for first in range(0, len(hopeful), _TILE)):
             scores = (query_rows[chosen] @ columns).astype(np.int64)
             scores[query_ids[chosen, None] == ids[tile]] = _NO_SCORE
-            best_scores[chosen], best_ids[chosen] = _merge_best(best_scores[chosen], best_ids[chosen], scores, ids[tile])
+            best = _merge_best(best_scores[chosen], best_ids[chosen], scores, ids[tile])
+            best_scores[chosen], best_ids[chosen] = best
     found = best_scores > _NO_SCORE
-    return pa.table({"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": best_ids[found], "score": best_scores[found]})
+    query_ids = np.repeat(query_ids, found.sum(axis=1))
+    return pa.table({"query_id": query_ids, "vec_id": best_ids[found], "score": best_scores[found]})
 
 
 def _merge_best(
