@@ -46,4 +46,6 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
         # The file source takes a folder or a pattern, so a single file is given as the pattern that matches only it.
         folder, separator, file_name = path.rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark ignores a file that was modified a week before the newest one, as a backfill may well be.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(path)
