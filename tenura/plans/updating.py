@@ -16,12 +16,13 @@ from tenura.operators.tables import SubscriberTables
 from tenura.plans.loading import LATEST_CHANGES, TABLES, stored_tables
 from tenura.plans.modelling import FEATURE_EXPORT, FEATURE_TABLE
 from tenura.schema import RECORD_COLUMNS, require_columns
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import materialize, scratch_scope
 from tenura.sources.store import Draft, Store
 
 _CHANGE_COLUMNS = (*CHANGE_ORDER, "op", *RECORD_COLUMNS)
 
 
+@scratch_scope()
 def merge_feed(store: Store, feed: DataFrame) -> SubscriberTables:
     """Apply the feed's inserts, updates and deletes to the three stored tables, and return them."""
     tables = stored_tables(store)
@@ -31,6 +32,7 @@ def merge_feed(store: Store, feed: DataFrame) -> SubscriberTables:
     return stored_tables(store)
 
 
+@scratch_scope()
 def refresh_features(store: Store, feed: DataFrame) -> DataFrame:
     """Apply the feed to the stored feature table and its CSV copy, deriving features for changed subscribers only."""
     features = store.read(FEATURE_TABLE)

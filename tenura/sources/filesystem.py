@@ -52,12 +52,16 @@ def read_json(spark: SparkSession, location: str, default: Any) -> Any:
 
 
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
-    """Write a small JSON file under another name and rename it, so that nobody reads half of it."""
+    write_bytes(spark, location, json.dumps(content, indent=2, sort_keys=True).encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file under another name and rename it, so that nobody reads half of it."""
     filesystem, path = resolve(spark, location)
     pending = path.suffix(f".{uuid.uuid4().hex}.pending")
     stream = filesystem.create(pending)
     try:
-        stream.write(json.dumps(content, indent=2, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,17 @@ from tenura.sources.parquet_files import write_parquet
 
 # The folders that this process has made and not yet discarded.
 _own_folders: set[str] = set()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{_shared_root(spark).rstrip('/')}/tenura-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location that nothing has used yet and that every executor can reach."""
-    application = spark.sparkContext.applicationId
-    folder = f"{_shared_root(spark).rstrip('/')}/tenura-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     _own_folders.add(folder)
     return folder
 
@@ -30,7 +36,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     it is under `spark.sql.autoBroadcastJoinThreshold`, and is otherwise a shuffle that adaptive execution
     can split where it is skewed.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    if (scope := _scope.get()) is not None:
+        scope.callback(_discard, rows.sparkSession, folder)
+    return write_parquet(rows, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block or a decorated function has materialized once it ends. Its results must be stored by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

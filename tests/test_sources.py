@@ -1,5 +1,7 @@
 import csv
 import itertools
+import sys
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError, MissingInputError, TenuraError
+from tenura.session import map_concurrently
 from tenura.sources import scratch
 from tenura.sources.csv_files import read_csv, read_lines, write_csv
 from tenura.sources.filesystem import is_file
+from tenura.sources.package import ship_package
 from tenura.sources.parquet_files import read_table, write_parquet
 from tenura.sources.scratch import scratch_folder
 from tenura.sources.small_tables import collect_bounded, small_table
@@ -97,6 +101,23 @@ def test_discarding_scratch_removes_only_what_this_process_made(spark, monkeypat
     assert not_ours.count() == 3
 
 
+def test_a_scope_removes_what_it_materialized_on_any_of_its_threads(spark):
+    before = scratch.materialize(spark.range(3), "kept")
+    with scratch.scratch_scope():
+        inside = map_concurrently(spark, lambda rows: scratch.materialize(spark.range(rows), "x").inputFiles(), [1, 2])
+    after = scratch.materialize(spark.range(3), "kept")
+    assert not any(is_file(spark, file) for files in inside for file in files)
+    assert before.union(after).count() == 6
+
+
+def test_tasks_can_import_the_shipped_package(spark):
+    ship_package(spark)
+    ship_package(spark)
+    search_path = spark.range(1).select(F.udf(lambda: sys.path, "array<string>")()).first()[0]
+    (archive,) = {entry for entry in search_path if entry.endswith("tenura-tasks.zip")}
+    assert "tenura/ml/logistic_fit.py" in zipfile.ZipFile(archive).namelist()
+
+
 def test_a_missing_output_names_the_phase_to_run(store):
     with pytest.raises(MissingInputError, match="run 'count' first"):
         store.read(NUMBERS)
