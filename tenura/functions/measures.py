@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 10)
+# From here on a double no longer holds cents, and sums of such amounts might not fit MONEY.
+LARGE_AMOUNT = 1e14
 # Wide enough for the product of any two row counts.
 WIDE_COUNT = DecimalType(38, 0)
 MONTHS_PER_YEAR = 12
@@ -17,13 +19,26 @@ def sum_if(condition: Column, count: Column | str) -> Column:
 
 
 def money_sum(amount: Column) -> Column:
-    """Aggregate: the decimal sum of amounts, null without any. A sum of doubles drifts by cents on large tables."""
-    return F.sum(amount.cast(MONEY))
+    """Aggregate: the sum of finite amounts as `money`. A plain sum of doubles drifts by cents on large tables."""
+    is_large = F.abs(amount) >= LARGE_AMOUNT
+    exact = F.sum(F.when(is_large, 0.0).otherwise(amount).cast(MONEY))
+    return money(exact, F.sum(F.when(is_large, amount).otherwise(0.0)))
 
 
-def to_cents(amount: Column) -> Column:
-    """A decimal amount as a double with two places, halves away from zero."""
-    return F.round(amount, 2).cast("double")
+def money(exact: Column, large: Column) -> Column:
+    """A sum in two parts: ordinary amounts as a decimal, null without any amount, and large ones as a double."""
+    return F.struct(exact.alias("exact"), large.alias("large"))
+
+
+def to_double(total: Column) -> Column:
+    """The value of `money`, unrounded."""
+    return total["exact"].cast("double") + total["large"]
+
+
+def to_cents(total: Column, times: int = 1) -> Column:
+    """A multiple of `money` as a double with two places, halves away from zero."""
+    exact = total["exact"] if times == 1 else total["exact"] * times
+    return F.round(exact, 2).cast("double") + total["large"] * times
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:

@@ -13,6 +13,7 @@ from tenura.schema import CHURN, KEY
 # Changes count in the order in which they took effect, not in that of their arrival.
 CHANGE_ORDER = ("changed_at", "change_id")
 TRACKED_COLUMNS = (CHURN, "contract", "internet_service", "payment_method")
+PRESENCE = "presence"
 
 
 def is_live() -> Column:
@@ -31,22 +32,33 @@ def apply_changes(table: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.where(is_live()).select(*table.columns))
 
 
-def transitions(feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+def transitions(feed: DataFrame, stored: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """How often a tracked column went from one value to another, and how the monthly charge moved with it.
 
-    These are the upgrades, downgrades and win-backs. A change is compared with the same key's change before it;
-    a key that returns after a delete starts afresh. Redeliveries count once.
+    These are the upgrades, downgrades and win-backs. A change is compared with the same key's change before it, and a
+    key's first change with what its rows in `stored` agree on. A move from or to an unknown value is none. Deletes,
+    and returns after one, are moves of the column 'presence' that lose or regain the whole charge. Redeliveries count
+    once.
     """
-    order = [KEY, *CHANGE_ORDER]
-    compared = [KEY, "is_live", "monthly_charges", *tracked]
-    changes = feed.where(F.col(KEY).isNotNull()).withColumn("is_live", is_live()).select(*CHANGE_ORDER, *compared)
+    order, values = [KEY, *CHANGE_ORDER], ["monthly_charges", *tracked]
+    changes = feed.where(F.col(KEY).isNotNull()).select(
+        *order,
+        F.when(is_live(), "present").otherwise("deleted").alias(PRESENCE),
+        F.when(is_live(), F.col("monthly_charges")).otherwise(0.0).alias("monthly_charges"),
+        *(F.when(is_live(), F.col(name)).alias(name) for name in tracked),
+    )
+    agreed = (F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in values)
+    # Without a time, a stored record sorts before all changes of its key.
+    origins = stored.groupBy(KEY).agg(F.lit("present").alias(PRESENCE), *agreed)
+    histories = changes.distinct().unionByName(origins, allowMissingColumns=True)
+    tracked = [PRESENCE, *tracked]
     # All keys share one order, so that the history of a key that floods the feed is cut into slices like the rest.
-    steps = with_neighbours(stored_slices(changes.distinct(), [], order), [], order, compared)
+    steps = with_neighbours(stored_slices(histories, [], order), [], order, [KEY, PRESENCE, *values])
     previous = F.col("previous")
     charge_change = F.col("monthly_charges") - previous["monthly_charges"]
     moves = ({"column_name": F.lit(name), "old_value": previous[name], "new_value": F.col(name)} for name in tracked)
     return (
-        steps.where((previous[KEY] == F.col(KEY)) & previous["is_live"] & F.col("is_live"))
+        steps.where(previous[KEY] == F.col(KEY))
         .select(as_rows(moves), charge_change.alias("charge_change"))
         .where(F.col("old_value") != F.col("new_value"))
         .groupBy("column_name", "old_value", "new_value")

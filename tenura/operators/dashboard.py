@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.functions.measures import MONTHS_PER_YEAR, money_sum, sum_if
+from tenura.functions.measures import MONTHS_PER_YEAR, money_sum, sum_if, to_double
 from tenura.functions.outcomes import is_yes
 from tenura.operators.features import tenure_bucket
 from tenura.operators.joins import Subscribers, weighted_rows
@@ -80,7 +80,7 @@ def expected_revenue_at_risk(
     expected_loss = F.sum(charges * F.col(probability))
     return present.groupBy(*by).agg(
         F.sum(WEIGHT).alias("customer_count"),
-        money_sum(charges).cast("double").alias("monthly_revenue"),
+        to_double(money_sum(charges)).alias("monthly_revenue"),
         expected_loss.alias("expected_monthly_loss"),
         (expected_loss * MONTHS_PER_YEAR).alias("expected_annual_loss"),
     )

@@ -11,6 +11,12 @@ from tenura.schema import ADD_ONS
 DERIVED_NUMERIC = ("avg_charge_per_service", "charge_to_tenure_ratio")
 DERIVED_CATEGORICAL = ("tenure_bucket", "num_services", "is_month_to_month", "has_internet", "senior_and_alone")
 
+# The attributes that the features are derived from.
+SOURCE_COLUMNS = (
+    *("senior_citizen", "partner", "dependents", "tenure", "contract", "internet_service"),
+    *(*ADD_ONS, "monthly_charges", "total_charges"),
+)
+
 # Each tenure bucket with the month in which it starts.
 TENURE_BUCKETS = {"0-1yr": 0, "1-2yr": 13, "2-4yr": 25, "4yr+": 49}
 

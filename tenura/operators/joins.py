@@ -8,8 +8,10 @@ keys looks for heavy ones. Without any, the tables are joined as they are, with
 """
 
 import math
+import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,11 @@ from tenura.schema import KEY, WEIGHT
 from tenura.session import shuffle_partitions
 from tenura.sources.small_tables import small_table
 
-# One flat table, or several tables that stand for their inner join on the key.
+# One flat table, whose rows may have a `weight`, or several tables that stand for their inner join on the key.
 Subscribers = DataFrame | Sequence[DataFrame]
 
+NUMBER_SUMMARY = "struct<n:long,total:double,mean:double,variance:double,low:double,high:double>"
+
 # A key is heavy if it gives more joined rows than this.
 ROWS_PER_TASK = 100_000
 
@@ -29,6 +33,7 @@ _INSPECTED_SHARE = 0.05
 # Keys beyond the heaviest this many hold a negligible share each, and take the ordinary way through the join.
 _MAX_SALTED_KEYS = 10_000
 _SALTS_PER_PARTITION = 4
+_KEYS_IN_A_FILTER = 200
 
 
 def weighted_rows(subscribers: Subscribers, by: Sequence[str] = (), numbers: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +47,8 @@ def weighted_rows(subscribers: Subscribers, by: Sequence[str] = (), numbers: Seq
         if not _estimate_heavy_keys(subscribers, ROWS_PER_TASK).isEmpty():
             return collapsed_join(subscribers, by, numbers)
         subscribers = _join_all(subscribers, [KEY])
-    return subscribers.select(*by, F.lit(1).cast("long").alias(WEIGHT), *map(_describe_one, numbers))
+    weight = F.col(WEIGHT) if WEIGHT in subscribers.columns else F.lit(1).cast("long")
+    return subscribers.select(*by, weight.alias(WEIGHT), *(_describe_one(name, weight) for name in numbers))
 
 
 def collapsed_join(tables: Sequence[DataFrame], by: Sequence[str] = (), numbers: Sequence[str] = ()) -> DataFrame:
@@ -77,11 +83,11 @@ def _describe_many(name: str, partners: Column) -> Column:
     return F.struct(*repeated, *unchanged).alias(name)
 
 
-def _describe_one(name: str) -> Column:
+def _describe_one(name: str, weight: Column) -> Column:
     value = F.col(name).cast("double")
     return F.struct(
-        value.isNotNull().cast("long").alias("n"),
-        value.alias("total"),
+        F.when(value.isNotNull(), weight).otherwise(0).alias("n"),
+        (value * weight).alias("total"),
         value.alias("mean"),
         F.when(value.isNotNull(), 0.0).alias("variance"),
         value.alias("low"),
@@ -94,7 +100,8 @@ def join_on_key(tables: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK)
 
     Adaptive execution cannot split a skewed partition that feeds a chain of joins. So a key that gives more than
     about `rows_per_task` joined rows is dealt out over several salts in the table that has most of its rows, and
-    copied to each of those salts in the other tables.
+    copied to each of those salts in the other tables. Only the rows of such keys are sorted, but on all their columns,
+    so select the columns that are needed first.
     """
     estimates = _estimate_heavy_keys(tables, rows_per_task)
     heavy_keys = estimates.orderBy(F.desc("salts"), KEY).take(_MAX_SALTED_KEYS)
@@ -121,14 +128,26 @@ def _estimate_heavy_keys(tables: Sequence[DataFrame], rows_per_task: int) -> Dat
 
 
 def _salted(table: DataFrame, side: int, heavy: DataFrame) -> DataFrame:
+    ordinary = table.join(heavy, KEY, "left_anti").select(*table.columns, F.lit(0).cast("long").alias("salt"))
     # Sorting first makes a retried task deal its rows out as the lost one did. A hash would keep copies together.
-    numbered = table.sortWithinPartitions(*table.columns).withColumn("serial", F.monotonically_increasing_id())
-    salts = (
-        F.when(F.col("salts").isNull(), F.array(F.lit(0)))
-        .when(F.col("largest_side") == side, F.array(F.pmod(F.xxhash64("serial"), "salts")))
-        .otherwise(F.sequence(F.lit(0), F.col("salts") - 1))
-    )
-    return numbered.join(heavy, KEY, "left").select(*table.columns, F.explode(salts).alias("salt"))
+    numbered = table.join(heavy, KEY).sortWithinPartitions(*table.columns)
+    dealt = F.array(F.pmod(F.xxhash64("serial"), "salts"))
+    salts = F.when(F.col("largest_side") == side, dealt).otherwise(F.sequence(F.lit(0), F.col("salts") - 1))
+    numbered = numbered.withColumn("serial", F.monotonically_increasing_id())
+    return ordinary.union(numbered.select(*table.columns, F.explode(salts).alias("salt")))
+
+
+def rows_of_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table whose key is among those of `keys`.
+
+    A few keys become a filter, with which Parquet skips all other pages of a table that is stored in key order.
+    """
+    few = keys.select(KEY).dropna().take(_KEYS_IN_A_FILTER + 1)
+    if len(few) > _KEYS_IN_A_FILTER:
+        return table.join(keys.select(KEY), KEY, "left_semi")
+    # Spark passes a list on to Parquet value by value only if it has at most ten.
+    lists = (F.col(KEY).isin(*some) for some in batched(sorted({key for (key,) in few}), 10))
+    return table.where(reduce(operator.or_, lists, F.lit(False)))
 
 
 def _join_all(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.statistics import student_t_p_value
 from tenura.operators.joins import Subscribers, weighted_rows
 from tenura.operators.reshape import column_pairs, feature_names, pair_names
-from tenura.schema import CHURN, NUMERIC_ATTRIBUTES
+from tenura.schema import CHURN, NUMERIC_ATTRIBUTES, WEIGHT
 
 
 def moments(subscribers: Subscribers, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -16,22 +16,28 @@ def moments(subscribers: Subscribers, features: Sequence[str], by: Sequence[str]
 
     The variance is the sample variance: null for a single value and exactly 0 for a constant.
     """
-    group = [*by, "feature"]
     parts = weighted_rows(subscribers, by, features).unpivot(list(by), list(features), "feature", "part")
-    # Parts of one size weigh the same, so Spark's numerically stable aggregates can pool them as they are.
-    # That leaves one row per size, few enough to take their mean before their squares.
-    pooled = (
-        parts.select(*group, "part.*")
-        .where(F.col("n") > 0)
-        .groupBy(*group, F.col("n").alias("part_size"))
-        .agg(
-            F.sum("n").alias("n"),
-            F.avg("mean").alias("pool_mean"),
-            (F.avg("variance") + F.var_pop("mean")).alias("pool_variance"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
+    return merge_pools(pool_parts(parts, [*by, "feature"]), [*by, "feature"])
+
+
+def pool_parts(parts: DataFrame, group: Sequence[str], *others: Column) -> DataFrame:
+    """Aggregate the structs `part` of `weighted_rows`, and any `others`, per group and size of part.
+
+    Parts of one size weigh the same, so Spark's numerically stable aggregates can pool them as they are.
+    """
+    return parts.groupBy(*group, F.col("part.n").alias("part_size")).agg(
+        F.sum("part.n").alias("n"),
+        F.avg("part.mean").alias("pool_mean"),
+        (F.avg("part.variance") + F.var_pop("part.mean")).alias("pool_variance"),
+        F.min("part.low").alias("low"),
+        F.max("part.high").alias("high"),
+        *others,
     )
+
+
+def merge_pools(pooled: DataFrame, group: Sequence[str]) -> DataFrame:
+    """From `pool_parts` to `moments`. There is one row per size, few enough to take their mean before their squares."""
+    pooled = pooled.where(F.col("n") > 0)
     n, pool_mean, same_group = F.col("n"), F.col("pool_mean"), Window.partitionBy(*group)
     centred = pooled.withColumn("mean", F.sum(n * pool_mean).over(same_group) / F.sum(n).over(same_group))
     squares = F.sum(n * (F.col("pool_variance") + (pool_mean - F.col("mean")) ** 2))
@@ -80,21 +86,40 @@ def welch_t_tests(
     subscribers: Subscribers, features: Sequence[str] = NUMERIC_ATTRIBUTES, target: str = CHURN
 ) -> DataFrame:
     """`compare_means` of the churned (target 'Yes') minus the retained ('No'). Other rows are ignored."""
-    tests = compare_means(moments(subscribers, features, [target]), features, target, "Yes", "No")
+    return churned_against_retained(moments(subscribers, features, [target]), features, target)
+
+
+def churned_against_retained(by_target: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """`welch_t_tests` from the features' `moments` by the target."""
+    tests = compare_means(by_target, features, target, "Yes", "No")
     return tests.withColumnsRenamed(
         {"first_n": "churned_n", "second_n": "retained_n", "first_mean": "churned_mean", "second_mean": "retained_mean"}
     )
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of every two columns over the n rows that have both; null if either is constant there."""
-    a, b = F.col("value_a"), F.col("value_b")
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    within_range = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-    measured = (
-        column_pairs(rows, features, "double")
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("n"), F.when(both_vary, within_range).alias("correlation"))
+    """Pearson's coefficient of every two columns over the n rows that have both; null if either is constant there.
+
+    Rows may have a `weight`. Those of one weight are pooled first, as in `moments`.
+    """
+    values = {"a": F.col("value_a"), "b": F.col("value_b")}
+    products = ("aa", "ab", "bb")
+    pairs = column_pairs(weighted_rows(rows, features), features, "double", keep=[WEIGHT])
+    pooled = pairs.groupBy("pair_no", WEIGHT).agg(
+        F.sum(WEIGHT).alias("n"),
+        *(
+            measure(value).alias(f"{measure.__name__}_{side}")
+            for side, value in values.items()
+            for measure in (F.avg, F.min, F.max)
+        ),
+        *(F.covar_pop(values[one], values[other]).alias(one + other) for one, other in products),
     )
+    n, same_pair = F.col("n"), Window.partitionBy("pair_no")
+    means = {side: F.sum(n * F.col(f"avg_{side}")).over(same_pair) / F.sum(n).over(same_pair) for side in values}
+    centred = pooled.withColumns({side: F.col(f"avg_{side}") - mean for side, mean in means.items()})
+    aa, ab, bb = (F.sum(n * (F.col(one + other) + F.col(one) * F.col(other))) for one, other in products)
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    coefficient = F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb))
+    within_range = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    measured = centred.groupBy("pair_no").agg(F.sum(n).alias("n"), F.when(both_vary, within_range).alias("correlation"))
     return pair_names(rows.sparkSession, features).join(measured, "pair_no", "left").fillna(0, ["n"]).drop("pair_no")

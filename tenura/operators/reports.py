@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.functions.measures import MONTHS_PER_YEAR, money_sum, percent, sum_if, to_cents
+from tenura.functions.measures import MONTHS_PER_YEAR, money, money_sum, percent, sum_if, to_cents, to_double
 from tenura.functions.outcomes import is_yes
 from tenura.operators.features import num_services
 from tenura.operators.joins import Subscribers, join_on_key, weighted_rows
@@ -26,13 +26,14 @@ TENURE_COHORTS = {"0-12 months": 12, "13-24 months": 24, "25-48 months": 48}
 OPEN_COHORT = "49+ months"
 
 
-def churn_overview(customers: DataFrame, billing: DataFrame) -> DataFrame:
+def churn_overview(customers: DataFrame, billing: DataFrame, joined: Subscribers | None = None) -> DataFrame:
     """Billed subscribers and their monthly revenue by churn status.
 
-    Percentages are of all customers, billed or not, so they need not add up to 100.
+    Percentages are of all customers, billed or not, so they need not add up to 100. A caller that has `joined` the two
+    tables already can pass that too.
     """
     all_customers = customers.select(F.count("*")).scalar()
-    by_status = weighted_rows([customers, billing], [CHURN], [CHARGE]).groupBy(CHURN)
+    by_status = weighted_rows([customers, billing] if joined is None else joined, [CHURN], [CHARGE]).groupBy(CHURN)
     totals = by_status.agg(F.sum(WEIGHT).alias("customer_count"), _revenue().alias("revenue"))
     return totals.select(
         CHURN,
@@ -110,7 +111,8 @@ def cumulative_revenue(subscribers: Subscribers) -> DataFrame:
     by_tenure = weighted_rows(subscribers, ["tenure"], [CHARGE]).groupBy("tenure")
     months = by_tenure.agg(F.sum(WEIGHT).alias("customers_at_this_tenure"), _revenue().alias("revenue"))
     # The window sees one row per month of tenure, however many subscribers there are.
-    running = F.sum("revenue").over(Window.orderBy("tenure")).cast("double")
+    so_far = Window.orderBy("tenure")
+    running = to_double(money(F.sum("revenue.exact").over(so_far), F.sum("revenue.large").over(so_far)))
     return months.withColumn("cumulative_monthly_revenue", running).drop("revenue").orderBy("tenure")
 
 
@@ -151,7 +153,7 @@ def lost_revenue(monthly: Column) -> list[Column]:
     """The two amount columns of a revenue-at-risk report. The year is computed before the month is rounded."""
     return [
         to_cents(monthly).alias("monthly_revenue_at_risk"),
-        to_cents(monthly * MONTHS_PER_YEAR).alias("annualized_revenue_at_risk"),
+        to_cents(monthly, MONTHS_PER_YEAR).alias("annualized_revenue_at_risk"),
     ]
 
 

@@ -5,17 +5,16 @@ real; the effect size says whether it is worth acting on, so results are ranked
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.statistics import EFFECT_MAGNITUDES, effect_magnitude
-from tenura.operators.contingency import chi_square_tests, independence_tests, level_counts
-from tenura.operators.joins import Subscribers
-from tenura.operators.moments import compare_means, moments, welch_t_tests
-from tenura.operators.reshape import feature_names, stack
-from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, NUMERIC_ATTRIBUTES
+from tenura.operators.contingency import independence_tests
+from tenura.operators.joins import NUMBER_SUMMARY, Subscribers, weighted_rows
+from tenura.operators.moments import churned_against_retained, compare_means, merge_pools, pool_parts
+from tenura.operators.reshape import as_rows, feature_names, stack
+from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, NUMERIC_ATTRIBUTES, WEIGHT
 from tenura.sources.scratch import materialize
 
 ALPHA = 0.05
@@ -34,22 +33,34 @@ def significance_summary(
 
     Figures are rounded for reading, halves to even; the p-value and the verdicts use the unrounded ones.
     """
-
-    def chi_square() -> DataFrame:
-        tests = chi_square_tests(subscribers, categorical, target)
-        no_means = (F.lit(None).cast("double").alias(name) for name in _MEANS)
-        return tests.select(*_summary_columns("chi-square", "cramers_v", "Cramer's V", alpha), *no_means)
-
-    def welch() -> DataFrame:
-        tests = welch_t_tests(subscribers, numeric, target)
-        means = (F.bround(name, 2).alias(name) for name in _MEANS)
-        return tests.select(*_summary_columns("welch_t_test", "cohens_d", "Cohen's d", alpha), *means)
-
-    parts = [run_tests() for run_tests, features in ((chi_square, categorical), (welch, numeric)) if features]
-    if not parts:
+    if not categorical and not numeric:
         raise ValueError("There is no feature to test")
+    cells, by_target = _counts_and_moments(subscribers, categorical, numeric, [target])
+    chi_square = independence_tests(feature_names(cells.sparkSession, categorical), cells, "level", target).select(
+        *_summary_columns("chi-square", "cramers_v", "Cramer's V", alpha),
+        *(F.lit(None).cast("double").alias(name) for name in _MEANS),
+    )
+    welch = churned_against_retained(by_target, numeric, target).select(
+        *_summary_columns("welch_t_test", "cohens_d", "Cohen's d", alpha),
+        *(F.bround(name, 2).alias(name) for name in _MEANS),
+    )
     declared_order = F.array_position(F.lit([*categorical, *numeric]), F.col("feature"))
-    return reduce(DataFrame.union, parts).orderBy(F.desc("effect_size"), declared_order)
+    return chi_square.union(welch).orderBy(F.desc("effect_size"), declared_order)
+
+
+def _counts_and_moments(
+    subscribers: Subscribers, categorical: Sequence[str], numeric: Sequence[str], by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The `level_counts` of the categorical features and the `moments` of the numeric ones, from one join and pass."""
+    levels = [F.col(name).cast("string") for name in categorical] + [F.lit(None).cast("string")] * len(numeric)
+    parts = [F.lit(None).cast(NUMBER_SUMMARY)] * len(categorical) + [F.col(name) for name in numeric]
+    lines = zip(map(F.lit, [*categorical, *numeric]), levels, parts, strict=True)
+    long = weighted_rows(subscribers, [*by, *categorical], numeric).select(
+        *by, WEIGHT, as_rows({"feature": feature, "level": level, "part": part} for feature, level, part in lines)
+    )
+    cells = materialize(pool_parts(long, [*by, "feature", "level"], F.sum(WEIGHT).alias("observed")), "cells")
+    counts = cells.where(F.col("level").isNotNull()).select(*by, "feature", "level", "observed")
+    return counts, merge_pools(cells, [*by, "feature"])
 
 
 def _summary_columns(test: str, effect: str, metric: str, alpha: float) -> list[Column]:
@@ -102,7 +113,8 @@ def drift(
     `new_levels` counts the levels that only the extract has.
     """
     sources = {"stored": stored, "extract": extract}
-    by_source = stack({name: moments(rows, numeric) for name, rows in sources.items()}, "source")
+    profiles = {name: _counts_and_moments(rows, categorical, numeric) for name, rows in sources.items()}
+    by_source = stack({name: moments for name, (_, moments) in profiles.items()}, "source")
     numbers = compare_means(by_source, numeric, "source", "extract", "stored").select(
         "feature",
         F.col("second_n").alias("stored_n"),
@@ -110,8 +122,7 @@ def drift(
         F.col("cohens_d").alias("effect_size"),
     )
 
-    counts = stack({name: level_counts(rows, categorical) for name, rows in sources.items()}, "source")
-    cells = materialize(counts.dropna(), "cells")
+    cells = stack({name: counts for name, (counts, _) in profiles.items()}, "source")
     per_level = cells.groupBy("feature", "level").pivot("source", list(sources)).sum("observed")
     sizes = per_level.groupBy("feature").agg(
         F.sum("stored").alias("stored_n"),

@@ -3,15 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import utc_date
-from tenura.schema import CHURN, KEY, NUMERIC_ATTRIBUTES
+from tenura.operators.joins import Subscribers, weighted_rows
+from tenura.schema import CHURN, KEY, NUMERIC_ATTRIBUTES, WEIGHT
 from tenura.session import shuffle_partitions
 
 PERCENT_POINTS = (5, 25, 50, 75, 95, 99)
 
+_GRID_POINTS = 2000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequent-items sketch with this many counters per 1 / min_share is off by less than a quarter of min_share.
@@ -19,25 +21,36 @@ _COUNTERS_PER_ITEM = 16
 
 
 def approx_quantiles(
-    rows: DataFrame,
+    subscribers: Subscribers,
     features: Sequence[str] = NUMERIC_ATTRIBUTES,
     by: Sequence[str] = (CHURN,),
     percent_points: Sequence[int] = PERCENT_POINTS,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Percentiles of each feature's n non-null values. An estimate is a value about n / accuracy ranks off at most."""
-    values = rows.unpivot(list(by), [F.col(name).cast("double") for name in features], "feature", "value")
-    summaries = (
-        values.dropna(subset=["value"])
-        .groupBy(*by, "feature")
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", [point / 100 for point in percent_points], accuracy).alias("estimates"),
-        )
+    """Percentiles of each feature's n non-null values. An estimate is about n / accuracy + n / 4000 ranks off at most.
+
+    A sketch takes no weights, so a row enters one sketch for each binary digit of its weight. Evenly spaced quantiles
+    then stand in for each sketch's values, and are merged by what they weigh.
+    """
+    group, weight, unit = [*by, "feature"], F.col(WEIGHT), F.col("unit")
+    columns = [F.col(name).cast("double") for name in features]
+    values = weighted_rows(subscribers, [*by, *features]).unpivot([*by, WEIGHT], columns, "feature", "value")
+    digit = F.explode(F.sequence(F.lit(0), F.ceil(F.log2(weight))))
+    digits = values.dropna(subset=["value"]).withColumn("digit", digit)
+    units = digits.withColumn("unit", F.expr("shiftleft(1L, digit)")).where(weight.bitwiseAND(unit) != 0)
+    grid = F.from_json(F.lit(str([(step + 0.5) / _GRID_POINTS for step in range(_GRID_POINTS)])), "array<double>")
+    sketches = units.groupBy(*group, unit).agg(
+        F.sum(unit).alias("rows"), F.percentile_approx("value", grid, accuracy).alias("quantiles")
     )
-    by_point = F.map_from_arrays(F.lit(list(percent_points)).cast("array<long>"), "estimates")
-    estimates = summaries.select("*", F.explode(by_point).alias("percent_point", "estimate"))
-    return estimates.select(*by, "feature", "percent_point", "n", "estimate")
+    # These windows see at most 63 sketches per group.
+    same_group = Window.partitionBy(*group)
+    points = sketches.withColumn("n", F.sum("rows").over(same_group)).withColumn("value", F.explode("quantiles"))
+    share = F.sum(F.col("rows") / F.col("n") / _GRID_POINTS).over(same_group.orderBy("value"))
+    wanted = points.select(*group, "n", "value", share.alias("share")).withColumn(
+        "percent_point", F.explode(F.lit(list(percent_points)).cast("array<long>"))
+    )
+    reached = wanted.where(F.col("share") + 1e-9 >= F.col("percent_point") / 100)
+    return reached.groupBy(*group, "percent_point", "n").agg(F.min("value").alias("estimate"))
 
 
 def approx_active_subscribers(feed: DataFrame, by: Sequence[str] = ("contract",)) -> DataFrame:
@@ -63,9 +76,14 @@ def frequent_keys(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     `approx_rows` is off by less than a quarter of `min_share` times `total_rows`, which is exact.
     """
     most_keys = math.ceil(1 / min_share)
-    top_keys = F.call_function("approx_top_k", F.col(KEY), F.lit(2 * most_keys), F.lit(_COUNTERS_PER_ITEM * most_keys))
-    # One task merges the sketches, so their number is tied to the size of the cluster and not to that of the table.
-    keyed = rows.where(F.col(KEY).isNotNull()).coalesce(shuffle_partitions(rows.sparkSession))
-    summary = keyed.agg(top_keys.alias("top_keys"), F.count("*").alias("total_rows"))
+    counters = F.lit(_COUNTERS_PER_ITEM * most_keys)
+    # The tasks' sketches are merged in two levels, so that the last task gets no more than one per shuffle partition.
+    merger = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    partial = rows.where(F.col(KEY).isNotNull()).withColumn("merger", merger).groupBy("merger").agg(
+        F.call_function("approx_top_k_accumulate", F.col(KEY), counters).alias("sketch"), F.count("*").alias("rows")
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top_keys = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most_keys))
+    summary = partial.groupBy(F.lit(True)).agg(top_keys.alias("top_keys"), F.sum("rows").alias("total_rows"))
     candidates = summary.select(F.inline("top_keys").alias(KEY, "approx_rows"), "total_rows")
     return candidates.where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))

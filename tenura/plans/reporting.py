@@ -2,15 +2,19 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.operators import quality, reports
+from tenura.operators.joins import weighted_rows
 from tenura.operators.significance import significance_summary
 from tenura.operators.tables import SubscriberTables
+from tenura.schema import CHURN, KEY
 from tenura.session import map_concurrently
+from tenura.sources.scratch import materialize, scratch_scope
 from tenura.sources.small_tables import small_table
 from tenura.sources.store import Draft, Output, Store
 
@@ -33,8 +37,27 @@ class Report(NamedTuple):
         return Output(f"reports/{self.name}", "reports")
 
 
+class _JoinedOnce(SubscriberTables):
+    """The stored tables, of which customers and billing are joined by the first report that needs them, for all."""
+
+    def __init__(self, *_: DataFrame):
+        self._lock, self._billed = Lock(), None
+
+    @property
+    def billed(self) -> DataFrame:
+        with self._lock:
+            if self._billed is None:
+                columns = [KEY, CHURN, "contract", "tenure", "payment_method", reports.CHARGE]
+                self._billed = materialize(weighted_rows(super().billed, columns), "billed")
+        return self._billed
+
+
+def _overview(tables: SubscriberTables) -> DataFrame:
+    return reports.churn_overview(tables.customers, tables.billing, tables.billed)
+
+
 REPORT_PACK = (
-    Report("churn_overview", lambda tables: reports.churn_overview(*tables.billed), "customer_count"),
+    Report("churn_overview", _overview, "customer_count"),
     Report("churn_by_segment", reports.churn_by_segment, "total_customers"),
     Report("churn_by_cohort", lambda tables: reports.churn_by_cohort(tables.customers), "total_customers"),
     Report("charge_rank", lambda tables: reports.charge_rank(tables.billed), "charge_rank_in_contract"),
@@ -44,11 +67,13 @@ REPORT_PACK = (
 )
 
 
+@scratch_scope()
 def run_report_pack(store: Store, tables: SubscriberTables, pack: Sequence[Report] = REPORT_PACK) -> DataFrame:
     """Store every report, running them side by side, and return each one's status, row count and control total.
 
     A report that fails doesn't stop the others. Its earlier result is withdrawn, so as not to pass for current.
     """
+    tables = _JoinedOnce(*tables)
     with store.update() as draft:
         outcomes = map_concurrently(store.spark, lambda report: _deliver(draft, report, tables), pack)
         rows = [(number, *outcome) for number, outcome in enumerate(outcomes, start=1)]
@@ -68,6 +93,7 @@ def _deliver(draft: Draft, report: Report, tables: SubscriberTables) -> tuple[st
     return report.name, "ok", row_count, control_total or 0
 
 
+@scratch_scope()
 def export_significance(store: Store, tables: SubscriberTables) -> DataFrame:
     """Test every attribute against churn, store and export the ranking, and log the significant ones apart."""
     tests = significance_summary(tables)

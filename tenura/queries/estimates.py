@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.operators import roc, sketches
-from tenura.operators.joins import join_on_key
 from tenura.queries.common import read_billed, read_scores
 from tenura.sources.parquet_files import read_table
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of tenure and charges for churned and retained subscribers."""
-    return sketches.approx_quantiles(join_on_key(read_billed(spark, data_dir)))
+    return sketches.approx_quantiles(read_billed(spark, data_dir))
 
 
 def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,19 +130,28 @@ FROM months"""
 
 def subscriber_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's moves between contracts, services, payment methods and churn states, with their effect on revenue."""
-    return changes.transitions(read_table(spark, data_dir, "subscriber_feed"))
-
-
-SUBSCRIBER_TRANSITIONS_SQL = "\nUNION ALL\n".join(
+    feed = read_table(spark, data_dir, "subscriber_feed")
+    return changes.transitions(feed, read_subscribers(spark, data_dir).stacked())
+
+
+_FOLLOWED = ("monthly_charges", *changes.TRACKED_COLUMNS)
+_HISTORIES = f"""
+SELECT DISTINCT customer_id, changed_at, change_id, if(op = 'delete', 'deleted', 'present') AS presence,
+       if(op = 'delete', 0, monthly_charges) AS monthly_charges,
+       {", ".join(f"if(op = 'delete', NULL, {name}) AS {name}" for name in changes.TRACKED_COLUMNS)}
+FROM subscriber_feed WHERE customer_id IS NOT NULL
+UNION ALL BY NAME
+SELECT customer_id, 'present' AS presence,
+       {", ".join(f"if(count(DISTINCT {name}) = 1, min({name}), NULL) AS {name}" for name in _FOLLOWED)}
+FROM (FROM customers UNION ALL BY NAME FROM services UNION ALL BY NAME FROM billing) GROUP BY customer_id"""
+SUBSCRIBER_TRANSITIONS_SQL = f"WITH histories AS MATERIALIZED ({_HISTORIES})\n" + "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS column_name, old_value, new_value, count(*) AS transitions,
        round(sum(charge_change::DECIMAL(34, 10)), 2)::DOUBLE AS monthly_revenue_change
 FROM (SELECT lag({name}) OVER history AS old_value, {name} AS new_value,
              monthly_charges - lag(monthly_charges) OVER history AS charge_change
-      FROM (SELECT DISTINCT * FROM subscriber_feed WHERE customer_id IS NOT NULL)
-      WINDOW history AS (PARTITION BY customer_id ORDER BY changed_at, change_id)
-      QUALIFY op <> 'delete' AND lag(op) OVER history <> 'delete')
+      FROM histories WINDOW history AS (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST, change_id))
 WHERE old_value <> new_value GROUP BY old_value, new_value"""
-    for name in changes.TRACKED_COLUMNS
+    for name in (changes.PRESENCE, *changes.TRACKED_COLUMNS)
 )
 
 

@@ -7,21 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.ml.encoding import NUMERIC_INPUTS
 from tenura.operators import contingency, moments, significance
-from tenura.operators.features import DERIVED_CATEGORICAL, DERIVED_NUMERIC
+from tenura.operators.features import DERIVED_CATEGORICAL, DERIVED_NUMERIC, SOURCE_COLUMNS, with_features
 from tenura.operators.ingest import clean_records
+from tenura.operators.joins import weighted_rows
 from tenura.plans import reporting
-from tenura.queries.common import (
-    JOINED,
-    cleaned_sql,
-    features_sql,
-    fresh_store,
-    read_features,
-    read_subscribers,
-    tail_sql,
-)
+from tenura.queries.common import JOINED, cleaned_sql, features_sql, fresh_store, read_subscribers, tail_sql
 from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, NUMERIC_ATTRIBUTES
 from tenura.sources.parquet_files import read_table
-from tenura.sources.scratch import materialize
 
 
 def _wide_sql(rows: str) -> str:
@@ -154,8 +146,11 @@ FROM ({SIGNIFICANCE_SUMMARY_SQL})"""
 
 def derived_feature_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the seven derived features carry churn signal, by the same tests as the raw attributes."""
-    derived = read_features(spark, data_dir).select(CHURN, *DERIVED_CATEGORICAL, *DERIVED_NUMERIC)
-    return significance.significance_summary(materialize(derived, "derived"), DERIVED_CATEGORICAL, DERIVED_NUMERIC)
+    return significance.significance_summary(_weighted_features(spark, data_dir), DERIVED_CATEGORICAL, DERIVED_NUMERIC)
+
+
+def _weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_features(weighted_rows(read_subscribers(spark, data_dir), [CHURN, *SOURCE_COLUMNS]))
 
 
 DERIVED_FEATURE_TESTS_SQL = _summary_sql(features_sql(), DERIVED_CATEGORICAL, DERIVED_NUMERIC)
@@ -187,7 +182,7 @@ SELECT * EXCLUDE (p_value) FROM {_chi_square_sql(f"({_ATTRIBUTE_PAIRS})", "featu
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric model inputs, which shows the collinearity behind the coefficients."""
-    return moments.correlations(read_features(spark, data_dir), NUMERIC_INPUTS)
+    return moments.correlations(_weighted_features(spark, data_dir), NUMERIC_INPUTS)
 
 
 NUMERIC_CORRELATIONS_SQL = _wide_sql(features_sql()) + "\nUNION ALL\n".join(

@@ -11,6 +11,7 @@ from tenura.ml.models import ChurnModel, with_predictions
 from tenura.operators.changes import is_live
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
+from tenura.operators.joins import rows_of_keys
 from tenura.schema import KEY
 from tenura.sources.scratch import staged
 from tenura.streaming.job import ReportJob, StreamJob
@@ -95,7 +96,7 @@ class FeedAudit(ReportJob):
 
     def _audit(self, per_key: DataFrame, firsts: DataFrame) -> DataFrame:
         """What the batch adds to each day. Every row counts as repeated, and each first delivery takes one back."""
-        in_batch = self._read_customers().join(per_key.select(KEY), KEY, "left_semi")
+        in_batch = rows_of_keys(self._read_customers(), per_key)
         known = in_batch.groupBy(KEY).agg(F.lit(True).alias("is_known"))
         counts = per_key.join(known, KEY, "left").select(
             "received_date",

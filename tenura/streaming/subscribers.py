@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import utc_date
-from tenura.functions.measures import money_sum
+from tenura.functions.measures import LARGE_AMOUNT, money, money_sum
 from tenura.functions.outcomes import is_yes
 from tenura.operators.changes import CHANGE_ORDER, is_live, latest_changes
 from tenura.operators.ingest import clean_records
+from tenura.operators.joins import rows_of_keys
 from tenura.operators.ordering import record_per_key
 from tenura.operators.reports import SEGMENT, churn_rate_pct, lost_revenue
 from tenura.schema import CHURN, KEY, RECORD_COLUMNS
@@ -68,7 +69,7 @@ class _DecidingChangeReport(ReportJob):
     def _corrections(self, arrivals: DataFrame) -> DataFrame:
         if not self._deciding.exists():
             return self._contributions(arrivals)
-        before = self._decide(self._deciding.unmerged().join(arrivals.select(KEY), KEY, "left_semi"))
+        before = self._decide(rows_of_keys(self._deciding.unmerged(), arrivals))
         after = self._decide(before.unionByName(arrivals))
         taken_back = self._contributions(before).withColumns({name: -F.col(name) for name in self._sums()})
         return self._contributions(after).unionByName(taken_back)
@@ -119,11 +120,20 @@ class DailyRevenueAtRisk(_DecidingChangeReport):
 
     def _sums(self) -> dict[str, Column]:
         charge = F.col("monthly_charges")
-        return {"churned_customers": F.count("*"), "charged_customers": F.count(charge), "revenue": money_sum(charge)}
+        return {
+            "churned_customers": F.count("*"),
+            "charges": F.count(charge),
+            "revenue": money_sum(charge)["exact"],
+            "large_charges": F.count_if(F.abs(charge) >= LARGE_AMOUNT),
+            "large_revenue": money_sum(charge)["large"],
+        }
 
     def _with_figures(self, sums: DataFrame) -> DataFrame:
-        revenue = F.when(F.col("charged_customers") > 0, F.col("revenue"))
+        # Taking doubles back may leave a rounding error, which must go when the last of them does.
+        large_revenue = F.when(F.col("large_charges") > 0, F.col("large_revenue")).otherwise(0.0)
+        sums = sums.withColumn("large_revenue", large_revenue)
+        revenue = money(F.when(F.col("charges") > 0, F.col("revenue")), F.col("large_revenue"))
         return sums.where(F.col("churned_customers") > 0).select("*", *lost_revenue(revenue))
 
     def result(self) -> DataFrame:
-        return super().result().drop("charged_customers", "revenue")
+        return super().result().drop("charges", "revenue", "large_charges", "large_revenue")

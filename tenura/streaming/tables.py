@@ -90,6 +90,8 @@ class ChangeLog(MicroBatchTable):
 
     def _write(self, batch_id: int, rows: DataFrame) -> StructType:
         placed = rows.withColumns({"received_week": utc_week(F.col("received_at")), "batch": F.lit(batch_id)})
+        # Without this, every task would write a file for every week.
+        placed = placed.hint("rebalance", "received_week")
         # Only the partitions that are written get replaced, and those are this batch's own.
         writer = placed.write.partitionBy("received_week", "batch").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._root, mode="overwrite")

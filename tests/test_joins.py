@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tenura.operators import dashboard, joins, quality, reports
 from tenura.operators.contingency import chi_square_tests
 from tenura.operators.moments import moments
+from tenura.operators.significance import significance_summary
 from tenura.operators.tables import SubscriberTables
 from tenura.queries import dashboard as dashboard_queries
+from tenura.queries import estimates
 from tenura.queries import reports as report_queries
 from tenura.queries import statistics as statistics_queries
 from tenura.sources.small_tables import small_table
@@ -48,6 +50,47 @@ def test_even_exact_copies_of_a_heavy_key_are_spread_over_tasks(spark, without_b
     assert per_task.agg(F.max("count")).first()[0] < 40_000 / 3
 
 
+def test_only_the_rows_of_heavy_keys_are_sorted_before_their_shuffle(spark, without_broadcasts):
+    tables = [keyed(spark, "a", 100, 1), keyed(spark, "b", 20_100, 20_000)]
+    plan = joins.join_on_key(tables, rows_per_task=500)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sorts = [number for number, line in enumerate(plan) if "Sort [" in line]
+    assert sorts
+    assert all("Join Inner" in plan[number + 1] + plan[number + 2] for number in sorts)
+
+
+@pytest.mark.parametrize("count", [0, 12, 900])
+def test_looking_up_keys_pushes_a_few_down_to_the_scan(spark, tmp_path, count):
+    keyed(spark, "a", 1000, 2).write.parquet(str(tmp_path / "table"))
+    table, keys = spark.read.parquet(str(tmp_path / "table")), keyed(spark, "b", count, min(count, 1))
+    found = joins.rows_of_keys(table, keys)
+    assert rows_of(found) == rows_of(table.join(keys, "customer_id", "left_semi"))
+    assert ("PushedFilters: [Or(In(" in physical_plan(found)) == (count == 12)
+
+
+def test_the_significance_summary_joins_once(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(joins, "_join_all", lambda tables, _: joined.append(tables) or plain_join(tables))
+    assert significance_summary(SubscriberTables.split(flat_table(spark, [record()]))).count() == 19
+    assert len(joined) == 1
+
+
+def test_quantiles_correlations_and_derived_tests_weigh_a_heavy_key(spark, tmp_path):
+    versions = [record(churn="Yes", tenure=1, monthly_charges=10.0), record(tenure=30, monthly_charges=30.0)]
+    copies = flat_table(spark, versions).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+    for name, table in SubscriberTables.split(copies)._asdict().items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    quantiles = estimates.approx_charge_quantiles(spark, str(tmp_path)).where("feature = 'monthly_charges'")
+    assert {row[2:] for row in quantiles.collect()} == {
+        (point, 10_000 * 20_000, 10.0 if point <= 50 else 30.0) for point in (5, 25, 50, 75, 95, 99)
+    }
+    correlations = {row[:2]: row[2:] for row in statistics_queries.numeric_correlations(spark, str(tmp_path)).collect()}
+    assert correlations["monthly_charges", "tenure"] == (20_000**3, pytest.approx(0))
+    assert correlations["avg_charge_per_service", "monthly_charges"] == (20_000**3, pytest.approx(1))
+    tests = statistics_queries.derived_feature_tests(spark, str(tmp_path))
+    assert tests.select("feature", "effect_size").first() == ("tenure_bucket", 1.0)
+
+
 def test_tables_without_heavy_keys_are_shuffled_once_each(spark, without_broadcasts):
     tables = [keyed(spark, column, 1000, 2) for column in "abc"]
     for joined in (joins.join_on_key(tables), joins.weighted_rows(tables, ["a", "b"], ["c"])):

@@ -1,5 +1,6 @@
 """Each job gives the batch answer although its input is shuffled, cut into batches and interrupted."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -35,13 +36,17 @@ SQL = {
 
 
 def run_with_stops(spark, folder, make_job):
-    """Feed a job four files, one of them empty, and start it anew after each file and after each stop."""
+    """Feed a job four files, one of them empty, and start it anew after each file and after each stop.
+
+    Each file looks 30 days older than the one before, as a backfill does that is copied in with its times kept.
+    """
     root, arrivals = str(folder / "job"), folder / "arrivals"
     name = make_job(spark, root).input_table
     rows, stops = dirty_tables()[name], 0
     arrivals.mkdir(parents=True)
     for number, piece in enumerate([rows[0::3], rows[1::3], [], rows[2::3]]):
         write_parquet(arrivals / f"{number}.parquet", name, piece)
+        os.utime(arrivals / f"{number}.parquet", ((START - timedelta(days=30 * number)).timestamp(),) * 2)
         while True:
             try:
                 result = make_job(spark, root).catch_up(read_stream(spark, str(arrivals), name))
@@ -124,6 +129,22 @@ def test_a_running_job_corrects_its_report_as_files_arrive(spark, tmp_path):
         running.stop()
 
 
+def test_a_huge_charge_is_summed_and_taken_back_without_a_trace(spark, tmp_path):
+    def report_after(batch_id, *losses):
+        changes = [
+            {"change_id": change_id, "op": "update", "changed_at": START, "received_at": START}
+            | record(customer_id=key, churn="Yes", monthly_charges=charge, total_charges="")
+            for change_id, key, charge in losses
+        ]
+        write_parquet(tmp_path / f"{batch_id}.parquet", "subscriber_feed", changes)
+        job.process(job.prepare(spark.read.parquet(str(tmp_path / f"{batch_id}.parquet"))), batch_id)
+        return job.result().first()[2:]
+
+    job = DailyRevenueAtRisk(spark, str(tmp_path / "job"))
+    assert report_after(0, (2, "A", 1e30), (3, "B", 0.25)) == (2, 1e30, 12 * 1e30)
+    assert report_after(1, (1, "A", 1.0)) == (2, 1.25, 15.0)
+
+
 def test_a_merged_table_reuses_its_folders(spark, tmp_path):
     table = tables.MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), snapshot_every=2)
     with pytest.raises(MissingInputError):
