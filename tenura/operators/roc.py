@@ -103,10 +103,14 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 def auc_difference_test(scored: DataFrame, first: str, second: str) -> DataFrame:
     """DeLong's paired test of the first model's area minus the second's, always as one row.
 
-    `scored` has one row per subscriber and model, with the same label under both. Two models that see the same
-    subscribers err together, so this detects differences that their separate intervals would leave open.
+    `scored` has one row per subscriber and model. Two models that see the same subscribers err together, so this
+    detects differences that their separate intervals would leave open. A pair needs one outcome, so subscribers whose
+    two rows differ in their label are left out, and are reported as `excluded_count`.
     """
-    scored = materialize(scored.select(KEY, MODEL, SCORE, LABEL), "paired-scores")
+    same_subscriber = Window.partitionBy(KEY)
+    agree = (F.min(LABEL).over(same_subscriber) == F.max(LABEL).over(same_subscriber)).alias("agree")
+    pairs = materialize(scored.select(KEY, MODEL, SCORE, LABEL, agree), "paired-scores")
+    scored, excluded = pairs.where("agree"), pairs.agg(F.count_if(~F.col("agree") & (F.col(MODEL) == first))).scalar()
     counts = {"positives_up_to": F.col("positives"), "negatives_up_to": F.col("negatives")}
     below = {
         name: F.try_divide(F.col(f"{name}_up_to") - F.col(name) / 2, f"{name}_up_to_total")
@@ -130,7 +134,7 @@ def auc_difference_test(scored: DataFrame, first: str, second: str) -> DataFrame
         F.sqrt(sum(F.try_divide(F.var_samp(gap), F.count(gap)) for gap in gaps)).alias("standard_error"),
     )
     z_score = F.try_divide("difference", "standard_error")
-    return summary.withColumn("p_value", chi_square_p_value(z_score**2, F.lit(1)))
+    return summary.withColumns({"p_value": chi_square_p_value(z_score**2, F.lit(1)), "excluded_count": excluded})
 
 
 def approx_roc_auc(

@@ -112,7 +112,7 @@ FROM {_measures_sql(_SHARED_SCORES)}"""
 def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the gap between champion's and challenger's ROC areas on the same subscribers is more than chance."""
     models = (score_log.CHAMPION, score_log.CHALLENGER)
-    shared = score_log.shared_latest_scores(read_table(spark, data_dir, "risk_scores"), models, same_outcome=True)
+    shared = score_log.shared_latest_scores(read_table(spark, data_dir, "risk_scores"), models)
     return roc.auc_difference_test(shared, *models)
 
 
@@ -133,7 +133,8 @@ summary AS (
            sqrt(var_samp(gap) FILTER (label = 1) / sum(label) + var_samp(gap) FILTER (label = 0) / sum(1 - label))
                AS standard_error
     FROM pairs)
-SELECT *, {tail_sql("ln(2 / pi()) / 2 - {x} ** 2 / 2", "abs(difference) / nullif(standard_error, 0)")} AS p_value
+SELECT *, {tail_sql("ln(2 / pi()) / 2 - {x} ** 2 / 2", "abs(difference) / nullif(standard_error, 0)")} AS p_value,
+       (SELECT count(DISTINCT customer_id) FROM {_SHARED_SCORES}) - customer_count AS excluded_count
 FROM summary"""
 
 
