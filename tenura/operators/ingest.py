@@ -26,19 +26,28 @@ def parse_lines(lines: DataFrame, loose_headers: bool = False) -> DataFrame:
     With `loose_headers`, case and underscores in column names don't matter: `MonthlyCharges` is `monthly_charges`.
     """
     layouts = materialize(_file_layouts(lines, loose_headers), "csv-layouts")
-    body = (
-        lines.where(F.col("line_text") != "")
-        .withColumn("fields", csv_fields(F.col("line_text")))
-        .join(layouts, "file_name")
-        .where(F.col("line_no") > F.col("header_no"))
-    )
+    body = lines.where(F.col("line_text") != "").join(layouts.drop("header"), "file_name")
+    return _judge(body.where(F.col("line_no") > F.col("header_no")), "file_name", "line_no")
+
+
+def parse_scanned(lines: DataFrame, headers: DataFrame, loose_headers: bool = False) -> DataFrame:
+    """`parse_lines` for lines that have no numbers yet, given each file's header as a numbered line.
+
+    Every line is kept with its place, so that it can still be counted. `is_empty` and `like_header` mark those that
+    are, or may be, no records.
+    """
+    text, layouts = F.col("line_text"), materialize(_file_layouts(headers, loose_headers), "csv-layouts")
+    marks = (text == "").alias("is_empty"), (text == F.col("header")).alias("like_header")
+    return _judge(lines.join(layouts, "file_name"), *lines.drop("line_text").columns, *marks)
+
+
+def _judge(lines: DataFrame, *keep: Column | str) -> DataFrame:
     reason = F.when(F.array_contains("positions", -1), "missing_columns").when(
         F.size("fields") != F.col("width"), "malformed_line"
     )
     in_record_order = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
-    judged = body.select(
-        "file_name",
-        "line_no",
+    judged = lines.withColumn("fields", csv_fields(F.col("line_text"))).select(
+        *keep,
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         in_record_order.alias("record"),
@@ -70,7 +79,7 @@ def _file_layouts(lines: DataFrame, loose_headers: bool) -> DataFrame:
     names = csv_fields(spelling(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}", "")))
     positions = F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position("names", spelling(name)) - 1)
     return headers.withColumn("names", names).select(
-        "file_name", "header_no", F.size("names").alias("width"), positions.cast("array<int>").alias("positions")
+        *headers.columns, F.size("names").alias("width"), positions.cast("array<int>").alias("positions")
     )
 
 

@@ -32,23 +32,44 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (file_name, line_no, line_text), with lines numbered from 1 within each file.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as (file_name, block_start, serial, line_text). A large file is read in blocks by many tasks.
 
-    A large file is read in blocks by many tasks. Counting the lines of each block turns a line's place in its
-    block into its place in the file without sorting anything.
+    The blocks depend on how many executors there are, so store the lines before using `with_line_numbers`.
     """
     require_path(spark, path)
+    return _placed(spark.read.text(path))
+
+
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line_text) of the first line of each file, from its first block alone."""
+    require_path(spark, path)
+    lines = _placed(spark.read.text(path).where(F.col("_metadata.file_block_start") == 0))
+    return lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), F.min_by("line_text", "serial").alias("line_text"))
+
+
+def with_line_numbers(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1 within each file, to some of the stored lines of one scan.
+
+    Counting the lines of each block turns a line's place in its block into its place in the file without a sort.
+    """
     block = ["file_name", "block_start"]
-    lines = spark.read.text(path).select(
+    blocks = all_lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = materialize(blocks.select(*block, (last_line_no - F.col("last_serial")).alias("shift")), "line-blocks")
+    return lines.join(shifts, block).withColumn("line_no", F.expr("serial + shift")).drop("shift")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as (file_name, line_no, line_text), with lines numbered from 1 within each file."""
+    lines = materialize(scan_lines(spark, path), "lines")
+    return with_line_numbers(lines, lines).select("file_name", "line_no", "line_text")
+
+
+def _placed(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    # The blocks depend on how many executors there are, so a second reading might cut them differently.
-    lines = materialize(lines, "lines")
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = materialize(blocks.select(*block, (last_line_no - F.col("last_serial")).alias("shift")), "line-blocks")
-    return lines.join(shifts, block).select("file_name", F.expr("serial + shift").alias("line_no"), "line_text")

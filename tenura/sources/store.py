@@ -6,6 +6,7 @@ a job can read a table while it writes the replacement, and several tables are r
 A store takes one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tenura.errors import MissingInputError
 from tenura.session import map_concurrently
 from tenura.sources.csv_files import write_csv
-from tenura.sources.filesystem import read_json, write_json
+from tenura.sources.filesystem import count_matches, read_json, resolve, write_json
 from tenura.sources.parquet_files import write_parquet
 
+logger = logging.getLogger(__name__)
+
+# The folders of the tables that this process has written.
+_own_tables: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Output:
@@ -26,6 +32,10 @@ class Output:
     name: str
     phase: str
 
+    @property
+    def folders(self) -> tuple[str, str]:
+        return f"{self.name}/a", f"{self.name}/b"
+
 
 class Store:
     """The finished outputs under `root`, on any file system that Spark can write to."""
@@ -53,7 +63,7 @@ class Store:
         return f"{self.root}/{self.entry(output)['folder']}"
 
     def read(self, output: Output) -> DataFrame:
-        """A stored table. The DataFrame stays valid through the next replacement, but not the one after it."""
+        """A stored table. The DataFrame stays valid until it is discarded or has been replaced twice."""
         return self._table(self.entry(output))
 
     def create_views(self) -> list[str]:
@@ -81,6 +91,24 @@ class Store:
                 manifest[output.name] = entry | {"version": version}
         write_json(self.spark, self._manifest_path, manifest)
 
+    def discard_superseded(self, *outputs: Output) -> list[str]:
+        """Remove the earlier versions of some tables, where this process wrote them.
+
+        Files of an earlier run are never removed. Their folders are logged and returned, for the owner to decide on.
+        """
+        manifest, left = self.manifest(), []
+        for output in outputs:
+            unused = set(output.folders) - {manifest.get(output.name, {}).get("folder")}
+            for folder in sorted(f"{self.root}/{name}" for name in unused):
+                if folder in _own_tables:
+                    _own_tables.remove(folder)
+                    filesystem, path = resolve(self.spark, folder)
+                    filesystem.delete(path, True)
+                elif count_matches(self.spark, folder):
+                    logger.warning("%s holds a table of an earlier run that nothing reads; it can be removed", folder)
+                    left.append(folder)
+        return left
+
     def _table(self, entry: dict) -> DataFrame:
         return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['folder']}")
 
@@ -92,15 +120,17 @@ class Draft:
         self._store = store
         self.entries: dict[Output, dict | None] = {}
 
-    def folder(self, output: Output) -> str:
-        """Claim the one of an output's two folders that readers aren't using."""
-        first, second = f"{output.name}/a", f"{output.name}/b"
+    def folder(self, output: Output, **details: object) -> str:
+        """Claim the one of an output's two folders that readers aren't using. `details` are recorded with it."""
+        first, second = output.folders
         in_use = self._store.manifest().get(output.name, {}).get("folder")
-        return self._claim(output, second if in_use == first else first)
+        return self._claim(output, second if in_use == first else first, **details)
 
     def write(self, output: Output, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
-        written = write_parquet(rows, self.folder(output))
+        folder = self.folder(output)
+        written = write_parquet(rows, folder)
+        _own_tables.add(folder)
         self.entries[output]["schema"] = rows.schema.toDDL()
         return written
 
@@ -117,6 +147,6 @@ class Draft:
         """Let the output count as absent after this update."""
         self.entries[output] = None
 
-    def _claim(self, output: Output, folder: str) -> str:
-        self.entries[output] = {"folder": folder}
+    def _claim(self, output: Output, folder: str, **details: object) -> str:
+        self.entries[output] = {"folder": folder} | details
         return f"{self._store.root}/{folder}"
