@@ -10,8 +10,9 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from tenura.errors import TenuraError
+from tenura.ml import experiments
 from tenura.ml.models import MODEL_TYPES
-from tenura.plans import dashboards, loading, modelling, reporting, runner, updating
+from tenura.plans import dashboards, loading, modelling, promotion, reporting, runner, updating
 from tenura.queries.catalog import QUERIES
 from tenura.session import build_session
 from tenura.sources.parquet_files import read_parquet, read_stream
@@ -105,6 +106,19 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
     modelling.score_extract(Store(spark, arguments.store), extract, settings.threshold, settings.scoring_model)
 
 
+def promote(spark: SparkSession, arguments: Namespace) -> None:
+    """Retrain on the feature table, put the best model in service and export its scores."""
+    store, settings = Store(spark, arguments.store), runner.Settings(**_given_settings(arguments))
+    promotion.retrain_and_promote(store, settings.trainers, settings.split, settings.threshold)
+    store.read(promotion.COMPARISON).show()
+
+
+def backtest(spark: SparkSession, arguments: Namespace) -> None:
+    """Store monthly snapshots from a Parquet change feed, and test each month on a model of the months before."""
+    snapshots = modelling.build_snapshots(Store(spark, arguments.store), read_parquet(spark, arguments.input))
+    experiments.backtest(snapshots).show(1000)
+
+
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Precompute the dashboard's figures and lists from the exported scores."""
     store = Store(spark, arguments.store)
@@ -156,9 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--store", required=True, help="folder that holds all outputs")
     source.add_argument("--input", required=True, help="file, folder or pattern to read")
     scoring.add_argument("--threshold", type=float, help="probability from which churn is predicted")
-    scoring.add_argument("--model", dest="scoring_model", choices=MODEL_TYPES, help="model to score with")
+    models = [*MODEL_TYPES, modelling.IN_SERVICE]
+    scoring.add_argument("--model", dest="scoring_model", choices=models, help="model to score with")
     training.add_argument("--trees", type=int, help="size of the forest")
     training.add_argument("--max-depth", type=int, help="depth of the forest's trees")
+    training.add_argument("--test-share", type=float, help="share of the rows to hold out")
+    training.add_argument("--seed", type=int, help="seed that chooses the held-out rows")
     phases.add_argument("--phases", nargs="+", choices=runner.PHASES, default=list(runner.PHASES), help="run no others")
     display.add_argument("--rows", type=int, default=20, help="rows to show")
 
@@ -180,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     add(validate, store, source).add_argument("--dictionary", required=True, help="Parquet table of allowed levels")
     add(merge, store, source)
     add(score, store, source, scoring)
+    add(promote, store, training).add_argument("--threshold", type=float, help="probability that predicts churn")
+    add(backtest, store, source)
     add(dashboard, store)
     stream_parser = add(stream, store, source)
     stream_parser.add_argument("name", choices=STREAM_JOBS)

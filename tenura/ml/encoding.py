@@ -6,19 +6,22 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from tenura.errors import InvalidInputError
 from tenura.functions.outcomes import churn_label
 from tenura.operators.contingency import level_counts
 from tenura.operators.joins import Subscribers
 from tenura.operators.ordering import accumulate, stored_slices
-from tenura.schema import CATEGORICAL_ATTRIBUTES, KEY, LABEL
+from tenura.schema import CATEGORICAL_ATTRIBUTES, CHURN, KEY, LABEL, SCORE, WEIGHT
 from tenura.sources.parquet_files import write_parquet
-from tenura.sources.small_tables import collect_bounded, small_table
+from tenura.sources.small_tables import small_table
 
 FEATURES = "features"
 
@@ -37,8 +40,7 @@ NUMERIC_INPUTS = (
 )
 TEXT_INPUTS = (*(name for name in CATEGORICAL_ATTRIBUTES if name not in NUMERIC_INPUTS), "tenure_bucket")
 
-# A model holds a few numbers per level in memory. More levels than this mean free text in a categorical column.
-MAX_LEVELS = 250_000
+# Wider rows are held as sparse vectors. This affects no value and no fit.
 MAX_DENSE_FEATURES = 200
 
 
@@ -51,6 +53,18 @@ def filled(name: str) -> Column:
     return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
+def model_inputs(features: DataFrame) -> tuple[list[str], list[str]]:
+    """The numeric and the text inputs of a feature table: all its columns but the key and the outcome, in order."""
+    types = {field.name: field.dataType for field in features.schema if field.name not in (KEY, CHURN)}
+    numeric = [name for name, kind in types.items() if isinstance(kind, NumericType | BooleanType)]
+    text = [name for name, kind in types.items() if isinstance(kind, StringType)]
+    reserved = (LABEL, SCORE, WEIGHT, FEATURES, "split", "fold")
+    unusable = [name for name in types if name in reserved or name not in (*numeric, *text)]
+    if unusable:
+        raise InvalidInputError(f"Cannot learn from {unusable}: inputs are numbers or text, and not named {reserved}")
+    return numeric, text
+
+
 def label_and_impute(features: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
     """The key, the 0/1 label and the numeric inputs, with nothing missing."""
     return with_label(features).select(KEY, LABEL, *(filled(name).alias(name) for name in numeric))
@@ -101,6 +115,7 @@ class Encoding:
     """The numeric inputs, and each text input's sorted levels. A row's encoding never depends on other rows.
 
     The first level is the baseline: like null and like a level that wasn't learned, it has all dummies at 0.
+    Like the model that it belongs to, an encoding holds an entry per level in memory.
     """
 
     numeric: tuple[str, ...]
@@ -119,9 +134,9 @@ class Encoding:
         cls, table: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS, text: Sequence[str] = TEXT_INPUTS
     ) -> "Encoding":
         """The encoding that a `vocabulary` table describes."""
-        what = "levels in the text inputs; validate the data against its dictionary first"
-        entries = collect_bounded(table.select("column_name", "level"), MAX_LEVELS, what)
-        levels = {name: tuple(sorted(level for column, level in entries if column == name)) for name in text}
+        entries = table.select("column_name", "level").toArrow()
+        own = {name: entries.filter(pc.field("column_name") == name)["level"] for name in text}
+        levels = {name: tuple(sorted(values.to_pylist())) for name, values in own.items()}
         return cls(tuple(numeric), levels)
 
     @classmethod
@@ -188,12 +203,15 @@ class Encoding:
         weighted = zip(self.features, weights.tolist(), strict=True)
         return sum((feature.value() * weight for feature, weight in weighted if weight), F.lit(0.0))
 
+    @cached_property
+    def _lookup(self) -> CountVectorizerModel:
+        known = [f"{column}={level}" for column, level in self.features if level is not None]
+        return CountVectorizerModel.from_vocabulary(known, inputCol="present_levels", outputCol="dummies")
+
     def _encode_sparse(self, rows: DataFrame) -> DataFrame:
         """One hash lookup per text input, so that a row costs the same however many levels there are."""
-        known = [f"{column}={level}" for column, level in self.features if level is not None]
         present = F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.levels))
         numbers = {f"filled_{name}": filled(name) for name in self.numeric}
-        lookup = CountVectorizerModel.from_vocabulary(known, inputCol="present_levels", outputCol="dummies")
-        parts = lookup.transform(rows.withColumns(numbers | {"present_levels": present}))
+        parts = self._lookup.transform(rows.withColumns(numbers | {"present_levels": present}))
         assembler = VectorAssembler(inputCols=[*numbers, "dummies"], outputCol=FEATURES)
         return assembler.transform(parts).select(*rows.columns, FEATURES)

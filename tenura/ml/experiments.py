@@ -12,16 +12,18 @@ from tenura.ml.models import TRAINERS, Trainer, fit_models, score_with_each
 from tenura.ml.splitting import Holdout, stratified_folds
 from tenura.ml.training import TrainingSet
 from tenura.operators.evaluation import measure
+from tenura.operators.snapshots import SNAPSHOT
 from tenura.schema import LABEL, MODEL
 from tenura.session import map_concurrently
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import materialize, scratch_scope
+from tenura.sources.small_tables import small_table
 
 
 def compare_class_weights(features: DataFrame) -> DataFrame:
     """What weighting the classes equally gains in recall and costs in precision, on the same held-out rows."""
     holdout = Holdout.of(features)
     trainers = {"plain": LogisticModel.fit, "balanced": partial(LogisticModel.fit, balanced=True)}
-    models = fit_models(TrainingSet.of(holdout.train, Encoding.learn(features)), trainers)
+    models = fit_models(TrainingSet.held_in(holdout, Encoding.learn(features)), trainers)
     return measure(score_with_each(models, holdout.test)).select(
         F.col(MODEL).alias("weighting"),
         F.col("row_count").alias("test_rows"),
@@ -44,7 +46,7 @@ def fit_on_attributes(features: DataFrame, attributes: Collection[str]) -> Logis
 def cross_validate(features: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS, folds: int = 5) -> DataFrame:
     """Each model's ROC area on each stratified fold when scaled and fitted on the others, and the mean of those."""
     encoding = Encoding.learn(features)
-    rows = stratified_folds(with_label(features), folds)
+    rows = stratified_folds(with_label(features), folds, keep_draws=True)
 
     def score_fold(fold: int) -> DataFrame:
         models = fit_models(TrainingSet.of(rows.where(F.col("fold") != fold), encoding), trainers)
@@ -64,3 +66,29 @@ def cross_validate(features: DataFrame, trainers: Mapping[str, Trainer] = TRAINE
         "roc_auc",
         F.avg("roc_auc").over(same_model).alias("mean_roc_auc"),
     )
+
+
+@scratch_scope()
+def backtest(snapshots: DataFrame) -> DataFrame:
+    """For each of the `monthly_snapshots` but the first, how a regression that knows only the earlier ones does on it.
+
+    Levels, scaling and coefficients all come from the earlier months. If those hold one label only, there is no model.
+    """
+    # There is one row per month.
+    months = sorted(snapshots.groupBy(SNAPSHOT).agg(F.count("*"), F.sum(LABEL)).collect())
+
+    def test_month(number: int) -> tuple:
+        date, test_rows, test_churned = months[number]
+        rows, churned = (sum(month[field] for month in months[:number]) for field in (1, 2))
+        earlier = snapshots.where(F.col(SNAPSHOT) < date)
+        encoding, figures = Encoding.learn(earlier), (None, None)
+        if 0 < churned < rows:
+            model = LogisticModel.fit(TrainingSet(earlier, encoding, rows - churned, churned))
+            scored = model.score(snapshots.where(F.col(SNAPSHOT) == date))
+            figures = measure(scored, [SNAPSHOT]).select("mean_score", "roc_auc").first()
+        return date, rows, churned, test_rows, test_churned, len(encoding.features), test_churned / test_rows, *figures
+
+    results = map_concurrently(snapshots.sparkSession, test_month, range(1, len(months)), at_once=2)
+    sizes = "train_rows long, train_churned long, test_rows long, test_churned long, feature_count long"
+    schema = f"{SNAPSHOT} date, {sizes}, churn_rate double, mean_probability double, roc_auc double"
+    return small_table(snapshots.sparkSession, results, schema)

@@ -1,5 +1,6 @@
 """A random forest on unscaled features."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, Encoding
-from tenura.ml.splitting import SEED
+from tenura.ml.splitting import DRAW, SEED, with_draws
 from tenura.ml.training import TrainingSet, share_out
-from tenura.schema import KEY, LABEL, SCORE, WEIGHT
+from tenura.schema import KEY, LABEL, SCORE
 from tenura.session import cached
 from tenura.sources.filesystem import require_path
 
@@ -19,6 +20,11 @@ TREES = 200
 MAX_DEPTH = 8
 
 _CLASS_PROBABILITIES = "class_probabilities"
+# A task holds a bag count and a node number for each of its rows in each tree: 200 MB for this many.
+_CELLS_PER_TASK = 25_000_000
+# A smaller fit is still shared among this many tasks, as long as each gets a useful number of rows.
+_LEAST_TASKS = 8
+_FEWEST_ROWS_PER_TASK = 8_000
 
 
 @dataclass(frozen=True)
@@ -30,16 +36,21 @@ class ForestModel:
 
     @classmethod
     def fit(
-        cls, training: TrainingSet, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+        cls,
+        training: TrainingSet,
+        trees: int = TREES,
+        max_depth: int = MAX_DEPTH,
+        seed: int = SEED,
+        max_rows: int | None = None,
     ) -> "ForestModel":
         """Grow Gini trees on bootstrap samples, trying the square root of the feature count at each split.
 
-        Every level of depth is another pass over the data and doubles the size of the model.
+        Every level of depth is another pass over the data and doubles the size of the model. All training rows are
+        used, unless `max_rows` asks for a random sample of about that many.
         """
         classifier = RandomForestClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
-            weightCol=WEIGHT,
             probabilityCol=_CLASS_PROBABILITIES,
             predictionCol="",
             rawPredictionCol="",
@@ -51,7 +62,8 @@ class ForestModel:
             seed=seed,
             cacheNodeIds=True,
         )
-        with cached(training.encoding.encode(_in_fixed_places(training)).select(FEATURES, LABEL, WEIGHT)) as matrix:
+        placed = _in_fixed_places(training, trees, max_rows)
+        with cached(training.encoding.encode(placed).select(FEATURES, LABEL)) as matrix:
             forest = classifier.fit(matrix)
         # A copy leaves the training summary behind, which would drag the Spark session into every scoring task.
         return cls(training.encoding, forest.copy())
@@ -78,13 +90,17 @@ class ForestModel:
         return predicted.withColumn(SCORE, of_churn).drop(FEATURES, _CLASS_PROBABILITIES)
 
 
-def _in_fixed_places(training: TrainingSet) -> DataFrame:
-    """The rows, placed by a hash of their content.
+def _in_fixed_places(training: TrainingSet, trees: int, max_rows: int | None) -> DataFrame:
+    """The rows, placed and ordered by their draws in a number of tasks that follows from the data alone.
 
-    MLlib draws its samples by position. This way the same rows give the same forest however they were stored, and
-    a lost partition comes back as it was. Exact copies would all hash to one task, so they are first merged into
-    one weighted row, and are drawn together.
+    MLlib draws its samples by position. This way the same rows give the same forest however they were stored and on
+    any cluster, a lost partition comes back as it was, and every copy of a row is drawn on its own.
     """
-    content = [KEY, LABEL, *training.encoding.inputs]
-    distinct = training.rows.groupBy(*content).agg(F.count("*").alias(WEIGHT))
-    return distinct.repartition(training.tasks, F.xxhash64(*content)).sortWithinPartitions(*content)
+    rows, size = training.rows, training.size
+    content = [LABEL, *training.encoding.inputs]
+    if DRAW not in rows.columns:
+        rows = with_draws(rows.select(KEY, *content))
+    if max_rows is not None and max_rows < size:
+        rows, size = rows.where(F.pmod(F.xxhash64(DRAW), F.lit(size)) < max_rows), max_rows
+    tasks = max(min(_LEAST_TASKS, math.ceil(size / _FEWEST_ROWS_PER_TASK)), math.ceil(size * trees / _CELLS_PER_TASK))
+    return rows.select(DRAW, *content).repartition(tasks, DRAW).sortWithinPartitions(DRAW)

@@ -6,48 +6,49 @@ importance is the ROC area that this costs.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.ml.models import ChurnModel, score_with_each
-from tenura.ml.splitting import SEED
+from tenura.ml.splitting import DRAW, SEED, with_draws
 from tenura.operators.features import with_features
 from tenura.operators.ordering import stored_slices, with_neighbours
 from tenura.operators.roc import roc_auc
-from tenura.schema import ADD_ONS, ATTRIBUTES, KEY, LABEL, MODEL, WEIGHT
-from tenura.sources.scratch import materialize
+from tenura.schema import ADD_ONS, ATTRIBUTES, KEY, LABEL, MODEL
+from tenura.session import map_concurrently
+from tenura.sources.scratch import materialize, staged
 
-# Columns that move with another attribute. Swapped alone they would make subscribers who cannot exist.
-_SWAPPED_WITH = {
-    "total_charges": "tenure",
-    "multiple_lines": "phone_service",
-    **dict.fromkeys(ADD_ONS, "internet_service"),
-}
-_SWAPPED = [name for name in ATTRIBUTES if name not in _SWAPPED_WITH]
+# An option is swapped only among subscribers with the same service, as it means nothing without that service.
+_OPTIONS_OF = {"internet_service": ADD_ONS, "phone_service": ("multiple_lines",)}
 
 
 def permutation_importance(models: Mapping[str, ChurnModel], held_out: DataFrame, seed: int = SEED) -> DataFrame:
-    """Per model and attribute, the area on the labelled rows with that attribute swapped, and the `auc_drop`.
+    """Per model and attribute, the area on the labelled rows with that one attribute swapped, and the `auc_drop`.
 
-    The rows are put in a seeded random order once, and each borrows from its neighbour in that order.
+    The rows are put in a seeded random order, and each borrows from its neighbour in that order.
     """
-    content = [KEY, LABEL, *ATTRIBUTES]
-    # Copies are merged, or they would be neighbours and borrow their own values.
-    distinct = held_out.groupBy(*content).agg(F.count("*").alias(WEIGHT))
-    shuffled = distinct.withColumn("draw", F.xxhash64(F.lit(seed), F.to_json(F.struct(*content))))
-    paired = with_neighbours(stored_slices(shuffled, [], ["draw"]), [], ["draw"], ATTRIBUTES)
-    paired = materialize(paired.select(*content, WEIGHT, F.coalesce("next", "previous").alias("stranger")), "pairs")
-
     # A null attribute stands for the rows as they are.
-    attribute = F.col("attribute")
-    borrowed = {
-        name: F.when(attribute == _SWAPPED_WITH.get(name, name), F.col("stranger")[name]).otherwise(F.col(name))
-        for name in ATTRIBUTES
-    }
-    variants = paired.withColumn("attribute", F.explode(F.lit([None, *_SWAPPED]))).withColumns(borrowed)
-    scored = score_with_each(models, with_features(variants), ["attribute", LABEL, WEIGHT])
+    free = [None, *(name for name in ATTRIBUTES if not any(name in options for options in _OPTIONS_OF.values()))]
+    with staged(with_draws(held_out.select(KEY, LABEL, *ATTRIBUTES), seed + 1), "shuffled") as shuffled:
+        swaps = [([], free), *(([service], list(options)) for service, options in _OPTIONS_OF.items())]
+        swapped = map_concurrently(held_out.sparkSession, lambda swap: _swapped(shuffled, *swap), swaps)
+    attribute, variants = F.col("attribute"), reduce(DataFrame.unionByName, swapped)
+    scored = score_with_each(models, with_features(variants), ["attribute", LABEL])
 
     intact = F.max(F.when(attribute.isNull(), F.col("roc_auc"))).over(Window.partitionBy(MODEL))
     areas = roc_auc(scored, [MODEL, "attribute"]).withColumn("auc_drop", intact - F.col("roc_auc"))
     return areas.where(attribute.isNotNull()).select(MODEL, "attribute", "roc_auc", "auc_drop")
+
+
+def _swapped(shuffled: DataFrame, within: list[str], attributes: list[str | None]) -> DataFrame:
+    """Each row once per attribute, with that attribute taken from a stranger who agrees with it in `within`."""
+    paired = with_neighbours(stored_slices(shuffled, within, [DRAW]), within, [DRAW], list(filter(None, attributes)))
+    stranger = F.coalesce("next", "previous", F.struct(*filter(None, attributes))).alias("stranger")
+    paired = materialize(paired.select(LABEL, *ATTRIBUTES, stranger), "pairs")
+    borrowed = {
+        name: F.when(F.col("attribute") == name, F.col("stranger")[name]).otherwise(F.col(name))
+        for name in filter(None, attributes)
+    }
+    return paired.withColumn("attribute", F.explode(F.lit(attributes))).withColumns(borrowed).drop("stranger")

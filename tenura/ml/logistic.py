@@ -4,11 +4,11 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, Encoding, Feature
-from tenura.ml.logistic_fit import fit_by_lbfgs, fit_by_newton
+from tenura.ml.logistic_fit import fit_by_newton
 from tenura.ml.scaling import Scaling
 from tenura.ml.training import TrainingSet, share_out
 from tenura.schema import LABEL, SCORE, WEIGHT
@@ -43,14 +43,20 @@ class LogisticModel:
         """
         class_weights = (training.size / 2,) * 2 if balanced else (training.negatives, training.positives)
         per_negative, per_positive = class_weights[0] / training.negatives, class_weights[1] / training.positives
-        weight = F.when(F.col(LABEL) == 1, per_positive).otherwise(per_negative).alias(WEIGHT)
-
-        encoding = training.encoding
-        method = fit_by_lbfgs if encoding.is_wide else fit_by_newton
-        encoded = encoding.encode(share_out(training.rows, training.tasks).coalesce(training.tasks))
-        with cached(encoded.select(FEATURES, LABEL, weight)) as matrix:
-            scaling = Scaling.learn(matrix, encoding)
-            solution = method(matrix, scaling, class_weights, penalty, max_iterations)
+        weight = F.when(F.col(LABEL) == 1, per_positive).otherwise(per_negative)
+
+        encoded = training.encoding.encode(share_out(training.rows, training.tasks).coalesce(training.tasks))
+        odds = class_weights[1] / class_weights[0]
+        return cls.fit_matrix(encoded.withColumn(WEIGHT, weight), training.encoding, odds, penalty, max_iterations)
+
+    @classmethod
+    def fit_matrix(
+        cls, matrix: DataFrame, encoding: Encoding, odds: float, penalty: float = 1.0, max_iterations: int = 1000
+    ) -> "LogisticModel":
+        """`fit` on encoded, labelled and weighted rows, in which label 1 weighs `odds` times as much as label 0."""
+        with cached(matrix.select(FEATURES, LABEL, WEIGHT)) as rows:
+            scaling = Scaling.learn(rows, encoding)
+            solution = fit_by_newton(rows, scaling, len(encoding.numeric), odds, penalty, max_iterations)
         return cls(encoding, scaling, solution[:-1], float(solution[-1]))
 
     @classmethod
@@ -84,6 +90,13 @@ class LogisticModel:
         summed = self.with_contributions(rows, {SCORE: self.encoding.features})
         return summed.withColumn(SCORE, 1 / (1 + F.exp(-(F.col(SCORE) + self.intercept))))
 
+    def probability(self, values: Column) -> Column:
+        """The probability of churn for a row of the design matrix, given as a plain array."""
+        slopes = self.coefficients / self.scaling.scale
+        terms = F.zip_with(values, F.lit(slopes), lambda value, slope: value * slope)
+        baseline = F.lit(self.intercept - float(slopes @ self.scaling.mean))
+        return 1 / (1 + F.exp(-F.aggregate(terms, baseline, lambda total, term: total + term)))
+
     def with_contributions(self, rows: DataFrame, groups: Mapping[str, Collection[Feature]]) -> DataFrame:
         """Add a column per group of features: what they add to the log-odds, compared with the average training row."""
         slopes = self.coefficients / self.scaling.scale

@@ -1,94 +1,133 @@
-"""Finding the coefficients of a logistic regression on standardized features.
+"""Finding the coefficients of a logistic regression on standardized features, by Newton's method at every width.
 
-Both methods minimize the weighted sum of log losses plus `penalty` times half the squared coefficients, and
-return the coefficients followed by the unpenalized intercept.
+The design matrix is strongly collinear: the six 'No internet service' dummies are nearly identical. L-BFGS needs
+hundreds of passes over the data to settle such coefficients, and Newton's method fewer than ten.
 
-The design matrix is strongly collinear: the six 'No internet service' dummies are nearly identical. MLlib's
-L-BFGS needs hundreds of passes over the data to settle such coefficients, and Newton's method fewer than ten.
-A Newton pass sums a square matrix as wide as the data, so wide matrices are left to L-BFGS.
+A full Hessian grows with the square of the width, but a wide matrix is wide through rare levels, which seldom share a
+row. So the Hessian is kept in full for the commonest features and between those and each rare one, while a diagonal
+that bounds it from above stands in for the block among the rare ones. The gradient is exact, and so is the minimum.
 """
 
-import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenura.errors import TenuraError
 from tenura.ml.encoding import FEATURES
 from tenura.ml.newton import NewtonSearch
 from tenura.ml.scaling import Scaling
 from tenura.schema import LABEL, WEIGHT
+from tenura.sources.package import ship_package
 
-logger = logging.getLogger(__name__)
+COMMON_DUMMIES = 128
 
 
 def fit_by_newton(
-    rows: DataFrame, scaling: Scaling, class_weights: tuple[float, float], penalty: float, max_iterations: int
+    rows: DataFrame, scaling: Scaling, numeric: int, odds: float, penalty: float, max_iterations: int
 ) -> np.ndarray:
-    """`class_weights` holds the summed weights of the labels 0 and 1."""
-    width = len(scaling.mean)
-    penalties = np.append(np.full(width, penalty), 0.0)
-    matrix = rows.select(vector_to_array(FEATURES).alias(FEATURES), LABEL, WEIGHT)
-    search = NewtonSearch(np.append(np.zeros(width), math.log(class_weights[1] / class_weights[0])))
+    """Minimize the weighted log losses plus `penalty` times half the squared coefficients; the intercept comes last.
+
+    The first `numeric` features are numbers and the rest dummies. `odds` is the weight of label 1 over that of label 0.
+    """
+    ship_package(rows.sparkSession)
+    layout = _Layout.of(scaling, numeric)
+    vector = F.unwrap_udt(FEATURES)
+    matrix = rows.select(vector["indices"].alias("indices"), vector["values"].alias("values"), LABEL, WEIGHT)
+    penalties = np.append(0.0, np.full(layout.size - 1, penalty))
+    search = NewtonSearch(np.append(math.log(odds), np.zeros(layout.size - 1)))
     for _ in range(max_iterations):
         point = search.point
-        loss, gradient, hessian = _loss_and_derivatives(matrix, scaling.mean, scaling.scale, point)
-        search.advance(loss + penalties @ point**2 / 2, gradient + penalties * point, hessian + np.diag(penalties))
+        loss, gradient, diagonal, columns = layout.measure(matrix, point)
+        gradient = gradient + penalties * point
+        step = _solve(columns, diagonal + penalties, gradient)
+        search.take(loss + penalties @ point**2 / 2, gradient, step)
         if search.done:
-            break
-    else:
-        logger.warning("The logistic regression has not converged after %d iterations", max_iterations)
-    return search.point
+            coefficients = search.point[layout.places]
+            centring = coefficients @ ((scaling.mean - layout.centres) * layout.factors)
+            return np.append(coefficients, search.point[0] + centring)
+    raise TenuraError(f"The logistic regression has not converged after {max_iterations} iterations: allow more")
+
+
+def _solve(columns: np.ndarray, diagonal: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Newton's step for the symmetric matrix with these leading `columns`, plus `diagonal`, by its Schur complement."""
+    common = columns.shape[1]
+    cross, rare = columns[common:], np.maximum(diagonal[common:], np.finfo(float).tiny)
+    reduced = columns[:common] + np.diag(diagonal[:common]) - (cross.T / rare) @ cross
+    leading = np.linalg.lstsq(reduced, gradient[:common] - cross.T @ (gradient[common:] / rare))[0]
+    return np.append(leading, (gradient[common:] - cross @ leading) / rare)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The parameters: the intercept, the numbers, then the dummies by falling spread. The first `common` are dense."""
 
+    places: np.ndarray
+    common: int
+    # Centring only moves the intercept, so dummies are left sparse. A constant feature has a factor of 0.
+    centres: np.ndarray
+    factors: np.ndarray
 
-def _loss_and_derivatives(
-    matrix: DataFrame, mean: np.ndarray, scale: np.ndarray, point: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: each task sums over its own rows, and Spark adds the tasks' sums up entry by entry."""
-    size = len(point)
+    @classmethod
+    def of(cls, scaling: Scaling, numeric: int) -> "_Layout":
+        is_number = np.arange(len(scaling.mean)) < numeric
+        order = np.argsort(np.where(is_number, -np.inf, -scaling.deviation), kind="stable")
+        common = 1 + min(len(order), numeric + COMMON_DUMMIES)
+        return cls(np.argsort(order) + 1, common, scaling.mean * is_number, (scaling.deviation > 0) / scaling.scale)
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
+    @property
+    def size(self) -> int:
+        return len(self.places) + 1
+
+    def measure(self, matrix: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """One pass for the loss, the gradient, the rare features' diagonal and the Hessian's common columns."""
+        totals = matrix.mapInArrow(lambda batches: self._task_sums(batches, point), "entry long, value double")
+        totals = totals.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+        sums = np.zeros((self.size, self.common + 3))
+        sums.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
+        return sums[0, 0], sums[:, 1], sums[:, 2], sums[:, 3:]
+
+    def _task_sums(self, batches: Iterator[pa.RecordBatch], point: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Per batch, the non-zero entries of a table with a row per parameter: loss, gradient, diagonal and columns."""
         for batch in batches:
-            inputs = np.ones((len(batch), size))
-            inputs[:, :-1] = (batch[FEATURES].flatten().to_numpy().reshape(len(batch), size - 1) - mean) / scale
+            dense, rows, places, values = self._split(batch)
             label, weight = batch[LABEL].to_numpy(), batch[WEIGHT].to_numpy()
-            log_odds = inputs @ point
+            log_odds = dense @ point[: self.common] + np.bincount(rows, values * point[places], len(batch))
             probability = np.exp(-np.logaddexp(0, -log_odds))
-            spread = inputs * np.sqrt(weight * probability * (1 - probability))[:, None]
-            sums[0] += weight @ np.logaddexp(0, log_odds * (1 - 2 * label))
-            sums[1 : size + 1] += (weight * (probability - label)) @ inputs
-            sums[size + 1 :] += (spread.T @ spread).ravel()
-        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+            error, curvature = weight * (probability - label), weight * probability * (1 - probability)
 
-    totals = matrix.mapInArrow(task_sums, "entry long, value double").groupBy("entry").sum("value")
-    sums = totals.toArrow().sort_by("entry")["sum(value)"].to_numpy()
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+            present, slots = np.unique(places, return_inverse=True)
+            sums = np.zeros((self.common + len(present), self.common + 3))
+            sums[0, 0] = weight @ np.logaddexp(0, log_odds * (1 - 2 * label))
+            spread = dense * np.sqrt(curvature)[:, None]
+            sums[: self.common, 1], sums[: self.common, 3:] = error @ dense, spread.T @ spread
+            bent = curvature[rows] * values
+            bound = bent * values * np.bincount(rows)[rows]
+            rare = np.column_stack([error[rows] * values, bound, dense[rows] * bent[:, None]])
+            np.add.at(sums[self.common :, 1:], slots, rare)
 
+            slots, fields = np.nonzero(sums)
+            entries = np.append(np.arange(self.common), present)[slots] * sums.shape[1] + fields
+            yield pa.record_batch({"entry": entries, "value": sums[slots, fields]})
 
-def fit_by_lbfgs(
-    rows: DataFrame, scaling: Scaling, class_weights: tuple[float, float], penalty: float, max_iterations: int
-) -> np.ndarray:
-    """The same minimum by MLlib, with the vectors kept sparse."""
-    # Centring would make the vectors dense and only moves the intercept, which is corrected below.
-    factors = (scaling.deviation > 0) / scaling.scale
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=FEATURES, outputCol="scaled")
-    fitted = LogisticRegression(
-        featuresCol="scaled",
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        family="binomial",
-        standardization=False,
-        # MLlib penalizes the mean loss rather than the sum.
-        regParam=penalty / sum(class_weights),
-        maxIter=max_iterations,
-        tol=1e-10,
-    ).fit(scaler.transform(rows))
-    coefficients = fitted.coefficients.toArray()
-    return np.append(coefficients, fitted.intercept + coefficients @ (scaling.mean * factors))
+    def _split(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Scaled vectors as a matrix of the common parameters, and the row, place and value of each rare entry."""
+        values, lengths = batch["values"].flatten().to_numpy(), batch["values"].value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(batch)), lengths)
+        features = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        is_sparse = pc.is_valid(batch["indices"]).to_numpy(zero_copy_only=False)
+        features[np.repeat(is_sparse, lengths)] = batch["indices"].flatten().to_numpy()
+        present = np.flatnonzero(values)
+        rows, features = rows[present], features[present]
+        places, values = self.places[features], values[present] * self.factors[features]
+
+        absent = np.ones(self.size)
+        absent[self.places] = -self.centres * self.factors
+        dense, is_common = np.tile(absent[: self.common], (len(batch), 1)), places < self.common
+        dense[rows[is_common], places[is_common]] += values[is_common]
+        return dense, rows[~is_common], places[~is_common], values[~is_common]

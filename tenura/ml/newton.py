@@ -3,7 +3,7 @@
 import numpy as np
 
 # A search ends when the next step promises to lower the loss by less than this share.
-_TOLERANCE = 1e-11
+TOLERANCE = 1e-11
 
 
 class NewtonSearch:
@@ -16,11 +16,14 @@ class NewtonSearch:
         self._best_point = start
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """`take` the step that a dense Hessian gives."""
+        self.take(loss, gradient, np.linalg.lstsq(hessian, gradient)[0])
+
+    def take(self, loss: float, gradient: np.ndarray, step: np.ndarray) -> None:
         """Take the next step or, if the last one overshot, take half of it back."""
         if not loss <= self.loss:
             self.point = (self._best_point + self.point) / 2
             return
-        step = np.linalg.lstsq(hessian, gradient)[0]
         self._best_point, self.loss = self.point, loss
         self.point = self.point - step
-        self.done = gradient @ step / 2 <= _TOLERANCE * loss
+        self.done = gradient @ step / 2 <= TOLERANCE * loss

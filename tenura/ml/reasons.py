@@ -7,14 +7,14 @@ credited to the attribute that it comes from.
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.outcomes import DEFAULT_THRESHOLD, is_yes
 from tenura.ml.encoding import Feature
 from tenura.ml.logistic import LogisticModel
 from tenura.ml.models import with_predictions
-from tenura.schema import KEY
+from tenura.schema import ADD_ONS, KEY
 
 # Model inputs that restate another attribute. What has been billed so far mostly measures time.
 _SOURCE_OF_INPUT = {
@@ -35,6 +35,19 @@ def attribute_of(feature: Feature) -> str:
     return _SOURCE_OF_LEVEL.get(feature.level) or _SOURCE_OF_INPUT.get(feature.column, feature.column)
 
 
+def _through_service_count(model: LogisticModel) -> dict[str, Column]:
+    """What each add-on adds to the log-odds by counting towards `num_services`, which is their sum."""
+    features, count = model.encoding.features, Feature("num_services")
+    if count not in features:
+        return {}
+    means = dict(zip(features, model.scaling.mean.tolist(), strict=True))
+    slope = float((model.coefficients / model.scaling.scale)[features.index(count)])
+    shares = {name: means[dummy] for name in ADD_ONS if (dummy := Feature(name, "Yes")) in means}
+    # Add-ons without such a dummy share what is left of the mean count.
+    rest = (means[count] - sum(shares.values())) / max(len(ADD_ONS) - len(shares), 1)
+    return {name: slope * (is_yes(name).cast("double") - shares.get(name, rest)) for name in ADD_ONS}
+
+
 def risk_reasons(
     features: DataFrame, model: LogisticModel, reasons: int = 3, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -46,13 +59,17 @@ def risk_reasons(
     features_of = defaultdict(list)
     for feature in model.encoding.features:
         features_of[attribute_of(feature)].append(feature)
+    features_of.pop("num_services", None)
+    added = {attribute: F.col(f"from_{attribute}") for attribute in features_of}
+    for add_on, through_count in _through_service_count(model).items():
+        added[add_on] = added.get(add_on, 0) + through_count
     parts = (
         F.struct(
-            F.col(f"from_{attribute}").alias("log_odds_added"),
+            log_odds.alias("log_odds_added"),
             F.lit(attribute).alias("attribute"),
             F.col(attribute).cast("string").alias("attribute_value"),
         )
-        for attribute in features_of
+        for attribute, log_odds in added.items()
     )
     strongest = F.slice(F.sort_array(F.array(*parts), asc=False), 1, reasons)
     churners = with_predictions(features, model, threshold).where(is_yes("predicted_churn"))

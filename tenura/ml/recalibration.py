@@ -1,91 +1,92 @@
-"""Correcting a model's probabilities without retraining it, by a line on the log-odds scale (Platt scaling)."""
+"""Correcting a model's probabilities without retraining it, by a line on the log-odds scale (Platt scaling).
 
-import math
-from collections.abc import Mapping
+Each model's line is found by Newton's method. The searches live in a table with one row per model, and all share each
+pass over the scores, so there may be any number of models.
+"""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.ml.newton import NewtonSearch
+from tenura.ml.newton import TOLERANCE
 from tenura.schema import LABEL, MODEL, SCORE
 from tenura.session import cached
-from tenura.sources.small_tables import collect_bounded, small_table
+from tenura.sources.scratch import materialize, staged
 
 # Scores are limited to this range, so that 0 and 1 have finite log-odds.
 LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
-# Two parameters per model are held in memory and broadcast.
-MAX_MODELS = 100_000
 
 
 def recalibrate(scored: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Per model, the slope and intercept that minimize the mean log loss, and that loss before and after.
 
     The corrected probability is the logistic function of slope * log-odds + intercept. Unless the two classes'
-    scores overlap there is no best line, and the fitted columns are null. All models share each pass.
+    scores overlap there is no best line, and the fitted columns are null.
     """
     score = F.least(F.greatest(SCORE, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-    with cached(scored.select(MODEL, LABEL, F.log(score / (1 - score)).alias("log_odds"))) as rows:
-        models = {model[MODEL]: model for model in collect_bounded(_describe_models(rows), MAX_MODELS, "models")}
-        searches = {
-            name: NewtonSearch(np.array([0.0, math.log(model.churn_rate / (1 - model.churn_rate))]))
-            for name, model in models.items()
-            if model.classes_overlap
-        }
+    log_odds = F.log(score / (1 - score)).alias("log_odds")
+    with cached(scored.select(MODEL, LABEL, log_odds)) as rows, ExitStack() as tables:
+        models = tables.enter_context(staged(_describe_models(rows), "searches"))
         for _ in range(max_iterations):
-            unfinished = {name: search for name, search in searches.items() if not search.done}
-            if not unfinished:
+            if models.where("search.open").isEmpty():
                 break
-            _advance(rows, unfinished, models)
+            with tables.pop_all():
+                models = tables.enter_context(staged(_advance(rows, models), "searches"))
+        slope = F.col("search.slope") / F.col("spread")
+        lowest = F.when(slope.isNotNull(), F.least(F.col("search.loss") / F.col("row_count"), "log_loss_before"))
+        lines = models.select(
+            MODEL,
+            "row_count",
+            slope.alias("slope"),
+            (F.col("search.intercept") - slope * F.col("centre")).alias("intercept"),
+            "log_loss_before",
+            lowest.alias("log_loss_after"),
+        )
+        return materialize(lines, "recalibration")
 
-    results = [_result(model, searches.get(name)) for name, model in models.items()]
-    fitted = "slope double, intercept double, log_loss_before double, log_loss_after double"
-    return small_table(scored.sparkSession, results, f"{MODEL} string, row_count long, {fitted}")
+
+def _search(point: tuple[Column, Column], best: tuple[Column, Column], loss: Column, is_open: Column) -> Column:
+    """The line to measure next, the best one so far with its loss, and whether to go on."""
+    names = ("slope", "intercept", "best_slope", "best_intercept", "loss", "open")
+    return F.struct(*(value.alias(name) for value, name in zip((*point, *best, loss, is_open), names, strict=True)))
 
 
 def _describe_models(rows: DataFrame) -> DataFrame:
     negative, positive = (F.when(F.col(LABEL) == label, F.col("log_odds")) for label in (0, 1))
+    overlap = (F.min(positive) < F.max(negative)) & (F.max(positive) > F.min(negative))
+    start = F.lit(0.0), F.log(F.try_divide(F.count(positive), F.count(negative)))
     return rows.groupBy(MODEL).agg(
         F.count("*").alias("row_count"),
-        F.avg(LABEL).alias("churn_rate"),
-        F.avg(_log_loss(F.col("log_odds"))).alias("log_loss"),
-        ((F.min(positive) < F.max(negative)) & (F.max(positive) > F.min(negative))).alias("classes_overlap"),
+        F.avg(_log_loss(F.col("log_odds"))).alias("log_loss_before"),
         # The line is fitted on standardized log-odds, which keeps it well conditioned for a narrow range of scores.
         F.avg("log_odds").alias("centre"),
-        F.stddev_pop("log_odds").alias("spread"),
+        F.when(overlap, F.stddev_pop("log_odds")).alias("spread"),
+        F.when(overlap, _search(start, start, F.lit(float("inf")), F.lit(True))).alias("search"),
     )
 
 
-def _advance(rows: DataFrame, searches: Mapping[str, NewtonSearch], models: Mapping[str, Row]) -> None:
-    """Measure every model's current line in one pass, and move each search on."""
-    lines = [(name, models[name].centre, models[name].spread, *search.point) for name, search in searches.items()]
-    schema = f"{MODEL} string, centre double, spread double, slope double, intercept double"
+def _advance(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Measure every open search's line in one pass. Take the next step or, if the last overshot, half of it back."""
+    search = F.col("search")
+    slope, intercept = search["slope"], search["intercept"]
     x = (F.col("log_odds") - F.col("centre")) / F.col("spread")
-    corrected = F.col("slope") * x + F.col("intercept")
-    probability = 1 / (1 + F.exp(-corrected))
+    probability = 1 / (1 + F.exp(-(slope * x + intercept)))
     error, curvature = probability - F.col(LABEL), probability * (1 - probability)
-    sums = (
-        rows.join(F.broadcast(small_table(rows.sparkSession, lines, schema)), MODEL)
-        .groupBy(MODEL)
-        .agg(
-            F.sum(_log_loss(corrected)),
-            F.array(F.sum(error * x), F.sum(error)),
-            F.array(F.sum(curvature * x * x), F.sum(curvature * x), F.sum(curvature * x), F.sum(curvature)),
-        )
-    )
-    for name, loss, gradient, hessian in sums.collect():
-        searches[name].advance(loss, np.array(gradient), np.reshape(hessian, (2, 2)))
+    terms = (_log_loss(slope * x + intercept), error * x, error, curvature * x * x, curvature * x, curvature)
+    sums = rows.join(models.where(search["open"]), MODEL).groupBy(MODEL).agg(F.array(*map(F.sum, terms)).alias("sums"))
+
+    loss, by_slope, by_intercept, xx, x1, ones = (F.col("sums")[index] for index in range(len(terms)))
+    determinant = F.greatest(xx * ones - x1 * x1, F.lit(1e-300))
+    step = (ones * by_slope - x1 * by_intercept) / determinant, (xx * by_intercept - x1 * by_slope) / determinant
+    promising = (by_slope * step[0] + by_intercept * step[1]) / 2 > TOLERANCE * loss
+    onward = _search((slope - step[0], intercept - step[1]), (slope, intercept), loss, promising)
+    best = search["best_slope"], search["best_intercept"]
+    back = _search(((slope + best[0]) / 2, (intercept + best[1]) / 2), best, search["loss"], F.lit(True))
+    moved = F.when(loss.isNull(), search).when(loss <= search["loss"], onward).otherwise(back)
+    return models.join(sums, MODEL, "left").withColumn("search", moved).drop("sums")
 
 
 def _log_loss(log_odds: Column) -> Column:
     wrong_way = log_odds * (1 - 2 * F.col(LABEL))
     return F.greatest(wrong_way, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_way)))
-
-
-def _result(model: Row, search: NewtonSearch | None) -> tuple:
-    if search is None:
-        return model[MODEL], model.row_count, None, None, model.log_loss, None
-    slope = search.point[0] / model.spread
-    intercept = search.point[1] - slope * model.centre
-    log_loss_after = min(search.loss / model.row_count, model.log_loss)
-    return model[MODEL], model.row_count, slope, intercept, model.log_loss, log_loss_after

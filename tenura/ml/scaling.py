@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, Encoding
-from tenura.session import shuffle_partitions
 from tenura.sources.parquet_files import write_parquet
 from tenura.sources.small_tables import small_table
 
+_MERGERS = 16
+
 
 @dataclass(frozen=True, eq=False)
 class Scaling:
@@ -25,13 +26,16 @@ class Scaling:
     def learn(cls, encoded: DataFrame, encoding: Encoding) -> "Scaling":
         """Learn from the vector `features`, in one pass."""
         width = len(encoding.features)
-        if width == 0 or encoded.isEmpty():
-            return cls(np.zeros(width), np.zeros(width))
         summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col(FEATURES))
-        # One task merges the partial summaries, so their number is tied to the size of the cluster.
-        count, *vectors = encoded.coalesce(shuffle_partitions(encoded.sparkSession)).agg(summary).first()[0]
-        mean, sample_variance, low, high = (vector.toArray() for vector in vectors)
-        deviation = np.sqrt(sample_variance * (count - 1) / count)
+        # The tasks' summaries are merged in two levels, the second of them here.
+        mergers = encoded.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger")
+        parts = [part for _, part in sorted(mergers.agg(summary).collect())] if width else []
+        if not parts:
+            return cls(np.zeros(width), np.zeros(width))
+        counts = np.array([part[0] for part in parts], float)
+        means, variances, lows, highs = (np.array([part[field].toArray() for part in parts]) for field in range(1, 5))
+        mean, low, high = counts @ means / counts.sum(), lows.min(axis=0), highs.max(axis=0)
+        deviation = np.sqrt(((counts - 1) @ variances + counts @ (means - mean) ** 2) / counts.sum())
         # Rounding must not give a constant column a tiny spread, which scaling would then blow up.
         return cls(np.where(low < high, mean, low), np.where(low < high, deviation, 0.0))
 

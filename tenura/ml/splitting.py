@@ -1,22 +1,18 @@
 """Stratified splits of exact sizes that depend on the rows alone, not on their order or their files.
 
-Within each label the rows are put in the order of a seeded hash of their key, and that order is cut at the
-wanted sizes. A subscriber's repeated rows thus stay on one side, unless they lie right on a cut.
-
-The table is never sorted. The leading bits of the hash divide the order into buckets, and one count per bucket
-tells the part of every row in a bucket without a cut. Only the few buckets with a cut are numbered row by row.
+Every row gets a seeded pseudo-random draw of its own, copies included. Within each label the rows are cut, in the order
+of their draws, at the wanted sizes. The table is never sorted: counts by the draws' leading bits narrow each cut down
+to a single draw.
 """
 
 import math
-import operator
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
@@ -27,43 +23,54 @@ from tenura.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
+DRAW = "split_draw"
 
-_BUCKET_BITS = 10
+# The rows of a key are numbered in one task up to this many, and slice by slice beyond it. The numbers are the same.
+ROWS_PER_WINDOW = 100_000
+_BITS_PER_PASS = 10
 
 # From the sizes of the classes 0 and 1 to, for each class, the number of its rows that come before each cut.
 CutRule = Callable[[int, int], Sequence[Sequence[int]]]
 
 
-def stratified_split(
-    labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, least_per_label: int = 0
-) -> DataFrame:
-    """Add `split`: 'test' for `test_share` of the rows, rounded up, and 'train' for the rest.
+@dataclass(frozen=True)
+class Split:
+    """How to hold rows out for testing.
 
-    The test rows have the table's share of label 1, to the nearest row.
+    With `by_subscriber`, the rows of one key and label stay on one side unless they lie right on the cut. That keeps
+    copies of a test row out of training, but a much repeated key then makes the two sides unlike each other.
     """
-    if not 0 < test_share < 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
 
-    def cuts(negatives: int, positives: int) -> list[list[int]]:
+    test_share: float = TEST_SHARE
+    seed: int = SEED
+    by_subscriber: bool = False
+
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1:
+            raise InvalidInputError(f"test_share must lie between 0 and 1, not {self.test_share}")
+
+    def test_sizes(self, negatives: int, positives: int) -> tuple[int, int]:
+        """`test_share` of the rows, rounded up, with the table's share of label 1 to the nearest row."""
         rows = negatives + positives
-        test_rows = math.ceil(Fraction(str(test_share)) * rows)
+        test_rows = math.ceil(Fraction(str(self.test_share)) * rows)
         test_positives = math.floor(Fraction(test_rows * positives, max(rows, 1)) + Fraction(1, 2))
-        return [[test_rows - test_positives], [test_positives]]
-
-    parted = _with_parts(labelled, cuts, seed, least_per_label)
-    return parted.withColumn("split", F.when(F.col("part") == 0, "test").otherwise("train")).drop("part")
+        return test_rows - test_positives, test_positives
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """A feature table, and its `rows` with label and split. Training and evaluation each derive the same one."""
+    """A feature table, and its `rows` with label, draw and split. The same `split` always derives the same one."""
 
     features: DataFrame
+    split: Split
     rows: DataFrame
+    train_sizes: tuple[int, int]
 
     @classmethod
-    def of(cls, features: DataFrame) -> "Holdout":
-        return cls(features, stratified_split(with_label(features), least_per_label=2))
+    def of(cls, features: DataFrame, split: Split = Split()) -> "Holdout":
+        rows, sizes = _with_split(with_label(features), split, least_per_label=2)
+        negatives, positives = (size - held for size, held in zip(sizes, split.test_sizes(*sizes), strict=True))
+        return cls(features, split, rows, (negatives, positives))
 
     @property
     def train(self) -> DataFrame:
@@ -74,7 +81,14 @@ class Holdout:
         return self.rows.where(F.col("split") == "test")
 
 
-def stratified_folds(labelled: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, by_subscriber: bool = False
+) -> DataFrame:
+    """Add `split`: 'test' for as many rows of each label as `Split.test_sizes` says, and 'train' for the rest."""
+    return _with_split(labelled, Split(test_share, seed, by_subscriber), least_per_label=0)[0].drop(DRAW)
+
+
+def stratified_folds(labelled: DataFrame, folds: int = 5, seed: int = SEED, keep_draws: bool = False) -> DataFrame:
     """Add `fold`, from 1. Folds differ by at most one row in size, and in their count of either label."""
     if folds < 2:
         raise ValueError(f"folds must be at least 2, not {folds}")
@@ -86,7 +100,29 @@ def stratified_folds(labelled: DataFrame, folds: int = 5, seed: int = SEED) -> D
         overall, of_positives = even_cuts(negatives + positives), even_cuts(positives)
         return [[cut - taken for cut, taken in zip(overall, of_positives, strict=True)], of_positives]
 
-    return _with_parts(labelled, cuts, seed, folds).withColumn("fold", F.col("part") + 1).drop("part")
+    parted, _ = _with_parts(with_draws(labelled, seed), "fold", cuts, folds)
+    rows = parted.withColumn("fold", F.col("fold") + 1)
+    return rows if keep_draws else rows.drop(DRAW)
+
+
+def with_draws(labelled: DataFrame, seed: int = SEED, by_subscriber: bool = False) -> DataFrame:
+    """Add a 64-bit draw, hashed from the key, the label and the row's number among those that share both.
+
+    Such rows are numbered in the order of their content, so which draws a key gets doesn't depend on other columns.
+    """
+    key_hash = F.xxhash64(F.lit(seed), KEY, LABEL)
+    keyed, content = labelled.withColumn(DRAW, key_hash), labelled.columns
+    number = F.row_number().over(Window.partitionBy(DRAW).orderBy(*content)).cast("long")
+    heavy = keyed.groupBy(DRAW).count().where(F.col("count") > ROWS_PER_WINDOW).select(DRAW)
+    if heavy.isEmpty():
+        numbered = keyed.withColumn("copy_no", number)
+    else:
+        heavy = materialize(heavy, "heavy-keys")
+        sliced = running_totals(keyed.join(heavy, DRAW, "left_semi"), [DRAW], content, {"copy_no": F.lit(1)})
+        numbered = keyed.join(heavy, DRAW, "left_anti").withColumn("copy_no", number)
+        numbered = numbered.unionByName(sliced.drop("copy_no_total"))
+    draw = F.shiftright(DRAW, 1) + F.col("copy_no") if by_subscriber else F.xxhash64(DRAW, "copy_no")
+    return numbered.select(*content, draw.alias(DRAW))
 
 
 def require_both_labels(negatives: int, positives: int, least: int) -> None:
@@ -96,45 +132,50 @@ def require_both_labels(negatives: int, positives: int, least: int) -> None:
         )
 
 
+def _with_split(labelled: DataFrame, split: Split, least_per_label: int) -> tuple[DataFrame, list[int]]:
+    drawn = with_draws(labelled, split.seed, split.by_subscriber)
+    parted, sizes = _with_parts(drawn, "split", lambda *both: [[n] for n in split.test_sizes(*both)], least_per_label)
+    return parted.withColumn("split", F.when(F.col("split") == 0, "test").otherwise("train")), sizes
+
+
 class _Cut(NamedTuple):
-    """A cut in one label's order, after `rows_before` rows of a bucket."""
+    """A cut in one label's order, after `rows_before` of the `rows` whose draws begin with the bits of `prefix`."""
 
     label: int
-    bucket: int
     rows_before: int
-
-    def is_in_bucket(self) -> Column:
-        return (F.col(LABEL) == self.label) & (F.col("bucket") == self.bucket)
-
-    def is_before_row(self) -> Column:
-        in_later_bucket = (F.col(LABEL) == self.label) & (F.col("bucket") > self.bucket)
-        return in_later_bucket | (self.is_in_bucket() & (F.col("place") > self.rows_before))
-
-
-def _with_parts(labelled: DataFrame, cut_rule: CutRule, seed: int, least_per_label: int) -> DataFrame:
-    """Add `part`: how many of its label's cuts lie before the row."""
-    key_hash = F.xxhash64(F.lit(seed), KEY)
-    bucketed = labelled.withColumn("bucket", F.shiftright(key_hash, 64 - _BUCKET_BITS))
-    # There are at most two labels times 2^_BUCKET_BITS counts.
-    counts = sorted(bucketed.groupBy(LABEL, "bucket").count().collect())
-    histograms = [{bucket: rows for own_label, bucket, rows in counts if own_label == label} for label in (0, 1)]
-    sizes = [sum(histogram.values()) for histogram in histograms]
+    prefix: int | None = None
+    rows: int | None = None
+
+    def narrowed(self, histogram: Sequence[Row], added_bits: int) -> "_Cut":
+        rows_before = self.rows_before
+        for label, prefix, rows in histogram:
+            if label == self.label and self.prefix in (None, prefix >> added_bits):
+                if rows_before <= rows:
+                    return _Cut(label, rows_before, prefix, rows)
+                rows_before -= rows
+        raise ValueError("A cut lies beyond the rows of its label")
+
+
+def _with_parts(drawn: DataFrame, name: str, cut_rule: CutRule, least_per_label: int) -> tuple[DataFrame, list[int]]:
+    """Add a column that counts the cuts of its label before each row. Also returns the sizes of the two classes."""
+    drawn = materialize(drawn, "draws")
+
+    def histogram_of(rows: DataFrame, shift: int) -> list[Row]:
+        return sorted(rows.groupBy(LABEL, F.shiftright(DRAW, shift)).count().collect())
+
+    # Every histogram has at most 2^_BITS_PER_PASS counts per label and cut.
+    shift = 64 - _BITS_PER_PASS
+    histogram = histogram_of(drawn, shift)
+    sizes = [sum(rows for own, _, rows in histogram if own == label) for label in (0, 1)]
     require_both_labels(*sizes, least_per_label)
-    cuts = [cut for label, own in enumerate(cut_rule(*sizes)) for cut in _locate(label, own, histograms[label])]
-
-    is_cut = reduce(operator.or_, (cut.is_in_bucket() for cut in cuts), F.lit(False))
-    order = [key_hash, KEY, F.xxhash64(F.to_json(F.struct(*labelled.columns)))]
-    numbered = running_totals(bucketed.where(is_cut), [LABEL, "bucket"], order, {"place": F.lit(1)})
-    numbered = materialize(numbered.select(*bucketed.columns, "place"), "cut-buckets")
-    rows = bucketed.where(~is_cut).unionByName(numbered, allowMissingColumns=True)
-    part = sum((cut.is_before_row().cast("long") for cut in cuts), F.lit(0))
-    return rows.select(*labelled.columns, part.alias("part"))
-
-
-def _locate(label: int, positions: Sequence[int], histogram: Mapping[int, int]) -> Iterator[_Cut]:
-    for rows_before in positions:
-        for bucket, rows in histogram.items():
-            if rows_before <= rows:
-                yield _Cut(label, bucket, rows_before)
-                break
-            rows_before -= rows
+    wanted = [_Cut(label, rows_before) for label, own in enumerate(cut_rule(*sizes)) for rows_before in own]
+    cuts = [cut.narrowed(histogram, 0) for cut in wanted if cut.rows_before]
+    while cuts and shift:
+        bits = shift if max(cut.rows for cut in cuts) <= 2**_BITS_PER_PASS else min(shift, _BITS_PER_PASS)
+        undecided = drawn.where(F.shiftright(DRAW, shift).isin([cut.prefix for cut in cuts]))
+        histogram = histogram_of(undecided, shift - bits)
+        cuts, shift = [cut.narrowed(histogram, bits) for cut in cuts], shift - bits
+
+    passed = [F.col(LABEL) == cut.label for cut in wanted if not cut.rows_before]
+    passed += [(F.col(LABEL) == cut.label) & (F.col(DRAW) > cut.prefix) for cut in cuts]
+    return drawn.withColumn(name, sum((is_passed.cast("long") for is_passed in passed), F.lit(0))), sizes

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.ml.encoding import Encoding
-from tenura.ml.splitting import require_both_labels
+from tenura.ml.splitting import Holdout, require_both_labels
 from tenura.schema import LABEL
 from tenura.sources.filesystem import input_file_count
 
@@ -32,12 +32,19 @@ class TrainingSet:
         require_both_labels(negatives, positives, least=1)
         return cls(labelled, encoding, negatives, positives)
 
+    @classmethod
+    def held_in(cls, holdout: Holdout, encoding: Encoding) -> "TrainingSet":
+        """The training rows of a holdout, whose labels the split has counted already."""
+        require_both_labels(*holdout.train_sizes, least=1)
+        return cls(holdout.train, encoding, *holdout.train_sizes)
+
     @property
     def size(self) -> int:
         return self.negatives + self.positives
 
     @property
     def tasks(self) -> int:
+        """For fits whose result doesn't depend on the partitioning."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(min(cores, math.ceil(self.size / _FEWEST_ROWS_PER_TASK)), math.ceil(self.size / _MOST_ROWS_PER_TASK))
 

@@ -1,13 +1,14 @@
 """From the stored tables to features, saved models, their evaluation and the scored export."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
 from tenura.functions.outcomes import DEFAULT_THRESHOLD
-from tenura.ml.encoding import Encoding
+from tenura.ml.encoding import Encoding, model_inputs
 from tenura.ml.models import (
     LOGISTIC_REGRESSION,
     MODEL_TYPES,
@@ -19,24 +20,28 @@ from tenura.ml.models import (
     top_features,
     with_predictions,
 )
-from tenura.ml.splitting import Holdout
+from tenura.ml.splitting import Holdout, Split
 from tenura.ml.training import TrainingSet
 from tenura.operators import evaluation
 from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.operators.reshape import stack
 from tenura.operators.roc import roc_curve
+from tenura.operators.snapshots import monthly_snapshots
 from tenura.operators.tables import SubscriberTables
-from tenura.schema import ATTRIBUTES, KEY, MODEL, require_columns
+from tenura.schema import ATTRIBUTES, INPUT_SCHEMAS, KEY, MODEL, require_columns
 from tenura.session import map_concurrently
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import scratch_scope, staged
 from tenura.sources.store import Draft, Output, Store
 
 FEATURE_TABLE = Output("tables/features", "features")
 FEATURE_EXPORT = Output("exports/features", "features")
+SNAPSHOTS = Output("tables/monthly_snapshots", "backtest")
 
 MODELS = {name: Output(f"models/{name}", "train") for name in MODEL_TYPES}
 TRAINING_METRICS = Output("reports/training_metrics", "train")
+IN_SERVICE = "in_service"
+SERVING_MODEL = Output(f"models/{IN_SERVICE}", "promote")
 
 TEST_SCORES = Output("evaluation/test_scores", "evaluate")
 TEST_METRICS = Output("evaluation/metrics", "evaluate")
@@ -50,58 +55,88 @@ DASHBOARD_EXPORT = Output("exports/dashboard_scores", "export")
 EXTRACT_SCORES = Output("tables/extract_scores", "score")
 
 
-def build_features(store: Store, tables: SubscriberTables, csv_copy: bool = True) -> DataFrame:
-    """Join the tables, derive the features, and store the result, by default with a CSV copy."""
+def build_features(
+    store: Store, tables: SubscriberTables, csv_copy: bool = True, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Join the tables, derive the features and any `extra` columns, and store that, by default with a CSV copy."""
     with store.update() as draft:
-        features = draft.write(FEATURE_TABLE, with_features(tables.joined()))
+        features = draft.write(FEATURE_TABLE, with_features(tables.joined()).withColumns(dict(extra or {})))
         if csv_copy:
             draft.export(FEATURE_EXPORT, features)
     return features
 
 
-def train_models(store: Store, trainers: Mapping[str, Trainer] = TRAINERS) -> DataFrame:
-    """Fit the models on four fifths of the stored feature table, save them, and return their metrics on the rest."""
-    holdout = Holdout.of(store.read(FEATURE_TABLE))
+@scratch_scope()
+def build_snapshots(store: Store, feed: DataFrame) -> DataFrame:
+    """Store the `monthly_snapshots` that the feed makes of the stored feature table, in place of the earlier ones."""
+    require_columns(feed, INPUT_SCHEMAS["subscriber_feed"].names, "The feed")
     with store.update() as draft:
-        models = fit_and_save(draft, holdout, trainers)
-        feature_count = len(next(iter(models.values())).encoding.features)
-        metrics = evaluation.measure(materialize(score_with_each(models, holdout.test), "test-scores")).select(
-            MODEL,
-            (holdout.features.count() - F.col("row_count")).alias("train_rows"),
-            F.col("row_count").alias("test_rows"),
-            F.lit(feature_count).cast("long").alias("feature_count"),
-            *evaluation.BINARY_METRICS,
-        )
-        return draft.write(TRAINING_METRICS, metrics)
+        return draft.write(SNAPSHOTS, monthly_snapshots(store.read(FEATURE_TABLE), feed))
 
 
-def fit_and_save(draft: Draft, holdout: Holdout, trainers: Mapping[str, Trainer] = TRAINERS) -> dict[str, ChurnModel]:
-    """Fit the models and save each with its encoding and scaling.
-
-    The levels of the text inputs are learned from all rows; scaling and fitting see the training rows only.
+@scratch_scope()
+def train_models(
+    store: Store,
+    trainers: Mapping[str, Trainer] = TRAINERS,
+    split: Split = Split(),
+    inputs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Fit the models on the stored feature table's training rows, save them, and return their metrics on the rest."""
+    holdout = Holdout.of(store.read(FEATURE_TABLE), split)
+    with store.update() as draft:
+        models = fit_and_save(draft, holdout, trainers, inputs)
+        feature_count = len(next(iter(models.values())).encoding.features)
+        with staged(score_with_each(models, holdout.test), "test-scores") as scored:
+            metrics = evaluation.measure(scored).select(
+                MODEL,
+                F.lit(sum(holdout.train_sizes)).cast("long").alias("train_rows"),
+                F.col("row_count").alias("test_rows"),
+                F.lit(feature_count).cast("long").alias("feature_count"),
+                *evaluation.BINARY_METRICS,
+            )
+            return draft.write(TRAINING_METRICS, metrics)
+
+
+def fit_and_save(
+    draft: Draft, holdout: Holdout, trainers: Mapping[str, Trainer] = TRAINERS, inputs: Sequence[str] | None = None
+) -> dict[str, ChurnModel]:
+    """Fit the models and save each with its encoding, its scaling and the settings of the split.
+
+    The `inputs` are by default all columns but the key and the outcome. The levels of the text inputs are learned from
+    all rows; scaling and fitting see the training rows only.
     """
-    spark = holdout.features.sparkSession
-    models = fit_models(TrainingSet.of(holdout.train, Encoding.learn(holdout.features)), trainers)
-    map_concurrently(spark, lambda name: models[name].save(spark, draft.folder(MODELS[name])), models)
+    features = holdout.features
+    encoding = Encoding.learn(features, *model_inputs(features if inputs is None else features.select(*inputs)))
+    models = fit_models(TrainingSet.held_in(holdout, encoding), trainers)
+
+    def save(name: str) -> None:
+        models[name].save(features.sparkSession, draft.folder(MODELS[name], split=asdict(holdout.split)))
+
+    map_concurrently(features.sparkSession, save, models)
     return models
 
 
 def saved_model(store: Store, name: str = LOGISTIC_REGRESSION) -> ChurnModel:
-    """A model of the last finished training, from its files alone; an error if there is none."""
-    return MODEL_TYPES[name].load(store.spark, store.location(MODELS[name]))
+    """A model of the last finished training, or the one 'in_service', from its files; an error if there is none."""
+    output = SERVING_MODEL if name == IN_SERVICE else MODELS[name]
+    return MODEL_TYPES[store.entry(output).get("kind", name)].load(store.spark, store.location(output))
 
 
+@scratch_scope()
 def evaluate_models(store: Store) -> DataFrame:
-    """Reload both models and compare them on the rows that training held out. Nothing is fitted again.
+    """Reload both models and compare them on the rows that their saved settings hold out. Nothing is fitted again.
 
     Stores their metrics, confusion matrices, classification reports, ROC curves and most influential features,
     and returns one row per model and actual class.
     """
-    trained = min(store.entry(output)["version"] for output in MODELS.values())
-    if store.entry(FEATURE_TABLE)["version"] > trained:
+    trained = [store.entry(output) for output in MODELS.values()]
+    if store.entry(FEATURE_TABLE)["version"] > min(entry["version"] for entry in trained):
         raise InvalidInputError("The feature table has changed, so its held-out rows have too: run 'train' first")
+    split = trained[0].get("split")
+    if split is None or any(entry.get("split") != split for entry in trained):
+        raise InvalidInputError("The saved models have no held-out rows in common: run 'train' first")
     models = {name: saved_model(store, name) for name in MODELS}
-    held_out = Holdout.of(store.read(FEATURE_TABLE)).test
+    held_out = Holdout.of(store.read(FEATURE_TABLE), Split(**split)).test
 
     with store.update() as draft:
         scored = draft.write(TEST_SCORES, score_with_each(models, held_out))

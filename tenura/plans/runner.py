@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from tenura.errors import MissingInputError
 from tenura.functions.outcomes import DEFAULT_THRESHOLD, require_threshold
 from tenura.ml.forest import MAX_DEPTH, TREES, ForestModel
 from tenura.ml.models import LOGISTIC_REGRESSION, RANDOM_FOREST, TRAINERS, Trainer
+from tenura.ml.splitting import SEED, TEST_SHARE, Split
 from tenura.plans import loading, modelling, reporting
 from tenura.plans.loading import Source, stored_tables
 from tenura.sources.filesystem import require_path
@@ -32,9 +33,16 @@ class Settings:
     scoring_model: str = LOGISTIC_REGRESSION
     trees: int = TREES
     max_depth: int = MAX_DEPTH
+    test_share: float = TEST_SHARE
+    seed: int = SEED
 
     def __post_init__(self) -> None:
         require_threshold(self.threshold)
+        Split(self.test_share)
+
+    @property
+    def split(self) -> Split:
+        return Split(self.test_share, self.seed)
 
     @property
     def trainers(self) -> dict[str, Trainer]:
@@ -73,7 +81,7 @@ PHASES = {
     "train": Phase(
         reads=(modelling.FEATURE_TABLE,),
         writes=tuple(modelling.MODELS.values()),
-        run=lambda store, settings: modelling.train_models(store, settings.trainers),
+        run=lambda store, settings: modelling.train_models(store, settings.trainers, settings.split),
     ),
     "evaluate": Phase(
         reads=(modelling.FEATURE_TABLE, *modelling.MODELS.values()),
@@ -131,8 +139,19 @@ def resume(store: Store, phases: Collection[str] = tuple(PHASES)) -> list[str]:
 def run_phase(store: Store, name: str, **overrides: object) -> None:
     """Run one phase on what the earlier ones stored, with the run's settings except for `overrides`.
 
-    If something is missing, the error names the phase to run first.
+    If something is missing or out of date, the error names the phase to run first.
     """
+    _require_current(store.manifest(), PHASES[name].reads)
     recorded = store.entry(RUN)["settings"] if store.has(RUN) else {}
     logger.info("Running phase '%s'", name)
     PHASES[name].run(store, Settings(**(recorded | overrides)))
+
+
+def _require_current(manifest: Mapping[str, dict], outputs: Iterable[Output]) -> None:
+    """Fail at the earliest phase behind `outputs` that has not run since one of its own inputs changed."""
+    for output in outputs:
+        if output.name in manifest and output.phase in PHASES:
+            sources = [source for source in PHASES[output.phase].reads if source.name in manifest]
+            _require_current(manifest, sources)
+            if any(manifest[source.name]["version"] > manifest[output.name]["version"] for source in sources):
+                raise MissingInputError(f"{output.name} is out of date: run '{output.phase}' first")

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.outcomes import DEFAULT_THRESHOLD
-from tenura.ml import experiments, importance, reasons
+from tenura.ml import experiments, importance, oversampling, reasons
 from tenura.ml.encoding import Encoding, with_label
 from tenura.ml.forest import ForestModel
 from tenura.ml.logistic import LogisticModel
-from tenura.ml.models import TRAINERS, top_features, with_scores
-from tenura.ml.splitting import Holdout
+from tenura.ml.models import LOGISTIC_REGRESSION, RANDOM_FOREST, TRAINERS, top_features, with_scores
+from tenura.ml.splitting import Holdout, Split
 from tenura.ml.training import TrainingSet
 from tenura.operators import significance
-from tenura.operators.reshape import as_rows
-from tenura.plans import dashboards, modelling, runner
+from tenura.operators.evaluation import binary_metrics
+from tenura.operators.reshape import as_rows, stack
+from tenura.plans import dashboards, loading, modelling, promotion, runner
 from tenura.plans.loading import Source
-from tenura.queries.common import featured_store, fresh_store, trained_store
+from tenura.queries.common import featured_store, fresh_store, read_subscribers, trained_store
 from tenura.schema import KEY, LABEL, MODEL, SCORE
-from tenura.sources.parquet_files import read_parquet, table_path
+from tenura.sources.parquet_files import read_parquet, read_table, table_path
+from tenura.sources.store import Output
+
+SMOTE_METRICS = Output("reports/smote_metrics", "train_with_smote")
 
 
 def run_all_phases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +127,56 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.cross_validate(_stored_features(spark, data_dir))
 
 
+def custom_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on two more columns with a quarter held out under seed 7, and evaluate the reloaded models."""
+    tenure, store = F.col("tenure"), fresh_store(spark)
+    own_columns = {
+        "log_tenure": F.when(tenure >= 0, F.log1p(tenure)),
+        "segment": F.concat("contract", F.lit("|"), "internet_service"),
+    }
+    modelling.build_features(store, read_subscribers(spark, data_dir), csv_copy=False, extra=own_columns)
+    trained = modelling.train_models(store, split=Split(test_share=0.25, seed=7))
+    modelling.evaluate_models(store)
+    saved = {name: modelling.saved_model(store, name) for name in TRAINERS}
+    ranked = {name: top_features(spark, model, len(model.encoding.features)) for name, model in saved.items()}
+    before = trained.select(MODEL, "train_rows", F.col("roc_auc").alias("roc_auc_before_saving"))
+    sizes = {"row_count": "test_rows", "positives": "test_churned"}
+    after = store.read(modelling.TEST_METRICS).withColumnsRenamed(sizes)
+    figures = ("train_rows", "test_rows", "test_churned", "roc_auc_before_saving", "roc_auc")
+    return stack(ranked, MODEL).join(before, MODEL).join(after, MODEL).select(MODEL, "feature", "importance", *figures)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the newest extract, and score it with the best of the new models and the one in service."""
+    store = trained_store(spark, data_dir)
+    loading.load(store, Source(table_path(data_dir, "subscriber_extract"), "extract"))
+    modelling.build_features(store, loading.stored_tables(store))
+    probabilities = {
+        promotion.INCUMBENT: "incumbent_probability",
+        LOGISTIC_REGRESSION: "logistic_probability",
+        RANDOM_FOREST: "forest_probability",
+    }
+    scored = promotion.retrain_and_promote(store).withColumnsRenamed(probabilities)
+    outcome = ("promoted_model", "churn_probability", "predicted_churn")
+    return scored.select(KEY, LABEL, "split", *probabilities.values(), *outcome)
+
+
+def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how well a logistic regression trained on earlier months foresees who leaves."""
+    feed = read_table(spark, data_dir, "subscriber_feed")
+    return experiments.backtest(modelling.build_snapshots(featured_store(spark, data_dir), feed))
+
+
+def train_with_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's probability from a regression on training rows balanced by SMOTE. Its test metrics are stored."""
+    store = featured_store(spark, data_dir)
+    features = store.read(modelling.FEATURE_TABLE)
+    scored = oversampling.score_with_smote(Holdout.of(features), Encoding.learn(features))
+    with store.update() as draft:
+        draft.write(SMOTE_METRICS, binary_metrics(scored.where(F.col("split") == "test"), ["split"]))
+    return scored.withColumnRenamed(SCORE, "probability")
+
+
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured_store(spark, data_dir).read(modelling.FEATURE_TABLE)
 
@@ -135,4 +189,4 @@ def _logistic_on_all_rows(spark: SparkSession, data_dir: str) -> LogisticModel:
 def _forest_on_training_rows(spark: SparkSession, data_dir: str) -> tuple[Holdout, ForestModel]:
     features = _stored_features(spark, data_dir)
     holdout = Holdout.of(features)
-    return holdout, ForestModel.fit(TrainingSet.of(holdout.train, Encoding.learn(features)))
+    return holdout, ForestModel.fit(TrainingSet.held_in(holdout, Encoding.learn(features)))

@@ -6,12 +6,21 @@ from tenura.ml import encoding, splitting
 from tenura.ml.encoding import NUMERIC_INPUTS, TEXT_INPUTS, Encoding, with_label
 from tenura.ml.scaling import Scaling
 from tenura.operators.features import tenure_bucket
+from tenura.operators.joins import join_on_key
 from tenura.operators.tables import SubscriberTables
 from tenura.plans import modelling, updating
-from tenura.queries.common import LATEST_CHANGES, features_sql, fresh_store, read_features, read_subscribers
+from tenura.queries.common import (
+    LATEST_CHANGES,
+    cleaned_sql,
+    featured_store,
+    features_sql,
+    fresh_store,
+    read_features,
+    read_subscribers,
+)
 from tenura.schema import KEY, LABEL, RECORD_COLUMNS
 from tenura.sources.parquet_files import read_table
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import materialize, staged
 from tenura.sources.store import Output
 
 VOCABULARY = Output("preparation/vocabulary", "one_hot_vocabulary")
@@ -115,5 +124,31 @@ FROM cells JOIN statistics USING (position) GROUP BY row_no, customer_id, label"
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable 80/20 division into training and test rows that keeps the churn share."""
-    labels = with_label(read_subscribers(spark, data_dir).joined()).select(KEY, LABEL)
-    return splitting.stratified_split(materialize(labels, "labels"))
+    customers, services, billing = read_subscribers(spark, data_dir)
+    labels = join_on_key([with_label(customers).select(KEY, LABEL), services.select(KEY), billing.select(KEY)])
+    with staged(labels, "labels") as labels:
+        return splitting.stratified_split(labels)
+
+
+def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what was known of each present subscriber at the start of each month, and whether they then churned."""
+    return modelling.build_snapshots(featured_store(spark, data_dir), read_table(spark, data_dir, "subscriber_feed"))
+
+
+MONTHLY_SNAPSHOTS_SQL = f"""
+WITH changes AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(changed_at)))::DATE AS month,
+           make_timestamp(epoch_us(greatest(changed_at, received_at))) AS known_at
+    FROM {cleaned_sql("subscriber_feed")}),
+months AS (SELECT DISTINCT month AS snapshot_date FROM changes),
+latest AS (
+    FROM months JOIN changes ON known_at < snapshot_date WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, customer_id ORDER BY changed_at DESC, change_id DESC) = 1),
+records AS (SELECT snapshot_date, {", ".join(RECORD_COLUMNS)} FROM latest WHERE op <> 'delete'),
+losses AS (
+    SELECT DISTINCT month AS snapshot_date, customer_id, 1 AS lost FROM changes WHERE op <> 'delete' AND churn = 'Yes')
+SELECT * EXCLUDE (churn, lost), coalesce(lost, 0)::BIGINT AS label
+FROM (FROM (FROM months, {features_sql()}) ANTI JOIN latest USING (snapshot_date, customer_id)
+      UNION ALL BY NAME FROM {features_sql("records")})
+LEFT JOIN losses USING (snapshot_date, customer_id)
+WHERE churn IS DISTINCT FROM 'Yes'"""

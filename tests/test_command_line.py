@@ -15,6 +15,7 @@ from tests.comparison import pairwise_auc
 from tests.made_up import rows_of
 
 SMALL_FOREST = ["--trees", "20", "--max-depth", "5"]
+OWN_SPLIT = ["--test-share", "0.25", "--seed", "7"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,8 @@ def finished(spark, sample_dir, tmp_path_factory):
     lines = pd.read_parquet(table_path(sample_dir, "extract_lines")).sort_values("line_no")
     for name, own in lines.groupby("file_name"):
         (files / name).write_text("\n".join(own.line_text) + "\n", encoding="utf-8")
-    assert cli.main(["run", "--input", str(files), "--store", root, *SMALL_FOREST, "--phases", "load"], spark) == 0
+    settings = [*SMALL_FOREST, *OWN_SPLIT]
+    assert cli.main(["run", "--input", str(files), "--store", root, *settings, "--phases", "load"], spark) == 0
     assert cli.main(["resume", "--store", root], spark) == 0
     return Store(spark, root)
 
@@ -63,7 +65,7 @@ def test_the_export_is_readable_calibrated_and_better_than_tenure(finished):
 def test_evaluation_repeats_what_training_reported(finished):
     trained = finished.read(modelling.TRAINING_METRICS)
     rows = finished.read(modelling.FEATURE_TABLE).count()
-    assert {(row.train_rows + row.test_rows, row.test_rows) for row in trained.collect()} == {(rows, -(-rows // 5))}
+    assert {(row.train_rows + row.test_rows, row.test_rows) for row in trained.collect()} == {(rows, -(-rows // 4))}
 
     figures = ["model_name", "precision", "recall", "f1", "roc_auc"]
     classes = modelling.evaluate_models(finished)

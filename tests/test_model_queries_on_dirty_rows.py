@@ -14,6 +14,9 @@ from tests.comparison import assert_matches_sql, exact_logistic_fit, pairwise_au
 
 NAMES = (
     "run_all_phases",
+    "retrain_and_promote",
+    "custom_training_run",
+    "train_with_smote",
     "cross_validate_models",
     "evaluate_saved_models",
     "permutation_importance",
@@ -58,7 +61,7 @@ def test_training_reports_the_forests_own_held_out_predictions(results, trained,
 def test_evaluation_and_importance_start_from_the_areas_of_training(results, trained):
     evaluated = results["evaluate_saved_models"].select("model_name", "roc_auc")
     intact = results["permutation_importance"].selectExpr("model_name", "roc_auc + auc_drop")
-    assert (evaluated.count(), intact.count()) == (4, 22)
+    assert (evaluated.count(), intact.count()) == (4, 2 * 19)
     for name, area in evaluated.union(intact).collect():
         assert area == pytest.approx(trained.roc_auc[name])
 
@@ -110,3 +113,41 @@ def test_logged_models_are_recalibrated_and_bootstrapped_where_both_classes_occu
     assert dict(intervals.select("model_name", "roc_auc").collect()) == pytest.approx(with_both_classes)
     improved = results["recalibrate_scores"].selectExpr("model_name", "log_loss_after < log_loss_before")
     assert dict(improved.collect()) == dict.fromkeys(exact) | dict.fromkeys(with_both_classes, True)
+
+
+def test_a_custom_run_learns_from_added_columns_and_is_evaluated_on_its_own_split(results, matrix):
+    run = results["custom_training_run"].toPandas()
+    for _, own in run.groupby("model_name"):
+        assert {"log_tenure", "segment_Two year|DSL", "tenure"} <= set(own.feature)
+    assert set(run.test_rows) == {math.ceil(len(matrix) / 4)}
+    assert set(run.train_rows + run.test_rows) == {len(matrix)}
+    assert run.roc_auc.tolist() == run.roc_auc_before_saving.tolist()
+    assert run.importance[run.model_name == "random_forest"].sum() == pytest.approx(1)
+
+
+def test_the_model_with_the_best_held_out_area_is_promoted(results):
+    scored = results["retrain_and_promote"].toPandas()
+    held_out = scored[scored.split == "test"]
+    columns = {"incumbent": "incumbent", "logistic_regression": "logistic", "random_forest": "forest"}
+    best = max(columns, key=lambda name: pairwise_auc(held_out.label, held_out[f"{columns[name]}_probability"]))
+    assert set(scored.promoted_model) == {best}
+    assert scored.churn_probability.tolist() == pytest.approx(scored[f"{columns[best]}_probability"], abs=0.0000501)
+    assert scored.notna().all(axis=None)
+
+
+def test_synthetic_rows_lie_between_near_training_rows_and_balance_the_fit(results, matrix):
+    rows = results["train_with_smote"].toPandas()
+    train, synthetic, fitted = rows[rows.split == "train"], rows[rows.split == "synthetic"], rows[rows.split != "test"]
+    assert len(rows) - len(synthetic) == len(matrix)
+    assert len(synthetic) > 0 and fitted.label.mean() == 0.5
+
+    rarer, spread = train[train.label == synthetic.label.iloc[0]], np.stack(train.features).std(axis=0)
+    values = np.stack(rarer.features)
+    gaps = np.linalg.norm((values[:, None] - values) / np.where(spread > 0, spread, 1), axis=2)
+    is_near = gaps <= np.sort(gaps, axis=1)[:, [5]] + 1e-9
+    for row in synthetic.itertuples():
+        is_named = np.outer(rarer.customer_id == row.customer_id, rarer.customer_id == row.neighbour_id)
+        ends = values[np.argwhere(is_near & is_named)]
+        assert any(np.allclose(abs(a - row.features) + abs(b - row.features), abs(a - b)) for a, b in ends)
+    _, exact = exact_logistic_fit(np.stack(fitted.features), fitted.label.to_numpy())
+    assert fitted.probability.tolist() == pytest.approx(exact, abs=1e-6)

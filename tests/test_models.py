@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tenura.errors import InvalidInputError, MissingInputError
+from tenura.errors import InvalidInputError, MissingInputError, TenuraError
 from tenura.ml import encoding as encoding_module
-from tenura.ml import experiments
+from tenura.ml import experiments, logistic_fit
 from tenura.ml.encoding import Encoding, vocabulary, with_label
 from tenura.ml.forest import ForestModel
 from tenura.ml.importance import permutation_importance
@@ -16,9 +16,12 @@ from tenura.ml.logistic import LogisticModel
 from tenura.ml.models import fit_models, top_features, with_predictions, with_scores
 from tenura.ml.newton import NewtonSearch
 from tenura.ml.reasons import risk_reasons
+from tenura.ml.splitting import Holdout
 from tenura.ml.training import TrainingSet
 from tenura.operators.features import with_features
+from tenura.plans import modelling
 from tenura.queries.preparation import DESIGN_MATRIX_SQL, build_feature_table
+from tenura.schema import ATTRIBUTES
 from tests.comparison import exact_logistic_fit, run_sql
 from tests.made_up import flat_table, record, rows_of
 
@@ -72,8 +75,42 @@ def test_a_wide_encoding_changes_no_result(features, training, models, exact_sol
 
     assert sorted(narrow.encoding.design_matrix(features).collect()) == sorted(narrow_matrix.collect())
     wide = LogisticModel.fit(training)
-    assert [*wide.coefficients, wide.intercept] == pytest.approx(exact_solution, abs=1e-3)
-    assert wide.score(narrow_scores).agg(F.max(F.abs(F.col("score") - F.col("narrow")))).first()[0] < 1e-3
+    assert [*wide.coefficients, wide.intercept] == pytest.approx(exact_solution, abs=1e-7)
+    assert wide.score(narrow_scores).agg(F.max(F.abs(F.col("score") - F.col("narrow")))).first()[0] < 1e-7
+
+
+def test_levels_outside_the_dense_part_of_the_hessian_reach_the_same_minimum(training, exact_solution, monkeypatch):
+    monkeypatch.setattr(logistic_fit, "COMMON_DUMMIES", 30)
+    model = LogisticModel.fit(training)
+    assert [*model.coefficients, model.intercept] == pytest.approx(exact_solution, abs=1e-4)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(training):
+    with pytest.raises(TenuraError, match="not converged"):
+        LogisticModel.fit(training, max_iterations=1)
+
+
+def test_there_is_no_limit_on_the_number_of_levels(spark):
+    notes = spark.range(250_002).select(F.col("id").cast("string").alias("note"))
+    assert len(Encoding.learn(notes, [], ["note"]).features) == 250_001
+
+
+def test_model_inputs_are_all_columns_but_key_and_outcome(features):
+    assert encoding_module.model_inputs(features) == ([*encoding_module.NUMERIC_INPUTS], [*encoding_module.TEXT_INPUTS])
+    with pytest.raises(InvalidInputError, match="since"):
+        encoding_module.model_inputs(features.withColumn("since", F.current_date()))
+
+
+def test_held_out_rows_reach_neither_scaling_nor_fitting(features, store):
+    holdout = Holdout.of(features)
+    spoiled_charge = F.when(F.col("split") == "test", 1e6).otherwise(F.col("monthly_charges"))
+    saved = []
+    for rows in (holdout.rows, holdout.rows.withColumn("monthly_charges", spoiled_charge)):
+        with store.update() as draft:
+            modelling.fit_and_save(draft, replace(holdout, rows=rows), {"logistic_regression": LogisticModel.fit})
+        model = modelling.saved_model(store)
+        saved.append([*model.coefficients, *model.scaling.mean, *model.scaling.scale])
+    assert saved[0] == pytest.approx(saved[1], abs=1e-9)
 
 
 def test_constant_identical_and_separating_features_get_finite_coefficients(spark):
@@ -121,6 +158,27 @@ def test_the_forest_does_not_depend_on_how_its_rows_are_stored(features, trainin
     assert with_scores({"first": forest, "second": again}, features).where("first <> second").isEmpty()
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    columns = ("string(id) AS customer_id", "id % 70 AS tenure", "bigint(id % 9 < id % 7) AS label")
+    rows = spark.range(20_000).selectExpr(*columns)
+    training, forests = TrainingSet.of(rows, Encoding(("tenure",), {})), {}
+    for name, cores in (("on_two", 2), ("on_four", 4)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forests[name] = ForestModel.fit(training, trees=3, max_depth=2)
+    assert with_scores(forests, rows).where("on_two <> on_four").isEmpty()
+
+
+def test_the_default_forest_draws_every_copy_of_a_row_on_its_own(spark):
+    rows = spark.range(2000).selectExpr(
+        "if(id < 900, 'copied', string(id)) AS customer_id",
+        "if(id < 900, 0, id % 70 + 1) AS tenure",
+        "bigint(id < 900) AS label",
+    )
+    model = ForestModel.fit(TrainingSet.of(rows, Encoding(("tenure",), {})))
+    assert (model.forest.getNumTrees, model.forest.getSeed(), model.forest.getBootstrap()) == (200, 42, True)
+    assert model.score(rows).agg(F.avg("score")).first()[0] == pytest.approx(0.45, abs=0.02)
+
+
 def test_a_fitted_forest_scores_in_a_session_that_has_used_observations(spark, features, models):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert models["random_forest"].score(features).agg(F.max("score")).first()[0] <= 1
@@ -169,7 +227,7 @@ def test_reasons_are_the_largest_increases_in_log_odds(features, models):
     for key, own in reasons.groupby("customer_id"):
         candidates = all_reasons[all_reasons.customer_id == key]
         assert own.log_odds_added.tolist() == candidates.log_odds_added.nlargest(3).tolist()
-    assert not {"tenure_bucket", "is_month_to_month", "has_internet"} & set(all_reasons.attribute)
+    assert not {"tenure_bucket", "is_month_to_month", "has_internet", "num_services"} & set(all_reasons.attribute)
 
     male = [feature.name for feature in model.encoding.features].index("gender_Male")
     for row in all_reasons[all_reasons.attribute == "gender"].itertuples():
@@ -183,6 +241,7 @@ def test_swapping_an_attribute_costs_exactly_what_the_model_gets_from_it(spark):
     # The model sees tenure only through a derived feature, which separates the classes perfectly.
     model = experiments.fit_on_attributes(rows, ["tenure_bucket"])
     drops = {row.attribute: row.auc_drop for row in permutation_importance({"model": model}, rows).collect()}
+    assert set(drops) == set(ATTRIBUTES)
     assert drops.pop("tenure") == pytest.approx(0.5, abs=0.08)
     assert set(drops.values()) == {0.0}
 

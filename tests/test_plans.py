@@ -1,22 +1,24 @@
 import csv
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError, MissingInputError
-from tenura.plans import loading, modelling, reporting, runner, updating
+from tenura.ml.logistic import LogisticModel
+from tenura.plans import loading, modelling, promotion, reporting, runner, updating
 from tenura.plans.loading import Source
 from tenura.queries.common import read_subscribers
 from tenura.queries.loading import MERGE_FEED_INTO_TABLES_SQL
 from tenura.queries.preparation import REFRESH_FEATURE_TABLE_SQL
 from tenura.schema import RECORD_COLUMNS
+from tenura.sources.csv_files import read_lines
 from tenura.sources.parquet_files import read_table, table_path
 from tenura.sources.store import Draft, Store
 from tests.comparison import assert_matches_sql
-from tests.made_up import normalized_tables, record, rows_of
+from tests.made_up import dirty_tables, normalized_tables, record, rows_of
 
 
 class Stop(BaseException):
@@ -40,6 +42,76 @@ def test_loading_files_replaces_the_last_load_and_reports_sizes(spark, store, tm
     assert "tables/billing: 2 rows, 3 columns" in caplog.messages
 
 
+def test_files_load_as_their_numbered_lines_do(spark, store, tmp_path):
+    files = defaultdict(list)
+    for line in sorted(dirty_tables()["extract_lines"], key=lambda line: line["line_no"]):
+        files[line["file_name"]].append(line["line_text"])
+    # A header that comes again further down is a record.
+    files["plain.csv"].append(files["plain.csv"][0])
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+
+    def loaded():
+        return rows_of(loading.stored_tables(store).stacked()), rows_of(store.read(loading.REJECTED_LINES))
+
+    loading.load_lines(store, read_lines(spark, str(tmp_path / "*.csv")))
+    expected = loaded()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        loading.load_files(store, str(tmp_path / "*.csv"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert loaded() == expected
+
+
+def test_a_reload_discards_the_earlier_load_and_outdates_what_was_built_on_it(spark, store, monkeypatch):
+    loading.load_tables(store, normalized_tables(spark, [record(customer_id="earlier")]))
+    modelling.build_features(store, loading.stored_tables(store), csv_copy=False)
+    earlier = [Path(store.location(table)) for table in loading.TABLES]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Store, "publish", stop)
+        loading.load_tables(store, normalized_tables(spark, [record()]))
+    assert {row.customer_id for row in loading.stored_tables(store).stacked().collect()} == {"earlier"}
+
+    loading.load_tables(store, normalized_tables(spark, [record()]))
+    assert not any(folder.exists() for folder in earlier)
+    with pytest.raises(MissingInputError, match="out of date: run 'features' first"):
+        runner.run_phase(store, "train")
+
+
+def test_the_tables_of_an_earlier_run_are_named_but_not_removed(spark, store, monkeypatch, caplog):
+    loading.load_tables(store, normalized_tables(spark, [record(customer_id="earlier")]))
+    earlier = [store.location(table) for table in loading.TABLES]
+    monkeypatch.setattr("tenura.sources.store._own_tables", set())
+    loading.load_tables(store, normalized_tables(spark, [record()]))
+    assert all(Path(folder).exists() and folder in caplog.text for folder in earlier)
+
+
+def test_huge_charges_fail_no_report(spark, store):
+    charges = {"A": 1e30, "B": -1e30, "C": 0.25}
+    records = [record(customer_id=key, churn="Yes", monthly_charges=charge) for key, charge in charges.items()]
+    records.append(record(customer_id="D", monthly_charges=1e30))
+    status = reporting.run_report_pack(store, normalized_tables(spark, records))
+    assert [row.status for row in status.collect()] == ["ok"] * 7
+    assert rows_of(store.read(reporting.REPORT_PACK[0].output)) == [("No", 1, 25.0, 1e30), ("Yes", 3, 75.0, 0.25)]
+
+
+def test_a_stopped_promotion_leaves_the_incumbent_in_service_and_a_tie_keeps_it(spark, store, dirty_dir, monkeypatch):
+    trainers = {"logistic_regression": LogisticModel.fit}
+    modelling.build_features(store, read_subscribers(spark, dirty_dir), csv_copy=False)
+    modelling.train_models(store, trainers, inputs=["tenure"])
+    before, incumbent = store.manifest(), modelling.saved_model(store)
+    assert incumbent.encoding.inputs == ["tenure"]
+
+    rivals = {"logistic_regression": lambda _: incumbent}
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Draft, "export", stop)
+        promotion.retrain_and_promote(store, rivals)
+    assert store.manifest() == before
+    assert promotion.retrain_and_promote(store, rivals).first().promoted_model == "incumbent"
+    assert modelling.saved_model(store, "in_service").intercept == incumbent.intercept
+
+
 def test_a_missing_input_or_column_leaves_the_store_as_it_was(spark, store, tmp_path, dirty_dir):
     with pytest.raises(MissingInputError, match="nowhere"):
         runner.run_all(store, Source(str(tmp_path / "nowhere")))

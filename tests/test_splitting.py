@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
+from tenura.ml import splitting
 from tenura.ml.splitting import stratified_folds, stratified_split
 from tests.made_up import rows_of
 
@@ -32,6 +33,11 @@ def test_split_sizes_are_exact(spark, negatives, positives, copies, test_sizes):
     assert (sizes[0], sizes[1]) == test_sizes
 
 
+def test_sizes_stay_exact_when_the_cut_runs_through_one_subscriber(spark):
+    split = stratified_split(labelled(spark, 5174, 1869, copies=10_000), by_subscriber=True)
+    assert rows_of(split.where("split = 'test'").groupBy("label").count()) == [(0, 1035), (1, 374)]
+
+
 def test_the_split_depends_on_the_rows_and_the_seed_alone(spark):
     table = labelled(spark, 700, 300, copies=4).withColumn("version", F.explode(F.lit([None, 1, 2])))
     split = rows_of(stratified_split(table))
@@ -39,8 +45,21 @@ def test_the_split_depends_on_the_rows_and_the_seed_alone(spark):
     assert split != rows_of(stratified_split(table, seed=7))
 
 
-def test_the_split_favours_no_keys_and_keeps_a_subscriber_together(spark):
-    rows = rows_of(stratified_split(labelled(spark, 6000, 3000, copies=3)))
+def test_a_much_repeated_key_is_split_and_folded_like_all_others(spark, monkeypatch):
+    repeated = spark.range(15**3).select(F.lit("repeated"), F.lit(0).cast("long"))
+    table = labelled(spark, 5000, 2000).union(repeated)
+    rows = rows_of(stratified_split(table))
+    held_out = Counter(key == "repeated" for key, label, split in rows if split == "test" and label == 0)
+    assert (held_out[True] / 15**3, held_out[False] / 5000) == pytest.approx((0.2, 0.2), abs=0.02)
+    folds = Counter(fold for key, _, fold in rows_of(stratified_folds(table)) if key == "repeated")
+    assert list(folds.values()) == pytest.approx([15**3 / 5] * 5, rel=0.1)
+
+    monkeypatch.setattr(splitting, "ROWS_PER_WINDOW", 100)
+    assert rows_of(stratified_split(table.repartition(3))) == rows
+
+
+def test_the_split_by_subscriber_favours_no_keys_and_keeps_a_subscriber_together(spark):
+    rows = rows_of(stratified_split(labelled(spark, 6000, 3000, copies=3), by_subscriber=True))
     per_thousand_keys = Counter(key[:3] for key, _, split in rows if split == "test")
     assert list(per_thousand_keys.values()) == pytest.approx([600] * 3, rel=0.2)
     sides = Counter(key for key, _, _ in set(rows))
