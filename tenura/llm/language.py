@@ -15,6 +15,7 @@ from tenura.llm.documents import unused_name, whole_text
 from tenura.llm.recurrent import Adam, Encoder, Weights, new_layer, random_weights, softmax, sum_rows
 from tenura.llm.sampling import balanced_sample
 from tenura.llm.text_blocks import TextBlock, Windows, slices
+from tenura.sources.package import ship_package
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -133,6 +134,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    ship_package(docs.sparkSession)
+
     @F.arrow_udf("lang_pred string, lang_score double")
     def predict(texts: pa.Array) -> pa.Array:
         pooled = np.zeros((len(texts), 1 + len(model.languages)))

@@ -18,6 +18,7 @@ from tenura.errors import InvalidInputError
 from tenura.llm.arrays import indices
 from tenura.llm.voronoi import Sphere, choose_pivots, distances, group_cells, replication_bounds, search_block
 from tenura.session import shuffle_partitions
+from tenura.sources.package import ship_package
 from tenura.sources.scratch import materialize, staged
 from tenura.sources.small_tables import small_table
 
@@ -58,6 +59,7 @@ def top_k(
     """
     if k < 1 or not 1 <= settings.pivots <= MAX_PIVOTS:
         raise InvalidInputError(f"A search needs a positive k and 1 to {MAX_PIVOTS} pivots")
+    ship_package(queries.sparkSession)
     matches = _block_winners(_usable(queries), _usable(candidates), k, settings)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

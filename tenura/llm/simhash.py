@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from tenura.errors import InvalidInputError
 from tenura.llm.components import connected_components
 from tenura.llm.documents import DOC, identity, pick, whole_text
+from tenura.sources.package import ship_package
 from tenura.sources.scratch import materialize, staged
 
 _BITS = 64
@@ -84,6 +85,7 @@ def _ball(radius: int) -> Column:
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise InvalidInputError("A shingle has at least one word")
+    ship_package(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:

@@ -30,6 +30,7 @@ from tenura.llm.parcels import PARCELS, pack, unpack
 from tenura.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 from tenura.llm.text_blocks import TextBlock, enumerate_ragged, offsets_of, run_starts, slices
 from tenura.session import shuffle_partitions
+from tenura.sources.package import ship_package
 from tenura.sources.scratch import materialize
 
 # A tag is the upper half of an anchor. Two anchors with one tag cause needless work, but no wrong result.
@@ -55,6 +56,7 @@ def remove_repeated_substrings(
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise InvalidInputError(f"Repeated strings must be 8 to {MAX_DEPTH} bytes long")
     spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     job = _Job(min_bytes, shard_bytes, partitions=max(-(-total_bytes // shard_bytes), shuffle_partitions(spark)))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tenura.errors import InvalidInputError
 from tenura.llm.documents import whole_text
 from tenura.sources.filesystem import read_json, require_path
+from tenura.sources.package import ship_package
 
 # Each worker remembers the counts of at most so many strings, of at most so many characters, in each of two caches.
 _CACHE_ENTRIES = 650_000
@@ -140,6 +141,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     require_path(spark, tokenizer_path)
     definition = json.dumps(read_json(spark, tokenizer_path, None))
     _counter_for(definition)
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("long")

@@ -21,6 +21,7 @@ from tenura.llm.recurrent import Adam, Encoder, Weights, new_layer, random_weigh
 from tenura.llm.sampling import balanced_sample, draw_labels
 from tenura.llm.text_blocks import Windows, run_starts, slices
 from tenura.llm.word_inputs import GRAM_BITS, Words, character_grams
+from tenura.sources.package import ship_package
 
 _WINDOWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 1 << 22
@@ -241,6 +242,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only `text` is read, and nothing is shuffled. A text that is null or has no words scores 0.
     """
+    ship_package(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
