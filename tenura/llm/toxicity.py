@@ -96,19 +96,19 @@ class ToxicityModel:
         return _logistic(worst)
 
     def logits(self, inputs: Inputs, symbols: np.ndarray, windows: Windows) -> np.ndarray:
-        encoder, logits = Encoder(self.weights, self._vectors(inputs)), np.empty(len(windows))
+        vectors, logits = self._vectors(inputs), np.empty(len(windows))
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             chosen = slice(first, first + _WINDOWS_AT_ONCE)
-            logits[chosen] = self._pool(encoder.forward(_framed(windows[chosen], symbols, len(inputs.entries))))[0]
+            used, steps = _framed(windows[chosen], symbols, len(inputs.entries))
+            logits[chosen] = self._pool(Encoder(self.weights, vectors[used]).forward(steps))[0]
         return logits
 
     def loss_and_gradients(
         self, inputs: Inputs, symbols: np.ndarray, windows: Windows, labels: np.ndarray, dropped: np.ndarray
     ) -> tuple[float, Weights]:
         """The mean cross-entropy of some windows, with the embeddings of the `dropped` entries hidden."""
-        steps = _framed(windows, symbols, len(inputs.entries))
-        used = np.unique(steps)[:-1]
-        steps, inputs = np.searchsorted(used, steps), inputs.of(used)
+        used, steps = _framed(windows, symbols, len(inputs.entries))
+        inputs = inputs.of(used[:-1])
         size, vectors, shown = self.weights["words"].shape[1], self._vectors(inputs), ~dropped[inputs.entries, None]
         vectors[:-1, : 2 * size] *= shown
 
@@ -256,9 +256,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", toxicity.asNondeterministic()(whole_text()))
 
 
-def _framed(windows: Windows, symbols: np.ndarray, padding: int) -> np.ndarray:
-    """The windows' symbols padded at both ends, so that a first or last word acts on neighbours like any other."""
-    return np.pad(windows.gather(symbols, padding)[0], ((_FRAME, _FRAME), (0, 0)), constant_values=padding)
+def _framed(windows: Windows, symbols: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols that the windows use, and the windows as indices of those, by step.
+
+    They are padded at both ends, so that a first or last word acts on its neighbours like any other.
+    """
+    steps = np.pad(windows.gather(symbols, padding)[0], ((_FRAME, _FRAME), (0, 0)), constant_values=padding)
+    is_used = np.zeros(padding + 1, bool)
+    is_used[steps] = True
+    used, indices = np.flatnonzero(is_used), np.empty(padding + 1, np.intp)
+    indices[used] = np.arange(len(used))
+    return used, indices[steps]
 
 
 def _log_ratios(toxic: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
