@@ -1,42 +1,88 @@
 """Shuffling very many small records as compressed parcels, one Spark row per sender and address.
 
-A Spark row costs some 30 bytes and a microsecond, which is too much for a record per 16 bytes of a corpus.
+A Spark row costs some 30 bytes and a microsecond, which is too much for a record per 16 bytes of a corpus. With very
+many addresses a sender's parcels would hold one record each, so it then sends them by way of relays, which gather the
+records for a range of addresses from many senders and pack them anew.
 """
 
-from collections.abc import Sequence
+import math
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from tenura.llm.text_blocks import run_starts
 
 PARCELS = "address long, parcel binary"
 
 
-def pack(addresses: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> pa.Table:
-    """One parcel for each address, holding its records in their given order, field after field."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(run_starts(addresses[order]))
-    columns = [fields[name].astype(layout[name].base, copy=False)[order] for name in layout.names]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [
-        compress(b"".join(_bytes_of(column[first:end]) for column in columns))
-        for first, end in zip(firsts, [*firsts[1:], len(order)])
-    ]
-    return pa.table({"address": addresses[order[firsts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
-
-
-def unpack(parcels: pa.Table, layout: np.dtype) -> Sequence[np.ndarray]:
-    """The records of all the parcels, as one array per field of the layout."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    pieces = {name: [np.empty(0, layout[name])] for name in layout.names}
-    for parcel in parcels["parcel"]:
-        raw = np.frombuffer(decompress(parcel.as_buffer()), np.uint8)
-        records = len(raw) // layout.itemsize
-        for name, (kind, offset) in layout.fields.items():
-            pieces[name].append(_values_of(raw[offset * records : (offset + kind.itemsize) * records], kind))
-    return [np.concatenate(pieces[name]) for name in layout.names]
+@dataclass(frozen=True)
+class Route:
+    """Takes records with the NumPy `fields` to numbered `addresses`. Nobody sends to more than `fan_out` others."""
+
+    fields: tuple[tuple, ...]
+    addresses: int
+    fan_out: int
+
+    def pack(self, sender: int, destination: np.ndarray, **fields: np.ndarray) -> pa.Table:
+        """Parcels for the first hop. Senders with different numbers use different relays."""
+        return self._pack(sender, 0, fields | {"destination": destination})
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels, grouped by their final address."""
+
+        def relay(rows: DataFrame, hop: int) -> DataFrame:
+            return rows.groupBy("address").applyInArrow(
+                lambda arrived: self._pack(address_of(arrived), hop, self._records(arrived)), PARCELS
+            )
+
+        for later_hop in range(1, self._hops):
+            parcels = relay(parcels, later_hop)
+        return parcels.groupBy("address")
+
+    def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
+        """The records of all the parcels, as one array per field."""
+        return list(self._records(parcels).values())[:-1]
+
+    @property
+    def _hops(self) -> int:
+        return next(hops for hops in count(1) if self.fan_out**hops >= self.addresses)
+
+    @property
+    def _layout(self) -> np.dtype:
+        return np.dtype([*self.fields, ("destination", "u4")])
+
+    def _pack(self, sender: int, hop: int, records: dict[str, np.ndarray]) -> pa.Table:
+        """Each hop replaces one more of the sender's digits by the destination's."""
+        base, layout = math.ceil(self.addresses ** (1 / self._hops)), self._layout
+        settled = base ** (hop + 1)
+        stops = sender % base**self._hops // settled * settled + records["destination"].astype(np.int64) % settled
+        order = np.argsort(stops.astype(np.min_scalar_type(stops.max(initial=0))), kind="stable")
+        firsts = np.flatnonzero(run_starts(stops[order]))
+        columns = [records[name].astype(layout[name].base, copy=False)[order] for name in layout.names]
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parcels = [
+            compress(b"".join(_bytes_of(column[first:end]) for column in columns))
+            for first, end in zip(firsts, [*firsts[1:], len(order)])
+        ]
+        return pa.table({"address": stops[order[firsts]], "parcel": pa.array(parcels, pa.binary())})
+
+    def _records(self, parcels: pa.Table) -> dict[str, np.ndarray]:
+        decompress, layout = zstandard.ZstdDecompressor().decompress, self._layout
+        pieces = {name: [np.empty(0, layout[name])] for name in layout.names}
+        for parcel in parcels["parcel"]:
+            raw = np.frombuffer(decompress(parcel.as_buffer()), np.uint8)
+            records = len(raw) // layout.itemsize
+            for name, (kind, offset) in layout.fields.items():
+                pieces[name].append(_values_of(raw[offset * records : (offset + kind.itemsize) * records], kind))
+        return {name: np.concatenate(pieces[name]) for name in layout.names}
+
+
+def address_of(parcels: pa.Table) -> int:
+    return parcels["address"][0].as_py()
 
 
 def _bytes_of(values: np.ndarray) -> bytes:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tenura.errors import InvalidInputError
 from tenura.llm.anchors import SEGMENT_STRINGS, Segments, row_hashes
 from tenura.llm.documents import whole_text
-from tenura.llm.parcels import PARCELS, pack, unpack
+from tenura.llm.parcels import PARCELS, Route, address_of
 from tenura.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 from tenura.llm.text_blocks import TextBlock, enumerate_ragged, offsets_of, run_starts, slices
 from tenura.session import shuffle_partitions
@@ -34,21 +34,32 @@ from tenura.sources.package import ship_package
 from tenura.sources.scratch import materialize
 
 # A tag is the upper half of an anchor. Two anchors with one tag cause needless work, but no wrong result.
-_SIGHTING = np.dtype([("tag", "u4"), ("shard", "u4"), ("documents", "u4")])
-_SHARED = np.dtype([("tag", "u4")])
-_REPEAT = np.dtype([("start", "i8"), ("mask", "u4")])
+_SIGHTING = (("tag", "u4"), ("shard", "u4"), ("documents", "u4"))
+_SHARED = (("tag", "u4"),)
+# A segment that is `settled` is known to repeat, and comes without its bytes.
+_SEGMENT = (("doc_id", "i8"), ("shard", "u4"), ("start", "i8"), ("count", "u1"), ("settled", "?"))
+_REPEAT = (("start", "i8"), ("mask", "u4"))
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
 
-def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 22, frequent_documents: int = 1024
-) -> DataFrame:
+@dataclass(frozen=True)
+class Sharding:
+    """How the work is divided. None of this affects the result."""
+
+    # The text that is in a task's memory at a time.
+    shard_bytes: int = 1 << 22
+    # No anchor of fewer documents is split.
+    frequent_documents: int = 1024
+    # With more partitions than this, each exchange takes a second shuffle; with more than its square, a third.
+    fan_out: int = 2048
+
+
+def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
     """Remove each byte inside a string of `min_bytes` that also occurs in a document with a smaller id.
 
     Returns one row per row of `docs`: `doc_id`, `n_bytes`, the maximal `removed` spans (bytes from 0, end excluded) and
     the bytes `kept`, which a cut inside a character leaves invalid as UTF-8. Strings never cross documents, and are
-    judged on the input, not on what is left. `shard_bytes` of text are in a task's memory at a time, and no anchor of
-    fewer than `frequent_documents` is split; neither affects the result.
+    judged on the input, not on what is left.
 
     A null text is empty. A row with a null id is kept whole and removes nothing from others. Rows with one id remove
     nothing from each other. Other columns are ignored.
@@ -59,39 +70,56 @@ def remove_repeated_substrings(
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    job = _Job(min_bytes, shard_bytes, partitions=max(-(-total_bytes // shard_bytes), shuffle_partitions(spark)))
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(job.partitions)))
+    job = _Job(min_bytes, sharding, shards=max(-(-total_bytes // sharding.shard_bytes), shuffle_partitions(spark)))
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(job.shards)))
 
-    sightings = texts.where(F.col("doc_id").isNotNull()).mapInArrow(job.sight_anchors, PARCELS)
-    findings = sightings.groupBy("address").applyInArrow(
-        lambda parcels: _find_shared(parcels, frequent_documents), f"{PARCELS}, frequent_tag long, documents long"
+    # Where a sighting goes depends on its batch, so a retried task must form the same batches as the lost one.
+    ordered = texts.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id", "text")
+    findings = job.sightings.deliver(ordered.mapInArrow(job.sight_anchors, PARCELS)).applyInArrow(
+        lambda parcels: job.find_shared(parcels), f"{PARCELS}, frequent_tag long, documents long"
     )
     findings = materialize(findings, "shared-anchors")
     job = job.for_sorting(findings)
 
-    shards, shared = texts.groupBy("shard"), findings.where(F.col("address").isNotNull()).select("address", "parcel")
-    segments = shards.cogroup(shared.groupBy("address")).applyInArrow(
-        lambda shard, parcels: job.send_segments(shard, parcels), PARCELS
-    )
-    repeats = segments.groupBy("address").applyInArrow(lambda parcels: job.find_repeats(parcels), PARCELS)
-    return shards.cogroup(repeats.groupBy("address")).applyInArrow(
+    shared = job.shared.deliver(findings.where(F.col("address").isNotNull()).select("address", "parcel"))
+    shards = texts.groupBy("shard")
+    segments = shards.cogroup(shared).applyInArrow(lambda shard, parcels: job.send_segments(shard, parcels), PARCELS)
+    repeats = job.segments.deliver(segments).applyInArrow(lambda parcels: job.find_repeats(parcels), PARCELS)
+    return shards.cogroup(job.repeats.deliver(repeats)).applyInArrow(
         lambda shard, parcels: job.cut_out(shard, parcels), _RESULT
     )
 
 
 @dataclass(frozen=True)
 class _Job:
+    """What the tasks do at each step, and the routes between the steps."""
+
     length: int
-    shard_bytes: int
-    partitions: int
+    sharding: Sharding
+    shards: int
+    suffix_partitions: int = 0
     frequent_tags: Broadcast | None = None
 
     @property
-    def _segment(self) -> np.dtype:
-        """A segment on its way to be sorted. One that is `settled` is known to repeat, and comes without its bytes."""
-        width = -(-(self.length + SEGMENT_STRINGS) // 8) * 8
-        numbers = [("doc_id", "i8"), ("shard", "u4"), ("start", "i8"), ("count", "u1"), ("settled", "?")]
-        return np.dtype([*numbers, ("content", "u1", width)])
+    def sightings(self) -> Route:
+        return Route(_SIGHTING, self.shards, self.sharding.fan_out)
+
+    @property
+    def shared(self) -> Route:
+        return Route(_SHARED, self.shards, self.sharding.fan_out)
+
+    @property
+    def segments(self) -> Route:
+        return Route((*_SEGMENT, ("content", "u1", self._width)), self.suffix_partitions, self.sharding.fan_out)
+
+    @property
+    def repeats(self) -> Route:
+        return Route(_REPEAT, self.shards, self.sharding.fan_out)
+
+    @property
+    def _width(self) -> int:
+        """Room for the bytes of the longest segment and for its count, in whole words."""
+        return -(-(self.length + SEGMENT_STRINGS) // 8) * 8
 
     def sight_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Report which shards hold each anchor. Its partition gets one sighting per sender, with a count of documents.
@@ -99,7 +127,7 @@ class _Job:
         Sightings in further shards already prove the anchor shared. They count 0 and may go anywhere.
         """
         for batch in batches:
-            for rows in (batch[chosen] for chosen in slices(batch["text"], 2 * self.shard_bytes)):
+            for rows in (batch[chosen] for chosen in slices(batch["text"], 2 * self.sharding.shard_bytes)):
                 segments = Segments.of(TextBlock.of(rows["text"]), self.length)
                 order = np.argsort(segments.anchors)
                 anchors, owners = segments.anchors[order], segments.owners[order]
@@ -107,9 +135,25 @@ class _Job:
                 pairs = np.sort((np.cumsum(opens) - 1) * len(rows) + owners)
                 numbers, owners = np.divmod(pairs[run_starts(pairs)], len(rows))
                 anchors, shards, first = anchors[opens][numbers], rows["shard"].to_numpy()[owners], run_starts(numbers)
-                addresses = np.where(first, self._home(anchors), shards)
-                documents = np.bincount(numbers)[numbers] * first
-                yield from pack(addresses, _SIGHTING, tag=_tag(anchors), shard=shards, documents=documents).to_batches()
+                addresses = np.where(first, _home(anchors, self.shards), shards)
+                fields = {"tag": _tag(anchors), "shard": shards, "documents": np.bincount(numbers)[numbers] * first}
+                yield from self.sightings.pack(rows["shard"][0].as_py(), addresses, **fields).to_batches()
+
+    def find_shared(self, parcels: pa.Table) -> pa.Table:
+        """Parcels that tell each shard its shared anchors, a row per frequent anchor, and one with the total count."""
+        tags, shards, documents = self.sightings.unpack(parcels)
+        order = np.argsort(tags)
+        tags, shards, documents = tags[order], shards[order], documents[order]
+        opens = run_starts(tags)
+        numbers = np.cumsum(opens) - 1
+        totals = np.bincount(numbers, documents).astype(np.int64)
+        shared, frequent = (totals[numbers] > 1) | (documents == 0), totals >= self.sharding.frequent_documents
+        tables = [
+            self.shared.pack(address_of(parcels), shards[shared], tag=tags[shared]),
+            pa.table({"frequent_tag": tags[opens][frequent].astype(np.int64), "documents": totals[frequent]}),
+            pa.table({"documents": [totals[totals > 1].sum()]}),
+        ]
+        return pa.concat_tables(tables, promote_options="default")
 
     def for_sorting(self, findings: DataFrame) -> "_Job":
         """Size the suffix array's partitions, and list the anchors that would fill over half of one.
@@ -118,19 +162,19 @@ class _Job:
         """
         spark, documents = findings.sparkSession, F.col("documents")
         segments = findings.where(F.col("frequent_tag").isNull()).agg(F.sum(documents)).first()[0] or 0
-        partitions = max(-(-segments * 4 * SEGMENT_STRINGS // self.shard_bytes), shuffle_partitions(spark))
+        partitions = max(-(-segments * 4 * SEGMENT_STRINGS // self.sharding.shard_bytes), shuffle_partitions(spark))
         frequent = findings.where(F.col("frequent_tag").isNotNull() & (documents > segments / partitions / 2))
         tags = frequent.select("frequent_tag").toArrow()["frequent_tag"].to_numpy().astype(np.uint32)
-        return replace(self, partitions=partitions, frequent_tags=spark.sparkContext.broadcast(np.sort(tags)))
+        return replace(self, suffix_partitions=partitions, frequent_tags=spark.sparkContext.broadcast(np.sort(tags)))
 
     def send_segments(self, shard: pa.Table, shared: pa.Table) -> pa.Table:
         ids, block = _in_order(shard)
         segments = Segments.of(block, self.length)
         identified = pc.is_valid(ids).to_numpy(zero_copy_only=False)[segments.owners]
-        segments = segments[identified & _is_in(_tag(segments.anchors), np.sort(unpack(shared, _SHARED)[0]))]
+        segments = segments[identified & _is_in(_tag(segments.anchors), np.sort(self.shared.unpack(shared)[0]))]
         segments = segments.cut(np.where(self._is_frequent(segments), 1, SEGMENT_STRINGS))
-        width, at_once = self._segment["content"].itemsize, max(self.shard_bytes // 16, 1)
-        windows = sliding_window_view(np.pad(block.data, (0, width)), width)
+        at_once = max(self.sharding.shard_bytes // 16, 1)
+        windows = sliding_window_view(np.pad(block.data, (0, self._width)), self._width)
         ids, number = ids.fill_null(0).to_numpy(), shard["shard"][0].as_py()
         batches = (segments[first : first + at_once] for first in range(0, len(segments) + 1, at_once))
         return pa.concat_tables(self._parcels_of(batch, windows, ids[batch.owners], number) for batch in batches)
@@ -145,9 +189,9 @@ class _Job:
         routes[frequent] = row_hashes(content[frequent])
         settled = ids > _smallest_per_group(ids, _distinct_rows(content)[1])
         content[settled] = 0
-        return pack(
-            np.where(settled, shard % self.partitions, self._home(routes)),
-            self._segment,
+        return self.segments.pack(
+            shard,
+            np.where(settled, shard % self.suffix_partitions, _home(routes, self.suffix_partitions)),
             doc_id=ids,
             shard=np.full(len(ids), shard),
             start=segments.starts,
@@ -158,7 +202,7 @@ class _Job:
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Build one partition of the suffix array, and answer each segment with a mask of its strings that repeat."""
-        ids, shards, starts, counts, settled, content = unpack(parcels, self._segment)
+        ids, shards, starts, counts, settled, content = self.segments.unpack(parcels)
         repeated = np.arange(SEGMENT_STRINGS) < counts[:, None]
         ids, (distinct, copies) = ids[~settled], _distinct_rows(content[~settled])
         earliest = np.zeros((len(distinct), SEGMENT_STRINGS), np.int64)
@@ -171,11 +215,11 @@ class _Job:
 
         repeated[~settled] &= earliest[copies] < ids[:, None]
         masks = np.packbits(repeated.ravel(), bitorder="little").view(np.uint32)
-        return pack(shards[masks > 0], _REPEAT, start=starts[masks > 0], mask=masks[masks > 0])
+        return self.repeats.pack(address_of(parcels), shards[masks > 0], start=starts[masks > 0], mask=masks[masks > 0])
 
     def cut_out(self, shard: pa.Table, repeats: pa.Table) -> pa.Table:
         ids, block = _in_order(shard)
-        starts, masks = unpack(repeats, _REPEAT)
+        starts, masks = self.repeats.unpack(repeats)
         bits = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little"))
         places = np.sort(starts[bits // SEGMENT_STRINGS] + bits % SEGMENT_STRINGS)
         opens = np.diff(places, prepend=-self.length - 1) > self.length
@@ -198,28 +242,12 @@ class _Job:
             }
         )
 
-    def _home(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes.astype(np.uint32) % self.partitions).astype(np.int64)
-
     def _is_frequent(self, segments: Segments) -> np.ndarray:
         return _is_in(_tag(segments.anchors), self.frequent_tags.value)
 
 
-def _find_shared(parcels: pa.Table, frequent_documents: int) -> pa.Table:
-    """Parcels that tell each shard its shared anchors, a row per frequent anchor, and a row with the total count."""
-    tags, shards, documents = unpack(parcels, _SIGHTING)
-    order = np.argsort(tags)
-    tags, shards, documents = tags[order], shards[order], documents[order]
-    opens = run_starts(tags)
-    numbers = np.cumsum(opens) - 1
-    totals = np.bincount(numbers, documents).astype(np.int64)
-    shared, frequent = (totals[numbers] > 1) | (documents == 0), totals >= frequent_documents
-    tables = [
-        pack(shards[shared], _SHARED, tag=tags[shared]),
-        pa.table({"frequent_tag": tags[opens][frequent].astype(np.int64), "documents": totals[frequent]}),
-        pa.table({"documents": [totals[totals > 1].sum()]}),
-    ]
-    return pa.concat_tables(tables, promote_options="default")
+def _home(hashes: np.ndarray, partitions: int) -> np.ndarray:
+    return (hashes.astype(np.uint32) % partitions).astype(np.int64)
 
 
 def _in_order(shard: pa.Table) -> tuple[pa.ChunkedArray, TextBlock]:

@@ -3,9 +3,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tenura.llm.anchors import Segments
-from tenura.llm.substrings import remove_repeated_substrings
+from tenura.llm.parcels import Route
+from tenura.llm.substrings import Sharding, remove_repeated_substrings
 from tenura.llm.suffix_sort import PrefixHashes, sort_suffixes
 from tenura.llm.text_blocks import TextBlock
 from tests.llm.corpora import ODD_TEXTS, documents, prose, runs_of, same_rows
@@ -56,8 +58,8 @@ def test_segments_hold_each_string_once_and_equal_strings_share_an_anchor():
 
 @pytest.mark.parametrize(
     "options",
-    [{"min_bytes": 50}, {"min_bytes": 50, "shard_bytes": 6000, "frequent_documents": 2}, {"min_bytes": 9}],
-    ids=["plain", "small shards and frequent anchors", "short strings"],
+    [{"min_bytes": 50}, {"min_bytes": 50, "sharding": Sharding(6000, 2, fan_out=3)}, {"min_bytes": 9}],
+    ids=["plain", "small shards, frequent anchors and relays", "short strings"],
 )
 def test_removal_equals_brute_force(spark, options):
     dice = random.Random(1)
@@ -75,6 +77,15 @@ def test_removal_equals_brute_force(spark, options):
     assert same_rows(actual, brute_force(rows, options["min_bytes"]))
 
 
+def test_relays_bring_every_record_to_its_address(spark):
+    route, numbers = Route((("number", "i8"),), addresses=23, fan_out=3), np.arange(500)
+    sent = [route.pack(sender, numbers % 23, number=numbers) for sender in (0, 5, 1000)]
+    assert all(len(parcels) <= 3 for parcels in sent)
+    arrived = route.deliver(spark.createDataFrame(pa.concat_tables(sent))).agg(F.collect_list("parcel")).collect()
+    opened = {address: sorted(route.unpack(pa.table({"parcel": parcels}))[0]) for address, parcels in arrived}
+    assert opened == {address: sorted([*range(address, 500, 23)] * 3) for address in range(23)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_text(spark, rows):
     assert remove_repeated_substrings(documents(spark, rows)).collect() == [(1, 0, [], b"")] * len(rows)
