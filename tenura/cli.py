@@ -94,8 +94,8 @@ def merge(spark: SparkSession, arguments: Namespace) -> None:
     """Apply a Parquet change feed to the stored tables, and to the feature table if that is up to date."""
     store, feed = Store(spark, arguments.store), read_parquet(spark, arguments.input)
     has_current_features = "features" not in runner.pending_phases(store)
-    updating.merge_feed(store, feed)
-    if has_current_features:
+    updating.merge_feed(store, feed, arguments.defer)
+    if has_current_features and not arguments.defer:
         updating.refresh_features(store, feed)
 
 
@@ -140,7 +140,10 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a Spark SQL statement over the stored tables and reports."""
-    Store(spark, arguments.store).create_views()
+    store = Store(spark, arguments.store)
+    if "customers" in store.create_views():
+        for name, table in loading.stored_tables(store)._asdict().items():
+            table.createOrReplaceTempView(name)
     spark.sql(arguments.statement).show(arguments.rows, truncate=60)
 
 
@@ -195,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add(phase, store, training, scoring).add_argument("name", choices=runner.PHASES)
     add(status, store)
     add(validate, store, source).add_argument("--dictionary", required=True, help="Parquet table of allowed levels")
-    add(merge, store, source)
+    add(merge, store, source).add_argument("--defer", action="store_true", help="record changes, rewrite no table")
     add(score, store, source, scoring)
     add(promote, store, training).add_argument("--threshold", type=float, help="probability that predicts churn")
     add(backtest, store, source)

@@ -13,7 +13,7 @@ from tenura.operators.features import with_features
 from tenura.operators.ingest import clean_records
 from tenura.operators.ordering import record_per_key
 from tenura.operators.tables import SubscriberTables
-from tenura.plans.loading import LATEST_CHANGES, TABLES, stored_tables
+from tenura.plans.loading import DEFERRED, LATEST_CHANGES, TABLES, stored_tables
 from tenura.plans.modelling import FEATURE_EXPORT, FEATURE_TABLE
 from tenura.schema import RECORD_COLUMNS, require_columns
 from tenura.sources.scratch import materialize, scratch_scope
@@ -23,12 +23,19 @@ _CHANGE_COLUMNS = (*CHANGE_ORDER, "op", *RECORD_COLUMNS)
 
 
 @scratch_scope()
-def merge_feed(store: Store, feed: DataFrame) -> SubscriberTables:
-    """Apply the feed's inserts, updates and deletes to the three stored tables, and return them."""
+def merge_feed(store: Store, feed: DataFrame, defer: bool = False) -> SubscriberTables:
+    """Apply the feed's inserts, updates and deletes to the three stored tables, and return them.
+
+    With `defer` the tables are neither read nor rewritten, which suits a few changes to large tables. `stored_tables`
+    then applies the remembered changes as it reads, until a merge without `defer` writes them in.
+    """
     tables = stored_tables(store)
     with store.update() as draft:
         changes = _deciding_changes(store, draft, feed)
-        draft.write_all({output: apply_changes(table, changes) for output, table in zip(TABLES, tables, strict=True)})
+        if defer:
+            draft.entries |= {output: store.entry(output) | {DEFERRED: True} for output in TABLES}
+        else:
+            draft.write_all({output: apply_changes(table, changes) for output, table in zip(TABLES, tables)})
     return stored_tables(store)
 
 

@@ -197,6 +197,19 @@ def test_the_feed_can_be_merged_in_pieces_out_of_order_and_after_a_stop(spark, s
     assert_matches_sql(refreshed, REFRESH_FEATURE_TABLE_SQL, dirty_dir)
 
 
+def test_a_deferred_merge_rewrites_no_table_until_the_next_ordinary_one(spark, store, dirty_dir):
+    feed = read_table(spark, dirty_dir, "subscriber_feed")
+    loading.load_tables(store, read_subscribers(spark, dirty_dir))
+    files = [store.read(table).inputFiles() for table in loading.TABLES]
+    for piece in (feed.where("change_id % 2 = 0"), feed.where("change_id % 2 = 1")):
+        merged = updating.merge_feed(store, piece, defer=True)
+    assert [store.read(table).inputFiles() for table in loading.TABLES] == files
+    assert_matches_sql(merged.stacked(), MERGE_FEED_INTO_TABLES_SQL, dirty_dir)
+
+    assert_matches_sql(updating.merge_feed(store, feed.limit(0)).stacked(), MERGE_FEED_INTO_TABLES_SQL, dirty_dir)
+    assert loading.DEFERRED not in store.entry(loading.TABLES[0])
+
+
 def test_the_significance_export_is_one_file_by_falling_effect(spark, store, dirty_dir):
     summary = reporting.export_significance(store, read_subscribers(spark, dirty_dir))
     (export,) = Path(store.location(reporting.SIGNIFICANCE_EXPORT)).glob("*.csv")
