@@ -20,7 +20,8 @@ from tenura.sources.package import ship_package
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _PADDING = 256
-_SEGMENTS_AT_ONCE = 1024
+# Segments times units or languages. This many stay in the processor's cache.
+_NUMBERS_PER_STEP = 8192
 _BYTES_AT_ONCE = 1 << 22
 
 
@@ -50,8 +51,9 @@ class LanguageModel:
         encoder = Encoder(self.weights, self.weights["bytes"])
         segments = Windows.covering(block.offsets, self.segment_bytes, self.segment_bytes)
         totals = np.zeros((len(segments), len(self.languages)))
-        for first in range(0, len(segments), _SEGMENTS_AT_ONCE):
-            chosen = slice(first, first + _SEGMENTS_AT_ONCE)
+        at_once = max(_NUMBERS_PER_STEP // max(self.weights["output"].shape), 16)
+        for first in range(0, len(segments), at_once):
+            chosen = slice(first, first + at_once)
             symbols, real = segments[chosen].gather(block.data, _PADDING)
             totals[chosen] = (self._label_positions(encoder.forward(symbols)) * real).sum(axis=1).T
         return sum_rows(totals, segments.owners, len(block)) / np.maximum(block.lengths, 1)[:, None]

@@ -1,14 +1,14 @@
 """Bounded, repeatable samples for fitting small models. Nothing but a model's training ever uses one.
 
-Each label gets an equal part of the allowance. A hash of `doc_id` decides the draw, so a sample does not depend on how
-the rows are stored.
+Each label, up to the MAX_LABELS commonest, gets an equal part of the allowance. A hash of `doc_id` decides the draw, so
+a sample does not depend on how the rows are stored.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.sources.small_tables import collect_bounded, small_table
+from tenura.sources.small_tables import small_table
 
 MAX_LABELS = 1000
 _DRAWS = 1 << 53
@@ -32,7 +32,8 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: in
 
 def _draw(rows: DataFrame, affordable: Column, max_rows: int, seed: int) -> DataFrame:
     """`affordable` aggregates a label's rows to the fraction of them that the whole allowance would pay for."""
-    rates = dict(collect_bounded(rows.groupBy("label").agg(affordable), MAX_LABELS, "different labels"))
+    labels = rows.groupBy("label").agg(affordable.alias("rate"), F.count("*").alias("rows"))
+    rates = {row.label: row.rate for row in labels.orderBy(F.desc("rows"), "label").take(MAX_LABELS)}
     if not rates:
         return rows.limit(0)
     rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("label")] / len(rates)
