@@ -7,7 +7,7 @@ TOLERANCE = 1e-11
 
 
 class NewtonSearch:
-    """Minimizes a convex loss: measure it at `point`, `advance`, and repeat until `done`."""
+    """Minimizes a convex loss: measure it at `point`, `take` Newton's step, and repeat until `done`."""
 
     def __init__(self, start: np.ndarray):
         self.point = start
@@ -15,10 +15,6 @@ class NewtonSearch:
         self.done = False
         self._best_point = start
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """`take` the step that a dense Hessian gives."""
-        self.take(loss, gradient, np.linalg.lstsq(hessian, gradient)[0])
-
     def take(self, loss: float, gradient: np.ndarray, step: np.ndarray) -> None:
         """Take the next step or, if the last one overshot, take half of it back."""
         if not loss <= self.loss:

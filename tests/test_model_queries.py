@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tenura.ml import oversampling
 from tenura.queries import models, preparation, statistics, streams
+from tenura.sources.small_tables import small_table
 from tests.comparison import exact_logistic_fit, pairwise_auc, run_sql
 from tests.concurrency import outcomes_of
 
@@ -13,6 +15,7 @@ from tests.concurrency import outcomes_of
 @pytest.fixture(scope="module")
 def result_of(spark, sample_dir):
     queries = (
+        models.backtest_churn_model,
         models.logistic_regression,
         models.random_forest,
         models.class_weighted_logistic,
@@ -74,6 +77,36 @@ def test_the_compact_model_is_the_exact_fit_on_the_shortlist(result_of, sample_d
     assert np.sort(scored.probability) == pytest.approx(np.sort(exact), abs=1e-6)
 
 
+def test_neighbours_from_a_few_cells_and_small_blocks_are_nearly_all_true(spark, matrix, monkeypatch):
+    monkeypatch.setattr(oversampling, "CELL_ROWS", 24)
+    monkeypatch.setattr(oversampling, "_BLOCK_ROWS", 200)
+    features, labels = matrix
+    points = np.random.default_rng(0).permutation((features / features.std(axis=0))[labels == 1])
+    table = small_table(spark, enumerate(points.tolist(), start=1), "row_no long, point array<double>")
+    found = oversampling.nearest_neighbours(table, len(points)).toPandas()
+    fifth = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points])
+    distances = np.linalg.norm(points[found.row_no - 1] - points[found.other_no - 1], axis=1)
+    assert len(found) == 5 * len(points)
+    assert (distances <= fifth[found.row_no - 1] + 1e-9).mean() >= 0.9
+
+
+def test_the_backtest_is_the_exact_fit_on_earlier_months_alone(result_of, sample_dir):
+    snapshots = run_sql(preparation.MONTHLY_SNAPSHOTS_SQL, sample_dir).to_pandas()
+    tested = result_of(models.backtest_churn_model).collect()
+    assert [row.snapshot_date for row in tested] == sorted(set(snapshots.snapshot_date))[1:]
+    for row in tested:
+        earlier, current = snapshots.snapshot_date < row.snapshot_date, snapshots.snapshot_date == row.snapshot_date
+        columns = [snapshots[name].fillna(0) for name in preparation.NUMERIC_INPUTS]
+        for name in preparation.TEXT_INPUTS:
+            columns += [snapshots[name] == level for level in sorted(set(snapshots[name][earlier].dropna()))[1:]]
+        features, labels = np.array(columns, float).T, snapshots.label.to_numpy()
+        solution, _ = exact_logistic_fit(features[earlier], labels[earlier])
+        standardized = (features[current] - features[earlier].mean(axis=0)) / features[earlier].std(axis=0)
+        probabilities = 1 / (1 + np.exp(-standardized @ solution[:-1] - solution[-1]))
+        assert row[1:6] == (earlier.sum(), labels[earlier].sum(), current.sum(), labels[current].sum(), len(columns))
+        assert row[7:] == pytest.approx((probabilities.mean(), pairwise_auc(labels[current], probabilities)), abs=1e-5)
+
+
 def test_streamed_scores_rank_the_changes_of_the_feed(result_of, sample_dir):
     changes = run_sql("SELECT DISTINCT change_id, tenure, churn FROM subscriber_feed WHERE op <> 'delete'", sample_dir)
     scores = result_of(streams.stream_score_feed).drop("changed_at").toPandas()

@@ -147,7 +147,8 @@ def test_newton_recovers_from_a_step_that_overshoots():
     search = NewtonSearch(np.array([3.0]))
     for _ in range(30):
         x = search.point[0]
-        search.advance(np.hypot(1, x), np.array([x / np.hypot(1, x)]), np.array([[np.hypot(1, x) ** -3]]))
+        gradient, curvature = np.array([x / np.hypot(1, x)]), np.hypot(1, x) ** -3
+        search.take(np.hypot(1, x), gradient, gradient / curvature)
     assert search.done
     assert search.point == pytest.approx([0], abs=1e-9)
 
