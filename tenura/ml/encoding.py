@@ -7,12 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType
 
 from tenura.errors import InvalidInputError
 from tenura.functions.outcomes import churn_label
@@ -42,6 +42,7 @@ TEXT_INPUTS = (*(name for name in CATEGORICAL_ATTRIBUTES if name not in NUMERIC_
 
 # Wider rows are held as sparse vectors. This affects no value and no fit.
 MAX_DENSE_FEATURES = 200
+_LEVELS_IN_A_LITERAL = 8
 
 
 def with_label(rows: DataFrame) -> DataFrame:
@@ -203,15 +204,28 @@ class Encoding:
         weighted = zip(self.features, weights.tolist(), strict=True)
         return sum((feature.value() * weight for feature, weight in weighted if weight), F.lit(0.0))
 
-    @cached_property
-    def _lookup(self) -> CountVectorizerModel:
-        known = [f"{column}={level}" for column, level in self.features if level is not None]
-        return CountVectorizerModel.from_vocabulary(known, inputCol="present_levels", outputCol="dummies")
-
     def _encode_sparse(self, rows: DataFrame) -> DataFrame:
-        """One hash lookup per text input, so that a row costs the same however many levels there are."""
-        present = F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.levels))
-        numbers = {f"filled_{name}": filled(name) for name in self.numeric}
-        parts = self._lookup.transform(rows.withColumns(numbers | {"present_levels": present}))
-        assembler = VectorAssembler(inputCols=[*numbers, "dummies"], outputCol=FEATURES)
-        return assembler.transform(parts).select(*rows.columns, FEATURES)
+        """One lookup per text input, so that a row costs the same however many levels there are."""
+        looked_up, places, first = rows, [], len(self.numeric)
+        for number, (name, levels) in enumerate(self.levels.items()):
+            dummies = list(levels[1:])
+            if len(dummies) <= _LEVELS_IN_A_LITERAL:
+                position = F.array_position(F.lit(dummies).cast("array<string>"), F.col(name))
+                places.append(F.when(position > 0, position + first - 1))
+            else:
+                # The table is part of the model, which every task needs whole.
+                level, place = f"dummy_level_{number}", f"dummy_place_{number}"
+                table = small_table(rows.sparkSession, enumerate(dummies, first), f"{place} long, {level} string")
+                looked_up = looked_up.join(F.broadcast(table), F.col(name) == F.col(level), "left")
+                places.append(F.col(place))
+            first += len(dummies)
+        present = F.array_compact(F.array(*places).cast("array<int>"))
+        indices = F.concat(F.lit(list(range(len(self.numeric)))), present)
+        values = F.concat(F.array(*map(filled, self.numeric)), F.array_repeat(F.lit(1.0), F.size(present)))
+        return looked_up.select(*rows.columns, _sparse_vector(first, indices, values).alias(FEATURES))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """MLlib has no function that builds one, and its assembler drags a name per feature through every plan."""
+    fields = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    return F.from_json(F.to_json(F.array(F.struct(*fields))), ArrayType(VectorUDT()))[0]
