@@ -2,7 +2,7 @@
 
 A table of documents has an integer `doc_id` and a string `text`. Operators work on narrow tables keyed by `doc`,
 which tells documents apart even where an id is null or used twice, and join the outcome back at the end. Such an
-outcome grows with the corpus, so it is never broadcast: the join is the same shuffle at every size.
+outcome grows with the corpus, so it is joined by a shuffle; only a counted, short list of bare keys is broadcast.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOC = "doc"
+BROADCAST_KEYS = 500_000
 
 # From a struct that holds one row of results to the columns that its document gets.
 ResultColumns = Callable[[Column], Mapping[str, Column]]
@@ -18,7 +19,8 @@ ResultColumns = Callable[[Column], Mapping[str, Column]]
 
 def identity() -> Column:
     """The key of a document: its id and a hash of its text. It is never null, and sorts by id with nulls first."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # This is the type that it has when read back. Any other would make a join cast it, and so shuffle once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id:long,text_hash:long>")
 
 
 def whole_text() -> Column:
@@ -55,9 +57,10 @@ def pick(docs: DataFrame, results: DataFrame, columns: ResultColumns, *preferenc
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of the documents that `unwanted` does not name."""
+    """The rows of the documents that the stored table `unwanted` does not name."""
     key = unused_name(docs, DOC)
-    return docs.join(unwanted.select(F.col(DOC).alias(key)).hint("merge"), identity() == F.col(key), "left_anti")
+    keys = unwanted.select(F.col(DOC).alias(key)).hint("broadcast" if unwanted.count() <= BROADCAST_KEYS else "merge")
+    return docs.join(keys, identity() == F.col(key), "left_anti")
 
 
 def _join(keyed: DataFrame, key: str, results: DataFrame, columns: ResultColumns, how: str) -> DataFrame:

@@ -63,7 +63,8 @@ def test_winnowing_keeps_one_fingerprint_in_every_window_and_few_overall(spark):
     assert len(positions) / 3000 == pytest.approx(2 / 7, abs=0.03)
 
 
-def test_only_contaminated_documents_are_dropped_and_empty_tables_are_no_error(spark):
+def test_only_contaminated_documents_are_dropped_and_empty_tables_are_no_error(spark, monkeypatch):
+    monkeypatch.setattr("tenura.llm.documents.BROADCAST_KEYS", 0)
     docs, items = documents(spark, [(1, "a b c"), (1, "a c"), (2, None)]), benchmark(spark, [(1, "B, C")])
     kept = decontamination.drop_contaminated(docs, items)
     assert same_rows(kept.select("doc_id", "text").collect(), [(1, "a c"), (2, None)])

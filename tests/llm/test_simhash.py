@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 from tenura.llm import simhash
 from tenura.llm.components import connected_components
 from tenura.sources.small_tables import small_table
+from tests.comparison import physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, prose, same_rows
 
 
@@ -66,7 +67,9 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
     groups = simhash.near_duplicate_groups(documents(spark, rows)).collect()
     expected = [(doc_id, prints[text], component_id(text)) for doc_id, text in rows]
     assert same_rows([(doc_id, fingerprint % 2**64, component) for doc_id, fingerprint, component in groups], expected)
-    kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    distinct = simhash.drop_near_duplicates(documents(spark, rows))
+    assert physical_plan(distinct).count("Exchange hashpartitioning") == 2
+    kept = distinct.collect()
     assert len(kept) == len(set(classes.values())) and keeps_clashing_columns(kept)
     assert all(row.doc_id == component_id(row.text) for row in kept)
 
