@@ -45,6 +45,7 @@ def refresh_features(store: Store, feed: DataFrame) -> DataFrame:
     features = store.read(FEATURE_TABLE)
     with store.update() as draft:
         changes = with_features(_deciding_changes(store, draft, feed))
+        require_columns(changes, features.columns, "Build the feature table anew: the feed")
         refreshed = draft.write(FEATURE_TABLE, apply_changes(features, changes))
         draft.export(FEATURE_EXPORT, refreshed)
     return refreshed

@@ -197,6 +197,12 @@ def test_the_feed_can_be_merged_in_pieces_out_of_order_and_after_a_stop(spark, s
     assert_matches_sql(refreshed, REFRESH_FEATURE_TABLE_SQL, dirty_dir)
 
 
+def test_a_feature_table_with_added_columns_cannot_be_refreshed(spark, store, dirty_dir):
+    modelling.build_features(store, normalized_tables(spark, [record()]), csv_copy=False, extra={"own": F.lit(1)})
+    with pytest.raises(InvalidInputError, match="anew.*own"):
+        updating.refresh_features(store, read_table(spark, dirty_dir, "subscriber_feed"))
+
+
 def test_a_deferred_merge_rewrites_no_table_until_the_next_ordinary_one(spark, store, dirty_dir):
     feed = read_table(spark, dirty_dir, "subscriber_feed")
     loading.load_tables(store, read_subscribers(spark, dirty_dir))
