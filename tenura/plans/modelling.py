@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,37 +83,44 @@ def train_models(
     inputs: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fit the models on the stored feature table's training rows, save them, and return their metrics on the rest."""
-    holdout = Holdout.of(store.read(FEATURE_TABLE), split)
+    holdout, encoding = prepare(store.read(FEATURE_TABLE), split, inputs)
     with store.update() as draft:
-        models = fit_and_save(draft, holdout, trainers, inputs)
-        feature_count = len(next(iter(models.values())).encoding.features)
+        models = fit_and_save(draft, holdout, encoding, trainers)
         with staged(score_with_each(models, holdout.test), "test-scores") as scored:
             metrics = evaluation.measure(scored).select(
                 MODEL,
                 F.lit(sum(holdout.train_sizes)).cast("long").alias("train_rows"),
                 F.col("row_count").alias("test_rows"),
-                F.lit(feature_count).cast("long").alias("feature_count"),
+                F.lit(len(encoding.features)).cast("long").alias("feature_count"),
                 *evaluation.BINARY_METRICS,
             )
             return draft.write(TRAINING_METRICS, metrics)
 
 
-def fit_and_save(
-    draft: Draft, holdout: Holdout, trainers: Mapping[str, Trainer] = TRAINERS, inputs: Sequence[str] | None = None
-) -> dict[str, ChurnModel]:
-    """Fit the models and save each with its encoding, its scaling and the settings of the split.
+def prepare(
+    features: DataFrame, split: Split = Split(), inputs: Sequence[str] | None = None
+) -> tuple[Holdout, Encoding]:
+    """Split a feature table and, side by side, learn the levels of its text inputs from all its rows.
 
-    The `inputs` are by default all columns but the key and the outcome. The levels of the text inputs are learned from
-    all rows; scaling and fitting see the training rows only.
+    The `inputs` are by default all columns but the key and the outcome.
     """
-    features = holdout.features
-    encoding = Encoding.learn(features, *model_inputs(features if inputs is None else features.select(*inputs)))
+    numeric, text = model_inputs(features if inputs is None else features.select(*inputs))
+    steps = partial(Holdout.of, features, split), partial(Encoding.learn, features, numeric, text)
+    holdout, encoding = map_concurrently(features.sparkSession, lambda step: step(), steps)
+    return holdout, encoding
+
+
+def fit_and_save(
+    draft: Draft, holdout: Holdout, encoding: Encoding, trainers: Mapping[str, Trainer] = TRAINERS
+) -> dict[str, ChurnModel]:
+    """Scale and fit the models on the training rows only, and save each with its encoding and the split's settings."""
+    spark = holdout.features.sparkSession
     models = fit_models(TrainingSet.held_in(holdout, encoding), trainers)
 
     def save(name: str) -> None:
-        models[name].save(features.sparkSession, draft.folder(MODELS[name], split=asdict(holdout.split)))
+        models[name].save(spark, draft.folder(MODELS[name], split=asdict(holdout.split)))
 
-    map_concurrently(features.sparkSession, save, models)
+    map_concurrently(spark, save, models)
     return models
 
 

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.ml.models import LOGISTIC_REGRESSION, TRAINERS
-from tenura.ml.splitting import Holdout
 from tenura.operators.features import with_features
 from tenura.operators.score_log import usable_scores
 from tenura.operators.tables import SubscriberTables
 from tenura.plans import modelling
 from tenura.schema import ADD_ONS, TABLE_COLUMNS
 from tenura.sources.parquet_files import read_table, read_tables
-from tenura.sources.scratch import scratch_folder
+from tenura.sources.scratch import scratch_folder, scratch_scope
 from tenura.sources.store import Store
 
 
@@ -60,12 +59,13 @@ def featured_store(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+@scratch_scope()
 def trained_store(spark: SparkSession, data_dir: str, models: Sequence[str] = (LOGISTIC_REGRESSION,)) -> Store:
     """The same, with the named models fitted and saved as the training phase does it."""
     store = featured_store(spark, data_dir)
-    holdout = Holdout.of(store.read(modelling.FEATURE_TABLE))
+    holdout, encoding = modelling.prepare(store.read(modelling.FEATURE_TABLE))
     with store.update() as draft:
-        modelling.fit_and_save(draft, holdout, {name: TRAINERS[name] for name in models})
+        modelling.fit_and_save(draft, holdout, encoding, {name: TRAINERS[name] for name in models})
     return store
 
 

@@ -69,7 +69,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = featured_store(spark, data_dir)
     features = store.read(modelling.FEATURE_TABLE)
     with store.update() as draft:
-        fitted = modelling.fit_and_save(draft, Holdout.of(features))
+        fitted = modelling.fit_and_save(draft, *modelling.prepare(features))
     reloaded = {f"reloaded_{name}": modelling.saved_model(store, name) for name in fitted}
     pairs = (
         {MODEL: F.lit(name), KEY: F.col(KEY), "probability_before": F.col(name), "probability_after": F.col(after)}
@@ -170,8 +170,7 @@ def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's probability from a regression on training rows balanced by SMOTE. Its test metrics are stored."""
     store = featured_store(spark, data_dir)
-    features = store.read(modelling.FEATURE_TABLE)
-    scored = oversampling.score_with_smote(Holdout.of(features), Encoding.learn(features))
+    scored = oversampling.score_with_smote(*modelling.prepare(store.read(modelling.FEATURE_TABLE)))
     with store.update() as draft:
         draft.write(SMOTE_METRICS, binary_metrics(scored.where(F.col("split") == "test"), ["split"]))
     return scored.withColumnRenamed(SCORE, "probability")
@@ -187,6 +186,5 @@ def _logistic_on_all_rows(spark: SparkSession, data_dir: str) -> LogisticModel:
 
 
 def _forest_on_training_rows(spark: SparkSession, data_dir: str) -> tuple[Holdout, ForestModel]:
-    features = _stored_features(spark, data_dir)
-    holdout = Holdout.of(features)
-    return holdout, ForestModel.fit(TrainingSet.held_in(holdout, Encoding.learn(features)))
+    holdout, encoding = modelling.prepare(_stored_features(spark, data_dir))
+    return holdout, ForestModel.fit(TrainingSet.held_in(holdout, encoding))

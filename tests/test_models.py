@@ -16,7 +16,6 @@ from tenura.ml.logistic import LogisticModel
 from tenura.ml.models import fit_models, top_features, with_predictions, with_scores
 from tenura.ml.newton import NewtonSearch
 from tenura.ml.reasons import risk_reasons
-from tenura.ml.splitting import Holdout
 from tenura.ml.training import TrainingSet
 from tenura.operators.features import with_features
 from tenura.plans import modelling
@@ -102,12 +101,13 @@ def test_model_inputs_are_all_columns_but_key_and_outcome(features):
 
 
 def test_held_out_rows_reach_neither_scaling_nor_fitting(features, store):
-    holdout = Holdout.of(features)
+    holdout, encoding = modelling.prepare(features)
+    trainers = {"logistic_regression": LogisticModel.fit}
     spoiled_charge = F.when(F.col("split") == "test", 1e6).otherwise(F.col("monthly_charges"))
     saved = []
     for rows in (holdout.rows, holdout.rows.withColumn("monthly_charges", spoiled_charge)):
         with store.update() as draft:
-            modelling.fit_and_save(draft, replace(holdout, rows=rows), {"logistic_regression": LogisticModel.fit})
+            modelling.fit_and_save(draft, replace(holdout, rows=rows), encoding, trainers)
         model = modelling.saved_model(store)
         saved.append([*model.coefficients, *model.scaling.mean, *model.scaling.scale])
     assert saved[0] == pytest.approx(saved[1], abs=1e-9)
