@@ -8,39 +8,46 @@ from tenura.llm.arrays import between, covered, indices, let, merge_spans, no_sp
 from tenura.llm.documents import DOC, attach, identity, unused_name
 from tenura.sources.scratch import materialize, staged
 
+PARAGRAPH_WORDS = 50
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+
+def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
     """Delete every run of at least `min_lines` lines that also starts earlier: under a smaller id, or further up.
 
+    A line of at least `paragraph_words` words is a run by itself. So a copied paragraph goes wherever it stands, while
+    a common heading or greeting stays among new lines.
+
     Returns every row of `docs` with `text` rewritten, and with these columns in place of any of the same names:
     `removed_runs` (spans of line numbers from 0, end excluded), `n_lines` and `n_removed_lines`.
 
-    Lines end at a line feed and compare exactly. Blank lines neither count towards a run nor break it, and go only
-    from inside a deleted stretch. Runs are judged on the input, not on what is left. A null text stays null and has no
-    lines. A null id comes before all others; rows equal in id and text are one document and get the same result.
+    Lines end at a line feed and compare by a 64-bit hash of all their bytes. Blank lines neither count towards a run
+    nor break it, and go only from inside a deleted stretch. Runs are judged on the input, not on what is left. A null
+    text stays null and has no lines. A null id comes before all others; rows equal in id and text are one document and
+    get the same result.
     """
-    return attach(docs, repeated_runs(docs, min_lines), _rewritten)
+    return attach(docs, repeated_runs(docs, min_lines, paragraph_words), _rewritten)
 
 
-def without_repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_lines: int = 2, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
     """`delete_repeated_runs` with only the columns of `docs`, less the documents that it leaves blank."""
     changed = unused_name(docs, "changed")
-    runs = repeated_runs(docs, min_lines)
+    runs = repeated_runs(docs, min_lines, paragraph_words)
     cleaned = attach(docs, runs, lambda result: {"text": _rewritten(result)["text"], changed: result.isNotNull()})
     return cleaned.where(~F.col(changed) | F.col("text").rlike(r"\S")).drop(changed)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 2, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
     """`doc` and its `runs` of lines to delete, for the documents that have any.
 
     Each window of `min_lines` line hashes gives its minimum as a fingerprint, so every long enough repeat shares one
-    with its first occurrence. The positions of fingerprints that recur are extended up and down by every split of
-    `min_lines - 1` lines, and each extension is joined to the earliest position that extends the same way. Overlapping
-    matches then chain into maximal runs. A footer on a third of all pages thus costs one row per page, not per pair.
+    with its first occurrence; a paragraph is a window of its own too. The positions of fingerprints that recur are
+    extended up and down by every split of `min_lines - 1` lines, and each extension is joined to the earliest position
+    that extends the same way. Overlapping matches then chain into maximal runs. A footer on a third of all pages thus
+    costs one row per page, not per pair.
     """
-    if min_lines < 1:
-        raise InvalidInputError("A run has at least one line")
-    selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines))
+    if min_lines < 1 or paragraph_words < 1:
+        raise InvalidInputError("A run has at least one line, and a paragraph at least one word")
+    selected = let(_hashed_lines(paragraph_words), lambda lines: _fingerprints(lines, min_lines))
     with staged(docs.select(identity().alias(DOC), F.inline(selected)), "line-fingerprints") as positions:
         counts = positions.groupBy("fingerprint").count()
         with staged(counts.where(F.col("count") > 1).select("fingerprint"), "recurring-lines") as recurring:
@@ -49,11 +56,12 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
                 return _later_matches(matches)
 
 
-def _hashed_lines() -> Column:
-    """The number and hash of each line that is not blank."""
+def _hashed_lines(paragraph_words: int) -> Column:
+    """The `number` and `hash` of each line that is not blank, and whether it is a `paragraph`."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        paragraph = (F.regexp_count(line, F.lit(r"\S+")) >= paragraph_words).alias("paragraph")
+        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), paragraph))
 
     return F.array_compact(F.transform(F.split("text", "\n"), hashed))
 
@@ -65,18 +73,29 @@ def _fingerprints(lines: Column, window: int) -> Column:
         around = between(lines, position - window + 1, position + window)
         return F.struct(lines[position]["hash"].alias("fingerprint"), around.alias("around"))
 
-    return F.transform(winnow(lines["hash"], window), fingerprint)
+    # Paragraphs are selected in any case. Ranked lowest, they also serve every window that holds them.
+    def rank(line: Column) -> Column:
+        return F.shiftrightunsigned(line["hash"], 1) * F.when(line["paragraph"], -1).otherwise(1)
+
+    paragraphs = F.filter(indices(F.size(lines)), lambda position: lines[position]["paragraph"])
+    return F.transform(F.array_union(winnow(F.transform(lines, rank), window), paragraphs), fingerprint)
 
 
 def _extensions(length: int) -> Column:
-    """Every stretch of `length` lines through a fingerprint: its `hashes`, and its span of `lines` in the text."""
+    """The `hashes` and span of `lines` of every `length` lines through a fingerprint, and of a paragraph alone."""
     around = F.col("around")
 
-    def stretch(first: Column) -> Column:
-        lines = span(around[first]["number"], around[first + length - 1]["number"] + 1)
-        return F.struct(F.slice(around["hash"], first + 1, length).alias("hashes"), lines.alias("lines"))
+    def stretch(first: Column, count: int) -> Column:
+        lines = span(around[first]["number"], around[first + count - 1]["number"] + 1)
+        return F.struct(F.slice(around["hash"], first + 1, count).alias("hashes"), lines.alias("lines"))
+
+    def stands_alone(place: Column) -> Column:
+        return around[place]["paragraph"] & (around[place]["hash"] == F.col("fingerprint"))
 
-    return F.transform(indices(F.size(around) - length + 1), stretch)
+    return F.concat(
+        F.transform(indices(F.size(around) - length + 1), lambda first: stretch(first, length)),
+        F.transform(F.filter(indices(F.size(around)), stands_alone), lambda place: stretch(place, 1)),
+    )
 
 
 def _later_matches(matches: DataFrame) -> DataFrame:

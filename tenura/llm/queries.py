@@ -81,7 +81,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that came earlier in the corpus, and what it lost."""
+    """Each document without the runs of lines, or single lines of 50 words, that came earlier, and what it lost."""
     cleaned = lines.delete_repeated_runs(corpus_table(spark, data_dir))
     n_runs = F.size("removed_runs").cast("long").alias("n_runs")
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", n_runs)
@@ -94,12 +94,14 @@ WITH lines AS (
 pairs AS (
     SELECT *, lead(line) OVER down AS next_line, lead(line_no) OVER down AS next_no
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW down AS (PARTITION BY doc_id ORDER BY line_no)),
-later AS (
-    FROM pairs WHERE next_no IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, line_no) > 1),
+stretches AS (
+    SELECT doc_id, line_no, next_no AS last_no, [line, next_line] AS content FROM pairs WHERE next_no IS NOT NULL
+    UNION ALL
+    SELECT doc_id, line_no, line_no, [line] FROM lines WHERE len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) >= 50),
+later AS (FROM stretches QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1),
 removed AS (
     SELECT *, line_no - row_number() OVER (PARTITION BY doc_id ORDER BY line_no) AS run
-    FROM (SELECT DISTINCT doc_id, unnest(range(line_no, next_no + 1)) AS line_no FROM later))
+    FROM (SELECT DISTINCT doc_id, unnest(range(line_no, last_no + 1)) AS line_no FROM later))
 SELECT doc_id,
        if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (run IS NULL), ''), NULL) AS text,
        count(line) AS n_lines, count(run) AS n_removed_lines, count(DISTINCT run) AS n_runs

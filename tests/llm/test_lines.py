@@ -3,16 +3,17 @@ import random
 import pytest
 
 from tenura.llm.lines import delete_repeated_runs, without_repeated_runs
-from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, runs_of, same_rows
+from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, prose, runs_of, same_rows
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, paragraph_words=50):
     """(doc_id, text, removed runs) from a set of every run of lines, for distinct ids."""
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.encode().strip()]
-        for window in zip(*(numbers[shift:] for shift in range(min_lines))):
+        paragraphs = [(number,) for number in numbers if len(lines[number].encode().split()) >= paragraph_words]
+        for window in sorted({*zip(*(numbers[shift:] for shift in range(min_lines))), *paragraphs}):
             run = tuple(lines[number] for number in window)
             if run in seen:
                 removed.update(range(window[0], window[-1] + 1))
@@ -23,16 +24,23 @@ def brute_force(rows, min_lines):
 @pytest.mark.parametrize("min_lines", [1, 2, 4])
 def test_deletion_equals_brute_force(spark, min_lines):
     dice = random.Random(min_lines)
-    lines = ["", " ", "a", "b", "B", "c\r", "é", "d"]
+    lines = ["", " ", "a", "b", "B", "c\r", "é", "d", " two words ", "three\twords here", "and four words here"]
     texts = ["\n".join(dice.choices(lines, k=dice.randrange(14))) for _ in range(120)]
     rows = list(enumerate([*texts, *ODD_TEXTS, texts[5], "\n".join(str(number % 9000) for number in range(20_000))]))
-    cleaned = delete_repeated_runs(documents(spark, rows), min_lines).collect()
+    cleaned = delete_repeated_runs(documents(spark, rows), min_lines, paragraph_words=3).collect()
     actual = [(row.doc_id, row.text, list(map(tuple, row.removed_runs))) for row in cleaned]
-    assert same_rows(actual, brute_force(rows, min_lines))
+    assert same_rows(actual, brute_force(rows, min_lines, paragraph_words=3))
     assert all(row.n_removed_lines == sum(end - start for start, end in row.removed_runs) for row in cleaned)
     assert keeps_clashing_columns(cleaned)
 
 
+def test_a_copied_paragraph_goes_from_among_new_lines_but_a_shorter_line_stays(spark):
+    paragraph, shorter = prose(random.Random(1), 50), prose(random.Random(2), 49)
+    rows = [(1, f"{paragraph}\none\n{shorter}"), (2, f"two\n{paragraph}\nthree\n{shorter}"), (3, paragraph)]
+    kept = without_repeated_runs(documents(spark, rows)).select("doc_id", "text")
+    assert same_rows(kept.collect(), [rows[0], (2, f"two\nthree\n{shorter}")])
+
+
 def test_null_ids_come_first_repeated_rows_are_one_document_and_emptied_ones_go(spark):
     rows = [(None, "a\nb"), (1, "a\nb\nown"), (2, "c\nd"), (2, "c\nd"), (3, "c\n\nd\n"), (3, "e"), (4, None), (5, "")]
     docs = documents(spark, rows)
