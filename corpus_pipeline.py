@@ -21,7 +21,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of repeated lines, drop the documents that this leaves blank, and recount `n_chars`."""
+    """Delete later runs of repeated lines and paragraphs, drop the documents left blank, and recount `n_chars`."""
     return lines.without_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
