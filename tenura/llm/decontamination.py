@@ -3,6 +3,7 @@
 Both sides hash every run of `gram` words and keep the minimum of each sliding window as a fingerprint, so a passage of
 `window` words that they share gives both the same fingerprint at the same place. Fingerprints carry the few words
 around them, and each hit is extended to both sides on those words, which makes the result exact whatever the hashes do.
+Only those fingerprints of the corpus that pass a Bloom filter of the benchmark's reach the join.
 """
 
 import string
@@ -14,15 +15,14 @@ from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
 from tenura.llm.arrays import between, indices, let, merge_spans, no_spans, span, total_length
-from tenura.llm.documents import DOC, attach, identity, whole_text, without
+from tenura.llm.documents import DOC, attach, identity, whole_text
+from tenura.llm.sieve import sieve, without
 from tenura.sources.scratch import materialize, staged
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Listed one by one, the separators are matched
 # by a table lookup, which ranges are not.
 _SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _PIECE_WORDS = 256
-# Up to this many benchmark fingerprints of eight bytes are broadcast. More are joined by a shuffle.
-BROADCAST_FINGERPRINTS = 2_000_000
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -62,11 +62,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         raise InvalidInputError("A gram has at least one word, and no more than the window")
     with staged(_item_fingerprints(benchmark, window, gram), "benchmark-fingerprints") as items:
         # One row for each power of two up to `gram`, and one for `window`.
-        counts = dict(items.groupBy("guarantee").count().collect())
-        selected = fingerprints(docs.select(identity().alias(DOC), "text"), sorted(counts) or [window], gram, window)
-        if sum(counts.values()) <= BROADCAST_FINGERPRINTS:
-            selected = selected.join(F.broadcast(items.select("fingerprint").distinct()), "fingerprint")
-        return materialize(_extend(selected.join(items, ["fingerprint", "guarantee"])), "benchmark-overlaps")
+        guarantees = sorted(length for (length,) in items.select("guarantee").distinct().collect())
+        selected = fingerprints(docs.select(identity().alias(DOC), "text"), guarantees or [window], gram, window)
+        candidates = sieve(selected, items, "fingerprint").suspects.join(items, ["fingerprint", "guarantee"])
+        return materialize(_extend(candidates), "benchmark-overlaps")
 
 
 def fingerprints(texts: DataFrame, guarantees: Sequence[int], gram: int, reach: int) -> DataFrame:

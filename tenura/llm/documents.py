@@ -2,7 +2,7 @@
 
 A table of documents has an integer `doc_id` and a string `text`. Operators work on narrow tables keyed by `doc`,
 which tells documents apart even where an id is null or used twice, and join the outcome back at the end. Such an
-outcome grows with the corpus, so it is joined by a shuffle; only a counted, short list of bare keys is broadcast.
+outcome grows with the corpus, so it is joined by a shuffle.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOC = "doc"
-BROADCAST_KEYS = 500_000
 
 # From a struct that holds one row of results to the columns that its document gets.
 ResultColumns = Callable[[Column], Mapping[str, Column]]
@@ -56,13 +55,6 @@ def pick(docs: DataFrame, results: DataFrame, columns: ResultColumns, *preferenc
     return _join(firsts, key, results, columns, "inner")
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of the documents that the stored table `unwanted` does not name."""
-    key = unused_name(docs, DOC)
-    keys = unwanted.select(F.col(DOC).alias(key)).hint("broadcast" if unwanted.count() <= BROADCAST_KEYS else "merge")
-    return docs.join(keys, identity() == F.col(key), "left_anti")
-
-
 def _join(keyed: DataFrame, key: str, results: DataFrame, columns: ResultColumns, how: str) -> DataFrame:
     """With the key as a column of its own, the text is shuffled only if the caller goes on to use it."""
     name = unused_name(keyed, "result")

@@ -1,9 +1,11 @@
 import random
 import re
+from functools import partial
 
 import pytest
 
 from tenura.llm import decontamination
+from tenura.llm.sieve import SLOTS, sieve
 from tenura.sources.small_tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, prose, runs_of, same_rows
 
@@ -34,9 +36,10 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize(("window", "gram", "broadcast"), [(10, 5, 10**6), (6, 2, 0)])
-def test_hits_equal_brute_force(spark, monkeypatch, window, gram, broadcast):
-    monkeypatch.setattr(decontamination, "BROADCAST_FINGERPRINTS", broadcast)
+@pytest.mark.parametrize(("window", "gram", "slots"), [(10, 5, SLOTS), (6, 2, 1)])
+def test_hits_equal_brute_force(spark, monkeypatch, window, gram, slots):
+    # A filter of one slot is overfull, and lets every fingerprint through to the join.
+    monkeypatch.setattr(decontamination, "sieve", partial(sieve, slots=slots))
     dice = random.Random(window)
     passages = [prose(dice, length, "ka lo é É mi 7") for length in (*range(1, 14), 40, 300)] + ["na " * 30]
     items = [*enumerate([*passages, *ODD_TEXTS]), (13, passages[13]), (77, passages[13]), (None, "no id here")]
@@ -64,7 +67,7 @@ def test_winnowing_keeps_one_fingerprint_in_every_window_and_few_overall(spark):
 
 
 def test_only_contaminated_documents_are_dropped_and_empty_tables_are_no_error(spark, monkeypatch):
-    monkeypatch.setattr("tenura.llm.documents.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("tenura.llm.sieve.BROADCAST_KEYS", 0)
     docs, items = documents(spark, [(1, "a b c"), (1, "a c"), (2, None)]), benchmark(spark, [(1, "B, C")])
     kept = decontamination.drop_contaminated(docs, items)
     assert same_rows(kept.select("doc_id", "text").collect(), [(1, "a c"), (2, None)])
