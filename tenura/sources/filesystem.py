@@ -42,11 +42,15 @@ def input_file_count(rows: DataFrame) -> int:
 def read_json(spark: SparkSession, location: str, default: Any) -> Any:
     """The content of a small JSON file, or `default` if there is no such file."""
     filesystem, path = resolve(spark, location)
-    if not filesystem.exists(path):
-        return default
+    return json.loads(read_bytes(spark, location)) if filesystem.exists(path) else default
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
