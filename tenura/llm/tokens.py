@@ -2,23 +2,28 @@
 
 import json
 import re
+from base64 import b64decode
 from collections.abc import Callable, Mapping
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tenura.errors import InvalidInputError
 from tenura.llm.documents import whole_text
-from tenura.sources.filesystem import read_json, require_path
+from tenura.sources.filesystem import read_bytes, require_path
 from tenura.sources.package import ship_package
 
 # Each worker remembers the counts of at most so many strings, of at most so many characters, in each of two caches.
 _CACHE_ENTRIES = 650_000
 _CACHED_LENGTH = 32
+# GPT-2's rule for cutting text into words. A rank file does not say which rule it was made with.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def count_after_merging(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:
@@ -131,28 +136,88 @@ class TokenCounter:
         return count_after_merging(list(filter(self._alphabet.__contains__, symbols)), self._ranks)
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+class RankFileCounter:
+    """Counts tokens as `tiktoken` would produce them from a rank file. Special strings are ordinary text."""
+
+    def __init__(self, content: bytes, split_pattern: str = SPLIT_PATTERN) -> None:
+        # Latin-1 spells each byte as one character.
+        entries = map(bytes.split, filter(None, content.splitlines()))
+        self._tokens = {b64decode(token).decode("latin-1"): int(rank) for token, rank in entries}
+        self._ranks = _pair_ranks(self._tokens)
+        self._words = regex.compile(split_pattern)
+        self._merged = _CountCache(self._count_word)
+
+    def count(self, text: str) -> int:
+        return sum(self._merged[word[0]] for word in self._words.finditer(text))
+
+    def _count_word(self, word: str) -> int:
+        spelled = word.encode().decode("latin-1")
+        return 1 if spelled in self._tokens else count_after_merging(list(spelled), self._ranks)
+
+
+class PieceCounter:
+    """Counts tokens as a SentencePiece BPE model with byte fallback would produce them, without begin and end marks.
+
+    That library only normalizes the text.
+    """
+
+    _WORD = re.compile("▁*[^▁]+|▁+")
+
+    def __init__(self, content: bytes) -> None:
+        model = self._model = SentencePieceProcessor(model_proto=content)
+        ids, other_kinds = range(len(model)), (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+        scores = {model.id_to_piece(n): model.get_score(n) for n in ids if not any(kind(n) for kind in other_kinds)}
+        # BPE numbers its pieces 0, -1, -2 and so on. Unigram scores are fractions, and user-defined symbols all have 0.
+        is_plain = all(score.is_integer() for score in scores.values()) and list(scores.values()).count(0) <= 1
+        if not (is_plain and any(map(model.is_byte, ids)) and all(map(self._WORD.fullmatch, scores))):
+            raise InvalidInputError("Only plain BPE models with byte fallback and no piece of two words can be counted")
+        self._ranks = _pair_ranks({piece: -int(score) for piece, score in scores.items()})
+        self._alphabet = {piece for piece in scores if len(piece) == 1}
+        self._merged = _CountCache(self._count_word)
+
+    def count(self, text: str) -> int:
+        return sum(map(self._merged.__getitem__, self._WORD.findall(self._model.normalize(text))))
+
+    def _count_word(self, word: str) -> int:
+        further_bytes = sum(len(character.encode()) - 1 for character in word if character not in self._alphabet)
+        return count_after_merging(list(word), self._ranks) + further_bytes
+
+
+def _pair_ranks(tokens: Mapping[str, int]) -> dict[tuple[str, str], int]:
+    """For vocabularies that rank tokens and not merges: any two symbols that spell a token merge at its rank."""
+    cuts = ((token[:cut], token[cut:], rank) for token, rank in tokens.items() for cut in range(1, len(token)))
+    return {(left, right): rank for left, right, rank in cuts if left in tokens and right in tokens}
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Every row of `docs` with `n_tokens`, in place of any such column, for its whole `text`. Nothing is shuffled.
 
-    `tokenizer_path` is a `tokenizers` JSON file anywhere that Spark can read. Null and empty texts have 0 tokens.
+    `tokenizer_path` is anywhere that Spark can read: a `.json` file of `tokenizers`, a SentencePiece `.model`, or a
+    `.tiktoken` rank file, which alone needs the `split_pattern`. Null and empty texts have 0 tokens.
     Only `text` is read, so other nulls and repeated rows make no difference.
     """
     spark = docs.sparkSession
     require_path(spark, tokenizer_path)
-    definition = json.dumps(read_json(spark, tokenizer_path, None))
-    _counter_for(definition)
+    definition = tokenizer_path, read_bytes(spark, tokenizer_path), split_pattern
+    counter_for(*definition)
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        counter = _counter_for(shipped.value)
+        counter = counter_for(*shipped.value)
         return pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
 
     return docs.withColumn("n_tokens", token_count(whole_text()))
 
 
 @lru_cache(maxsize=1)
-def _counter_for(definition: str) -> TokenCounter:
-    """One counter per process, so that its caches serve task after task."""
-    return TokenCounter(json.loads(definition))
+def counter_for(
+    file_name: str, content: bytes, split_pattern: str = SPLIT_PATTERN
+) -> TokenCounter | RankFileCounter | PieceCounter:
+    """The counter for a tokenizer file. Each process keeps its last one, so that its caches serve task after task."""
+    if file_name.endswith(".tiktoken"):
+        return RankFileCounter(content, split_pattern)
+    if file_name.endswith(".model"):
+        return PieceCounter(content)
+    return TokenCounter(json.loads(content))

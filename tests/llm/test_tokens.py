@@ -1,12 +1,15 @@
 import json
 import os
 import random
+from base64 import b64decode
 from functools import cache
 from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tenura.errors import InvalidInputError, MissingInputError
@@ -28,6 +31,16 @@ def counter_and_tokenizer(name):
     return tokens.TokenCounter(json.loads(Path(path_of(name)).read_bytes())), Tokenizer.from_file(path_of(name))
 
 
+@cache
+def counter_and_encoder(name):
+    content = Path(path_of(name)).read_bytes()
+    if name.endswith(".model"):
+        return tokens.counter_for(name, content), SentencePieceProcessor(model_proto=content).encode
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    encoding = tiktoken.Encoding(name, pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tokens.counter_for(name, content), encoding.encode_ordinary
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
     assert tokens.count_after_merging(list("abcd"), {("b", "c"): 0, ("a", "b"): 1, ("c", "d"): 2}) == 3
     assert tokens.count_after_merging(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 1
@@ -43,6 +56,21 @@ def test_counts_equal_the_tokenizers_own(name, text):
     assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False))
 
 
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*PIECES, "<s>", "<0x41>", "▁", " " * 20]) | st.text(max_size=6)).map("".join))
+def test_counts_equal_those_of_piece_models_and_rank_files(name, text):
+    counter, encode = counter_and_encoder(name)
+    assert counter.count(text) == len(encode(text))
+
+
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"])
+def test_the_file_name_decides_how_a_table_is_counted(spark, name):
+    texts = [*ODD_TEXTS, "ab" * 3000, prose(random.Random(1), 30_000)]
+    counted = tokens.count_tokens(documents(spark, enumerate(texts)), path_of(name)).orderBy("doc_id").collect()
+    assert [row.n_tokens for row in counted] == [len(counter_and_encoder(name)[1](text or "")) for text in texts]
+
+
 def test_a_full_cache_changes_no_count(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_ENTRIES", 10)
     counter, tokenizer = counter_and_tokenizer("word_bpe_49k.json")
