@@ -1,4 +1,4 @@
-"""Column expressions over arrays: slices, winnowing and spans. All take time linear in the array."""
+"""Column expressions over arrays: slices, sums, winnowing and spans. None takes time quadratic in the array."""
 
 from collections.abc import Callable
 
@@ -27,6 +27,27 @@ def between(values: Column, start: Column, end: Column) -> Column:
     return F.slice(values, first + 1, F.greatest(end - first, F.lit(0)))
 
 
+def sums_before(values: Column) -> Column:
+    """For each of some integers, the sum of those before it.
+
+    Appending to an array copies it, so the sums are built in about as many blocks as a block has values.
+    """
+
+    def scan(addends: Column, start: Column) -> Column:
+        sums = F.aggregate(addends, F.array(start), lambda done, x: F.array_append(done, F.element_at(done, -1) + x))
+        return F.slice(sums, 1, F.size(addends))
+
+    def in_blocks(bound: Column) -> Column:
+        side = F.ceil(F.sqrt(F.size(bound))).cast("int")
+        return F.transform(indices(side), lambda number: F.slice(bound, number * side + 1, side))
+
+    def summed(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, x: total + x))
+        return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
+
+    return let(let(values, in_blocks), summed)
+
+
 def winnow(hashes: Column, window: int) -> Column:
     """The positions that hold the smallest of some `window` consecutive hashes, the leftmost on a tie.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.llm.arrays import between, let, no_spans, span
+from tenura.llm.arrays import between, let, span, sums_before
 from tenura.llm.documents import unused_name
 
 
@@ -26,21 +26,21 @@ class ChatTemplate:
     def body(self, turn: Column) -> Column:
         return F.concat(turn["text"], F.lit(self.turn_end))
 
+    def written(self, turn: Column) -> Column:
+        return F.concat(self.header(turn), self.body(turn), F.lit(self.separator))
+
     def render(self, turns: Column) -> Column:
-        written = F.transform(turns, lambda turn: F.concat(self.header(turn), self.body(turn), F.lit(self.separator)))
-        return F.array_join(written, "")
+        return F.array_join(F.transform(turns, self.written), "")
 
     def loss_mask(self, turns: Column) -> Column:
         """The spans of characters in `render(turns)` that the trained role writes, with their end-of-turn marks."""
 
-        def advance(state: Column, turn: Column) -> Column:
-            start = state["offset"] + F.length(self.header(turn))
-            end = start + F.length(self.body(turn))
-            trained = F.when(turn["role"] == self.trained_role, F.array_append(state["spans"], span(start, end)))
-            offset = end + len(self.separator)
-            return F.struct(offset.alias("offset"), trained.otherwise(state["spans"]).alias("spans"))
+        def trained(turn: Column, offset: Column) -> Column:
+            start = offset + F.length(self.header(turn))
+            return F.when(turn["role"] == self.trained_role, span(start, start + F.length(self.body(turn))))
 
-        return F.aggregate(turns, F.struct(F.lit(0).alias("offset"), no_spans().alias("spans")), advance)["spans"]
+        offsets = sums_before(F.transform(turns, lambda turn: F.length(self.written(turn))))
+        return F.array_compact(F.zip_with(turns, offsets, trained))
 
 
 def assemble_conversations(turns: DataFrame, key: str = "conv_id") -> DataFrame:

@@ -51,6 +51,14 @@ def test_equal_unrelated_nested_and_null_conversations(spark):
     assert formatted(spark, []).collect() == []
 
 
+def test_masks_are_right_in_conversations_of_any_length(spark):
+    roles = ("user", "assistant", "assistant")
+    chats = [[(roles[number % 3], str(number)) for number in range(turns)] for turns in (*range(12), 150_000)]
+    rows = formatted(spark, [(chat, []) for chat in chats], BRIEF).collect()
+    for chat, row in zip(chats, sorted(rows, key=lambda row: len(row.chosen_completion)), strict=True):
+        assert trained_text(row, "chosen") == [f"{text}$" for role, text in chat if role == "assistant"]
+
+
 def test_the_default_template_is_chatml(spark):
     assert formatted(spark, [(OPENING, OPENING[:1])]).first().prompt == "<|im_start|>user\nhi<|im_end|>\n"
 
