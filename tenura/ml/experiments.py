@@ -18,6 +18,9 @@ from tenura.session import map_concurrently
 from tenura.sources.scratch import materialize, scratch_scope
 from tenura.sources.small_tables import small_table
 
+# Folds are fitted side by side only as long as they have no more training rows than this between them.
+_ROWS_IN_PROGRESS = 500_000
+
 
 def compare_class_weights(features: DataFrame) -> DataFrame:
     """What weighting the classes equally gains in recall and costs in precision, on the same held-out rows."""
@@ -52,9 +55,9 @@ def cross_validate(features: DataFrame, trainers: Mapping[str, Trainer] = TRAINE
         models = fit_models(TrainingSet.of(rows.where(F.col("fold") != fold), encoding), trainers)
         return materialize(score_with_each(models, rows.where(F.col("fold") == fold), ["fold", LABEL]), "fold-scores")
 
-    # Every fold in progress caches its own training rows, so folds overlap only while those are small.
-    is_small = TrainingSet.of(rows, encoding).tasks <= rows.sparkSession.sparkContext.defaultParallelism
-    per_fold = map_concurrently(rows.sparkSession, score_fold, range(1, folds + 1), folds if is_small else 1)
+    # A forest in progress holds kilobytes per training row, so more cores are no reason to start more folds.
+    at_once = max(_ROWS_IN_PROGRESS * folds // (rows.count() * (folds - 1)), 1)
+    per_fold = map_concurrently(rows.sparkSession, score_fold, range(1, folds + 1), at_once)
     scored = reduce(DataFrame.union, per_fold)
     same_model = Window.partitionBy(MODEL)
     return measure(scored, [MODEL, "fold"]).select(

@@ -13,7 +13,6 @@ from tenura.ml.encoding import FEATURES, Encoding
 from tenura.ml.splitting import DRAW, SEED, with_draws
 from tenura.ml.training import TrainingSet, share_out
 from tenura.schema import KEY, LABEL, SCORE
-from tenura.session import cached
 from tenura.sources.filesystem import require_path
 
 TREES = 200
@@ -63,8 +62,8 @@ class ForestModel:
             cacheNodeIds=True,
         )
         placed = _in_fixed_places(training, trees, max_rows)
-        with cached(training.encoding.encode(placed).select(FEATURES, LABEL)) as matrix:
-            forest = classifier.fit(matrix)
+        # MLlib keeps its own binned copy of the rows, which a cache of the vectors would only crowd out.
+        forest = classifier.fit(training.encoding.encode(placed).select(FEATURES, LABEL))
         # A copy leaves the training summary behind, which would drag the Spark session into every scoring task.
         return cls(training.encoding, forest.copy())
 
