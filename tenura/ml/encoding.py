@@ -6,6 +6,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -155,6 +156,11 @@ class Encoding:
     def inputs(self) -> list[str]:
         return [*self.numeric, *self.levels]
 
+    def input_columns(self) -> list[Column]:
+        """The inputs as a `BatchEncoder` takes them."""
+        numbers = [filled(name).alias(name) for name in self.numeric]
+        return [*numbers, *(F.col(name).cast("string") for name in self.levels)]
+
     @cached_property
     def features(self) -> list[Feature]:
         """The columns of the design matrix, in order."""
@@ -175,10 +181,13 @@ class Encoding:
         """Add the vector `features`."""
         return self._encode_sparse(rows) if self.is_wide else rows.withColumn(FEATURES, array_to_vector(self._values))
 
+    def encode_as_array(self, rows: DataFrame) -> DataFrame:
+        """Add `features` as a plain array."""
+        return self.encode(rows).withColumn(FEATURES, vector_to_array(FEATURES) if self.is_wide else self._values)
+
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """The key, the label and the encoded row as a plain array."""
-        values = vector_to_array(FEATURES) if self.is_wide else self._values
-        return self.encode(with_label(features)).select(KEY, LABEL, values.alias(FEATURES))
+        return self.encode_as_array(with_label(features)).select(KEY, LABEL, FEATURES)
 
     def with_weighted_sums(self, rows: DataFrame, weights: Mapping[str, np.ndarray]) -> DataFrame:
         """Add a column per entry of `weights`: the dot product of those weights with the row's features."""
@@ -225,6 +234,35 @@ class Encoding:
         return looked_up.select(*rows.columns, _sparse_vector(first, indices, values).alias(FEATURES))
 
 
+class BatchEncoder(NamedTuple):
+    """An encoding as tasks apply it to Arrow batches, without a vector per row."""
+
+    numeric: int
+    dummy_levels: list[pa.Array]
+    # For each feature, the position of the input that it comes from.
+    inputs: np.ndarray
+
+    @classmethod
+    def of(cls, encoding: Encoding) -> "BatchEncoder":
+        dummy_levels = [pa.array(levels[1:], pa.string()) for levels in encoding.levels.values()]
+        widths = np.array([1] * len(encoding.numeric) + [len(levels) for levels in dummy_levels], int)
+        return cls(len(encoding.numeric), dummy_levels, np.repeat(np.arange(len(widths)), widths))
+
+    def encode(self, columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """A line of values per numeric input, and per text input a line of the features that are 1, or -1 for none.
+
+        The `columns` begin with the encoding's `input_columns`.
+        """
+        size, first = len(columns[0]), self.numeric
+        numbers, dummies = np.empty((self.numeric, size)), np.empty((len(self.dummy_levels), size), np.int32)
+        for line, column in zip(numbers, columns, strict=False):
+            line[:] = column.to_numpy()
+        for line, column, levels in zip(dummies, columns[self.numeric :], self.dummy_levels, strict=False):
+            line[:] = pc.add(pc.index_in(column, levels), first).fill_null(-1).to_numpy()
+            first += len(levels)
+        return numbers, dummies
+
+
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """MLlib has no function that builds one, and its assembler drags a name per feature through every plan."""
     fields = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")

@@ -4,16 +4,19 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.ml.encoding import FEATURES, Encoding
+from tenura.ml.encoding import FEATURES, BatchEncoder, Encoding
+from tenura.ml.forest_scoring import Trees
 from tenura.ml.splitting import DRAW, SEED, with_draws
 from tenura.ml.training import TrainingSet, share_out
 from tenura.schema import KEY, LABEL, SCORE
 from tenura.sources.filesystem import require_path
+from tenura.sources.package import ship_package
+from tenura.sources.scratch import temporary_folder
 
 TREES = 200
 MAX_DEPTH = 8
@@ -28,10 +31,11 @@ _FEWEST_ROWS_PER_TASK = 8_000
 
 @dataclass(frozen=True)
 class ForestModel:
-    """MLlib's fitted forest, together with the encoding that it belongs to."""
+    """MLlib's fitted forest and its `nodes`, together with the encoding that it belongs to."""
 
     encoding: Encoding
     forest: RandomForestClassificationModel
+    nodes: Trees
 
     @classmethod
     def fit(
@@ -64,14 +68,19 @@ class ForestModel:
         placed = _in_fixed_places(training, trees, max_rows)
         # MLlib keeps its own binned copy of the rows, which a cache of the vectors would only crowd out.
         forest = classifier.fit(training.encoding.encode(placed).select(FEATURES, LABEL))
-        # A copy leaves the training summary behind, which would drag the Spark session into every scoring task.
-        return cls(training.encoding, forest.copy())
+        spark = training.rows.sparkSession
+        with temporary_folder(spark, "forest") as folder:
+            forest.write().session(spark).save(folder)
+            nodes = Trees.load(spark, folder, max_depth)
+        # A copy leaves the training summary behind, which holds on to the Spark session and the training rows' shuffle.
+        return cls(training.encoding, forest.copy(), nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
         require_path(spark, f"{folder}/forest", "train and save the model first")
         forest = RandomForestClassificationModel.read().session(spark).load(f"{folder}/forest")
-        return cls(Encoding.load(spark, f"{folder}/encoding"), forest)
+        nodes = Trees.load(spark, f"{folder}/forest", forest.getMaxDepth())
+        return cls(Encoding.load(spark, f"{folder}/encoding"), forest, nodes)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoding.save(spark, f"{folder}/encoding")
@@ -84,9 +93,14 @@ class ForestModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of churn, to feature rows."""
-        predicted = self.forest.transform(self.encoding.encode(share_out(rows)))
-        of_churn = vector_to_array(_CLASS_PROBABILITIES)[1]
-        return predicted.withColumn(SCORE, of_churn).drop(FEATURES, _CLASS_PROBABILITIES)
+        encoder, nodes = BatchEncoder.of(self.encoding), self.nodes
+
+        @F.arrow_udf("double")
+        def forest_probability(*columns: pa.Array) -> pa.Array:
+            return pa.array(nodes.probabilities(*encoder.encode(columns), encoder.inputs))
+
+        ship_package(rows.sparkSession)
+        return share_out(rows).withColumn(SCORE, forest_probability(*self.encoding.input_columns()))
 
 
 def _in_fixed_places(training: TrainingSet, trees: int, max_rows: int | None) -> DataFrame:

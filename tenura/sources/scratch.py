@@ -53,11 +53,18 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """`materialize`, for a table that is removed again at the end of the block."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    try:
+    with temporary_folder(rows.sparkSession, purpose) as folder:
         yield write_parquet(rows, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `scratch_folder` that is removed again at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
     finally:
-        _discard(rows.sparkSession, folder)
+        _discard(spark, folder)
 
 
 def discard_scratch(spark: SparkSession) -> None:
