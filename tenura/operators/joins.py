@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenura.schema import KEY, WEIGHT
@@ -34,6 +34,8 @@ _INSPECTED_SHARE = 0.05
 _MAX_SALTED_KEYS = 10_000
 _SALTS_PER_PARTITION = 4
 _KEYS_IN_A_FILTER = 200
+# A task of a join between large tables sorts about this many rows of each at most.
+_SORTED_ROWS_PER_TASK = 250_000
 
 
 def weighted_rows(subscribers: Subscribers, by: Sequence[str] = (), numbers: Sequence[str] = ()) -> DataFrame:
@@ -44,9 +46,10 @@ def weighted_rows(subscribers: Subscribers, by: Sequence[str] = (), numbers: Seq
     doesn't use are not computed.
     """
     if not isinstance(subscribers, DataFrame):
-        if not _estimate_heavy_keys(subscribers, ROWS_PER_TASK).isEmpty():
+        heavy_keys, sizes = _inspect_keys(subscribers, ROWS_PER_TASK)
+        if heavy_keys:
             return collapsed_join(subscribers, by, numbers)
-        subscribers = _join_all(subscribers, [KEY])
+        subscribers = _join_all(_in_bounded_tasks(subscribers, [KEY], sizes), [KEY])
     weight = F.col(WEIGHT) if WEIGHT in subscribers.columns else F.lit(1).cast("long")
     return subscribers.select(*by, weight.alias(WEIGHT), *(_describe_one(name, weight) for name in numbers))
 
@@ -103,28 +106,51 @@ def join_on_key(tables: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK)
     copied to each of those salts in the other tables. Only the rows of such keys are sorted, but on all their columns,
     so select the columns that are needed first.
     """
-    estimates = _estimate_heavy_keys(tables, rows_per_task)
-    heavy_keys = estimates.orderBy(F.desc("salts"), KEY).take(_MAX_SALTED_KEYS)
+    heavy_keys, sizes = _inspect_keys(tables, rows_per_task)
     if not heavy_keys:
-        return _join_all(tables, [KEY])
-    heavy = F.broadcast(small_table(estimates.sparkSession, heavy_keys, estimates.schema))
-    return _join_all([_salted(table, side, heavy) for side, table in enumerate(tables)], [KEY, "salt"]).drop("salt")
+        return _join_all(_in_bounded_tasks(tables, [KEY], sizes), [KEY])
+    schema = f"{tables[0].select(KEY).schema.toDDL()}, largest_side long, salts long"
+    heavy = F.broadcast(small_table(tables[0].sparkSession, heavy_keys, schema))
+    salted, keys = [_salted(table, side, heavy) for side, table in enumerate(tables)], [KEY, "salt"]
+    return _join_all(_in_bounded_tasks(salted, keys, sizes, shuffle_partitions(heavy.sparkSession)), keys).drop("salt")
 
 
-def _estimate_heavy_keys(tables: Sequence[DataFrame], rows_per_task: int) -> DataFrame:
-    """(key, largest_side, salts) for the keys that need more than one task."""
+def _in_bounded_tasks(
+    tables: Sequence[DataFrame], keys: list[str], sizes: Sequence[float], least_tasks: int = 1
+) -> Sequence[DataFrame]:
+    """If two of the tables are large, shuffle all of them into as many tasks as their rows call for.
+
+    Left to itself Spark goes by compressed bytes: it broadcasts millions of keys if few columns are read beside them,
+    and otherwise sorts a fixed share of each table per task.
+    """
+    if sum(size > _SORTED_ROWS_PER_TASK for size in sizes) < 2:
+        return tables
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores * math.ceil(max(sizes) / _SORTED_ROWS_PER_TASK / cores), least_tasks)
+    return [table.repartition(tasks, *keys).hint("merge") for table in tables]
+
+
+def _inspect_keys(tables: Sequence[DataFrame], rows_per_task: int) -> tuple[list[Row], list[float]]:
+    """(key, largest_side, salts) for the keys that need more than one task, and about how many rows each table has."""
     sides = range(len(tables))
     keys = reduce(DataFrame.union, (tables[side].select(KEY, F.lit(side).alias("side")) for side in sides))
     inspected = keys.sample(_INSPECTED_SHARE, seed=0).where(F.col(KEY).isNotNull())
+    sightings = [F.count_if(F.col("side") == side) for side in sides]
     # Being seen once says nothing about a key, so the first sighting is not extrapolated.
-    rows = [F.greatest((F.count_if(F.col("side") == side) - 1) / _INSPECTED_SHARE, F.lit(1.0)) for side in sides]
+    rows = [F.greatest((seen - 1) / _INSPECTED_SHARE, F.lit(1.0)) for seen in sightings]
     most_rows = F.array_max(F.array(*rows))
     most_salts = _SALTS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
     estimates = inspected.groupBy(KEY).agg(
         (F.array_position(F.array(*rows), most_rows) - 1).alias("largest_side"),
         F.ceil(F.least(math.prod(rows) / rows_per_task, most_rows, F.lit(most_salts))).alias("salts"),
+        F.array(*sightings).alias("sightings"),
     )
-    return estimates.where(F.col("salts") > 1)
+    # All ordinary keys make one group, which comes first.
+    heavy = F.when(F.col("salts") > 1, F.struct(KEY, "largest_side", "salts")).alias("heavy")
+    groups = estimates.groupBy(heavy).agg(F.array(*(F.sum(F.col("sightings")[side]) for side in sides)))
+    found = groups.orderBy(F.desc_nulls_first("heavy.salts"), f"heavy.{KEY}").take(_MAX_SALTED_KEYS + 1)
+    sizes = [sum(seen[side] for _, seen in found) / _INSPECTED_SHARE for side in sides]
+    return [key for key, _ in found if key is not None], sizes
 
 
 def _salted(table: DataFrame, side: int, heavy: DataFrame) -> DataFrame:

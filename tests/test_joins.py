@@ -97,6 +97,17 @@ def test_tables_without_heavy_keys_are_shuffled_once_each(spark, without_broadca
         assert physical_plan(joined).count("Exchange") == 3
 
 
+@pytest.mark.parametrize("heavy_rows", [2, 3000])
+def test_large_tables_are_never_broadcast_and_get_tasks_by_their_rows(spark, monkeypatch, heavy_rows):
+    monkeypatch.setattr(joins, "_SORTED_ROWS_PER_TASK", 500)
+    tables = [keyed(spark, "a", 12_000, heavy_rows), keyed(spark, "b", 12_000, 1), keyed(spark, "c", 12_000, 1)]
+    joined = joins.join_on_key(tables, rows_per_task=500)
+    assert rows_of(joined) == rows_of(plain_join(tables))
+    assert "BroadcastHashJoin" not in physical_plan(joins.weighted_rows(tables, ["a"], ["c"]))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_distinct("customer_id"))
+    assert max(keys for _, keys in per_task.collect()) < 600
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
