@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ MAX_CELLS = 16_384
 PROBED_CELLS = 12
 _BLOCK_ROWS = 32_768
 _ROWS_AT_ONCE = 256
+_LANES = 256
+_POINTS_PER_MERGE = 2048
 
 
 def score_with_smote(holdout: Holdout, encoding: Encoding) -> DataFrame:
@@ -34,12 +36,11 @@ def score_with_smote(holdout: Holdout, encoding: Encoding) -> DataFrame:
     The regression is scaled and fitted on everything but the test rows.
     """
     require_both_labels(*holdout.train_sizes, least=NEIGHBOURS + 1)
-    encoded = encoding.encode(holdout.rows)
-    real = encoded.select(KEY, LABEL, "split", vector_to_array(FEATURES).alias(FEATURES))
-    training = encoded.where(F.col("split") == "train")
+    real = encoding.encode_as_array(holdout.rows).select(KEY, LABEL, "split", FEATURES)
+    training = encoding.encode(holdout.train)
     synthetic = synthetic_rows(training, encoding, holdout.train_sizes, holdout.split.seed)
     rows = materialize(synthetic.unionByName(real, allowMissingColumns=True), "balanced")
-    matrix = rows.where(F.col("split") != "test").withColumns({FEATURES: array_to_vector(FEATURES), WEIGHT: F.lit(1.0)})
+    matrix = rows.where(F.col("split") != "test").withColumn(WEIGHT, F.lit(1.0))
     return rows.withColumn(SCORE, LogisticModel.fit_matrix(matrix, encoding, odds=1.0).probability(F.col(FEATURES)))
 
 
@@ -81,10 +82,13 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, _ = _nearest(_matrix(batch), centres.value, PROBED_CELLS)
-            yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
+            matrix = _matrix(batch)
+            cells, _ = _nearest(matrix, centres.value, PROBED_CELLS)
+            # A point is shuffled once per cell, and Spark moves one binary value far faster than an array.
+            packed = pa.array([point.tobytes() for point in matrix], pa.binary())
+            yield pa.record_batch({"row_no": batch["row_no"], "point": packed, "cells": _lists(cells)})
 
-    with staged(points.mapInArrow(probe, "row_no long, point array<double>, cells array<long>"), "cells") as probing:
+    with staged(points.mapInArrow(probe, "row_no long, point binary, cells array<long>"), "cells") as probing:
         visits = probing.select("row_no", "point", F.posexplode("cells").alias("choice", "cell"))
         sizes = {"seeking": F.count("*"), "member": F.count_if(F.col("choice") == 0)}
         counts = (F.ceil((size + 1) / _BLOCK_ROWS).alias(side) for side, size in sizes.items())
@@ -98,18 +102,28 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
             return blocked.groupBy("block")
 
         sides = dealt(visits, "seeking", "member").cogroup(dealt(visits.where("choice = 0"), "member", "seeking"))
-        found = sides.applyInArrow(_search_block, "row_no long, other_no long, distance double")
-        nearness = F.row_number().over(Window.partitionBy("row_no").orderBy("distance", "other_no"))
-        ranked = found.where("row_no <> other_no").select("row_no", "other_no", nearness.alias("nearness"))
-        return materialize(ranked.where(F.col("nearness") <= NEIGHBOURS), "neighbours")
+        found = sides.applyInArrow(_search_block, "row_no long, other_nos array<long>, distances array<double>")
+        merges = found.withColumn("merge", F.floor(F.col("row_no") / _POINTS_PER_MERGE)).groupBy("merge")
+        return materialize(merges.applyInArrow(_keep_nearest, "row_no long, other_no long, nearness int"), "neighbours")
 
 
 def _search_block(seeking: pa.Table, members: pa.Table) -> pa.Table:
     members = members.sort_by("member")
-    nearest, distances = _nearest(_matrix(seeking), _matrix(members), NEIGHBOURS + 1)
-    row_nos = np.repeat(seeking["seeking"].to_numpy(), nearest.shape[1])
-    other_nos = members["member"].to_numpy()[nearest.ravel()]
-    return pa.table({"row_no": row_nos, "other_no": other_nos, "distance": distances.ravel()})
+    nearest, distances = _nearest(_unpacked(seeking), _unpacked(members), NEIGHBOURS + 1)
+    other_nos = members["member"].to_numpy()[nearest]
+    return pa.table({"row_no": seeking["seeking"], "other_nos": _lists(other_nos), "distances": _lists(distances)})
+
+
+def _keep_nearest(found: pa.Table) -> pa.Table:
+    """Of all that the blocks have found for some points, each one's nearest others. Ties go to the lower number."""
+    others, distances = (found[name].combine_chunks() for name in ("other_nos", "distances"))
+    row_nos = np.repeat(found["row_no"].to_numpy(), others.value_lengths().to_numpy())
+    other_nos = others.flatten().to_numpy()
+    order = np.lexsort((other_nos, distances.flatten().to_numpy(), row_nos))
+    order = order[row_nos[order] != other_nos[order]]
+    row_nos, other_nos = row_nos[order], other_nos[order]
+    nearness = (np.arange(1, len(order) + 1) - np.searchsorted(row_nos, row_nos)).astype(np.int32)
+    return pa.table({"row_no": row_nos, "other_no": other_nos, "nearness": nearness}).filter(nearness <= NEIGHBOURS)
 
 
 def _nearest(points: np.ndarray, others: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +133,41 @@ def _nearest(points: np.ndarray, others: np.ndarray, most: int) -> tuple[np.ndar
     lengths = np.square(others).sum(axis=1)
     for first in range(0, len(points) if most else 0, _ROWS_AT_ONCE):
         chosen = slice(first, first + _ROWS_AT_ONCE)
-        nearest = np.argpartition(lengths - 2 * points[chosen] @ others.T, most - 1, axis=1)[:, :most]
+        products = 2 * points[chosen] @ others.T
+        nearest = _smallest(np.subtract(lengths, products, out=products), most)
         squares = np.square(others[nearest] - points[chosen, None]).sum(axis=2)
         order = np.lexsort((nearest, squares))
         indices[chosen], distances[chosen] = (np.take_along_axis(found, order, 1) for found in (nearest, squares))
     return indices, distances
 
 
+def _smallest(values: np.ndarray, most: int) -> np.ndarray:
+    """The columns of each row's `most` smallest values, in any order.
+
+    The columns are dealt into lanes, and the `most`-th smallest of the lanes' minima bounds the wanted values. Mostly
+    no others lie within that bound, and only the remaining rows are partitioned whole.
+    """
+    size, width = values.shape
+    smallest, settled = np.empty((size, most), np.int64), np.zeros(size, bool)
+    if width >= 2 * _LANES:
+        rest = width % _LANES
+        minima = values[:, rest:].reshape(size, -1, _LANES).min(axis=1)
+        minima[:, :rest] = np.minimum(minima[:, :rest], values[:, :rest])
+        bounds = np.partition(minima, most - 1, axis=1)[:, [most - 1]]
+        rows, columns = np.divmod(np.flatnonzero(values <= bounds), width)
+        settled = np.bincount(rows, minlength=size) == most
+        smallest[settled] = columns[settled[rows]].reshape(-1, most)
+    smallest[~settled] = np.argpartition(values[~settled], most - 1, axis=1)[:, :most]
+    return smallest
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["point"].to_numpy())).reshape(len(rows), -1) if len(rows) else np.empty((0, 0))
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.stack(rows["point"].to_numpy(zero_copy_only=False)) if len(rows) else np.empty((0, 0))
