@@ -5,18 +5,19 @@ columns with many values. Here an attribute is swapped for a stranger's before t
 importance is the ROC area that this costs.
 """
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.ml.models import ChurnModel, score_with_each
+from tenura.ml.models import ChurnModel, score_with_each, with_scores
 from tenura.ml.splitting import DRAW, SEED, with_draws
 from tenura.operators.features import with_features
 from tenura.operators.ordering import stored_slices, with_neighbours
 from tenura.operators.roc import roc_auc
-from tenura.schema import ADD_ONS, ATTRIBUTES, KEY, LABEL, MODEL
+from tenura.schema import ADD_ONS, ATTRIBUTES, KEY, LABEL, MODEL, SCORE
 from tenura.session import map_concurrently
 from tenura.sources.scratch import materialize, staged
 
@@ -27,15 +28,20 @@ _OPTIONS_OF = {"internet_service": ADD_ONS, "phone_service": ("multiple_lines",)
 def permutation_importance(models: Mapping[str, ChurnModel], held_out: DataFrame, seed: int = SEED) -> DataFrame:
     """Per model and attribute, the area on the labelled rows with that one attribute swapped, and the `auc_drop`.
 
-    The rows are put in a seeded random order, and each borrows from its neighbour in that order.
+    The rows are put in a seeded random order, and each borrows from its neighbour in that order. A row that
+    borrows the value that it already has keeps its score, so only the others go through the models again.
     """
     # A null attribute stands for the rows as they are.
     free = [None, *(name for name in ATTRIBUTES if not any(name in options for options in _OPTIONS_OF.values()))]
-    with staged(with_draws(held_out.select(KEY, LABEL, *ATTRIBUTES), seed + 1), "shuffled") as shuffled:
+    drawn = with_draws(held_out.select(KEY, LABEL, *ATTRIBUTES), seed + 1)
+    originals = with_scores(models, with_features(drawn)).select(DRAW, LABEL, *ATTRIBUTES, *models)
+    with staged(originals, "shuffled") as shuffled:
         swaps = [([], free), *(([service], list(options)) for service, options in _OPTIONS_OF.items())]
         swapped = map_concurrently(held_out.sparkSession, lambda swap: _swapped(shuffled, *swap), swaps)
     attribute, variants = F.col("attribute"), reduce(DataFrame.unionByName, swapped)
-    scored = score_with_each(models, with_features(variants), ["attribute", LABEL])
+    keep, is_changed = ["attribute", LABEL], F.col("is_changed")
+    rescored = score_with_each(models, with_features(variants.where(is_changed).drop(*models)), keep)
+    scored = rescored.unionByName(variants.where(~is_changed).unpivot(keep, list(models), MODEL, SCORE))
 
     intact = F.max(F.when(attribute.isNull(), F.col("roc_auc"))).over(Window.partitionBy(MODEL))
     areas = roc_auc(scored, [MODEL, "attribute"]).withColumn("auc_drop", intact - F.col("roc_auc"))
@@ -46,9 +52,11 @@ def _swapped(shuffled: DataFrame, within: list[str], attributes: list[str | None
     """Each row once per attribute, with that attribute taken from a stranger who agrees with it in `within`."""
     paired = with_neighbours(stored_slices(shuffled, within, [DRAW]), within, [DRAW], list(filter(None, attributes)))
     stranger = F.coalesce("next", "previous", F.struct(*filter(None, attributes))).alias("stranger")
-    paired = materialize(paired.select(LABEL, *ATTRIBUTES, stranger), "pairs")
+    paired = materialize(paired.select(*shuffled.drop(DRAW).columns, stranger), "pairs")
     borrowed = {
         name: F.when(F.col("attribute") == name, F.col("stranger")[name]).otherwise(F.col(name))
         for name in filter(None, attributes)
     }
-    return paired.withColumn("attribute", F.explode(F.lit(attributes))).withColumns(borrowed).drop("stranger")
+    is_changed = reduce(operator.or_, (~value.eqNullSafe(F.col(name)) for name, value in borrowed.items()))
+    variants = paired.withColumn("attribute", F.explode(F.lit(attributes))).withColumn("is_changed", is_changed)
+    return variants.withColumns(borrowed).drop("stranger")
