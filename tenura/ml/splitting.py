@@ -109,17 +109,19 @@ def with_draws(labelled: DataFrame, seed: int = SEED, by_subscriber: bool = Fals
     """Add a 64-bit draw, hashed from the key, the label and the row's number among those that share both.
 
     Such rows are numbered in the order of their content, so which draws a key gets doesn't depend on other columns.
+    Only they are sorted, and while few keys repeat, only they are shuffled.
     """
     key_hash = F.xxhash64(F.lit(seed), KEY, LABEL)
     keyed, content = labelled.withColumn(DRAW, key_hash), labelled.columns
     number = F.row_number().over(Window.partitionBy(DRAW).orderBy(*content)).cast("long")
-    heavy = keyed.groupBy(DRAW).count().where(F.col("count") > ROWS_PER_WINDOW).select(DRAW)
-    if heavy.isEmpty():
-        numbered = keyed.withColumn("copy_no", number)
-    else:
+    repeated = materialize(keyed.groupBy(DRAW).count().where(F.col("count") > 1), "repeated-keys")
+    is_heavy = F.col("count") > ROWS_PER_WINDOW
+    single = keyed.join(repeated, DRAW, "left_anti").withColumn("copy_no", F.lit(1).cast("long"))
+    windowed = keyed.join(repeated.where(~is_heavy), DRAW, "left_semi").withColumn("copy_no", number)
+    numbered, heavy = single.unionByName(windowed), repeated.where(is_heavy).select(DRAW)
+    if not heavy.isEmpty():
         heavy = materialize(heavy, "heavy-keys")
         sliced = running_totals(keyed.join(heavy, DRAW, "left_semi"), [DRAW], content, {"copy_no": F.lit(1)})
-        numbered = keyed.join(heavy, DRAW, "left_anti").withColumn("copy_no", number)
         numbered = numbered.unionByName(sliced.drop("copy_no_total"))
     draw = F.shiftright(DRAW, 1) + F.col("copy_no") if by_subscriber else F.xxhash64(DRAW, "copy_no")
     return numbered.select(*content, draw.alias(DRAW))

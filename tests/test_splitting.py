@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenura.errors import InvalidInputError
 from tenura.ml import splitting
-from tenura.ml.splitting import stratified_folds, stratified_split
+from tenura.ml.splitting import stratified_folds, stratified_split, with_draws
 from tests.made_up import rows_of
 
 
@@ -79,3 +79,13 @@ def test_folds_differ_by_one_row_at_most(spark, negatives, positives, copies):
 def test_every_fold_needs_both_labels(spark):
     with pytest.raises(InvalidInputError, match="at least 5 churned"):
         stratified_folds(labelled(spark, 100, 4))
+
+
+def test_rows_with_a_key_of_their_own_get_their_draws_where_they_are(spark):
+    key = "CASE WHEN id >= 10 THEN string(id) WHEN id >= 4 THEN 'repeated' END AS customer_id"
+    table = spark.range(500, numPartitions=1).selectExpr(key, "id % 2 AS label", "id AS tenure")
+    drawn = with_draws(table)
+    assert [row.tenure for row in drawn.collect() if row.tenure >= 10] == list(range(10, 500))
+
+    number = "bigint(row_number() OVER (PARTITION BY customer_id, label ORDER BY tenure))"
+    assert rows_of(drawn) == rows_of(table.selectExpr("*", f"xxhash64(xxhash64(42, customer_id, label), {number})"))
