@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Rows are scored in runs that have at most this many answers to the forest's distinct questions.
 _ANSWERS_AT_ONCE = 1 << 24
+# So far down, a bit per row and node costs less than following each row, and a row's path fits in a byte.
+_BITMAP_LEVELS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,8 +63,24 @@ class Trees:
 
     def _add_votes(self, answers: np.ndarray, votes: np.ndarray) -> None:
         rows, lines = np.arange(len(votes)), self.questions * len(votes)
-        for root in self.roots:
-            nodes = root
-            for _ in range(self.depth):
+        bitmaps, asked, reached = np.packbits(answers, axis=1), [], self.roots[:, None]
+        for _ in range(min(self.depth, _BITMAP_LEVELS)):
+            asked.append(self.questions[reached])
+            reached = np.hstack([self.children[reached], self.children[reached + 1]])
+        for tree, ends in enumerate(reached):
+            nodes = ends.take(_paths(bitmaps, [level[tree] for level in asked], len(votes)))
+            for _ in range(len(asked), self.depth):
                 nodes = self.children.take(nodes + answers.take(lines.take(nodes) + rows))
             votes += self.votes.take(nodes, axis=0)
+
+
+def _paths(bitmaps: np.ndarray, levels: list[np.ndarray], size: int) -> np.ndarray:
+    """Each row's answers on its way down one tree, the root's in the lowest bit. A level has a question per path."""
+    paths, rows_on = np.zeros(size, np.uint8), np.empty((1 << len(levels), bitmaps.shape[1]), np.uint8)
+    rows_on[0] = 0xFF
+    for questions in levels:
+        width = len(questions)
+        above = np.bitwise_and(rows_on[:width], bitmaps.take(questions, axis=0), out=rows_on[width : 2 * width])
+        rows_on[:width] ^= above
+        paths |= np.unpackbits(np.bitwise_or.reduce(above), count=size) * np.uint8(width)
+    return paths

@@ -1,3 +1,6 @@
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
@@ -27,3 +30,27 @@ def test_batches_get_exactly_the_probabilities_that_mllib_gives_row_by_row(spark
     ours, theirs = zip(*both.select("score", vector_to_array("class_probabilities")[1]).collect(), strict=True)
     assert len(ours) == 1500
     assert ours == theirs
+
+
+@pytest.mark.parametrize(("depth", "steps_by_row"), [(8, 0), (11, 3)])
+def test_rows_are_followed_singly_only_below_the_eighth_level(spark, depth, steps_by_row):
+    rows = spark.range(1003).selectExpr(
+        "string(id) AS customer_id", "id % 70 AS tenure", "sin(id) AS charge", "bigint(hash(id) > 0) AS label"
+    )
+    encoding, steps = Encoding(("tenure", "charge"), {}), []
+    model = ForestModel.fit(TrainingSet.of(rows, encoding), trees=2, max_depth=depth)
+    assert max(tree.depth for tree in model.forest.trees) == depth
+    theirs = model.forest.transform(encoding.encode(rows))
+    table = np.array(theirs.select("tenure", "charge", vector_to_array("class_probabilities")[1]).collect()).T
+
+    class Children(np.ndarray):
+        def take(self, nodes):
+            steps.append(len(nodes))
+            return self[nodes]
+
+        def __getitem__(self, nodes):
+            return np.asarray(self)[nodes]
+
+    watched = replace(model.nodes, children=model.nodes.children.view(Children))
+    assert watched.probabilities(table[:2], np.empty((0, 1003)), np.arange(2)).tolist() == table[2].tolist()
+    assert steps == [1003] * 2 * steps_by_row
