@@ -94,6 +94,12 @@ def vocabulary(
     )
 
 
+def first_seen(rows: DataFrame, time: str, text: Sequence[str] = TEXT_INPUTS) -> DataFrame:
+    """(column_name, level, `time`): every level of the text inputs, with the earliest time of a row that holds it."""
+    firsts = level_counts(rows, text, [time]).dropna().groupBy("feature", "level").agg(F.min(time))
+    return firsts.toDF("column_name", "level", time)
+
+
 def _levels(subscribers: Subscribers, text: Sequence[str]) -> DataFrame:
     return level_counts(subscribers, text).dropna().toDF("column_name", "level", "row_count")
 

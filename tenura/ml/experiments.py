@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.ml.encoding import NUMERIC_INPUTS, TEXT_INPUTS, Encoding, with_label
+from tenura.ml.encoding import NUMERIC_INPUTS, TEXT_INPUTS, Encoding, first_seen, with_label
 from tenura.ml.logistic import LogisticModel
 from tenura.ml.models import TRAINERS, Trainer, fit_models, score_with_each
 from tenura.ml.splitting import Holdout, stratified_folds
@@ -79,12 +79,14 @@ def backtest(snapshots: DataFrame) -> DataFrame:
     """
     # There is one row per month.
     months = sorted(snapshots.groupBy(SNAPSHOT).agg(F.count("*"), F.sum(LABEL)).collect())
+    learned_from = snapshots.where(F.col(SNAPSHOT).isin([date for date, _, _ in months[:-1]]))
+    levels = materialize(first_seen(learned_from, SNAPSHOT), "levels")
 
     def test_month(number: int) -> tuple:
         date, test_rows, test_churned = months[number]
         rows, churned = (sum(month[field] for month in months[:number]) for field in (1, 2))
         earlier = snapshots.where(F.col(SNAPSHOT) < date)
-        encoding, figures = Encoding.learn(earlier), (None, None)
+        encoding, figures = Encoding.from_vocabulary(levels.where(F.col(SNAPSHOT) < date)), (None, None)
         if 0 < churned < rows:
             model = LogisticModel.fit(TrainingSet(earlier, encoding, rows - churned, churned))
             scored = model.score(snapshots.where(F.col(SNAPSHOT) == date))
