@@ -1,7 +1,7 @@
 """Questions about the choice of model, each answered from the feature table."""
 
 from collections.abc import Collection, Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ _ROWS_IN_PROGRESS = 500_000
 def compare_class_weights(features: DataFrame) -> DataFrame:
     """What weighting the classes equally gains in recall and costs in precision, on the same held-out rows."""
     holdout = Holdout.of(features)
-    trainers = {"plain": LogisticModel.fit, "balanced": partial(LogisticModel.fit, balanced=True)}
-    models = fit_models(TrainingSet.held_in(holdout, Encoding.learn(features)), trainers)
-    return measure(score_with_each(models, holdout.test)).select(
+    training = TrainingSet.held_in(holdout, Encoding.learn(features))
+    plain, balanced = LogisticModel.fit_each(training, balanced=[False, True])
+    return measure(score_with_each({"plain": plain, "balanced": balanced}, holdout.test)).select(
         F.col(MODEL).alias("weighting"),
         F.col("row_count").alias("test_rows"),
         F.col("positives").alias("test_churned"),

@@ -1,6 +1,6 @@
 """L2-penalized logistic regression on standardized features."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tenura.ml.blocks import blocks_of_matrix, blocks_of_rows
 from tenura.ml.encoding import Encoding, Feature
-from tenura.ml.logistic_fit import fit_by_newton
+from tenura.ml.logistic_fit import Weighting, fit_by_newton
 from tenura.ml.scaling import Scaling
 from tenura.ml.training import TrainingSet, fitting_tasks
-from tenura.schema import LABEL, SCORE, WEIGHT
+from tenura.schema import SCORE, WEIGHT
 from tenura.session import cached
 from tenura.sources.filesystem import require_path
 from tenura.sources.parquet_files import write_parquet
@@ -42,13 +42,19 @@ class LogisticModel:
         The penalty makes the minimum unique even if some features are identical. With `balanced`, each class
         makes up half of the loss, which trades precision for recall of the rarer one.
         """
-        class_weights = (training.size / 2,) * 2 if balanced else (training.negatives, training.positives)
-        per_negative, per_positive = class_weights[0] / training.negatives, class_weights[1] / training.positives
-        weight = F.when(F.col(LABEL) == 1, per_positive).otherwise(per_negative)
+        return cls.fit_each(training, [balanced], penalty, max_iterations)[0]
 
-        blocks = blocks_of_rows(training.rows.withColumn(WEIGHT, weight), training.encoding).repartition(training.tasks)
-        odds = class_weights[1] / class_weights[0]
-        return cls._fit_blocks(blocks, training.encoding, odds, penalty, max_iterations)
+    @classmethod
+    def fit_each(
+        cls, training: TrainingSet, balanced: Sequence[bool], penalty: float = 1.0, max_iterations: int = 1000
+    ) -> list["LogisticModel"]:
+        """One `fit` per entry of `balanced`. The rows are encoded and scaled once, and each pass serves all fits."""
+        half = training.size / 2
+        equal = Weighting(1.0, half / training.negatives, half / training.positives)
+        weightings = [equal if own else Weighting(training.positives / training.negatives) for own in balanced]
+        blocks = blocks_of_rows(training.rows.withColumn(WEIGHT, F.lit(1.0)), training.encoding)
+        dealt = blocks.repartition(training.tasks)
+        return cls._fit_blocks(dealt, training.encoding, weightings, penalty, max_iterations)
 
     @classmethod
     def fit_matrix(
@@ -57,16 +63,16 @@ class LogisticModel:
         """`fit` on encoded, labelled and weighted rows, in which label 1 weighs `odds` times as much as label 0."""
         tasks = fitting_tasks(matrix.sparkSession, matrix.count())
         blocks = blocks_of_matrix(matrix, len(encoding.numeric)).repartition(tasks)
-        return cls._fit_blocks(blocks, encoding, odds, penalty, max_iterations)
+        return cls._fit_blocks(blocks, encoding, [Weighting(odds)], penalty, max_iterations)[0]
 
     @classmethod
     def _fit_blocks(
-        cls, blocks: DataFrame, encoding: Encoding, odds: float, penalty: float, max_iterations: int
-    ) -> "LogisticModel":
+        cls, blocks: DataFrame, encoding: Encoding, weightings: Sequence[Weighting], penalty: float, max_iterations: int
+    ) -> list["LogisticModel"]:
         with cached(blocks):
             scaling = Scaling.of_blocks(blocks, encoding)
-            solution = fit_by_newton(blocks, scaling, len(encoding.numeric), odds, penalty, max_iterations)
-        return cls(encoding, scaling, solution[:-1], float(solution[-1]))
+            solutions = fit_by_newton(blocks, scaling, len(encoding.numeric), weightings, penalty, max_iterations)
+        return [cls(encoding, scaling, solution[:-1], float(solution[-1])) for solution in solutions]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":

@@ -9,8 +9,9 @@ that bounds it from above stands in for the block among the rare ones. The gradi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +26,53 @@ from tenura.ml.scaling import Scaling
 COMMON_DUMMIES = 128
 
 
+class Weighting(NamedTuple):
+    """Factors on the weights of either label's rows, and the `odds` they lead to: label 1's weight over label 0's."""
+
+    odds: float
+    per_negative: float = 1.0
+    per_positive: float = 1.0
+
+
+# A point at which to measure the loss under a weighting.
+_Trial = tuple[np.ndarray, Weighting]
+
+
 def fit_by_newton(
-    blocks: DataFrame, scaling: Scaling, numeric: int, odds: float, penalty: float, max_iterations: int
-) -> np.ndarray:
+    blocks: DataFrame,
+    scaling: Scaling,
+    numeric: int,
+    weightings: Sequence[Weighting],
+    penalty: float,
+    max_iterations: int,
+) -> list[np.ndarray]:
     """Minimize the weighted log losses plus `penalty` times half the squared coefficients; the intercept comes last.
 
-    The first `numeric` features are numbers and the rest dummies. `odds` is the weight of label 1 over that of label 0.
+    The first `numeric` features are numbers and the rest dummies. Each weighting has its own search and solution, and
+    the searches share their passes over the blocks.
     """
     layout = _Layout.of(scaling, numeric)
     penalties = np.append(0.0, np.full(layout.size - 1, penalty))
-    search = NewtonSearch(np.append(math.log(odds), np.zeros(layout.size - 1)))
+    searches = [NewtonSearch(np.append(math.log(own.odds), np.zeros(layout.size - 1))) for own in weightings]
     for _ in range(max_iterations):
-        point = search.point
-        loss, gradient, diagonal, columns = layout.measure(blocks, point)
-        gradient = gradient + penalties * point
-        step = _solve(columns, diagonal + penalties, gradient)
-        search.take(loss + penalties @ point**2 / 2, gradient, step)
-        if search.done:
-            coefficients = search.point[layout.places]
-            centring = coefficients @ ((scaling.mean - layout.centres) * layout.factors)
-            return np.append(coefficients, search.point[0] + centring)
+        running = {search: own for search, own in zip(searches, weightings, strict=True) if not search.done}
+        measured = layout.measure(blocks, [(search.point, own) for search, own in running.items()])
+        for search, (loss, gradient, diagonal, columns) in zip(running, measured, strict=True):
+            point = search.point
+            gradient = gradient + penalties * point
+            step = _solve(columns, diagonal + penalties, gradient)
+            search.take(loss + penalties @ point**2 / 2, gradient, step)
+        if all(search.done for search in searches):
+            return [_solution(search.point, layout, scaling) for search in searches]
     raise TenuraError(f"The logistic regression has not converged after {max_iterations} iterations: allow more")
 
 
+def _solution(point: np.ndarray, layout: "_Layout", scaling: Scaling) -> np.ndarray:
+    coefficients = point[layout.places]
+    centring = coefficients @ ((scaling.mean - layout.centres) * layout.factors)
+    return np.append(coefficients, point[0] + centring)
+
+
 def _solve(columns: np.ndarray, diagonal: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """Newton's step for the symmetric matrix with these leading `columns`, plus `diagonal`, by its Schur complement."""
     common = columns.shape[1]
@@ -78,36 +103,38 @@ class _Layout:
     def size(self) -> int:
         return len(self.places) + 1
 
-    def measure(self, blocks: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """One pass for the loss, the gradient, the rare features' diagonal and the Hessian's common columns."""
-        totals = blocks.mapInArrow(lambda batches: self._task_sums(batches, point), "entry long, value double")
+    def measure(self, blocks: DataFrame, trials: Sequence[_Trial]) -> list[tuple]:
+        """One pass for each trial's loss, gradient, rare features' diagonal and the Hessian's common columns."""
+        totals = blocks.mapInArrow(lambda batches: self._task_sums(batches, trials), "entry long, value double")
         totals = totals.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-        sums = np.zeros((self.size, self.common + 3))
+        sums = np.zeros((len(trials), self.size, self.common + 3))
         sums.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
-        return sums[0, 0], sums[:, 1], sums[:, 2], sums[:, 3:]
+        return [(own[0, 0], own[:, 1], own[:, 2], own[:, 3:]) for own in sums]
 
-    def _task_sums(self, batches: Iterator[pa.RecordBatch], point: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Per block, the non-zero entries of a table with a row per parameter: loss, gradient, diagonal and columns."""
+    def _task_sums(self, batches: Iterator[pa.RecordBatch], trials: Sequence[_Trial]) -> Iterator[pa.RecordBatch]:
+        """Per block and trial, the non-zero entries of a row per parameter: loss, gradient, diagonal and columns."""
         for block in unpacked(batches):
             dense, rows, places, values = self._split(block)
-            label, weight = block.label, block.weight
-            log_odds = dense @ point[: self.common] + np.bincount(rows, values * point[places], len(label))
-            probability = np.exp(-np.logaddexp(0, -log_odds))
-            error, curvature = weight * (probability - label), weight * probability * (1 - probability)
-
             present, slots = np.unique(places, return_inverse=True)
-            sums = np.zeros((self.common + len(present), self.common + 3))
-            sums[0, 0] = weight @ np.logaddexp(0, log_odds * (1 - 2 * label))
-            spread = dense * np.sqrt(curvature)[:, None]
-            sums[: self.common, 1], sums[: self.common, 3:] = error @ dense, spread.T @ spread
-            bent = curvature[rows] * values
-            bound = bent * values * np.bincount(rows)[rows]
-            rare = np.column_stack([error[rows] * values, bound, dense[rows] * bent[:, None]])
-            np.add.at(sums[self.common :, 1:], slots, rare)
-
-            slots, fields = np.nonzero(sums)
-            entries = np.append(np.arange(self.common), present)[slots] * sums.shape[1] + fields
-            yield pa.record_batch({"entry": entries, "value": sums[slots, fields]})
+            label, parameters = block.label, np.append(np.arange(self.common), present)
+            for number, (point, weighting) in enumerate(trials):
+                weight = block.weight * np.where(label == 1, weighting.per_positive, weighting.per_negative)
+                log_odds = dense @ point[: self.common] + np.bincount(rows, values * point[places], len(label))
+                probability = np.exp(-np.logaddexp(0, -log_odds))
+                error, curvature = weight * (probability - label), weight * probability * (1 - probability)
+
+                sums = np.zeros((len(parameters), self.common + 3))
+                sums[0, 0] = weight @ np.logaddexp(0, log_odds * (1 - 2 * label))
+                spread = dense * np.sqrt(curvature)[:, None]
+                sums[: self.common, 1], sums[: self.common, 3:] = error @ dense, spread.T @ spread
+                bent = curvature[rows] * values
+                bound = bent * values * np.bincount(rows)[rows]
+                rare = np.column_stack([error[rows] * values, bound, dense[rows] * bent[:, None]])
+                np.add.at(sums[self.common :, 1:], slots, rare)
+
+                lines, fields = np.nonzero(sums)
+                entries = (number * self.size + parameters[lines]) * sums.shape[1] + fields
+                yield pa.record_batch({"entry": entries, "value": sums[lines, fields]})
 
     def _split(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Scaled vectors as a matrix of the common parameters, and the row, place and value of each rare entry."""

@@ -2,12 +2,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tenura.ml import logistic, training
+from tenura.ml import experiments, logistic, logistic_fit, training
 from tenura.ml.blocks import blocks_of_matrix, blocks_of_rows
 from tenura.ml.encoding import Encoding
 from tenura.ml.logistic import LogisticModel
 from tenura.ml.scaling import Scaling
 from tenura.ml.training import TrainingSet
+from tenura.queries.preparation import build_feature_table
 from tenura.session import cached
 
 
@@ -33,6 +34,33 @@ def test_a_fit_keeps_few_bytes_per_row_and_shares_out_one_large_partition(spark,
     assert np.bincount(table["task"]).max() <= len(table) / 3
 
 
+def test_comparing_class_weights_encodes_the_training_rows_once(spark, dirty_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(logistic, "cached", lambda table: kept.append(table) or cached(table))
+    compared = experiments.compare_class_weights(build_feature_table(spark, dirty_dir))
+
+    assert len(kept) == 1
+    assert sorted(row.weighting for row in compared.collect()) == ["balanced", "plain"]
+
+
+@pytest.mark.parametrize("common_dummies", [128, 10])
+def test_fits_that_share_their_passes_end_where_each_does_alone(spark, monkeypatch, common_dummies):
+    rows, passes, measure = subscribers(spark, 6_000), [], logistic_fit._Layout.measure
+    monkeypatch.setattr(logistic_fit, "COMMON_DUMMIES", common_dummies)
+    monkeypatch.setattr(logistic_fit._Layout, "measure", lambda *given: passes.append(1) or measure(*given))
+    known = TrainingSet.of(rows, Encoding.learn(rows, ["tenure", "fee"], ["plan"]))
+    together = LogisticModel.fit_each(known, balanced=[False, True])
+    shared_passes, own_passes = len(passes), []
+
+    for model, balanced in zip(together, [False, True], strict=True):
+        passes.clear()
+        alone = LogisticModel.fit(known, balanced=balanced)
+        own_passes.append(len(passes))
+        assert model.coefficients == pytest.approx(alone.coefficients, abs=1e-12)
+        assert model.intercept == pytest.approx(alone.intercept, abs=1e-12)
+    assert shared_passes == max(own_passes)
+
+
 @pytest.mark.parametrize("plans", [20, 300])
 def test_blocks_give_the_scaling_of_the_design_matrix(spark, plans):
     rows = subscribers(spark, 6_000, plans)
