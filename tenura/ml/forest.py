@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.ml.encoding import FEATURES, BatchEncoder, Encoding
+from tenura.ml.forest_files import save_nodes
+from tenura.ml.forest_growing import grow
 from tenura.ml.forest_scoring import Trees
 from tenura.ml.splitting import DRAW, SEED, with_draws
 from tenura.ml.training import TrainingSet, share_out
@@ -22,11 +24,14 @@ TREES = 200
 MAX_DEPTH = 8
 
 _CLASS_PROBABILITIES = "class_probabilities"
-# A task holds a bag count and a node number for each of its rows in each tree: 200 MB for this many.
+# A task holds a bag count for each of its rows in each tree.
 _CELLS_PER_TASK = 25_000_000
 # A smaller fit is still shared among this many tasks, as long as each gets a useful number of rows.
 _LEAST_TASKS = 8
 _FEWEST_ROWS_PER_TASK = 8_000
+# Blocks don't pay for fewer rows, nor a bitmap per node for deeper trees. MLlib's own trainer takes those fits.
+_FEWEST_ROWS_IN_BLOCKS = 100_000
+_MOST_LEVELS_IN_BLOCKS = 12
 
 
 @dataclass(frozen=True)
@@ -66,14 +71,20 @@ class ForestModel:
             cacheNodeIds=True,
         )
         placed = _in_fixed_places(training, trees, max_rows)
-        # MLlib keeps its own binned copy of the rows, which a cache of the vectors would only crowd out.
-        forest = classifier.fit(training.encoding.encode(placed).select(FEATURES, LABEL))
-        spark = training.rows.sparkSession
+        spark, encoding = training.rows.sparkSession, training.encoding
+        size = training.size if max_rows is None else min(training.size, max_rows)
         with temporary_folder(spark, "forest") as folder:
-            forest.write().session(spark).save(folder)
+            if size < _FEWEST_ROWS_IN_BLOCKS or max_depth > _MOST_LEVELS_IN_BLOCKS:
+                # MLlib keeps its own binned copy of the rows, which a cache of the vectors would only crowd out.
+                forest = classifier.fit(encoding.encode(placed).select(FEATURES, LABEL))
+                forest.write().session(spark).save(folder)
+            else:
+                grown = grow(placed, encoding, trees, max_depth, seed)
+                save_nodes(spark, folder, grown, classifier, len(encoding.features))
+                forest = RandomForestClassificationModel.read().session(spark).load(folder)
             nodes = Trees.load(spark, folder, max_depth)
         # A copy leaves the training summary behind, which holds on to the Spark session and the training rows' shuffle.
-        return cls(training.encoding, forest.copy(), nodes)
+        return cls(encoding, forest.copy(), nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
